@@ -22,8 +22,11 @@ def wall_clock(moment: date | datetime) -> Column:
 
 def epoch_seconds(column: str) -> Column:
     """Seconds since 1970 of the named time, cut to the whole second at or before it."""
-    # Counting from year one keeps the interval positive, so that cutting it always goes downwards.
-    return F.expr(f"cast({column} - TIMESTAMP_NTZ '0001-01-01' AS bigint) - {_SECONDS_FROM_YEAR_ONE_TO_1970}")
+    # ``unix_timestamp`` is a plain division, which cuts upwards before 1970. Counting from year one cannot.
+    return F.expr(
+        f"if({column} >= TIMESTAMP_NTZ '1970-01-01', unix_timestamp({column}),"
+        f" cast({column} - TIMESTAMP_NTZ '0001-01-01' AS bigint) - {_SECONDS_FROM_YEAR_ONE_TO_1970})"
+    )
 
 
 def duration_seconds(start: str = "pickup_datetime", end: str = "dropoff_datetime") -> Column:

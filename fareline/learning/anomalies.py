@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from fareline.functions.times import duration_seconds
 from fareline.sources.scratch import small_frame, stored
 
-ANOMALY_COLUMNS = ("tripid", "vendorid", "ratecodeid", "dropoff_datetime", "fare_amount", "trip_distance", "tip_amount")
-
 # Not tipping is ordinary, and cash tips are never recorded, so a zero tip counts as unknown.
 _MEASURES = {"fare": "fare_amount", "distance": "trip_distance", "duration": "duration_seconds / 60", "tip": "nullif(tip_amount, 0)"}
 _SEGMENT = ["service_type", "flat_fare"]

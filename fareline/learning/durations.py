@@ -30,8 +30,8 @@ def plausible_rides(fhv_trips: DataFrame) -> DataFrame:
     return timed(fhv_trips).where("duration_seconds BETWEEN 1 AND 10800").withColumn("slot", slot)
 
 
-def train_duration_model(rides: DataFrame, model_dir: str) -> bool:
-    """Learn typical times and hourly paces from rides and save them. Returns False if there are no rides."""
+def train_duration_model(rides: DataFrame, model_dir: str) -> None:
+    """Learn typical times and hourly paces from rides and save them."""
     examples = rides.withColumn("log_seconds", F.log("duration_seconds"))
     typical = stored(
         examples.groupingSets([_BOROUGHS + _ROUTE, _BOROUGHS, []], *_BOROUGHS, *_ROUTE).agg(
@@ -43,20 +43,24 @@ def train_duration_model(rides: DataFrame, model_dir: str) -> bool:
     trust = F.count("*") / (F.count("*") + _ALL_DAY_WEIGHT)
     pace = _median(F.col("log_seconds") - F.col("typical")) * trust
     stored(examples.join(settled, _ROUTE).groupBy("slot").agg(pace.alias("pace")), f"{model_dir}/pace")
-    return not typical.isEmpty()
 
 
 def predict_durations(rides: DataFrame, model_dir: str) -> DataFrame:
-    """Add the saved model's ``predicted_seconds``. An unseen route takes the time of its boroughs, or of the city."""
+    """Rides with the saved model's ``predicted_seconds``. A model trained on nothing scores nothing.
+
+    An unseen route takes the time of its boroughs, or else of the city.
+    """
     typical, pace = (rides.sparkSession.read.parquet(f"{model_dir}/{part}") for part in ("typical", "pace"))
 
     def level(number: int, *columns: str) -> DataFrame:
         return typical.where(F.col("level") == number).selectExpr(*columns)
 
-    prior = F.coalesce("borough_time", level(_CITY_LEVEL, "max(typical)").scalar())
+    city_time = level(_CITY_LEVEL, "max(typical)").scalar()
+    prior = F.coalesce("borough_time", city_time)
     route_time = (F.col("route_time") * F.col("trips") + prior * _BOROUGH_WEIGHT) / (F.col("trips") + _BOROUGH_WEIGHT)
     return (
-        rides.join(level(_BOROUGH_LEVEL, *_BOROUGHS, "typical AS borough_time"), _BOROUGHS, "left")
+        rides.where(city_time.isNotNull())
+        .join(level(_BOROUGH_LEVEL, *_BOROUGHS, "typical AS borough_time"), _BOROUGHS, "left")
         .join(level(_ROUTE_LEVEL, *_ROUTE, "typical AS route_time", "trips"), _ROUTE, "left")
         .join(pace, "slot", "left")
         .select(*rides.columns, F.exp(F.coalesce(route_time, prior) + F.zeroifnull("pace")).alias("predicted_seconds"))

@@ -1,20 +1,24 @@
-"""The fare that a trip should cost, as a linear tariff in distance and time for each rate code."""
+"""The fare that a trip should cost, as a linear tariff in distance and time for each rate code.
+
+Least squares needs only sums of products, which Spark adds up in one pass. The saved model is a table
+that anyone can read: a base fare, a price per mile and a price per minute for each rate code.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.times import duration_seconds
-from fareline.sources.scratch import scratch_folder, stored
-
-FARE_COLUMNS = ("fare_amount", "trip_distance", "dropoff_datetime", "ratecodeid")
+from fareline.sources.scratch import scratch_folder, small_frame, stored
 
-# Flat airport fare, far airport, out of town and agreed fare: the rate codes with a tariff of their own.
-_SPECIAL_RATES = (2, 3, 4, 5)
-_INPUTS = ("miles", "minutes", "rate", "is_green")
+# Standard, flat airport fare, far airport, out of town and agreed fare. Other codes count as standard.
+_RATES = (1, 2, 3, 4, 5)
+_TARIFF = "rate int, base_fare double, per_mile double, per_minute double, usual_miss double"
+_VARIABLES = ("1D", "miles", "minutes", "fare")
+# How many trips the tariff of all rates together counts for in that of each rate, which steadies rare ones.
+_POOLED_WEIGHT = 5
 
 
 def priced_trips(facts: DataFrame) -> DataFrame:
@@ -26,37 +30,42 @@ def priced_trips(facts: DataFrame) -> DataFrame:
         {
             "miles": F.expr("double(trip_distance)"),
             "minutes": duration_seconds() / 60,
-            "rate": F.expr("coalesce(ratecodeid, 1)"),
-            "is_green": F.expr("service_type = 'Green'"),
+            "rate": F.expr(f"int(if(ratecodeid IN {_RATES}, ratecodeid, 1))"),
         }
     )
 
 
-def train_fare_model(trips: DataFrame, model_dir: str) -> bool:
-    """Fit the tariff to priced trips and save it. Returns False, saving nothing, if there are no trips.
+def train_fare_model(trips: DataFrame, model_dir: str) -> None:
+    """Fit the tariffs to priced trips and save them.
 
     A few absurd fares would tilt a least-squares fit, so it is repeated without the trips that the
-    first fit misses by over three standard errors. Each fit is one distributed pass.
+    first fit misses by more than three times its root mean square error.
     """
     with scratch_folder(trips.sparkSession, "fare-training") as folder:
-        examples = _with_features(stored(trips.selectExpr(*_INPUTS, "double(fare_amount) AS fare"), folder))
-        if examples.isEmpty():
-            return False
-        # The slight ridge keeps the equations solvable when a rate code never occurs.
-        regression = LinearRegression(labelCol="fare", predictionCol="predicted_fare", solver="normal", regParam=1e-6)
-        rough = regression.fit(examples)
-        miss = F.abs(F.col("fare") - F.col("predicted_fare"))
-        plausible = rough.transform(examples).where(miss <= 3 * rough.summary.rootMeanSquaredError + 0.01)
-        regression.fit(plausible.drop("predicted_fare")).write().overwrite().save(f"{model_dir}/tariff")
-    return True
+        examples = stored(trips.selectExpr("rate", "miles", "minutes", "double(fare_amount) AS fare"), folder)
+        plausible = _priced(examples, _fit_tariffs(examples)).where("abs(fare - predicted_fare) <= 3 * usual_miss + 0.01")
+        stored(_fit_tariffs(plausible).coalesce(1), f"{model_dir}/tariffs")
 
 
 def predict_fares(trips: DataFrame, model_dir: str) -> DataFrame:
-    """Add the saved model's ``predicted_fare`` to priced trips."""
-    return LinearRegressionModel.load(f"{model_dir}/tariff").transform(_with_features(trips)).drop("features")
+    """Priced trips with the saved model's ``predicted_fare``. A model trained on nothing scores nothing."""
+    return _priced(trips, trips.sparkSession.read.schema(_TARIFF).parquet(f"{model_dir}/tariffs")).select(*trips.columns, "predicted_fare")
+
+
+def _priced(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
+    return trips.join(tariffs, "rate").withColumn("predicted_fare", F.expr("base_fare + per_mile * miles + per_minute * minutes"))
+
+
+def _fit_tariffs(examples: DataFrame) -> DataFrame:
+    size = len(_VARIABLES)
+    products = ", ".join(f"sum({first} * {second})" for first in _VARIABLES for second in _VARIABLES)
+    sums = {rate: np.reshape(cells, (size, size)) for rate, cells in examples.groupBy("rate").agg(F.expr(f"array({products})")).collect()}
+    pooled = sum(sums.values())
 
+    def tariff(rate: int) -> tuple:
+        moments = sums.get(rate, 0) + pooled / pooled[0, 0] * _POOLED_WEIGHT
+        prices = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=None)[0]
+        squared_error = max(moments[-1, -1] - prices @ moments[:-1, -1], 0) / moments[0, 0]
+        return rate, *prices.tolist(), float(np.sqrt(squared_error))
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    special = [f"if(rate = {rate}, {term}, 0D)" for rate in _SPECIAL_RATES for term in ("1D", "miles", "minutes")]
-    terms = ", ".join(["miles", "minutes", "double(is_green)", *special])
-    return trips.withColumn("features", array_to_vector(F.expr(f"array({terms})")))
+    return small_frame(examples.sparkSession, map(tariff, _RATES if sums else ()), _TARIFF)

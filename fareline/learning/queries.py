@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.feeds import LOCATION_COLUMNS
+from fareline.functions.numbers import to_amount
 from fareline.functions.times import REPORTED_YEARS, Period
 from fareline.learning import anomalies, demand, durations, fares, tipping
 from fareline.models.tables import TripTables
@@ -17,29 +16,30 @@ from fareline.sources.warehouse import Warehouse, publish
 
 
 def fare_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The fare that each valid trip of 2020 should have cost by the tariff learned from 2019."""
-    trips = fares.priced_trips(TripTables(spark, data_dir).facts("tripid", *fares.FARE_COLUMNS))
-    earlier, later = (trips.where(Period.years(year).holds()) for year in (2019, 2020))
-    scored = _learn_and_score(fares.train_fare_model, earlier, fares.predict_fares, later, "predicted_fare", model_dir)
-    return scored.select("service_type", "tripid", "fare_amount", "predicted_fare")
+    """The fare that each valid trip of 2020 should have cost by the tariffs learned from 2019."""
+    tables, model_dir = TripTables(spark, data_dir), model_dir or new_folder(spark, "fare-model")
+    trips = fares.priced_trips(tables.facts("tripid", "dropoff_datetime", "ratecodeid", doubles=("fare_amount", "trip_distance")))
+    fares.train_fare_model(trips.where(Period.years(2019).holds()), model_dir)
+    scored = fares.predict_fares(trips.where(Period.years(2020).holds()), model_dir)
+    return scored.select("service_type", "tripid", to_amount("fare_amount").alias("fare_amount"), "predicted_fare")
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The chance of a tip for each card trip of 2020, learned from 2019."""
-    trips = tipping.card_trips(TripTables(spark, data_dir).facts("tripid", *tipping.TIP_COLUMNS))
-    earlier, later = (trips.where(Period.years(year).holds()) for year in (2019, 2020))
-    scored = _learn_and_score(tipping.train_tip_model, earlier, tipping.predict_tips, later, "tip_probability", model_dir)
+    tables, model_dir = TripTables(spark, data_dir), model_dir or new_folder(spark, "tip-model")
+    facts = tables.facts("tripid", "payment_type", "ratecodeid", "passenger_count", doubles=("tip_amount", "trip_distance"))
+    trips = tipping.card_trips(facts)
+    tipping.train_tip_model(trips.where(Period.years(2019).holds()), model_dir)
+    scored = tipping.predict_tips(trips.where(Period.years(2020).holds()), model_dir)
     return scored.select("service_type", "tripid", "tipped", "tip_probability")
 
 
 def fhv_duration_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The expected travel time of each for-hire trip of November and December 2019, learned from the months before."""
-    rides = durations.plausible_rides(TripTables(spark, data_dir).fhv_trips())
-    earlier = rides.where(Period(date(2019, 1, 1), date(2019, 11, 1)).holds())
-    later = rides.where(Period(date(2019, 11, 1), date(2020, 1, 1)).holds())
-    scored = _learn_and_score(
-        durations.train_duration_model, earlier, durations.predict_durations, later, "predicted_seconds", model_dir
-    )
+    tables, model_dir = TripTables(spark, data_dir), model_dir or new_folder(spark, "duration-model")
+    rides = durations.plausible_rides(tables.fhv_trips())
+    durations.train_duration_model(rides.where(Period(date(2019, 1, 1), date(2019, 11, 1)).holds()), model_dir)
+    scored = durations.predict_durations(rides.where(Period(date(2019, 11, 1), date(2020, 1, 1)).holds()), model_dir)
     return scored.select("pickup_datetime", *LOCATION_COLUMNS, "duration_seconds", "predicted_seconds")
 
 
@@ -60,20 +60,5 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cab trip with a score for how unusual it is, to find faulty meters and overcharging."""
-    facts = TripTables(spark, data_dir).facts(*anomalies.ANOMALY_COLUMNS)
+    facts = TripTables(spark, data_dir).facts("tripid", "vendorid", "ratecodeid", "dropoff_datetime", doubles=("fare_amount", "trip_distance", "tip_amount"))
     return anomalies.score_anomalies(facts, new_folder(spark, "anomalies"))
-
-
-def _learn_and_score(
-    train: Callable[[DataFrame, str], bool],
-    earlier: DataFrame,
-    predict: Callable[[DataFrame, str], DataFrame],
-    later: DataFrame,
-    prediction: str,
-    model_dir: str | None,
-) -> DataFrame:
-    """Score ``later`` with the model saved from ``earlier``. With nothing to learn from, nothing is scored."""
-    model_dir = model_dir or new_folder(earlier.sparkSession, "model")
-    if train(earlier, model_dir):
-        return predict(later, model_dir)
-    return later.where(F.lit(False)).withColumn(prediction, F.lit(None).cast("double"))

@@ -1,26 +1,31 @@
-"""The chance that a card trip gets a tip, by logistic regression."""
+"""The chance that a card trip gets a tip, by logistic regression.
+
+The saved model is a table of weights by input and level. Scoring is then a sum of lookups in
+generated code, with no feature vector per trip.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.text import CARD
-from fareline.sources.scratch import checkpointed
-
-TIP_COLUMNS = ("tip_amount", "payment_type", "ratecodeid", "passenger_count", "trip_distance")
+from fareline.sources.scratch import checkpointed, small_frame, stored
 
-# Every input is coarse and never null. Text inputs are categories, the others are quantities.
-_INPUTS = {
+# Every input is coarse and never null.
+_CATEGORIES = {
     "borough": "pickup_borough",
     "time_of_day": "string(hour(pickup_datetime) div 3)",
     "rate": "if(ratecodeid BETWEEN 2 AND 6, string(ratecodeid), 'standard')",
+}
+_QUANTITIES = {
     "companions": "double(least(greatest(passenger_count, 1), 7) - 1)",
-    "length": "round(2 * log2(least(greatest(coalesce(double(trip_distance), 2), 0.5), 64) / 2)) / 2",
+    "length": "rint(2 * log2(least(greatest(coalesce(double(trip_distance), 2), 0.5), 64) / 2)) / 2",
 }
+_INPUTS = _CATEGORIES | _QUANTITIES
+_WEIGHTS = "input string, level string, weight double"
 # Weighs about as much as a few dozen trips, so it steadies rare categories and fades with more data.
 _PRIOR_STRENGTH = 5.0
 
@@ -31,28 +36,35 @@ def card_trips(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("payment_type") == CARD).selectExpr("*", "coalesce(tip_amount > 0, false) AS tipped", *inputs)
 
 
-def train_tip_model(trips: DataFrame, model_dir: str) -> bool:
-    """Fit the model to card trips and save it. Returns False, saving nothing, if there are no trips.
+def train_tip_model(trips: DataFrame, model_dir: str) -> None:
+    """Fit the model to card trips and save it.
 
     Trips with equal inputs become one weighted example, so the trips are read once and the
     optimiser iterates over a few thousand rows however many trips there are.
     """
     examples = checkpointed(trips.groupBy(*_INPUTS, F.expr("double(tipped) AS label")).agg(F.count("*").alias("trips")))
-    trip_count = examples.agg(F.sum("trips")).first()[0]
-    if not trip_count:
-        return False
-    regression = LogisticRegression(
-        family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / trip_count, standardization=False, tol=1e-4
-    )
-    regression.fit(_with_features(examples)).write().overwrite().save(f"{model_dir}/propensity")
-    return True
+    trip_count, *levels = examples.agg(F.sum("trips"), *map(F.collect_set, _CATEGORIES)).first()
+    weights = []
+    if trip_count:
+        terms = [(name, None) for name in _QUANTITIES]
+        terms += [(name, level) for name, seen in zip(_CATEGORIES, levels, strict=True) for level in sorted(seen)]
+        features = array_to_vector(F.array(*[_term(name, level) for name, level in terms]))
+        model = LogisticRegression(
+            family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / trip_count, standardization=False, tol=1e-4
+        ).fit(examples.withColumn("features", features))
+        weights = [(None, None, model.intercept), *((*term, float(w)) for term, w in zip(terms, model.coefficients.toArray(), strict=True))]
+    stored(small_frame(trips.sparkSession, weights, _WEIGHTS).coalesce(1), f"{model_dir}/weights")
 
 
 def predict_tips(trips: DataFrame, model_dir: str) -> DataFrame:
-    """Add the saved model's ``tip_probability`` to card trips."""
-    scored = LogisticRegressionModel.load(f"{model_dir}/propensity").transform(_with_features(trips))
-    return scored.select(*trips.columns, vector_to_array(F.col("probability"))[1].alias("tip_probability"))
+    """Card trips with the saved model's ``tip_probability``. A model trained on nothing scores nothing."""
+    weights = trips.sparkSession.read.schema(_WEIGHTS).parquet(f"{model_dir}/weights").collect()
+    log_odds = sum((_term(name, level) * weight for name, level, weight in weights), F.lit(0.0))
+    return trips.where(F.lit(bool(weights))).withColumn("tip_probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=1 << 14).transform(trips)
+def _term(name: str | None, level: str | None) -> Column:
+    """The constant, a quantity, or the indicator of one level of a category."""
+    if name is None:
+        return F.lit(1.0)
+    return F.col(name) if level is None else (F.col(name) == level).cast("double")

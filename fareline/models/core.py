@@ -6,14 +6,11 @@ below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and spli
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.feeds import FHV
 from fareline.models.staging import PAYMENT, TRIP_DETAILS
-from fareline.operators.combine import union_all
 
 UNKNOWN_BOROUGH = "Unknown"
 MISSING_ZONE_NAME = "MISSING"
@@ -54,10 +51,9 @@ def with_zones(trips: DataFrame, zones: DataFrame, id_columns: tuple[str, str] =
     return trips
 
 
-def trip_facts(staged: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
-    """The staged trips of each service type whose two ends are known zones, with the columns they were staged with."""
-    trips = union_all(rows.withColumn("service_type", F.lit(service)) for service, rows in staged.items())
-    placed = with_zones(trips, zones)
+def trip_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """The staged cab trips whose two ends are known zones, with the columns that they were staged with."""
+    placed = with_zones(staged, zones)
     present = set(placed.columns)
     return placed.selectExpr(*[column for column in FACT_COLUMNS if column in present])
 

@@ -68,7 +68,7 @@ def quarterly_revenue_yoy(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store approximate high fare percentiles per service and month."""
-    report = serving.fare_percentiles(TripTables(spark, data_dir).facts(*serving.VALID_FARE_COLUMNS))
+    report = serving.fare_percentiles(TripTables(spark, data_dir).fare_facts())
     return publish("monthly_fare_percentiles", report, warehouse).orderBy("service_type", "year", "month")
 
 

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.text import CARD, CASH, PAYMENT_LABELS
+from fareline.functions.numbers import to_amount
+from fareline.functions.text import CARD, CASH
 from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds
 from fareline.operators.percentiles import exact_percentiles
 from fareline.operators.periods import with_yearly_growth
 from fareline.operators.ranking import top_places
 
 FARE_PERCENTS = {"p97": 97, "p95": 95, "p90": 90}
-VALID_FARE_COLUMNS = ("fare_amount", "trip_distance", "payment_type_description")
 
 # The pickup zones, in lower case, whose slow destinations are reported by default.
 WATCHED_ZONES = ("velmora airport", "noquay", "tarnwick east")
@@ -32,10 +32,9 @@ def quarterly_revenue(facts: DataFrame, period: Period = REPORTED_YEARS) -> Data
 
 def valid_fares(facts: DataFrame, period: Period = REPORTED_YEARS) -> DataFrame:
     """Service, year, month and fare of the trips that went somewhere and were paid by cash or card."""
-    paid = F.col("payment_type_description").isin(PAYMENT_LABELS[CASH], PAYMENT_LABELS[CARD])
     return (
-        facts.where(period.holds() & paid)
-        .where("fare_amount > 0 AND trip_distance > 0")
+        facts.where(period.holds())
+        .where(f"payment_type IN ({CARD}, {CASH}) AND fare_amount > 0 AND trip_distance > 0")
         .selectExpr("service_type", "year(pickup_datetime) AS year", "month(pickup_datetime) AS month", "fare_amount")
     )
 
@@ -50,7 +49,7 @@ def fare_percentiles(facts: DataFrame, period: Period = REPORTED_YEARS, accuracy
         valid_fares(facts, period)
         .groupBy("service_type", "year", "month")
         .agg(F.percentile_approx("fare_amount", fractions, accuracy).alias("fares"))
-        .withColumns({name: F.col("fares")[at] for at, name in enumerate(FARE_PERCENTS)})
+        .withColumns({name: to_amount(f"fares[{at}]") for at, name in enumerate(FARE_PERCENTS)})
         .drop("fares")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from fareline.feeds import FHV, Feed
 from fareline.functions.numbers import comparable_amount, to_amount, to_integer
 from fareline.functions.text import payment_label, surrogate_key
+from fareline.operators.combine import union_all
 from fareline.operators.ranking import keep_greatest
 
 TEST_RUN_ROWS = 100
 
 # What identifies a trip within a service, most selective column first.
 TRIP_KEY = ("pickup_datetime", "vendorid")
+SERVICE_TRIP_KEY = (*TRIP_KEY, "service_type")
 
 TRIP_DETAILS = (
     "pickup_datetime",
@@ -54,6 +56,15 @@ def stage_cab_trips(
     return staged.limit(TEST_RUN_ROWS) if test_run else staged
 
 
+def stage_services(
+    raw: Mapping[Feed, DataFrame], columns: Sequence[str] = STAGED_COLUMNS, doubles: Collection[str] = ()
+) -> DataFrame:
+    """Stage several cab feeds in one evenly loaded shuffle, with a ``service_type`` to tell them apart."""
+    preference = deciding_columns(columns)
+    winners = keep_greatest(comparable_services(raw, preference), SERVICE_TRIP_KEY, preference)
+    return finish_staging(winners, [*columns, "service_type"], doubles)
+
+
 def stage_fhv_trips(raw: DataFrame) -> DataFrame:
     """Stage for-hire trips: the declared columns, unchanged, of every row that names a dispatching base."""
     return raw.where(F.col(FHV.sender).isNotNull()).select(*FHV.schema.names)
@@ -100,14 +111,27 @@ def comparable_rows(
     return raw.where(f"{feed.sender} IS NOT NULL").select(*map(comparable, names), *carried).toDF(*names, *carried)
 
 
-def finish_staging(rows: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
-    """Turn comparable rows into staged ones: decimal amounts, trip id and payment label."""
+def comparable_services(raw: Mapping[Feed, DataFrame], preference: Sequence[str] = PREFERENCE) -> DataFrame:
+    """The comparable rows of several cab feeds, from batches or streams."""
+    return union_services({feed: comparable_rows(rows, feed, preference) for feed, rows in raw.items()})
+
+
+def union_services(rows: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Rows of one shape from several feeds, each with its feed's ``service_type``."""
+    return union_all(of_feed.withColumn("service_type", F.lit(feed.service_type)) for feed, of_feed in rows.items())
+
+
+def finish_staging(rows: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, doubles: Collection[str] = ()) -> DataFrame:
+    """Turn comparable rows into staged ones: decimal amounts, trip id and payment label.
+
+    Amounts named in ``doubles`` stay the double nearest to their decimal, for work that does not add them up.
+    """
 
     def staged(column: str) -> Column | str:
         if column == "tripid":
             return surrogate_key("vendorid", "pickup_datetime")
         if column == "payment_type_description":
             return payment_label("payment_type")
-        return to_amount(column) if column in _AMOUNTS else column
+        return to_amount(column) if column in _AMOUNTS and column not in doubles else column
 
     return rows.select(*map(staged, columns)).toDF(*columns)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.feeds import CAB_FEEDS, FHV, ZONES_TABLE, Feed
 from fareline.models.core import ROUTE, fhv_trip_dimension, trip_facts, trips_of_all_services
-from fareline.models.staging import STAGED_COLUMNS, stage_cab_trips, stage_fhv_trips
+from fareline.models.staging import STAGED_COLUMNS, stage_fhv_trips, stage_services
 
 
 class TripTables:
@@ -39,19 +40,26 @@ class TripTables:
         """The zone lookup."""
         return self.read(ZONES_TABLE)
 
-    def facts(self, *columns: str) -> DataFrame:
-        """Trip facts with service, pickup time and zones, plus the named staged columns.
+    def cabs(self) -> dict[Feed, DataFrame]:
+        """The published rows of both cab feeds."""
+        return {feed: self.raw(feed) for feed in CAB_FEEDS}
+
+    def facts(self, *columns: str, doubles: Collection[str] = ()) -> DataFrame:
+        """Trip facts with service, pickup time and zones, the named staged columns, and some amounts as ``doubles``.
 
         Naming only what a report uses spares the deduplication from reading the rest.
         """
-        wanted = list(dict.fromkeys(("pickup_datetime", *ROUTE, *columns)))
-        staged = {feed.service_type: stage_cab_trips(self.raw(feed), feed, wanted) for feed in CAB_FEEDS}
-        return trip_facts(staged, self.zones)
+        wanted = list(dict.fromkeys(("pickup_datetime", *ROUTE, *columns, *doubles)))
+        return trip_facts(stage_services(self.cabs(), wanted, doubles), self.zones)
 
     def whole_facts(self) -> DataFrame:
         """Trip facts with every column."""
         return self.facts(*STAGED_COLUMNS)
 
+    def fare_facts(self) -> DataFrame:
+        """Trip facts with what the fare percentiles need."""
+        return self.facts("payment_type", doubles=("fare_amount", "trip_distance"))
+
     def fhv_trips(self) -> DataFrame:
         """For-hire trips between known zones."""
         return fhv_trip_dimension(stage_fhv_trips(self.raw(FHV)), self.zones)

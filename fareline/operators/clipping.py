@@ -1,7 +1,7 @@
 """Iterated three-sigma clipping of whole numbers, exact at any group size.
 
 Spark condenses each group to bands of values with their count, sum and sum of squares. Values below
-about eight thousand have a band each; larger ones share bands that widen with their size, which
+about 130,000 have a band each; larger ones share bands that widen with their size, which
 bounds the bands of a group however many rows it has. Clipping then drops whole bands from both ends.
 Should a limit fall inside a shared band, Spark applies that limit to the rows and condenses again.
 """
@@ -20,7 +20,8 @@ from fareline.operators.combine import join_null_safe, union_all
 from fareline.operators.percentiles import value_band
 from fareline.sources.scratch import checkpointed
 
-_BANDS_PER_E_FOLD = 8192
+_BANDS_PER_E_FOLD = 2**17
+_BAND_FIELDS = ("low", "high", "count", "total", "squares")
 _OUTCOME = "rows bigint, kept bigint, mean double, lowest bigint, highest bigint, settled boolean"
 
 
@@ -40,23 +41,26 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3
 
 
 def _clip_bands(rows: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    exact = F.col("value").cast("decimal(14,0)")
+    # The sums of a band of one value follow from its count, which spares most rows decimal arithmetic.
+    shared = F.when(F.abs("value") >= _BANDS_PER_E_FOLD // 2, F.col("value").cast("decimal(14,0)"))
     bands = rows.groupBy(*keys, value_band("value", _BANDS_PER_E_FOLD)).agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.count("*").alias("count"),
-        F.sum(exact).cast("string").alias("total"),
-        F.sum(exact * exact).cast("string").alias("squares"),
+        F.sum(shared).cast("string").alias("total"),
+        F.sum(shared * shared).cast("string").alias("squares"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("low", "high", "count", "total", "squares")))
-    outcome = bands.groupBy(*keys).agg(in_order.alias("bands")).withColumn("outcome", _clip(F.col("bands"), sigmas))
-    return checkpointed(outcome.select(*keys, "outcome.*"))
+    groups = bands.groupBy(*keys).agg(F.collect_list(F.struct(*_BAND_FIELDS)).alias("bands"))
+    return checkpointed(groups.withColumn("outcome", _clip(F.col("bands"), sigmas)).select(*keys, "outcome.*"))
 
 
-def _clip(bands_in_order: Column, sigmas: int) -> Column:
+def _clip(group: Column, sigmas: int) -> Column:
     # Both functions are nested so that they travel to executors by value, with no import of this package.
-    def clip_group(group) -> tuple:
-        bands = deque((b["low"], b["high"], b["count"], int(b["total"]), int(b["squares"])) for b in group)
+    def clip_group(*fields) -> tuple:
+        bands = deque(
+            (low, high, count, int(total or low * count), int(squares or low * low * count))
+            for low, high, count, total, squares in sorted(zip(*[field.tolist() for field in fields], strict=True))
+        )
         count, total, squares = (sum(band[at] for band in bands) for at in (2, 3, 4))
         rows = count
         while True:
@@ -70,7 +74,7 @@ def _clip(bands_in_order: Column, sigmas: int) -> Column:
             if bands[0][0] < low or bands[-1][1] > high:
                 return rows, count, total / count, max(low, bands[0][0]), min(high, bands[-1][1]), False
 
-    def clip_batch(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip_group(group) for group in groups])
+    def clip_batch(groups: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([clip_group(*fields) for fields in groups.itertuples(index=False)])
 
-    return F.pandas_udf(clip_batch, _OUTCOME)(bands_in_order)
+    return F.pandas_udf(clip_batch, _OUTCOME)(F.struct(*[group[field].alias(field) for field in _BAND_FIELDS]))

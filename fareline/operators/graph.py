@@ -1,44 +1,59 @@
 """Graph algorithms as iterated joins.
 
-Nodes have a ``node`` column; edges have ``src`` and ``dst``. Every few steps the lineage is cut with
-a reliable checkpoint, so a lost executor costs those steps and not the whole run.
+Nodes have a ``node`` column; edges have ``src`` and ``dst``. After each pass the lineage is cut with
+a reliable checkpoint, so a lost executor costs that pass and not the whole run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.sources.scratch import checkpointed
 
-_RANK_STEPS_PER_CHECK = 8
-
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The weighted PageRank ``score`` of every node; edges join listed nodes and have a positive ``weight``.
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_nodes: int = 1024
+) -> DataFrame:
+    """The weighted PageRank ``score`` of every node. Edges are unique, join listed nodes and have a positive ``weight``.
 
-    A node without outgoing edges passes its score evenly to all. Steps continue until the scores
-    together are provably within ``tolerance`` of the fixed point.
+    A node without outgoing edges passes its score evenly to all. This is the block Jacobi method:
+    nodes are hashed into blocks of about ``block_nodes``, a join carries the scores between blocks,
+    and each task solves the equations of one block exactly. Where plain iteration takes dozens of
+    shuffles, a graph that fits one block is done in one pass.
     """
     edges = checkpointed(edges)
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
-    links = checkpointed(edges.join(sent, "src").selectExpr("src AS node", "dst", "weight / sent AS share"))
-    nodes = checkpointed(nodes.join(sent, F.col("node") == F.col("src"), "left").selectExpr("node", "sent IS NULL AS sink"))
-    size, sinks = nodes.agg(F.count("*"), F.count_if("sink")).first()
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    in_sinks, error = sinks / max(size, 1), 1.0 if sinks < size else 0.0
-
-    while error > tolerance:
-        base = nodes.withColumn("score", F.lit((1 - damping + damping * in_sinks) / size))
-        start = scores
-        for _ in range(_RANK_STEPS_PER_CHECK):
-            inflow = links.join(scores, "node").selectExpr("dst AS node", "false AS sink", f"score * share * {damping}D AS score")
-            scores = base.union(inflow).groupBy("node").agg(F.max("sink").alias("sink"), F.sum("score").alias("score"))
-        scores = checkpointed(scores.join(start.selectExpr("node", "score AS earlier"), "node"))
-        total, in_sinks, moved = scores.selectExpr("sum(score)", "sum(if(sink, score, 0))", "sum(abs(score - earlier))").first()
-        scores, in_sinks = scores.withColumn("score", F.col("score") / total), in_sinks / total
-        error = moved
-    return scores.select("node", "score")
+    links = edges.join(sent, "src").selectExpr("src", "dst", f"{damping}D * weight / sent AS share")
+    size = nodes.count()
+    blocks = max(math.ceil(size / block_nodes), 1)
+
+    def block(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks))
+
+    def solve(members: pd.DataFrame, inner_links: pd.DataFrame) -> pd.DataFrame:
+        position = pd.Index(members["node"]).get_indexer
+        system = np.eye(len(members))
+        system[position(inner_links["dst"]), position(inner_links["src"])] -= inner_links["share"].to_numpy()
+        return members.assign(score=np.linalg.solve(system, members["score"]))
+
+    scores = nodes.join(sent.toDF("node", "sent"), "node", "left").selectExpr("node", "sent IS NULL AS sink", f"1D / {max(size, 1)} AS score")
+    in_sinks, change = 0.0, math.inf if size else 0.0
+    while change > tolerance * (1 - damping):
+        own = scores.selectExpr("node", "sink", "score AS earlier", f"{(1 - damping + damping * in_sinks) / size}D AS score")
+        crossing = links.where((block("src") != block("dst")) & F.lit(blocks > 1))
+        inflow = crossing.join(scores.toDF("src", "sink", "score"), "src").selectExpr("dst", "false", "0D", "score * share")
+        supply = own.union(inflow).groupBy("node").agg(F.max("sink"), F.sum("earlier"), F.sum("score")).toDF(*own.columns)
+        inner = links.where(block("src") == block("dst"))
+        solved = checkpointed(supply.groupBy(block("node")).cogroup(inner.groupBy(block("dst"))).applyInPandas(solve, supply.schema))
+        total, sunk, moved = solved.selectExpr("sum(score)", "sum(if(sink, score, 0))", "sum(abs(score - earlier))").first()
+        scores = solved.select("node", "sink", (F.col("score") / total).alias("score"))
+        in_sinks, change = sunk / total, moved if blocks > 1 else 0.0
+    return scores.drop("sink")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -49,6 +64,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     those are extended, by the best paths known so far.
     """
     paths = checkpointed(edges.where("src != dst").selectExpr("src", "dst", "cost", "1 AS hops"))
+    # The join puts out far more rows than it takes in, so its tasks must not be sized by their input.
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     covered = 1
     while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
         covered *= 2
@@ -56,7 +73,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         scale = covered + 1
         packed = f"cost * {scale} + hops"
         extended = (
-            longest.selectExpr("src", "dst AS via", f"{packed} AS head")
+            longest.repartition(tasks, "src")
+            .selectExpr("src", "dst AS via", f"{packed} AS head")
             .join(paths.selectExpr("src AS via", "dst", f"{packed} AS tail"), "via")
             .where("src != dst")
             .selectExpr("src", "dst", "head + tail AS packed")

@@ -45,7 +45,7 @@ def all_models(test_run: bool = False) -> tuple[Model, ...]:
     """Every model, each listed after those that it reads."""
 
     def facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
-        return core.trip_facts({GREEN.service_type: green, YELLOW.service_type: yellow}, zones)
+        return core.trip_facts(staging.union_services({YELLOW: yellow, GREEN: green}), zones)
 
     stage = partial(staging.stage_cab_trips, test_run=test_run)
     return (

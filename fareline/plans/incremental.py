@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 from fareline.feeds import YELLOW, Feed
 from fareline.functions.times import month_start
 from fareline.models.core import FACT_COLUMNS, with_zones
-from fareline.models.staging import PREFERENCE, STAGED_COLUMNS, TRIP_KEY, comparable_rows, finish_staging
+from fareline.models.staging import (
+    PREFERENCE,
+    SERVICE_TRIP_KEY,
+    STAGED_COLUMNS,
+    TRIP_KEY,
+    comparable_rows,
+    comparable_services,
+    finish_staging,
+)
 from fareline.operators.combine import union_all
 from fareline.sources.ledger import MonthLedger
 from fareline.sources.monthly_table import MonthlyTable
@@ -25,11 +34,6 @@ from fareline.sources.scratch import empty_frame
 PICKUP_MONTH = "pickup_month"
 
 
-def arriving_trips(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The comparable rows of cab feeds with their ``service_type``, from batches or streams."""
-    return union_all(comparable_rows(rows, feed).withColumn("service_type", F.lit(feed.service_type)) for feed, rows in raw.items())
-
-
 class FactStore:
     """A fact table that new rows can be merged into, in any order and any number of times.
 
@@ -40,18 +44,21 @@ class FactStore:
     def __init__(self, path: str, zones: DataFrame) -> None:
         self.path = path
         self.spark = zones.sparkSession
-        self._zones = zones
-        nothing = arriving_trips({YELLOW: empty_frame(self.spark, YELLOW.schema)})
-        self._table = MonthlyTable(self.spark, f"{path}/trips", self._as_stored(nothing).schema, PICKUP_MONTH)
+
+        def as_facts(rows: DataFrame) -> DataFrame:
+            staged = finish_staging(rows, [*STAGED_COLUMNS, "service_type", PICKUP_MONTH])
+            return with_zones(staged, zones, how="left").selectExpr(*FACT_COLUMNS, PICKUP_MONTH)
+
+        lean = _with_month(comparable_services({YELLOW: empty_frame(self.spark, YELLOW.schema)})).schema
+        self._table = MonthlyTable(self.spark, f"{path}/trips", lean, PICKUP_MONTH, as_facts)
 
     def facts(self) -> DataFrame:
         """What a full build from all rows merged so far would give."""
         return self._table.read().where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(PICKUP_MONTH)
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Merge rows made by ``arriving_trips``: for each key, the row that staging prefers is kept."""
-        months = self._table.months_of(arrivals.withColumn(PICKUP_MONTH, month_start()))
-        self._table.upsert(self._as_stored(arrivals), [*TRIP_KEY, "service_type"], PREFERENCE, months)
+        """Merge rows made by ``comparable_services``: for each key, the row that staging prefers is kept."""
+        self._table.upsert(_with_month(arrivals), SERVICE_TRIP_KEY, PREFERENCE)
 
     def refresh(self, raw: Mapping[Feed, DataFrame], through: date = date.max) -> list[tuple[str, date]]:
         """Merge the monthly files up to ``through`` that are not yet recorded as merged; record and return them."""
@@ -63,14 +70,10 @@ class FactStore:
             return raw[feed].where(F.col("file_month").isin([month for name, month in due if name == feed.name]))
 
         if due:
-            self.merge(arriving_trips({feed: due_rows(feed) for feed in raw}))
+            self.merge(comparable_services({feed: due_rows(feed) for feed in raw}))
             ledger.record(due)
         return sorted(due)
 
-    def _as_stored(self, arrivals: DataFrame) -> DataFrame:
-        placed = with_zones(finish_staging(arrivals, [*STAGED_COLUMNS, "service_type"]), self._zones, how="left")
-        return placed.selectExpr(*FACT_COLUMNS).withColumn(PICKUP_MONTH, month_start())
-
 
 def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     """Stage raw rows that carry an ``issue_no``, upsert them into the trip table at ``path``, and return the table.
@@ -78,8 +81,12 @@ def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     A trip's highest issue replaces it in all columns and nothing is ever deleted. Issues may come in
     any order, several at once, or twice: the outcome is that of applying them one by one, ascending.
     """
-    staged = finish_staging(comparable_rows(raw, feed, carried=["issue_no"]), [*STAGED_COLUMNS, "issue_no"])
-    rows = staged.withColumn(PICKUP_MONTH, month_start())
-    table = MonthlyTable(raw.sparkSession, path, rows.schema, PICKUP_MONTH)
+    rows = _with_month(comparable_rows(raw, feed, carried=["issue_no"]))
+    as_staged = partial(finish_staging, columns=[*STAGED_COLUMNS, "issue_no", PICKUP_MONTH])
+    table = MonthlyTable(raw.sparkSession, path, rows.schema, PICKUP_MONTH, as_staged)
     table.upsert(rows, TRIP_KEY, ["issue_no", *PREFERENCE])
     return table.read().drop(PICKUP_MONTH)
+
+
+def _with_month(trips: DataFrame) -> DataFrame:
+    return trips.withColumn(PICKUP_MONTH, month_start())

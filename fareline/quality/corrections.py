@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.feeds import Feed
-from fareline.functions.numbers import amount_difference, sum_or_zero
+from fareline.functions.numbers import amount_difference, sum_or_zero, to_amount
 from fareline.functions.times import REPORTED_YEARS, Period, month_start
-from fareline.models.core import ROUTE, trip_facts
-from fareline.models.staging import stage_cab_trips
+from fareline.models.core import ROUTE, with_zones
+from fareline.models.staging import TRIP_KEY, comparable_rows, deciding_columns
 from fareline.sources.scratch import small_frame
 
 _EDITION = ["file_month", "issue_no"]
@@ -52,28 +52,34 @@ def edition_differences(first_issues: DataFrame, reissues: DataFrame, feed: Feed
 def restated_revenue(
     first_issues: DataFrame, reissues: DataFrame, feed: Feed, zones: DataFrame, period: Period = REPORTED_YEARS
 ) -> DataFrame:
-    """The months and pickup boroughs whose trips or revenue change once the newest editions replace the first."""
+    """The months and pickup boroughs whose trips or revenue change once the newest editions replace the first.
+
+    A corrected row can win or lose against a repeat in any other file, so both sides are staged in
+    full. They share one shuffle, in which every key keeps its best row before and its best row after.
+    """
     newest = dict(_editions(reissues))
     latest = small_frame(reissues.sparkSession, newest.items(), "file_month date, issue_no int")
-    corrected = first_issues.where(~F.col("file_month").isin(list(newest))).unionByName(
-        reissues.join(latest, _EDITION, "semi").drop("issue_no")
+    raw = first_issues.withColumn("issue_no", F.lit(1)).unionByName(reissues.join(latest, _EDITION, "semi"))
+    original = F.col("issue_no") == 1
+    current = ~original | ~F.col("file_month").isin(list(newest))
+    preference = deciding_columns([*ROUTE, "total_amount"])
+    winners = (
+        comparable_rows(raw, feed, preference, carried=_EDITION)
+        .where(period.holds())
+        .groupBy(*TRIP_KEY)
+        .agg(*[F.max(F.when(side, F.struct(*preference))).alias(name) for name, side in (("old", original), ("new", current))])
+        .selectExpr("pickup_datetime", "stack(2, false, old, true, new) AS (after, trip)")
+        .select("pickup_datetime", "after", "trip.*")
     )
-
-    def facts(raw: DataFrame, after: bool) -> DataFrame:
-        staged = stage_cab_trips(raw, feed, ("pickup_datetime", *ROUTE, "total_amount"))
-        return trip_facts({feed.service_type: staged}, zones).withColumn("after", F.lit(after))
-
     after = F.col("after")
     return (
-        facts(first_issues, False)
-        .unionByName(facts(corrected, True))
-        .where(period.holds())
+        with_zones(winners, zones)
         .groupBy(month_start().alias("pickup_month"), "pickup_borough")
         .agg(
             F.count_if(~after).alias("trips_before"),
             F.count_if(after).alias("trips_after"),
-            sum_or_zero(F.when(~after, F.col("total_amount"))).alias("revenue_before"),
-            sum_or_zero(F.when(after, F.col("total_amount"))).alias("revenue_after"),
+            sum_or_zero(F.when(~after, to_amount("total_amount"))).alias("revenue_before"),
+            sum_or_zero(F.when(after, to_amount("total_amount"))).alias("revenue_after"),
         )
         .withColumn("revenue_change", amount_difference(F.col("revenue_after"), F.col("revenue_before")))
         .where("trips_before != trips_after OR revenue_before != revenue_after")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +11,24 @@ from fareline.feeds import CAB_FEEDS, LOCATION_COLUMNS, Feed
 from fareline.functions.numbers import amount_difference, amount_times, sum_or_zero, to_amount
 from fareline.functions.text import surrogate_key
 from fareline.models.core import ROUTE, UNKNOWN_BOROUGH, with_zones
-from fareline.models.staging import PREFERENCE, TRIP_KEY, comparable_rows, stage_cab_trips, stage_fhv_trips
+from fareline.models.staging import PREFERENCE, SERVICE_TRIP_KEY, comparable_services, stage_cab_trips, stage_fhv_trips
 
 
-def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
+def repeated_keys(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """The trip ids that several raw rows share, with the revenue that staging keeps and drops.
 
     One ``version`` means plain repeats; more mean corrections, refunds or different trips.
     """
-    versions = comparable_rows(raw, feed).groupBy(*TRIP_KEY, *PREFERENCE).agg(F.count("*").alias("copies"))
+    versions = comparable_services(raw).groupBy(*SERVICE_TRIP_KEY, *PREFERENCE).agg(F.count("*").alias("copies"))
     total = to_amount("total_amount")
-    keys = versions.groupBy(*TRIP_KEY).agg(
+    keys = versions.groupBy(*SERVICE_TRIP_KEY).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.max("total_amount").alias("total_amount"),
         sum_or_zero(amount_times(total, F.col("copies"))).alias("all_totals"),
     )
     return keys.where("copies > 1").select(
+        "service_type",
         surrogate_key("vendorid", "pickup_datetime").alias("tripid"),
         "copies",
         "versions",

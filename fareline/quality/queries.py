@@ -39,11 +39,7 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What staging throws away where cab rows share vendor and pickup time."""
-    tables = TripTables(spark, data_dir)
-    return union_all(
-        losses.repeated_keys(tables.raw(feed), feed).select(F.lit(feed.service_type).alias("service_type"), "*")
-        for feed in CAB_FEEDS
-    )
+    return losses.repeated_keys(TripTables(spark, data_dir).cabs())
 
 
 def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.feeds import FHV, YELLOW
-from fareline.models.serving import VALID_FARE_COLUMNS
 from fareline.models.tables import TripTables
 from fareline.reports import revenue, tips, traffic, travel_times
 
@@ -58,7 +57,7 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_fare_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact high fare percentiles per service and month."""
-    return revenue.exact_fare_percentiles(TripTables(spark, data_dir).facts(*VALID_FARE_COLUMNS))
+    return revenue.exact_fare_percentiles(TripTables(spark, data_dir).fare_facts())
 
 
 def fhv_route_p90(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def fhv_trips_slower_than_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion: median and slow-end cab speed per borough, weekday and hour."""
-    return travel_times.speed_by_hour(TripTables(spark, data_dir).facts("dropoff_datetime", "trip_distance"))
+    return travel_times.speed_by_hour(TripTables(spark, data_dir).facts("dropoff_datetime", doubles=["trip_distance"]))
 
 
 def route_duration_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.feeds import CAB_FEEDS, FEEDS
-from fareline.functions.times import month_start
-from fareline.models.serving import VALID_FARE_COLUMNS
 from fareline.models.tables import TripTables
 from fareline.operators.combine import union_all
-from fareline.operators.sampling import stratified_sample
-from fareline.sketches import routes, summaries
+from fareline.sketches import routes, sample, summaries
 from fareline.sources.warehouse import Warehouse, publish
 
 
@@ -35,7 +32,7 @@ def approx_distinct_trips_and_routes(spark: SparkSession, data_dir: str, warehou
 
 def merged_fare_percentiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a summary of each month's fares, and estimate quarterly and yearly percentiles from the stored summaries."""
-    monthly = summaries.fare_summaries(TripTables(spark, data_dir).facts(*VALID_FARE_COLUMNS))
+    monthly = summaries.fare_summaries(TripTables(spark, data_dir).fare_facts())
     return summaries.fare_estimates(publish("monthly_fare_summaries", monthly, warehouse))
 
 
@@ -44,8 +41,6 @@ def stratified_dev_sample(spark: SparkSession, data_dir: str, warehouse: Warehou
 
     The stored table has all fact columns; the result lists the sampled trips and their weights.
     """
-    facts = TripTables(spark, data_dir).whole_facts().withColumn("pickup_month", month_start())
-    sample = stratified_sample(facts, ["service_type", "pickup_month", "pickup_borough"], "tripid", one_in=100)
-    return publish("fact_trips_sample", sample, warehouse).select(
-        "service_type", "tripid", "pickup_month", "pickup_borough", "total_amount", "weight"
-    )
+    tables = TripTables(spark, data_dir)
+    stored_sample = sample.store_fact_sample(warehouse or Warehouse.fresh(spark), tables.cabs(), tables.zones)
+    return stored_sample.select("service_type", "tripid", "pickup_month", "pickup_borough", "total_amount", "weight")

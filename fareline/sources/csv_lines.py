@@ -1,8 +1,8 @@
 """Strict checking and typing of CSV lines.
 
-Spark's CSV reader forgives stray quotes, padding and loose numbers, and cannot say why it rejected
-a line. A load that must refuse damaged files needs both, so lines are tested with built-in regular
-expressions. Fields are separated by commas, may be in double quotes and never span lines.
+Spark's CSV parser forgives stray quotes, padding and loose numbers, and cannot say why it rejected
+a line. So the shape of a line is tested with regular expressions before the parser reads its values.
+Fields are separated by commas, may be in double quotes and never span lines.
 """
 
 from __future__ import annotations
@@ -32,23 +32,23 @@ def parse_lines(lines: DataFrame, schema: StructType = YELLOW_CSV) -> DataFrame:
     a good line. An empty field, quoted or not, is null, and nothing is trimmed.
     """
     line = F.col("line_text")
-    times = {field.name: at for at, field in enumerate(schema) if isinstance(field.dataType, TimestampNTZType)}
-    bad_time = F.lit(False)
-    for name, at in times.items():
-        text = F.get("_fields", at)
-        bad_time |= (text != "") & (F.col(name).isNull() | ~_is(text, _TIME))
-    numeric_field = f'(?:"(?:{_NUMBER})?"|(?:{_NUMBER})?)'
-    good_numbers = ",".join(numeric_field if isinstance(field.dataType, NumericType) else _ANY_FIELD for field in schema)
-    reason = (
-        F.when(F.col("_fields").isNull() | (F.size("_fields") != len(schema)), "field_count")
-        .when(bad_time, "timestamp")
-        .when(~_is(line, good_numbers), "number")
+    times = {field.name: _optional(_TIME) for field in schema if isinstance(field.dataType, TimestampNTZType)}
+    numbers = {field.name: _optional(_NUMBER) for field in schema if isinstance(field.dataType, NumericType)}
+
+    def has(patterns: dict[str, str]) -> Column:
+        return _is(line, ",".join(patterns.get(name, _ANY_FIELD) for name in schema.names))
+
+    # A good line, the usual case, is settled by the first pattern alone.
+    misshapen = F.when(has(times | numbers), None).when(~has({}), "field_count").when(~has(times), "timestamp").otherwise("number")
+    readable = F.when(~F.col("reason").eqNullSafe("field_count"), line)
+    reason = F.when(F.col("_values").isNull(), F.col("reason"))
+    for name in times:
+        reason = reason.when(F.col("_values")[name].isNull() & ~has({name: _optional("")}), "timestamp")
+    return (
+        lines.withColumn("reason", misshapen)
+        .withColumn("_values", F.from_csv(readable, schema.toDDL(), {"escape": '"'}))
+        .select(*lines.columns, "_values.*", reason.otherwise(F.col("reason")).alias("reason"))
     )
-    typed = [
-        f"try_cast(nullif(get(_fields, {at}), '') AS {field.dataType.simpleString()}) AS {field.name}"
-        for at, field in enumerate(schema)
-    ]
-    return lines.withColumn("_fields", split_fields(line)).selectExpr("*", *typed).withColumn("reason", reason).drop("_fields")
 
 
 def split_fields(line: Column) -> Column:
@@ -96,3 +96,7 @@ def infer_field_types(lines: DataFrame, width: int = len(YELLOW_CSV)) -> DataFra
 
 def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def _optional(pattern: str) -> str:
+    return f'(?:{pattern}|"(?:{pattern})?"|)'

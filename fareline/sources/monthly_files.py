@@ -46,9 +46,9 @@ def published_files(spark: SparkSession, feed: Feed, source_dir: str) -> list[Mo
     return sorted(found)
 
 
-def with_edition(scan: DataFrame) -> DataFrame:
-    """Add ``file_month`` and ``issue_no`` to a batch or streaming scan of published files, from their names."""
-    edition = "substring_index(substring_index(_metadata.file_path, '_tripdata_', -1), '.', 1)"
+def with_edition(scan: DataFrame, path: str = "_metadata.file_path") -> DataFrame:
+    """Add ``file_month`` and ``issue_no`` to a batch or streaming scan of published files, from their paths."""
+    edition = f"substring_index(substring_index({path}, '_tripdata_', -1), '.', 1)"
     return scan.selectExpr(
         "*",
         f"date(substring({edition}, 1, 7)) AS file_month",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.operators.conform import conform
 from fareline.operators.ranking import keep_greatest
 from fareline.sources.files import Files
 from fareline.sources.scratch import empty_frame, scratch_folder
@@ -19,24 +20,33 @@ from fareline.sources.scratch import empty_frame, scratch_folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Months = Collection[date | None]
+Rewrite = Callable[[DataFrame], DataFrame]
 
 
 class MonthlyTable:
-    """The table in one folder, for one writer at a time. Any Parquet reader can read it."""
+    """The table in one folder, for one writer at a time. Any Parquet reader can read it.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, month_column: str) -> None:
+    Writers hand in rows of ``schema``. If ``expand`` is given, it derives the stored columns from
+    those just before the final write, so that merges sort and shuffle lean rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, month_column: str, expand: Rewrite = lambda rows: rows
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.month_column = month_column
+        self._expand = expand
+        self._no_rows = expand(empty_frame(spark, schema))
         self._files = Files(spark)
         self._changes = f"{path}/_changes"
 
     def read(self, months: Months | None = None) -> DataFrame:
         """All rows, or those of some months. A table that was never written is empty."""
         if not self._files.exists(self.path):
-            return self._empty()
-        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+            return self._no_rows
+        rows = self.spark.read.schema(self._no_rows.schema).parquet(self.path).selectExpr(*self._no_rows.columns)
         if months is None:
             return rows
         month = F.col(self.month_column)
@@ -53,12 +63,13 @@ class MonthlyTable:
         Spark writes the new files aside and swaps each month's folder when the job commits, so a
         month never mixes old and new rows and a failed job changes nothing.
         """
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.month_column).parquet(self.path)
+        writer = self._expand(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.month_column).parquet(self.path)
         for month in emptied:
             folder = f"{self.path}/{self.month_column}={month or _NULL_PARTITION}"
-            self._empty().drop(self.month_column).write.mode("overwrite").parquet(folder)
+            self._no_rows.drop(self.month_column).write.mode("overwrite").parquet(folder)
 
-    def revise(self, change: str, months: Months, revised: Callable[[DataFrame], DataFrame]) -> None:
+    def revise(self, change: str, months: Months, revised: Rewrite) -> None:
         """Replace some months by a function of their stored rows, exactly once for each ``change`` name.
 
         Swapping the folders of several months is not atomic, and revised rows cannot be made again
@@ -70,26 +81,27 @@ class MonthlyTable:
             return
         if not finished:
             # The first change starts from nothing, so after a stop it can simply be made again.
-            self.overwrite_months(self._by_month(revised(self._empty())))
+            self.overwrite_months(revised(empty_frame(self.spark, self.schema)))
             self._files.create_text(f"{self._changes}/{change}.done")
             return
         with scratch_folder(self.spark, change, parent=self._changes) as folder:
-            self._by_month(revised(self.read(months))).write.parquet(folder)
+            revised(conform(self.read(months), self.schema)).write.parquet(folder)
             plan = {"folder": folder.rsplit("/", 1)[-1], "months": [month and month.isoformat() for month in months]}
             self._files.create_text(f"{self._changes}/{change}.ready", json.dumps(plan))
             self._put_in_place(change)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], preference: Sequence[str], months: Months | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> None:
         """Insert rows with new keys, and replace stored rows by those that are greater in ``preference``.
 
-        A key must determine its month. Only the months of the new rows are rewritten; state them in
-        ``months`` if they are known more cheaply. Upserting the same rows again changes nothing.
+        A key must determine its month. Only the months of the new rows are rewritten, and upserting
+        the same rows again changes nothing.
         """
-        self.revise(
-            f"upsert-{uuid.uuid4().hex}",
-            self.months_of(rows) if months is None else months,
-            lambda stored: keep_greatest(stored.unionByName(rows), keys, preference),
-        )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            # Unlike repartitioning, rebalancing lets adaptive execution split a large month over many tasks.
+            return keep_greatest(stored.unionByName(rows), keys, preference).hint("rebalance", self.month_column)
+
+        self.revise(f"upsert-{uuid.uuid4().hex}", self.months_of(rows), merged)
 
     def _finish_stopped_changes(self) -> set[str]:
         marks = [entry.name.rpartition(".") for entry in self._files.matching(f"{self._changes}/*.{{ready,done}}")]
@@ -104,10 +116,3 @@ class MonthlyTable:
         months = {month and date.fromisoformat(month) for month in plan["months"]}
         self.overwrite_months(rows, emptied=months - self.months_of(rows))
         self._files.create_text(f"{self._changes}/{change}.done")
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartitioning, rebalancing lets adaptive execution split a large month over many tasks.
-        return rows.selectExpr(*self.schema.names).hint("rebalance", self.month_column)
-
-    def _empty(self) -> DataFrame:
-        return empty_frame(self.spark, self.schema)

@@ -43,10 +43,8 @@ def arriving_files(spark: SparkSession, feed: Feed, source_dir: str, pace: Pace,
 
 def on_time(pickup: str) -> Column:
     """Whether the named pickup time is plausible for the row's file; false if it is null."""
-    return F.expr(
-        f"coalesce(to_date({pickup}) >= date_sub(file_month, {DAYS_EARLY})"
-        f" AND to_date({pickup}) <= date_add(last_day(file_month), {DAYS_LATE}), false)"
-    )
+    earliest, latest = (f"trunc(to_date({pickup}) + {days}, 'month')" for days in (-DAYS_LATE, DAYS_EARLY))
+    return F.expr(f"coalesce(file_month IN ({earliest}, {latest}), false)")
 
 
 def each_batch(rows: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.feeds import CAB_FEEDS
-from fareline.plans.incremental import FactStore, arriving_trips
+from fareline.models.staging import comparable_services
+from fareline.plans.incremental import FactStore
 from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, arriving_files, each_batch, run
 
 
@@ -18,6 +19,6 @@ def keep_facts_current(
     deduplication will not do: the table itself is the state. A replayed merge changes nothing.
     """
     store = FactStore(output_dir, zones)
-    arrivals = arriving_trips({feed: arriving_files(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
+    arrivals = comparable_services({feed: arriving_files(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
     run(pace, each_batch(arrivals, f"{output_dir}/checkpoints/facts", lambda batch, _: store.merge(batch)))
     return store.facts()
