@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from fareline.functions.times import month_range
+
 _NUMBER, _ID, _TEXT, _TIME = DoubleType(), LongType(), StringType(), TimestampNTZType()
 
 FILE_MONTH = StructField("file_month", DateType())
@@ -51,6 +53,11 @@ class Feed:
         """Name of the source table that holds the feed."""
         return f"{self.name}_trips"
 
+    @property
+    def months(self) -> list[date]:
+        """The first days of the months for which a file is expected."""
+        return month_range(self.first_month, self.last_month)
+
     @property
     def table_columns(self) -> list[str]:
         """Columns of the source table: the declared ones and the month of the file."""
@@ -155,7 +162,7 @@ FEEDS = (YELLOW, GREEN, FHV)
 ZONES_TABLE = "taxi_zones"
 ZONES_SCHEMA = StructType(
     [
-        StructField("locationid", _ID, metadata={"comment": "Id that trips use; ids for unknown places are listed too"}),
+        StructField("locationid", _ID, metadata={"comment": "Id that trips use, also for unknown places"}),
         StructField("borough", _TEXT, metadata={"comment": "Borough of the zone, or Unknown"}),
         StructField("zone", _TEXT, metadata={"comment": "Name of the zone; several ids can share one"}),
         StructField("service_zone", _TEXT, metadata={"comment": "Which kind of cab serves the zone"}),

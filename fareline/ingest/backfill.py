@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
 from fareline.feeds import FEEDS, Feed
-from fareline.functions.times import month_range
 from fareline.ingest.monthly import Landing, Status, land_months, raw_table
 from fareline.operators.combine import union_all
 from fareline.sources.ledger import MonthLedger
@@ -38,13 +37,12 @@ def backfill(
     """
     ledger = backfill_ledger(spark, raw_dir)
     open_months = {
-        feed.name: {month for month in month_range(feed.first_month, feed.last_month) if (feed.name, month) not in ledger.finished}
-        for feed in feeds
+        feed: {month for month in feed.months if (feed.name, month) not in ledger.finished} for feed in feeds
     }
 
     def land_step(months: Sequence[date]) -> list[Landing]:
         def land_feed(feed: Feed) -> list[Landing]:
-            return land_months(spark, feed, source_dir, raw_dir, open_months[feed.name].intersection(months))
+            return land_months(spark, feed, source_dir, raw_dir, open_months[feed].intersection(months))
 
         if before_step:
             before_step(months)
@@ -59,6 +57,8 @@ def backfill(
 
 def landed_months(spark: SparkSession, raw_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The rows of each feed and month in the raw folder, and the backfill run that finished it, if any."""
-    landed = union_all(raw_table(spark, feed, raw_dir).read().select(F.lit(feed.name).alias("feed"), "file_month") for feed in feeds)
+    landed = union_all(
+        raw_table(spark, feed, raw_dir).read().select(F.lit(feed.name).alias("feed"), "file_month") for feed in feeds
+    )
     runs = backfill_ledger(spark, raw_dir).read().withColumnRenamed("run_no", "landed_in_run")
-    return landed.groupBy("feed", "file_month").agg(F.count("*").alias("row_count")).join(runs, ["feed", "file_month"], "left")
+    return landed.groupBy(*landed.columns).agg(F.count("*").alias("row_count")).join(runs, landed.columns, "left")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,11 +61,22 @@ def load_csv_tables(
     spark = warehouse.spark
     with _sound_files(spark, list_csv_files(spark, source), schema) as (trips, outcomes):
         table = warehouse.replace_table(trip_table, trips.drop("file_name"))
-    require_equal(f"rows of {trip_table}", expected=sum(outcome.rows for outcome in outcomes), found=table.count())
+    _require_all_rows(trip_table, outcomes, found=table.count())
     load_zones(warehouse, zone_file, zone_table)
     return _reported(outcomes)
 
 
+def append_csv_files(
+    warehouse: Warehouse, source: str, trip_table: str, schema: StructType = YELLOW_CSV
+) -> list[FileLoad]:
+    """Add the rows of further CSV files to a table made by ``load_csv_tables``. A second call adds them again."""
+    spark, rows_before = warehouse.spark, warehouse.read(trip_table).count()
+    with _sound_files(spark, list_csv_files(spark, source), schema) as (trips, outcomes):
+        table = warehouse.append_to_table(trip_table, trips)
+    _require_all_rows(trip_table, outcomes, found=table.count() - rows_before)
+    return _reported(outcomes)
+
+
 def convert_gzipped_csv(
     warehouse: Warehouse, source: str, raw_dir: str, trip_table: str, schema: StructType = YELLOW_CSV
 ) -> list[FileLoad]:
@@ -83,13 +94,14 @@ def convert_gzipped_csv(
     with _sound_files(spark, gzipped, schema) as (trips, outcomes):
         converted = stored(trips, f"{raw_dir}/converted/{warehouse.table_name(trip_table)}")
     table = warehouse.replace_table(trip_table, converted)
-    require_equal(f"rows of {trip_table}", expected=sum(outcome.rows for outcome in outcomes), found=table.count())
+    _require_all_rows(trip_table, outcomes, found=table.count())
     return _reported(refused + outcomes)
 
 
 def conversion_report(table: DataFrame, outcomes: Sequence[FileLoad], feed: Feed = YELLOW) -> DataFrame:
     """For each file of a conversion, its status and the rows, pickup range and revenue that it has in the table."""
-    files = small_frame(table.sparkSession, [(o.file_name, o.status.value) for o in outcomes], "file_name string, status string")
+    statuses = [(outcome.file_name, outcome.status.value) for outcome in outcomes]
+    files = small_frame(table.sparkSession, statuses, "file_name string, status string")
     contents = table.groupBy("file_name").agg(
         F.count("*").alias("rows_loaded"),
         F.min(feed.pickup).alias("first_pickup"),
@@ -102,7 +114,7 @@ def conversion_report(table: DataFrame, outcomes: Sequence[FileLoad], feed: Feed
 def quarantine_bad_lines(
     warehouse: Warehouse, lines: DataFrame, trip_table: str, quarantine_table: str, schema: StructType = YELLOW_CSV
 ) -> DataFrame:
-    """Load the good ones of numbered lines into a trip table, and the bad ones into a quarantine, which is returned."""
+    """Load good numbered lines into a trip table and bad ones into a quarantine, which is returned."""
     with scratch_folder(warehouse.spark, "csv") as folder:
         parsed = _parsed_data_lines(lines, schema, folder)
         trips = warehouse.replace_table(trip_table, parsed.where("reason IS NULL").selectExpr(*schema.names))
@@ -114,20 +126,34 @@ def quarantine_bad_lines(
 
 
 @contextmanager
-def _sound_files(spark: SparkSession, files: Sequence[Entry], schema: StructType) -> Iterator[tuple[DataFrame, list[FileLoad]]]:
+def _sound_files(
+    spark: SparkSession, files: Sequence[Entry], schema: StructType
+) -> Iterator[tuple[DataFrame, list[FileLoad]]]:
     """The typed rows of the files that have no bad line, readable inside the block, and the outcome for each file."""
     with scratch_folder(spark, "csv") as folder:
         parsed = _parsed_data_lines(numbered_lines(spark, files, folder), schema, folder)
-        tallies = parsed.groupBy("file_name", "reason").agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
-        outcomes = {entry.name: FileLoad(entry.name, FileStatus.LOADED) for entry in files}
-        for name, reason, lines, first_line in sorted(tallies.collect(), key=lambda row: (row.reason is not None, row.first_line)):
-            if reason is None:
-                outcomes[name] = FileLoad(name, FileStatus.LOADED, lines)
-            else:
-                problems = filter(None, [outcomes[name].problem, f"{lines} with a bad {reason}, from line {first_line}"])
-                outcomes[name] = FileLoad(name, FileStatus.BAD_LINES, problem="; ".join(problems))
-        damaged = small_frame(spark, [(name,) for name, outcome in outcomes.items() if outcome.needs_attention], "file_name string")
-        yield parsed.join(damaged, "file_name", "anti").selectExpr(*schema.names, "file_name"), list(outcomes.values())
+        per_reason = parsed.groupBy("file_name", "reason").agg(
+            F.count("*").alias("lines"), F.min("line_no").alias("first_line")
+        )
+        tallies: dict[str, list[Row]] = {entry.name: [] for entry in files}
+        for tally in per_reason.collect():
+            tallies[tally.file_name].append(tally)
+        outcomes = [_outcome(name, of_file) for name, of_file in tallies.items()]
+        damaged = [(outcome.file_name,) for outcome in outcomes if outcome.needs_attention]
+        sound = parsed.join(small_frame(spark, damaged, "file_name string"), "file_name", "anti")
+        yield sound.selectExpr(*schema.names, "file_name"), outcomes
+
+
+def _outcome(file_name: str, tallies: Sequence[Row]) -> FileLoad:
+    faults = sorted((tally for tally in tallies if tally.reason), key=lambda tally: tally.first_line)
+    if not faults:
+        return FileLoad(file_name, FileStatus.LOADED, sum(tally.lines for tally in tallies))
+    problem = "; ".join(f"{fault.lines} with a bad {fault.reason}, from line {fault.first_line}" for fault in faults)
+    return FileLoad(file_name, FileStatus.BAD_LINES, problem=problem)
+
+
+def _require_all_rows(table: str, outcomes: Sequence[FileLoad], found: int) -> None:
+    require_equal(f"rows loaded into {table}", expected=sum(outcome.rows for outcome in outcomes), found=found)
 
 
 def _parsed_data_lines(lines: DataFrame, schema: StructType, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ SELECT
     regexp_full_match(value, '-?\d+(\.\d+)?') AS is_number,
     value IS NOT DISTINCT FROM strftime(try_strptime(value, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') AS is_time
 FROM (
-    SELECT file_name, line_no, field_no, nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') AS value
+    SELECT file_name, line_no, field_no,
+        nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') AS value
     FROM (
         SELECT
             file_name, line_no, unnest(range(1, 19))::INT AS field_no,

@@ -18,9 +18,16 @@ from fareline.functions.times import duration_seconds
 from fareline.sources.scratch import small_frame, stored
 
 # Not tipping is ordinary, and cash tips are never recorded, so a zero tip counts as unknown.
-_MEASURES = {"fare": "fare_amount", "distance": "trip_distance", "duration": "duration_seconds / 60", "tip": "nullif(tip_amount, 0)"}
+_MEASURES = {
+    "fare": "fare_amount",
+    "distance": "trip_distance",
+    "duration": "duration_seconds / 60",
+    "tip": "nullif(tip_amount, 0)",
+}
 _SEGMENT = ["service_type", "flat_fare"]
-_SHOWN = ["service_type", "tripid", "vendorid", "pickup_datetime", "fare_amount", "trip_distance", "duration_seconds", "tip_amount"]
+_TRIP = ["service_type", "tripid", "vendorid", "pickup_datetime"]
+_SHOWN = [*_TRIP, "fare_amount", "trip_distance", "duration_seconds", "tip_amount"]
+_CLOUD = "service_type string, flat_fare boolean, present int, centre array<double>, precision array<array<double>>"
 
 _REFITS = 2
 # One ordinary trip in ten thousand lies further out than this in four dimensions.
@@ -55,7 +62,9 @@ def _fit_clouds(scored: DataFrame) -> DataFrame:
     usable = f"FILTER (WHERE present = {2**size - 1} AND anomaly_score <= {_OUTLIER_DISTANCE})"
     means = ", ".join(f"avg({name}) {usable}" for name in _MEASURES)
     products = ", ".join(f"avg({first} * {second}) {usable}" for first, second in product(_MEASURES, repeat=2))
-    moments = scored.groupBy(*_SEGMENT).agg(F.expr(f"count(*) {usable}"), F.expr(f"array({means})"), F.expr(f"array({products})"))
+    moments = scored.groupBy(*_SEGMENT).agg(
+        F.expr(f"count(*) {usable}"), F.expr(f"array({means})"), F.expr(f"array({products})")
+    )
 
     clouds = []
     for *segment, examples, centre, second_moments in moments.collect():
@@ -68,11 +77,11 @@ def _fit_clouds(scored: DataFrame) -> DataFrame:
             precision = np.zeros((size, size))
             precision[known] = np.linalg.inv(covariance[known])
             clouds.append((*segment, present, centre, precision.tolist()))
-    columns = "service_type string, flat_fare boolean, present int, centre array<double>, precision array<array<double>>"
-    return small_frame(scored.sparkSession, clouds, columns)
+    return small_frame(scored.sparkSession, clouds, _CLOUD)
 
 
 def _with_scores(trips: DataFrame, clouds: DataFrame) -> DataFrame:
+    """The squared distance is ``offset . pull``, where ``pull`` is the inverse covariance times the offset."""
     axes = list(enumerate(_MEASURES))
     offsets = {f"{name}_offset": F.expr(f"coalesce({name} - centre[{at}], 0)") for at, name in axes}
     pulls = {
@@ -89,5 +98,6 @@ def _with_scores(trips: DataFrame, clouds: DataFrame) -> DataFrame:
         trips.join(clouds, [*_SEGMENT, "present"], "left")
         .withColumns(offsets)
         .withColumns(pulls)
-        .selectExpr("*", f"sqrt(greatest({squared_distance}, 0)) AS anomaly_score", f"greatest({surprises}).factor AS main_factor")
+        .withColumn("anomaly_score", F.expr(f"sqrt(greatest({squared_distance}, 0))"))
+        .withColumn("main_factor", F.expr(f"greatest({surprises}).factor"))
     )

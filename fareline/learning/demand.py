@@ -44,10 +44,9 @@ def forecast_pickups(facts: DataFrame, history: Period, horizon: Period) -> Data
         by_weekday.alias("by_weekday"),
         F.sum("evidence").alias("evidence"),
     )
-    share = F.expr(
-        f"(by_weekday[weekday(pickup_date)] + {_CITY_PATTERN_WEIGHT} * city.by_weekday[weekday(pickup_date)] / city.evidence)"
-        f" / (evidence + {_CITY_PATTERN_WEIGHT})"
-    )
+    weekday = F.weekday("pickup_date")
+    from_city = F.col("city.by_weekday")[weekday] / F.col("city.evidence") * _CITY_PATTERN_WEIGHT
+    share = (F.col("by_weekday")[weekday] + from_city) / (F.col("evidence") + _CITY_PATTERN_WEIGHT)
     return (
         zones.withColumn("city", city)
         .withColumn("pickup_date", F.explode(horizon.days()))

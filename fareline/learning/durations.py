@@ -25,7 +25,7 @@ _SETTLED_ROUTE_TRIPS = 5
 
 
 def plausible_rides(fhv_trips: DataFrame) -> DataFrame:
-    """The for-hire trips that last from a second to three hours, with ``duration_seconds`` and their hour's ``slot``."""
+    """The for-hire trips of a second to three hours, with ``duration_seconds`` and their hour's ``slot``."""
     slot = F.expr("hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)")
     return timed(fhv_trips).where("duration_seconds BETWEEN 1 AND 10800").withColumn("slot", slot)
 

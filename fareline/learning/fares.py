@@ -22,7 +22,7 @@ _POOLED_WEIGHT = 5
 
 
 def priced_trips(facts: DataFrame) -> DataFrame:
-    """The trips with a fare, a distance of up to 100 miles and a duration of up to three hours, with the model's inputs."""
+    """The trips with a fare that go up to 100 miles in up to three hours, with the model's inputs."""
     return facts.where(
         "fare_amount > 0 AND trip_distance > 0 AND trip_distance <= 100"
         " AND dropoff_datetime > pickup_datetime AND dropoff_datetime - pickup_datetime <= INTERVAL 3 HOURS"
@@ -43,23 +43,27 @@ def train_fare_model(trips: DataFrame, model_dir: str) -> None:
     """
     with scratch_folder(trips.sparkSession, "fare-training") as folder:
         examples = stored(trips.selectExpr("rate", "miles", "minutes", "double(fare_amount) AS fare"), folder)
-        plausible = _priced(examples, _fit_tariffs(examples)).where("abs(fare - predicted_fare) <= 3 * usual_miss + 0.01")
+        first_fit = _priced(examples, _fit_tariffs(examples))
+        plausible = first_fit.where("abs(fare - predicted_fare) <= 3 * usual_miss + 0.01")
         stored(_fit_tariffs(plausible).coalesce(1), f"{model_dir}/tariffs")
 
 
 def predict_fares(trips: DataFrame, model_dir: str) -> DataFrame:
     """Priced trips with the saved model's ``predicted_fare``. A model trained on nothing scores nothing."""
-    return _priced(trips, trips.sparkSession.read.schema(_TARIFF).parquet(f"{model_dir}/tariffs")).select(*trips.columns, "predicted_fare")
+    tariffs = trips.sparkSession.read.schema(_TARIFF).parquet(f"{model_dir}/tariffs")
+    return _priced(trips, tariffs).select(*trips.columns, "predicted_fare")
 
 
 def _priced(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
-    return trips.join(tariffs, "rate").withColumn("predicted_fare", F.expr("base_fare + per_mile * miles + per_minute * minutes"))
+    fare = F.expr("base_fare + per_mile * miles + per_minute * minutes")
+    return trips.join(tariffs, "rate").withColumn("predicted_fare", fare)
 
 
 def _fit_tariffs(examples: DataFrame) -> DataFrame:
     size = len(_VARIABLES)
     products = ", ".join(f"sum({first} * {second})" for first in _VARIABLES for second in _VARIABLES)
-    sums = {rate: np.reshape(cells, (size, size)) for rate, cells in examples.groupBy("rate").agg(F.expr(f"array({products})")).collect()}
+    per_rate = examples.groupBy("rate").agg(F.expr(f"array({products})"))
+    sums = {rate: np.reshape(cells, (size, size)) for rate, cells in per_rate.collect()}
     pooled = sum(sums.values())
 
     def tariff(rate: int) -> tuple:

@@ -18,7 +18,8 @@ from fareline.sources.warehouse import Warehouse, publish
 def fare_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The fare that each valid trip of 2020 should have cost by the tariffs learned from 2019."""
     tables, model_dir = TripTables(spark, data_dir), model_dir or new_folder(spark, "fare-model")
-    trips = fares.priced_trips(tables.facts("tripid", "dropoff_datetime", "ratecodeid", doubles=("fare_amount", "trip_distance")))
+    facts = tables.facts("tripid", "dropoff_datetime", "ratecodeid", doubles=("fare_amount", "trip_distance"))
+    trips = fares.priced_trips(facts)
     fares.train_fare_model(trips.where(Period.years(2019).holds()), model_dir)
     scored = fares.predict_fares(trips.where(Period.years(2020).holds()), model_dir)
     return scored.select("service_type", "tripid", to_amount("fare_amount").alias("fare_amount"), "predicted_fare")
@@ -27,15 +28,16 @@ def fare_model(spark: SparkSession, data_dir: str, model_dir: str | None = None)
 def tip_propensity_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The chance of a tip for each card trip of 2020, learned from 2019."""
     tables, model_dir = TripTables(spark, data_dir), model_dir or new_folder(spark, "tip-model")
-    facts = tables.facts("tripid", "payment_type", "ratecodeid", "passenger_count", doubles=("tip_amount", "trip_distance"))
-    trips = tipping.card_trips(facts)
+    trips = tipping.card_trips(
+        tables.facts("tripid", "payment_type", "ratecodeid", "passenger_count", doubles=("tip_amount", "trip_distance"))
+    )
     tipping.train_tip_model(trips.where(Period.years(2019).holds()), model_dir)
     scored = tipping.predict_tips(trips.where(Period.years(2020).holds()), model_dir)
     return scored.select("service_type", "tripid", "tipped", "tip_probability")
 
 
 def fhv_duration_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The expected travel time of each for-hire trip of November and December 2019, learned from the months before."""
+    """The expected travel time of each for-hire trip of late 2019, learned from January to October."""
     tables, model_dir = TripTables(spark, data_dir), model_dir or new_folder(spark, "duration-model")
     rides = durations.plausible_rides(tables.fhv_trips())
     durations.train_duration_model(rides.where(Period(date(2019, 1, 1), date(2019, 11, 1)).holds()), model_dir)
@@ -46,7 +48,8 @@ def fhv_duration_model(spark: SparkSession, data_dir: str, model_dir: str | None
 def zone_demand_forecast(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the forecast of each zone's daily cab pickups for December 2020, beside what happened."""
     horizon = Period.month(2020, 12)
-    forecast = demand.forecast_pickups(TripTables(spark, data_dir).facts(), Period(REPORTED_YEARS.start, horizon.start), horizon)
+    history = Period(REPORTED_YEARS.start, horizon.start)
+    forecast = demand.forecast_pickups(TripTables(spark, data_dir).facts(), history, horizon)
     return publish("zone_demand_forecast", forecast, warehouse)
 
 
@@ -60,5 +63,7 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cab trip with a score for how unusual it is, to find faulty meters and overcharging."""
-    facts = TripTables(spark, data_dir).facts("tripid", "vendorid", "ratecodeid", "dropoff_datetime", doubles=("fare_amount", "trip_distance", "tip_amount"))
+    facts = TripTables(spark, data_dir).facts(
+        "tripid", "vendorid", "ratecodeid", "dropoff_datetime", doubles=("fare_amount", "trip_distance", "tip_amount")
+    )
     return anomalies.score_anomalies(facts, new_folder(spark, "anomalies"))

@@ -6,8 +6,8 @@ generated code, with no feature vector per trip.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +26,15 @@ _QUANTITIES = {
 }
 _INPUTS = _CATEGORIES | _QUANTITIES
 _WEIGHTS = "input string, level string, weight double"
-# Weighs about as much as a few dozen trips, so it steadies rare categories and fades with more data.
-_PRIOR_STRENGTH = 5.0
+# The pull of each weight towards zero, in trips. It steadies rare categories and fades with more data.
+_PRIOR_STRENGTH = 40.0
 
 
 def card_trips(facts: DataFrame) -> DataFrame:
     """The trips paid by card, as cash tips are not recorded, with ``tipped`` and the model's inputs."""
     inputs = [f"{expression} AS {name}" for name, expression in _INPUTS.items()]
-    return facts.where(F.col("payment_type") == CARD).selectExpr("*", "coalesce(tip_amount > 0, false) AS tipped", *inputs)
+    by_card = facts.where(F.col("payment_type") == CARD)
+    return by_card.selectExpr("*", "coalesce(tip_amount > 0, false) AS tipped", *inputs)
 
 
 def train_tip_model(trips: DataFrame, model_dir: str) -> None:
@@ -42,18 +43,11 @@ def train_tip_model(trips: DataFrame, model_dir: str) -> None:
     Trips with equal inputs become one weighted example, so the trips are read once and the
     optimiser iterates over a few thousand rows however many trips there are.
     """
-    examples = checkpointed(trips.groupBy(*_INPUTS, F.expr("double(tipped) AS label")).agg(F.count("*").alias("trips")))
-    trip_count, *levels = examples.agg(F.sum("trips"), *map(F.collect_set, _CATEGORIES)).first()
-    weights = []
-    if trip_count:
-        terms = [(name, None) for name in _QUANTITIES]
-        terms += [(name, level) for name, seen in zip(_CATEGORIES, levels, strict=True) for level in sorted(seen)]
-        features = array_to_vector(F.array(*[_term(name, level) for name, level in terms]))
-        model = LogisticRegression(
-            family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / trip_count, standardization=False, tol=1e-4
-        ).fit(examples.withColumn("features", features))
-        weights = [(None, None, model.intercept), *((*term, float(w)) for term, w in zip(terms, model.coefficients.toArray(), strict=True))]
-    stored(small_frame(trips.sparkSession, weights, _WEIGHTS).coalesce(1), f"{model_dir}/weights")
+    examples = checkpointed(
+        trips.groupBy(*_INPUTS).agg(F.count("*").alias("trips"), F.expr("avg(double(tipped)) AS label"))
+    )
+    weights = small_frame(trips.sparkSession, _fit_weights(examples), _WEIGHTS)
+    stored(weights.coalesce(1), f"{model_dir}/weights")
 
 
 def predict_tips(trips: DataFrame, model_dir: str) -> DataFrame:
@@ -63,6 +57,22 @@ def predict_tips(trips: DataFrame, model_dir: str) -> DataFrame:
     return trips.where(F.lit(bool(weights))).withColumn("tip_probability", 1 / (1 + F.exp(-log_odds)))
 
 
+def _fit_weights(examples: DataFrame) -> list[tuple]:
+    trip_count, *levels = examples.agg(F.sum("trips"), *map(F.collect_set, _CATEGORIES)).first()
+    if not trip_count:
+        return []
+    terms = [(name, None) for name in _QUANTITIES]
+    terms += [(name, level) for name, seen in zip(_CATEGORIES, levels, strict=True) for level in sorted(seen)]
+    features = array_to_vector(F.array(*[_term(name, level) for name, level in terms]))
+    # With so few terms, Newton steps settle in a handful of passes where gradient steps take dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / trip_count, tol=1e-3
+    )
+    model = regression.fit(examples.withColumn("features", features))
+    weights = [model.intercept, *model.coefficients.toArray().tolist()]
+    return [(*term, weight) for term, weight in zip([(None, None), *terms], weights, strict=True)]
+
+
 def _term(name: str | None, level: str | None) -> Column:
     """The constant, a quantity, or the indicator of one level of a category."""
     if name is None:

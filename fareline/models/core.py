@@ -6,6 +6,8 @@ below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and spli
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def known_zones(zones: DataFrame) -> DataFrame:
     return zones.where(F.col("borough") != UNKNOWN_BOROUGH)
 
 
-def with_zones(trips: DataFrame, zones: DataFrame, id_columns: tuple[str, str] = ROUTE, how: str = "inner") -> DataFrame:
+def with_zones(trips: DataFrame, zones: DataFrame, id_columns: Sequence[str] = ROUTE, how: str = "inner") -> DataFrame:
     """Add the borough and zone of both ends.
 
     The inner join drops trips with an end outside the known zones; a left join leaves its borough null.

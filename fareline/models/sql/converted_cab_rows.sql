@@ -4,8 +4,9 @@ SELECT
     coalesce(lpep_pickup_datetime, tpep_pickup_datetime) AS pickup_datetime,
     coalesce(lpep_dropoff_datetime, tpep_dropoff_datetime) AS dropoff_datetime,
     store_and_fwd_flag,
-    TRY_CAST(TRY_CAST(COLUMNS('^(.*id|passenger_count|trip_type|payment_type)$')::VARCHAR AS DECIMAL(38, 0)) AS BIGINT) AS "\1",
-    TRY_CAST(COLUMNS('^(.*_amount|.*_surcharge|.*_fee|trip_distance|extra|mta_tax)$')::VARCHAR AS DECIMAL(38, 9)) AS "\1"
+    TRY_CAST(TRY_CAST(COLUMNS('^(.*id|.*_count|trip_type|payment_type)$')::VARCHAR AS DECIMAL(38, 0)) AS BIGINT)
+        AS "\1",
+    TRY_CAST(COLUMNS('^(.*_(?:amount|surcharge|fee|distance|tax)|extra)$')::VARCHAR AS DECIMAL(38, 9)) AS "\1"
 FROM (
     SELECT 'Green' AS service_type, * FROM green_trips
     UNION ALL BY NAME

@@ -1,8 +1,8 @@
 -- The rows with a vendor in their staged form, numbered within their key from the one that staging keeps.
--- uses: converted_cab_rows
+-- uses: converted_cab_rows, payment_labels
 SELECT
     service_type, file_month,
-    md5(concat_ws('-', coalesce(vendorid::VARCHAR, null_part), coalesce(pickup_datetime::VARCHAR, null_part))) AS tripid,
+    md5(coalesce(vendorid::VARCHAR, absent) || '-' || coalesce(pickup_datetime::VARCHAR, absent)) AS tripid,
     vendorid, ratecodeid, pulocationid AS pickup_locationid, dolocationid AS dropoff_locationid,
     pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type,
     fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
@@ -16,7 +16,5 @@ SELECT
             extra DESC, mta_tax DESC, tip_amount DESC, tolls_amount DESC, ehail_fee DESC,
             improvement_surcharge DESC, coalesce(payment_type, 0) DESC
     ) AS copy_no
-FROM (SELECT *, '_dbt_utils_surrogate_key_null_' AS null_part FROM converted_cab_rows WHERE has_vendor)
-LEFT JOIN (
-    VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown'), (6, 'Voided trip')
-) labels (code, label) ON code = payment_type
+FROM (SELECT *, '_dbt_utils_surrogate_key_null_' AS absent FROM converted_cab_rows WHERE has_vendor)
+LEFT JOIN payment_labels ON code = payment_type

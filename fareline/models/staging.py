@@ -29,10 +29,11 @@ TRIP_DETAILS = (
 )
 CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge")
 PAYMENT = (*CHARGES, "total_amount", "payment_type", "payment_type_description")
-STAGED_COLUMNS = ("tripid", "vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid", *TRIP_DETAILS, *PAYMENT)
+_IDS = ("vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid")
+STAGED_COLUMNS = ("tripid", *_IDS, *TRIP_DETAILS, *PAYMENT)
 
 _AMOUNTS = ("trip_distance", *CHARGES, "total_amount")
-_INTEGERS = ("vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid", "passenger_count", "trip_type")
+_INTEGERS = (*_IDS, "passenger_count", "trip_type")
 _DERIVED = ("tripid", "payment_type_description")
 
 # Among rows with one key, the greatest total wins. The other columns settle ties, so that the
@@ -121,7 +122,9 @@ def union_services(rows: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(of_feed.withColumn("service_type", F.lit(feed.service_type)) for feed, of_feed in rows.items())
 
 
-def finish_staging(rows: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, doubles: Collection[str] = ()) -> DataFrame:
+def finish_staging(
+    rows: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, doubles: Collection[str] = ()
+) -> DataFrame:
     """Turn comparable rows into staged ones: decimal amounts, trip id and payment label.
 
     Amounts named in ``doubles`` stay the double nearest to their decimal, for work that does not add them up.

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.feeds import CAB_FEEDS, FHV, ZONES_TABLE, Feed
 from fareline.models.core import ROUTE, fhv_trip_dimension, trip_facts, trips_of_all_services
 from fareline.models.staging import STAGED_COLUMNS, stage_fhv_trips, stage_services
+from fareline.operators.combine import union_all
+from fareline.sources.files import Files
 
 
 class TripTables:
-    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder of source tables: a warehouse's location, or one with a file or folder ``<name>.parquet`` for each."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._suffix = "" if Files(spark).exists(f"{self.data_dir}/{ZONES_TABLE}") else ".parquet"
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.data_dir}/{name}.parquet"
+        return f"{self.data_dir}/{name}{self._suffix}"
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -44,6 +48,10 @@ class TripTables:
         """The published rows of both cab feeds."""
         return {feed: self.raw(feed) for feed in CAB_FEEDS}
 
+    def per_feed(self, feeds: Iterable[Feed], report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+        """A report on the published rows of each of several feeds, with the name of the ``feed`` in front."""
+        return union_all(report(self.raw(feed), feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
+
     def facts(self, *columns: str, doubles: Collection[str] = ()) -> DataFrame:
         """Trip facts with service, pickup time and zones, the named staged columns, and some amounts as ``doubles``.
 

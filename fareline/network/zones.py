@@ -38,7 +38,7 @@ def fastest_paths(fhv_trips: DataFrame, least_trips: int = 3) -> DataFrame:
     return (
         shortest_paths(legs)
         .join(legs.selectExpr("src", "dst", "cost AS direct_seconds"), ["src", "dst"], "left")
-        .selectExpr("src AS from_locationid", "dst AS to_locationid", "cost AS total_seconds", "hops AS legs", "direct_seconds")
+        .withColumnsRenamed({"src": "from_locationid", "dst": "to_locationid", "cost": "total_seconds", "hops": "legs"})
     )
 
 

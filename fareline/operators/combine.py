@@ -1,4 +1,4 @@
-"""Unions and joins that the DataFrame API makes wordy."""
+"""Unions, joins and shuffles that the DataFrame API makes wordy."""
 
 from __future__ import annotations
 
@@ -14,8 +14,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null. The keys of the left side are kept."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
+    """An equi-join in which null matches null, with an optional further condition. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    condition = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({also})"]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, to be stated where few bytes still mean much work."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -26,9 +26,9 @@ def conform(rows: DataFrame, declared: StructType | None, *carried: str) -> Data
     """
     if declared is None:
         return rows
-    present = set(rows.columns)
+    present = {name: f"`{name}`" for name in rows.columns}
     casts = [
-        f"cast({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS `{field.name}`"
+        f"cast({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
         for field in declared
     ]
     return rows.selectExpr(*casts, *carried)
@@ -55,7 +55,8 @@ def _changes_value(column: str, source: DataType, target: DataType) -> str | Non
     if source == target or isinstance(source, NullType):
         return None
     if isinstance(target, DoubleType) and isinstance(source, (IntegralType, FloatType)):
-        return f"{column} NOT BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}" if isinstance(source, LongType) else None
+        too_large = f"{column} NOT BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
+        return too_large if isinstance(source, LongType) else None
     if isinstance(target, LongType) and isinstance(source, (DoubleType, FloatType)):
         return f"NOT (rint({column}) = {column} AND {column} >= -pow(2, 63) AND {column} < pow(2, 63))"
     converted = f"try_cast({column} AS {target.simpleString()})"

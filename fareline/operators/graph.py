@@ -13,47 +13,39 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.operators.combine import shuffle_tasks
 from fareline.sources.scratch import checkpointed
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_nodes: int = 1024
 ) -> DataFrame:
-    """The weighted PageRank ``score`` of every node. Edges are unique, join listed nodes and have a positive ``weight``.
+    """The weighted PageRank ``score`` of every node. Edges are unique, join listed nodes and have a ``weight`` above 0.
 
     A node without outgoing edges passes its score evenly to all. This is the block Jacobi method:
     nodes are hashed into blocks of about ``block_nodes``, a join carries the scores between blocks,
     and each task solves the equations of one block exactly. Where plain iteration takes dozens of
     shuffles, a graph that fits one block is done in one pass.
     """
+    size = nodes.count()
+    if not size:
+        return nodes.withColumn("score", F.lit(0.0))
+    blocks = math.ceil(size / block_nodes)
     edges = checkpointed(edges)
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     links = edges.join(sent, "src").selectExpr("src", "dst", f"{damping}D * weight / sent AS share")
-    size = nodes.count()
-    blocks = max(math.ceil(size / block_nodes), 1)
-
-    def block(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-    def solve(members: pd.DataFrame, inner_links: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(members["node"]).get_indexer
-        system = np.eye(len(members))
-        system[position(inner_links["dst"]), position(inner_links["src"])] -= inner_links["share"].to_numpy()
-        return members.assign(score=np.linalg.solve(system, members["score"]))
-
-    scores = nodes.join(sent.toDF("node", "sent"), "node", "left").selectExpr("node", "sent IS NULL AS sink", f"1D / {max(size, 1)} AS score")
-    in_sinks, change = 0.0, math.inf if size else 0.0
-    while change > tolerance * (1 - damping):
-        own = scores.selectExpr("node", "sink", "score AS earlier", f"{(1 - damping + damping * in_sinks) / size}D AS score")
-        crossing = links.where((block("src") != block("dst")) & F.lit(blocks > 1))
-        inflow = crossing.join(scores.toDF("src", "sink", "score"), "src").selectExpr("dst", "false", "0D", "score * share")
-        supply = own.union(inflow).groupBy("node").agg(F.max("sink"), F.sum("earlier"), F.sum("score")).toDF(*own.columns)
-        inner = links.where(block("src") == block("dst"))
-        solved = checkpointed(supply.groupBy(block("node")).cogroup(inner.groupBy(block("dst"))).applyInPandas(solve, supply.schema))
-        total, sunk, moved = solved.selectExpr("sum(score)", "sum(if(sink, score, 0))", "sum(abs(score - earlier))").first()
-        scores = solved.select("node", "sink", (F.col("score") / total).alias("score"))
-        in_sinks, change = sunk / total, moved if blocks > 1 else 0.0
-    return scores.drop("sink")
+    scores = nodes.join(sent.toDF("node", "sent"), "node", "left").selectExpr(
+        "node", "sent IS NULL AS sink", f"1D / {size} AS score"
+    )
+    in_sinks = 0.0
+    while True:
+        solved = checkpointed(_solve_blocks(scores, links, (1 - damping + damping * in_sinks) / size, blocks))
+        total, sunk, moved = solved.selectExpr(
+            "sum(score)", "sum(if(sink, score, 0))", "sum(abs(score - earlier))"
+        ).first()
+        scores, in_sinks = solved.select("node", "sink", (F.col("score") / total).alias("score")), sunk / total
+        if blocks == 1 or moved <= tolerance * (1 - damping):
+            return scores.drop("sink")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -64,23 +56,26 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     those are extended, by the best paths known so far.
     """
     paths = checkpointed(edges.where("src != dst").selectExpr("src", "dst", "cost", "1 AS hops"))
-    # The join puts out far more rows than it takes in, so its tasks must not be sized by their input.
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     covered = 1
     while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
         covered *= 2
         # Cost and hops share one integer, so that the minimum is a hash aggregate with no sorting.
         scale = covered + 1
         packed = f"cost * {scale} + hops"
+        # The join puts out far more rows than it takes in, so its tasks must not be sized by their input.
         extended = (
-            longest.repartition(tasks, "src")
+            longest.repartition(shuffle_tasks(edges), "src")
             .selectExpr("src", "dst AS via", f"{packed} AS head")
             .join(paths.selectExpr("src AS via", "dst", f"{packed} AS tail"), "via")
             .where("src != dst")
             .selectExpr("src", "dst", "head + tail AS packed")
         )
-        best = extended.union(paths.selectExpr("src", "dst", packed)).groupBy("src", "dst").agg(F.min("packed").alias("packed"))
-        paths = checkpointed(best.selectExpr("src", "dst", f"packed div {scale} AS cost", f"int(packed % {scale}) AS hops"))
+        paths = checkpointed(
+            extended.union(paths.selectExpr("src", "dst", packed))
+            .groupBy("src", "dst")
+            .agg(F.min("packed").alias("packed"))
+            .selectExpr("src", "dst", f"packed div {scale} AS cost", f"int(packed % {scale}) AS hops")
+        )
     return paths
 
 
@@ -88,16 +83,44 @@ def link_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` with the smallest node of its connected ``component``, and the component's ``size``.
 
     Every node has one row, whose ``dst`` is another listed node or null. Following such links always
-    ends in a loop, and two nodes are connected exactly if they end in the same one. Each pass doubles
-    the distance followed, so the number of passes grows with the logarithm of the number of nodes.
+    ends in a loop, and two nodes are connected exactly if they end in the same one. Each node knows
+    the node one stride ``ahead`` and the ``lowest`` on the way, and each pass triples the stride.
+    Once every walk meets the same lowest node in its second and third stride, that names its loop.
     """
-    walks = checkpointed(links.selectExpr("node", "coalesce(dst, node) AS ahead", "node AS lowest"))
+    walks = links.selectExpr("node", "coalesce(dst, node) AS ahead", "node AS lowest")
+    while True:
+        passed = checkpointed(
+            walks.join(walks.toDF("ahead", "second_end", "second_lowest"), "ahead")
+            .join(walks.toDF("second_end", "third_end", "loop"), "second_end")
+        )
+        if passed.where("second_lowest != loop").isEmpty():
+            break
+        walks = passed.selectExpr("node", "third_end AS ahead", "least(lowest, second_lowest, loop) AS lowest")
+    components = passed.groupBy("loop").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return passed.join(components, "loop").select("node", "component", "size")
+
+
+def _solve_blocks(scores: DataFrame, links: DataFrame, even_share: float, blocks: int) -> DataFrame:
+    """One pass: every block's exact scores, given the ``earlier`` scores of all other blocks."""
+
+    def block(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks))
 
-    def followed(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.toDF("ahead", "further", "lowest_ahead"), "ahead")
+    def solve(members: pd.DataFrame, inner_links: pd.DataFrame) -> pd.DataFrame:
+        position = pd.Index(members["node"]).get_indexer
+        system = np.eye(len(members))
+        system[position(inner_links["dst"]), position(inner_links["src"])] -= inner_links["share"].to_numpy()
+        return members.assign(score=np.linalg.solve(system, members["score"]))
 
-    for _ in range(walks.count().bit_length()):
-        walks = checkpointed(followed(walks).selectExpr("node", "further AS ahead", "least(lowest, lowest_ahead) AS lowest"))
-    loops = followed(walks).selectExpr("node", "lowest_ahead AS loop")
-    components = loops.groupBy("loop").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return loops.join(components, "loop").drop("loop")
+    inner = block("src") == block("dst")
+    inflow = (
+        links.where(~inner)
+        .join(scores.selectExpr("node AS src", "score"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.expr("sum(score * share) AS inflow"))
+    )
+    supply = scores.join(inflow, "node", "left").selectExpr(
+        "node", "sink", "score AS earlier", f"{even_share}D + coalesce(inflow, 0) AS score"
+    )
+    by_block = supply.groupBy(block("node")).cogroup(links.where(inner).groupBy(block("dst")))
+    return by_block.applyInPandas(solve, supply.schema)

@@ -98,14 +98,26 @@ def build_models(
     return built
 
 
-def revenue_from_files(warehouse: Warehouse, source_dir: str, zone_file: str, raw_dir: str) -> DataFrame:
+def define_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Open a namespace in a new session: its stored tables and the views that can be defined on them, by name."""
+    available = {name: warehouse.read(name) for name in warehouse.table_names()}
+    for model in all_models():
+        if model.materialization == VIEW and available.keys() >= set(model.inputs):
+            rows = model.rows(*[available[name] for name in model.inputs])
+            available[model.name] = warehouse.replace_view(model.name, rows)
+    return available
+
+
+def revenue_from_files(
+    warehouse: Warehouse, source_dir: str, zone_file: str, raw_dir: str, spellings: Collection[str] = ()
+) -> DataFrame:
     """Go from published cab files to the stored quarterly revenue report: land, load, stage, build facts, serve.
 
     Landing resumes where it stopped and every later step replaces its table, so after a stop at any
-    point the same call finishes the job.
+    point the same call finishes the job. ``spellings`` are columns that the files capitalise.
     """
     spark = warehouse.spark
-    backfill(spark, source_dir, raw_dir, CAB_FEEDS, months_per_step=24)
+    backfill(spark, source_dir, raw_dir, [feed.spelled(*spellings) for feed in CAB_FEEDS], months_per_step=24)
     load_zones(warehouse, land_zone_file(spark, zone_file, raw_dir))
     load_source_tables(warehouse, raw_dir, CAB_FEEDS)
     report = build_models(warehouse, ["quarterly_revenue_yoy"])["quarterly_revenue_yoy"]

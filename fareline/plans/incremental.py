@@ -1,8 +1,8 @@
 """Keeping stored trips current without rebuilding them.
 
 Both tables here are partitioned by pickup month. The pickup time is part of a trip's key, so a
-repeat or correction always lands in the month of the row that it competes with, and a merge
-rewrites only the months in which new rows fall.
+repeat or correction always falls in the month of the row that it competes with. A merge reads only
+the months in which new rows fall, and writes only the trips that have a new row.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from fareline.models.staging import (
     finish_staging,
 )
 from fareline.operators.combine import union_all
-from fareline.sources.ledger import MonthLedger
-from fareline.sources.monthly_table import MonthlyTable
+from fareline.sources.keyed_table import KeyedTable
+from fareline.sources.ledger import FeedMonth, MonthLedger
 from fareline.sources.scratch import empty_frame
 
 PICKUP_MONTH = "pickup_month"
@@ -50,17 +50,20 @@ class FactStore:
             return with_zones(staged, zones, how="left").selectExpr(*FACT_COLUMNS, PICKUP_MONTH)
 
         lean = _with_month(comparable_services({YELLOW: empty_frame(self.spark, YELLOW.schema)})).schema
-        self._table = MonthlyTable(self.spark, f"{path}/trips", lean, PICKUP_MONTH, as_facts)
+        self.table = KeyedTable(self.spark, f"{path}/trips", lean, SERVICE_TRIP_KEY, PICKUP_MONTH, as_facts)
 
     def facts(self) -> DataFrame:
         """What a full build from all rows merged so far would give."""
-        return self._table.read().where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(PICKUP_MONTH)
+        return self.table.read().where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(PICKUP_MONTH)
 
-    def merge(self, arrivals: DataFrame) -> None:
-        """Merge rows made by ``comparable_services``: for each key, the row that staging prefers is kept."""
-        self._table.upsert(_with_month(arrivals), SERVICE_TRIP_KEY, PREFERENCE)
+    def merge(self, arrivals: DataFrame, name: str | None = None) -> None:
+        """Merge rows made by ``comparable_services``: for each key, the row that staging prefers is kept.
 
-    def refresh(self, raw: Mapping[Feed, DataFrame], through: date = date.max) -> list[tuple[str, date]]:
+        A merge under the ``name`` of a finished one is skipped.
+        """
+        self.table.upsert(_with_month(arrivals), PREFERENCE, name)
+
+    def refresh(self, raw: Mapping[Feed, DataFrame], through: date = date.max) -> list[FeedMonth]:
         """Merge the monthly files up to ``through`` that are not yet recorded as merged; record and return them."""
         ledger = MonthLedger(self.spark, f"{self.path}/merged_months")
         present = union_all(rows.select(F.lit(feed.name).alias("feed"), "file_month") for feed, rows in raw.items())
@@ -75,6 +78,21 @@ class FactStore:
         return sorted(due)
 
 
+def monthly_gains(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per service and pickup month, the trips in two states of the facts and the revenue in the later one."""
+    earlier = before.selectExpr("service_type", "pickup_datetime", "false AS is_after", "NULL AS total_amount")
+    later = after.selectExpr("service_type", "pickup_datetime", "true AS is_after", "total_amount")
+    return (
+        _with_month(earlier.unionByName(later))
+        .groupBy("service_type", PICKUP_MONTH)
+        .agg(
+            F.count_if(~F.col("is_after")).alias("trips_before"),
+            F.count_if("is_after").alias("trips_after"),
+            F.sum("total_amount").alias("revenue_after"),
+        )
+    )
+
+
 def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     """Stage raw rows that carry an ``issue_no``, upsert them into the trip table at ``path``, and return the table.
 
@@ -83,8 +101,8 @@ def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     """
     rows = _with_month(comparable_rows(raw, feed, carried=["issue_no"]))
     as_staged = partial(finish_staging, columns=[*STAGED_COLUMNS, "issue_no", PICKUP_MONTH])
-    table = MonthlyTable(raw.sparkSession, path, rows.schema, PICKUP_MONTH, as_staged)
-    table.upsert(rows, TRIP_KEY, ["issue_no", *PREFERENCE])
+    table = KeyedTable(raw.sparkSession, path, rows.schema, TRIP_KEY, PICKUP_MONTH, as_staged)
+    table.upsert(rows, ["issue_no", *PREFERENCE])
     return table.read().drop(PICKUP_MONTH)
 
 

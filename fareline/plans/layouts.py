@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.feeds import YELLOW, Feed
 from fareline.functions.times import wall_clock
-from fareline.operators.combine import union_all
+from fareline.operators.combine import shuffle_tasks, union_all
 from fareline.sources.warehouse import Warehouse
 
 DROPOFF_DATE = "dropoff_date"
@@ -22,7 +22,9 @@ def external_and_managed(warehouse: Warehouse, pattern: str, name: str) -> DataF
     """
     external = warehouse.replace_external_table(f"{name}_external", pattern)
     tables = {"external": external, "managed": warehouse.replace_managed_table(name, external)}
-    return union_all(table.selectExpr(f"'{kind}' AS table_kind", "count(*) AS row_count") for kind, table in tables.items())
+    return union_all(
+        table.select(F.lit(kind).alias("table_kind"), F.count("*").alias("row_count")) for kind, table in tables.items()
+    )
 
 
 def partition_by_dropoff(warehouse: Warehouse, trips: DataFrame, name: str, feed: Feed = YELLOW) -> DataFrame:
@@ -32,8 +34,9 @@ def partition_by_dropoff(warehouse: Warehouse, trips: DataFrame, name: str, feed
     dominates, and leave few files per date, whose statistics let readers skip other vendors.
     """
     dated = trips.withColumn(DROPOFF_DATE, F.to_date(feed.dropoff))
-    spread = dated.repartitionByRange(DROPOFF_DATE, feed.sender, F.xxhash64(*trips.columns))
-    return warehouse.replace_table(name, spread.sortWithinPartitions(DROPOFF_DATE, feed.sender), partition_by=[DROPOFF_DATE])
+    spread = dated.repartitionByRange(shuffle_tasks(trips), DROPOFF_DATE, feed.sender, F.xxhash64(*trips.columns))
+    clustered = spread.sortWithinPartitions(DROPOFF_DATE, feed.sender)
+    return warehouse.replace_table(name, clustered, partition_by=[DROPOFF_DATE])
 
 
 def dropped_off_between(trips: DataFrame, first: datetime, last: datetime, feed: Feed = YELLOW) -> DataFrame:

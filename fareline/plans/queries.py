@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.errors import require_equal
-from fareline.feeds import CAB_FEEDS, FEEDS, LOCATION_COLUMNS, YELLOW
-from fareline.functions.times import month_start
+from fareline.feeds import FEEDS, LOCATION_COLUMNS, YELLOW
 from fareline.models.tables import TripTables
 from fareline.operators.combine import union_all
 from fareline.plans import layouts
 from fareline.plans.build import all_models, build_models
-from fareline.plans.incremental import FactStore, upsert_trips
-from fareline.sources.scratch import checkpointed, new_folder
+from fareline.plans.incremental import FactStore, monthly_gains, upsert_trips
+from fareline.sources.scratch import new_folder
 from fareline.sources.warehouse import Warehouse
 
 RECENT_YELLOW_TABLE = "yellow_trips_2024"
@@ -29,11 +28,20 @@ def build_all_models(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         warehouse.replace_external_table(feed.table, tables.path(feed.table))
     built = build_models(warehouse, zone_lookup=tables.zones)
     return union_all(
-        built[model.name].selectExpr(f"'{model.name}' AS model", f"'{model.materialization}' AS materialization", "count(*) AS row_count")
+        built[model.name].select(
+            F.lit(model.name).alias("model"),
+            F.lit(model.materialization).alias("materialization"),
+            F.count("*").alias("row_count"),
+        )
         for model in all_models()
     )
 
 
+def trip_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of records in the recent yellow table. No column is read."""
+    return _recent_yellow(spark, data_dir).agg(F.count("*").alias("row_count"))
+
+
 def distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct pickup location ids in the recent yellow table."""
     return _recent_yellow(spark, data_dir).agg(F.count_distinct("pulocationid").alias("pickup_locations"))
@@ -83,30 +91,18 @@ def upsert_reissued_trips(spark: SparkSession, data_dir: str, table_dir: str | N
 def incremental_fact_refresh(
     spark: SparkSession,
     data_dir: str,
+    facts_dir: str | None = None,
     built_through: date = date(2020, 10, 1),
     merged_through: Sequence[date] = (date(2020, 11, 1), date.max),
 ) -> DataFrame:
     """Store the facts of the earlier files, merge the later ones in steps, and show what each pickup month gained."""
     tables = TripTables(spark, data_dir)
-    raw = {feed: tables.raw(feed) for feed in CAB_FEEDS}
-    store = FactStore(new_folder(spark, "facts"), tables.zones)
-    month = ["service_type", month_start().alias("pickup_month")]
-
+    raw, store = tables.cabs(), FactStore(facts_dir or new_folder(spark, "facts"), tables.zones)
     store.refresh(raw, built_through)
-    before = checkpointed(store.facts().groupBy(*month).agg(F.count("*").alias("trips_before")))
+    before = store.facts()
     for through in merged_through:
         store.refresh(raw, through)
-    return (
-        store.facts()
-        .select(*month, F.lit(1).alias("trips_after"), "total_amount")
-        .unionByName(before, allowMissingColumns=True)
-        .groupBy("service_type", "pickup_month")
-        .agg(
-            F.zeroifnull(F.sum("trips_before")).alias("trips_before"),
-            F.count("trips_after").alias("trips_after"),
-            F.sum("total_amount").alias("revenue_after"),
-        )
-    )
+    return monthly_gains(before, store.facts())
 
 
 def _recent_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +110,5 @@ def _recent_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _partitioned(trips: DataFrame, warehouse: Warehouse | None) -> DataFrame:
-    return layouts.partition_by_dropoff(warehouse or Warehouse.fresh(trips.sparkSession), trips, "yellow_trips_by_dropoff")
+    warehouse = warehouse or Warehouse.fresh(trips.sparkSession)
+    return layouts.partition_by_dropoff(warehouse, trips, "yellow_trips_by_dropoff")

@@ -5,7 +5,8 @@ SELECT
     count(*) FILTER (won_before) AS trips_before, count(*) FILTER (copy_no = 1) AS trips_after,
     sum(total_amount) FILTER (copy_no = 1) AS revenue_after
 FROM (
-    SELECT *, copy_no = min(copy_no) FILTER (file_month < DATE '2020-11-01') OVER (PARTITION BY service_type, tripid) AS won_before
+    SELECT *, copy_no = min(copy_no) FILTER (file_month < DATE '2020-11-01') OVER (PARTITION BY service_type, tripid)
+        AS won_before
     FROM ranked_cab_rows
 )
 WHERE (won_before OR copy_no = 1)

@@ -16,6 +16,7 @@ from fareline.models.staging import TRIP_KEY, comparable_rows, deciding_columns
 from fareline.sources.scratch import small_frame
 
 _EDITION = ["file_month", "issue_no"]
+_EDITION_TYPES = "file_month date, issue_no int"
 
 
 def _editions(reissues: DataFrame) -> list[tuple]:
@@ -33,7 +34,7 @@ def edition_differences(first_issues: DataFrame, reissues: DataFrame, feed: Feed
     for month, issue in _editions(reissues):
         roles += [(month, previous.get(month, 1), issue, False), (month, issue, issue, True)]
         previous[month] = issue
-    comparisons = small_frame(reissues.sparkSession, roles, "file_month date, issue_no int, compared int, is_new boolean")
+    comparisons = small_frame(reissues.sparkSession, roles, f"{_EDITION_TYPES}, compared int, is_new boolean")
     originals = first_issues.where(F.col("file_month").isin(list(previous))).withColumn("issue_no", F.lit(1))
     return (
         originals.unionByName(reissues)
@@ -58,16 +59,17 @@ def restated_revenue(
     full. They share one shuffle, in which every key keeps its best row before and its best row after.
     """
     newest = dict(_editions(reissues))
-    latest = small_frame(reissues.sparkSession, newest.items(), "file_month date, issue_no int")
+    latest = small_frame(reissues.sparkSession, newest.items(), _EDITION_TYPES)
     raw = first_issues.withColumn("issue_no", F.lit(1)).unionByName(reissues.join(latest, _EDITION, "semi"))
     original = F.col("issue_no") == 1
     current = ~original | ~F.col("file_month").isin(list(newest))
     preference = deciding_columns([*ROUTE, "total_amount"])
+    trip = F.struct(*preference)
     winners = (
         comparable_rows(raw, feed, preference, carried=_EDITION)
         .where(period.holds())
         .groupBy(*TRIP_KEY)
-        .agg(*[F.max(F.when(side, F.struct(*preference))).alias(name) for name, side in (("old", original), ("new", current))])
+        .agg(F.max(F.when(original, trip)).alias("old"), F.max(F.when(current, trip)).alias("new"))
         .selectExpr("pickup_datetime", "stack(2, false, old, true, new) AS (after, trip)")
         .select("pickup_datetime", "after", "trip.*")
     )

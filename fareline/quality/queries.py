@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fareline.feeds import CAB_FEEDS, FEEDS, YELLOW, Feed
+from fareline.feeds import CAB_FEEDS, FEEDS, YELLOW
 from fareline.models.tables import TripTables
-from fareline.operators.combine import union_all
-from fareline.quality import checks, corrections, losses, raw_audits
-
-
-def _per_feed(tables: TripTables, feeds: Iterable[Feed], audit: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
-    return union_all(audit(tables.raw(feed), feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
+from fareline.quality import checks, corrections, losses, monitoring, raw_audits
 
 
 def file_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, early and undated rows of every monthly file."""
-    return _per_feed(TripTables(spark, data_dir), FEEDS, raw_audits.pickup_month_fit)
+    return TripTables(spark, data_dir).per_feed(FEEDS, raw_audits.pickup_month_fit)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every numeric column of every monthly cab file."""
-    return _per_feed(TripTables(spark, data_dir), CAB_FEEDS, lambda raw, _: raw_audits.numeric_profile(raw))
+    return TripTables(spark, data_dir).per_feed(CAB_FEEDS, lambda raw, _: raw_audits.numeric_profile(raw))
 
 
 def fare_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals that differ from the sum of their charges, per monthly cab file."""
-    return _per_feed(TripTables(spark, data_dir), CAB_FEEDS, raw_audits.total_reconciliation)
+    return TripTables(spark, data_dir).per_feed(CAB_FEEDS, raw_audits.total_reconciliation)
+
+
+def monthly_file_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly files that are missing, or much smaller or larger than those before them."""
+    return TripTables(spark, data_dir).per_feed(FEEDS, monitoring.file_volumes)
+
+
+def vendor_meter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset clocks, meters left running and impossible distances, per monthly cab file and vendor."""
+    return TripTables(spark, data_dir).per_feed(CAB_FEEDS, monitoring.meter_faults)
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +47,19 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every raw row on its way into the core models."""
     tables = TripTables(spark, data_dir)
-    return _per_feed(tables, FEEDS, lambda raw, feed: losses.loss_funnel(raw, feed, tables.zones))
+    return tables.per_feed(FEEDS, lambda raw, feed: losses.loss_funnel(raw, feed, tables.zones))
 
 
 def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location ids that make trips drop out of the core models."""
     tables = TripTables(spark, data_dir)
-    return _per_feed(tables, FEEDS, lambda raw, _: losses.unmatched_locations(raw, tables.zones))
+    return tables.per_feed(FEEDS, lambda raw, _: losses.unmatched_locations(raw, tables.zones))
 
 
 def fact_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the data tests on the trip facts."""
-    return checks.check_facts(TripTables(spark, data_dir).facts("tripid", "vendorid", "dropoff_datetime", "payment_type"))
+    facts = TripTables(spark, data_dir).facts("tripid", "vendorid", "dropoff_datetime", "payment_type")
+    return checks.check_facts(facts)
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:

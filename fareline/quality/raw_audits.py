@@ -22,11 +22,9 @@ def pickup_month_fit(raw: DataFrame, feed: Feed) -> DataFrame:
         "ahead": "age < 0",
         "undated": "age IS NULL",
     }
-    return (
-        raw.withColumn("age", months_apart(F.to_date(feed.pickup), F.col("file_month")))
-        .groupBy("file_month")
-        .agg(F.count("*").alias("row_count"), *[F.expr(f"count_if({test}) AS {name}") for name, test in classes.items()])
-    )
+    counts = [F.count_if(F.expr(test)).alias(name) for name, test in classes.items()]
+    aged = raw.withColumn("age", months_apart(F.to_date(feed.pickup), F.col("file_month")))
+    return aged.groupBy("file_month").agg(F.count("*").alias("row_count"), *counts)
 
 
 def numeric_profile(raw: DataFrame) -> DataFrame:
@@ -37,7 +35,8 @@ def numeric_profile(raw: DataFrame) -> DataFrame:
     numeric = [(name, kind) for name, kind in raw.dtypes if kind in ("double", "bigint")]
     # Large bigints can share one double, so the exact value rides along to tell them apart.
     cells = ", ".join(
-        f"{at}, double({name}), {name if kind == 'bigint' else 'bigint(NULL)'}" for at, (name, kind) in enumerate(numeric)
+        f"{at}, double({name}), {name if kind == 'bigint' else 'bigint(NULL)'}"
+        for at, (name, kind) in enumerate(numeric)
     )
     names = F.lit([name.lower() for name, _ in numeric])
     return (

@@ -6,7 +6,8 @@ FROM (
     SELECT
         feed, file_month,
         total_amount - list_sum([
-            0, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee, ehail_fee
+            0, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge,
+            airport_fee, ehail_fee
         ]) AS gap
     FROM converted_cab_rows
     WHERE total_amount IS NOT NULL

@@ -1,10 +1,20 @@
 WITH cells AS (
     SELECT 'yellow' AS feed, *
-    FROM (SELECT file_month, COLUMNS(* EXCLUDE (file_month, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::VARCHAR FROM yellow_trips)
+    FROM (
+        SELECT
+            file_month,
+            COLUMNS(* EXCLUDE (file_month, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::VARCHAR
+        FROM yellow_trips
+    )
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (file_month))))
     UNION ALL
     SELECT 'green', *
-    FROM (SELECT file_month, COLUMNS(* EXCLUDE (file_month, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag))::VARCHAR FROM green_trips)
+    FROM (
+        SELECT
+            file_month,
+            COLUMNS(* EXCLUDE (file_month, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag))::VARCHAR
+        FROM green_trips
+    )
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (file_month))))
 )
 SELECT

@@ -3,7 +3,8 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY trip, total_amount) AS nth
     FROM (
-        SELECT struct_pack(vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid) AS trip, total_amount
+        SELECT struct_pack(vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid) AS trip,
+            total_amount
         FROM converted_cab_rows
         WHERE feed = 'yellow'
     )
@@ -15,6 +16,7 @@ SELECT
     sum(if(charge.nth IS NULL, -refund.total_amount, 0)) AS unmatched_amount
 FROM numbered refund
 LEFT JOIN numbered charge
-    ON charge.trip IS NOT DISTINCT FROM refund.trip AND charge.total_amount = -refund.total_amount AND charge.nth = refund.nth
+    ON charge.trip IS NOT DISTINCT
+    FROM refund.trip AND charge.total_amount = -refund.total_amount AND charge.nth = refund.nth
 WHERE refund.total_amount < 0
 GROUP BY ALL

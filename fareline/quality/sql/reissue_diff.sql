@@ -1,10 +1,12 @@
 -- uses: yellow_editions
 WITH steps AS (
-    SELECT file_month, issue_no AS successor, lag(issue_no, 1, 1) OVER (PARTITION BY file_month ORDER BY issue_no) AS issue_no
+    SELECT file_month, issue_no AS successor,
+        lag(issue_no, 1, 1) OVER (PARTITION BY file_month ORDER BY issue_no) AS issue_no
     FROM (SELECT DISTINCT file_month, issue_no FROM yellow_reissues)
 ),
 predecessors AS (
-    SELECT edition.* REPLACE (successor AS issue_no) FROM yellow_editions edition JOIN steps USING (file_month, issue_no)
+    SELECT edition.* REPLACE (successor AS issue_no)
+    FROM yellow_editions edition JOIN steps USING (file_month, issue_no)
 ),
 changes AS (
     SELECT file_month, issue_no, 'unchanged' AS change FROM (FROM yellow_reissues INTERSECT ALL FROM predecessors)

@@ -12,7 +12,8 @@ converted AS (
     WHERE vendorid IS NOT NULL AND year(tpep_pickup_datetime) IN (2019, 2020)
 ),
 winners AS (
-    SELECT DISTINCT ON (side, vendorid, pickup) * FROM converted ORDER BY total DESC, ratecodeid DESC, pulocationid DESC, dolocationid DESC
+    SELECT DISTINCT ON (side, vendorid, pickup) * FROM converted
+    ORDER BY total DESC, ratecodeid DESC, pulocationid DESC, dolocationid DESC
 ),
 totals AS (
     SELECT

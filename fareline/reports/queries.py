@@ -37,7 +37,8 @@ def zone_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips, revenue and tips split over payment types."""
-    return revenue.payment_mix(TripTables(spark, data_dir).facts("total_amount", "tip_amount", "payment_type_description"))
+    facts = TripTables(spark, data_dir).facts("total_amount", "tip_amount", "payment_type_description")
+    return revenue.payment_mix(facts)
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def zone_revenue_growth(facts: DataFrame, period: Period = REPORTED_YEARS) -> Da
     zone = ["service_type", "pickup_locationid"]
     totals = (
         facts.where(period.holds())
-        .groupBy(*zone, "pickup_zone", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month"))
+        .withColumns({"year": F.year("pickup_datetime"), "month": F.month("pickup_datetime")})
+        .groupBy(*zone, "pickup_zone", "year", "month")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
     return with_yearly_growth(totals, [*zone, "month"], "revenue", "revenue_last_year")
@@ -47,7 +48,11 @@ def borough_flows(facts: DataFrame, period: Period = REPORTED_YEARS) -> DataFram
     return (
         facts.where(period.holds())
         .groupBy("service_type", F.year("pickup_datetime").alias("year"), "pickup_borough", "dropoff_borough")
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), ratio(fares, miles).alias("fare_per_mile"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            ratio(fares, miles).alias("fare_per_mile"),
+        )
     )
 
 

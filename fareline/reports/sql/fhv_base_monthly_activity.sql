@@ -1,5 +1,8 @@
 -- uses: cleaned_fhv_rows
-SELECT *, (date_diff('month', lag(pickup_month) OVER (PARTITION BY base ORDER BY pickup_month), pickup_month) - 1)::INT AS silent_months
+SELECT
+    *,
+    (date_diff('month', lag(pickup_month) OVER (PARTITION BY base ORDER BY pickup_month), pickup_month) - 1)::INT
+        AS silent_months
 FROM (
     SELECT
         dispatching AS base, date_trunc('month', pickup_datetime)::DATE AS pickup_month,

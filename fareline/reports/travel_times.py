@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.feeds import LOCATION_COLUMNS
+from fareline.feeds import FHV, LOCATION_COLUMNS
 from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds, iso_weekday, month_start
 from fareline.models.core import ROUTE
 from fareline.models.serving import route_travel_p90
@@ -35,13 +35,15 @@ def trips_slower_than_p90(fhv_trips: DataFrame) -> DataFrame:
     """The for-hire trips that took longer than the 90th percentile of their zone pair in their month."""
     # Joining on a freshly derived month gives each side a shuffle of its own. Only then can adaptive
     # execution split a busy route over several tasks; a window over the route could never be split.
-    limits = monthly_route_p90(fhv_trips).selectExpr("make_date(year, month, 1) AS pickup_month", *LOCATION_COLUMNS, "p90")
+    limits = monthly_route_p90(fhv_trips).selectExpr(
+        *LOCATION_COLUMNS, "make_date(year, month, 1) AS pickup_month", "p90"
+    )
     return (
         timed(fhv_trips)
         .withColumn("pickup_month", month_start())
         .join(limits, [*LOCATION_COLUMNS, "pickup_month"])
         .where("duration_seconds > p90")
-        .select("dispatching_base_num", "pickup_datetime", "dropoff_datetime", *LOCATION_COLUMNS, "duration_seconds", "p90")
+        .select(FHV.sender, FHV.pickup, FHV.dropoff, *LOCATION_COLUMNS, "duration_seconds", "p90")
     )
 
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.feeds import CAB_FEEDS, FEEDS
 from fareline.models.tables import TripTables
-from fareline.operators.combine import union_all
 from fareline.sketches import routes, sample, summaries
 from fareline.sources.warehouse import Warehouse, publish
 
@@ -19,19 +17,19 @@ def approx_route_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone pairs that carry at least 0.2 percent of a feed's trips."""
-    tables = TripTables(spark, data_dir)
-    return union_all(routes.busiest_routes(tables.raw(feed)).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)
+    return TripTables(spark, data_dir).per_feed(FEEDS, lambda raw, _: routes.busiest_routes(raw))
 
 
-def approx_distinct_trips_and_routes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def approx_distinct_trips_and_routes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a summary of each monthly cab file, and estimate distinct trips and routes from the stored summaries."""
-    tables = TripTables(spark, data_dir)
-    monthly = union_all(summaries.distinct_summaries(tables.raw(feed), feed) for feed in CAB_FEEDS)
+    monthly = TripTables(spark, data_dir).per_feed(CAB_FEEDS, summaries.distinct_summaries)
     return summaries.distinct_estimates(publish("monthly_distinct_summaries", monthly, warehouse))
 
 
 def merged_fare_percentiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a summary of each month's fares, and estimate quarterly and yearly percentiles from the stored summaries."""
+    """Store a summary of each month's fares, and estimate quarterly and yearly percentiles from those alone."""
     monthly = summaries.fare_summaries(TripTables(spark, data_dir).fare_facts())
     return summaries.fare_estimates(publish("monthly_fare_summaries", monthly, warehouse))
 

@@ -12,10 +12,11 @@ from fareline.reports.travel_times import timed
 
 def route_time_estimates(trips: DataFrame, accuracy: int = 500) -> DataFrame:
     """Median and 90th-percentile travel time per zone pair, within ``1 / accuracy`` in rank."""
+    seconds = F.percentile_approx("duration_seconds", [0.5, 0.9], accuracy)
     return (
         timed(trips)
         .groupBy(*ROUTE)
-        .agg(F.count("*").alias("trips"), F.percentile_approx("duration_seconds", [0.5, 0.9], accuracy).alias("seconds"))
+        .agg(F.count("*").alias("trips"), seconds.alias("seconds"))
         .selectExpr(*ROUTE, "trips", "seconds[0] AS p50_seconds", "seconds[1] AS p90_seconds")
     )
 

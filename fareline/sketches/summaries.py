@@ -20,9 +20,10 @@ def distinct_summaries(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per monthly cab file, its row count and HyperLogLog sketches of its trip keys and routes."""
 
     def sketch(first: Column, second: Column) -> Column:
-        return F.hll_sketch_agg(F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(first, second)), _HLL_BUCKET_BITS)
+        pair = F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(first, second))
+        return F.hll_sketch_agg(pair, _HLL_BUCKET_BITS)
 
-    return raw.groupBy(F.lit(feed.name).alias("feed"), "file_month").agg(
+    return raw.groupBy("file_month").agg(
         F.count("*").alias("row_count"),
         sketch(to_integer("vendorid"), F.col(feed.pickup)).alias("trip_keys"),
         sketch(*map(F.col, LOCATION_COLUMNS)).alias("routes"),
@@ -39,22 +40,21 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
 
 def fare_summaries(facts: DataFrame, period: Period = REPORTED_YEARS) -> DataFrame:
     """Per service and month, the number of valid fares and a KLL sketch of them."""
-    return (
-        valid_fares(facts, period)
-        .groupBy("service_type", "year", "month")
-        .agg(F.count("*").alias("trips"), F.kll_sketch_agg_double(F.col("fare_amount").cast("double"), _KLL_SIZE).alias("fares"))
-    )
+    sketch = F.kll_sketch_agg_double(F.col("fare_amount").cast("double"), _KLL_SIZE)
+    months = valid_fares(facts, period).groupBy("service_type", "year", "month")
+    return months.agg(F.count("*").alias("trips"), sketch.alias("fares"))
 
 
 def fare_estimates(summaries: DataFrame) -> DataFrame:
     """High fare percentiles per service and quarter and, under a null ``quarter``, per year."""
     year = ["service_type", "year"]
+    percentiles = {
+        name: F.kll_sketch_get_quantile_double("fares", F.lit(percent / 100)) for name, percent in FARE_PERCENTS.items()
+    }
     return (
         summaries.withColumn("quarter", F.expr("int((month + 2) div 3)"))
         .groupingSets([[*year, "quarter"], year], *year, "quarter")
         .agg(F.sum("trips").alias("trips"), F.kll_merge_agg_double("fares", _KLL_SIZE).alias("fares"))
-        .withColumns(
-            {name: F.kll_sketch_get_quantile_double("fares", F.lit(percent / 100)) for name, percent in FARE_PERCENTS.items()}
-        )
+        .withColumns(percentiles)
         .drop("fares")
     )

@@ -39,8 +39,14 @@ def parse_lines(lines: DataFrame, schema: StructType = YELLOW_CSV) -> DataFrame:
         return _is(line, ",".join(patterns.get(name, _ANY_FIELD) for name in schema.names))
 
     # A good line, the usual case, is settled by the first pattern alone.
-    misshapen = F.when(has(times | numbers), None).when(~has({}), "field_count").when(~has(times), "timestamp").otherwise("number")
+    misshapen = (
+        F.when(has(times | numbers), None)
+        .when(~has({}), "field_count")
+        .when(~has(times), "timestamp")
+        .otherwise("number")
+    )
     readable = F.when(~F.col("reason").eqNullSafe("field_count"), line)
+    # A time of the right shape can still be impossible, which shows when the parser makes a null of it.
     reason = F.when(F.col("_values").isNull(), F.col("reason"))
     for name in times:
         reason = reason.when(F.col("_values")[name].isNull() & ~has({name: _optional("")}), "timestamp")
@@ -81,7 +87,8 @@ def infer_field_types(lines: DataFrame, width: int = len(YELLOW_CSV)) -> DataFra
     )
     return (
         lines.withColumn("fields", F.when(is_data_line(), split_fields(F.col("line_text"))))
-        .selectExpr("file_name", f"posexplode(if(size(fields) = {width}, fields, array_repeat('', {width}))) AS (position, value)")
+        .withColumn("fields", F.expr(f"if(size(fields) = {width}, fields, array_repeat('', {width}))"))
+        .select("file_name", F.posexplode("fields").alias("position", "value"))
         .groupBy("file_name", "position")
         .agg(F.bit_or(kind).alias("kinds"), F.count_if(value != "").alias("value_count"))
         .selectExpr(

@@ -1,20 +1,18 @@
-"""File listing and small files on whichever Hadoop file system a path names (HDFS, object store, local)."""
+"""Listing, copying and marking files on whichever Hadoop file system a path names (HDFS, object store, local)."""
 
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Entry:
     """A file or folder found by a listing."""
 
     path: str
-    size: int
 
     @property
     def name(self) -> str:
@@ -57,31 +55,15 @@ class Files:
     def matching(self, pattern: str) -> list[Entry]:
         """What a glob pattern matches, in path order, without the hidden names that Spark ignores too."""
         system, location = self.locate(pattern)
-        entries = [Entry(found.getPath().toString(), found.getLen()) for found in system.globStatus(location) or []]
-        return sorted((e for e in entries if not e.name.startswith(("_", "."))), key=lambda entry: entry.path)
+        entries = [Entry(found.getPath().toString()) for found in system.globStatus(location) or []]
+        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
     def copy(self, source: str, target: str) -> None:
         """Copy one file byte for byte, over an earlier copy if there is one."""
         if self.qualified(source) != self.qualified(target):
             self._hadoop.FileUtil.copy(*self.locate(source), *self.locate(target), False, True, self._settings)
 
-    def read_text(self, path: str) -> str:
-        """The content of a small text file."""
+    def touch(self, path: str) -> None:
+        """Create an empty file that must not exist yet."""
         system, location = self.locate(path)
-        stream = system.open(location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str = "") -> None:
-        """Create a small text file that appears whole or not at all."""
-        system, location = self.locate(path)
-        draft = self._hadoop.Path(location.getParent(), f"_{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not system.rename(draft, location):
-            raise OSError(f"could not create {path}")
+        system.create(location, False).close()

@@ -29,12 +29,14 @@ class MonthlyFile:
 
 def file_name(feed: Feed, month: date, issue_no: int = 1) -> str:
     """The name under which an edition is published."""
-    return f"{feed.name}_tripdata_{month.isoformat()[:7]}{f'_issue{issue_no}' if issue_no > 1 else ''}.parquet"
+    issue = f"_issue{issue_no}" if issue_no > 1 else ""
+    return f"{feed.name}_tripdata_{month.year:04}-{month.month:02}{issue}.parquet"
 
 
-def file_pattern(feed: Feed, source_dir: str) -> str:
-    """A glob pattern for all editions of all months."""
-    return f"{source_dir}/{feed.name}_tripdata_[0-9][0-9][0-9][0-9]-[01][0-9]{{,_issue[0-9]*}}.parquet"
+def file_pattern(feed: Feed, source_dir: str, reissues: bool = True) -> str:
+    """A glob pattern for the files of all months, with or without their corrected editions."""
+    issue = "{,_issue[0-9]*}" if reissues else ""
+    return f"{source_dir}/{feed.name}_tripdata_[0-9][0-9][0-9][0-9]-[01][0-9]{issue}.parquet"
 
 
 def published_files(spark: SparkSession, feed: Feed, source_dir: str) -> list[MonthlyFile]:

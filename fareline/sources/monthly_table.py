@@ -1,118 +1,51 @@
-"""A plain Parquet table partitioned by month, of which single months can be replaced or revised."""
+"""A plain Parquet table partitioned by the month of the published file, of which single months can be replaced."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.operators.conform import conform
-from fareline.operators.ranking import keep_greatest
 from fareline.sources.files import Files
-from fareline.sources.scratch import empty_frame, scratch_folder
-
-# Spark's folder name for the partition of null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-Months = Collection[date | None]
-Rewrite = Callable[[DataFrame], DataFrame]
+from fareline.sources.scratch import empty_frame
 
 
+@dataclass(frozen=True)
 class MonthlyTable:
-    """The table in one folder, for one writer at a time. Any Parquet reader can read it.
-
-    Writers hand in rows of ``schema``. If ``expand`` is given, it derives the stored columns from
-    those just before the final write, so that merges sort and shuffle lean rows.
-    """
+    """The table in one folder. ``schema`` includes ``file_month`` and any ``subpartitions`` within a month."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, month_column: str, expand: Rewrite = lambda rows: rows
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.month_column = month_column
-        self._expand = expand
-        self._no_rows = expand(empty_frame(spark, schema))
-        self._files = Files(spark)
-        self._changes = f"{path}/_changes"
+    spark: SparkSession
+    path: str
+    schema: StructType
+    subpartitions: Sequence[str] = ()
 
-    def read(self, months: Months | None = None) -> DataFrame:
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some months. A table that was never written is empty."""
-        if not self._files.exists(self.path):
-            return self._no_rows
-        rows = self.spark.read.schema(self._no_rows.schema).parquet(self.path).selectExpr(*self._no_rows.columns)
-        if months is None:
-            return rows
-        month = F.col(self.month_column)
-        listed = month.isin([day for day in months if day is not None])
-        return rows.where(listed | month.isNull() if None in months else listed)
+        if not Files(self.spark).exists(self.path):
+            return empty_frame(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        return rows if months is None else rows.where(F.col("file_month").isin(list(months)))
 
-    def months_of(self, rows: DataFrame) -> set[date | None]:
-        """The months in which some of these rows fall."""
-        return {month for (month,) in rows.select(self.month_column).distinct().collect()}
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave the rest alone.
 
-    def overwrite_months(self, rows: DataFrame, emptied: Months = ()) -> None:
-        """Replace the months that occur in ``rows``, empty the ``emptied`` ones, and leave the rest alone.
-
-        Spark writes the new files aside and swaps each month's folder when the job commits, so a
-        month never mixes old and new rows and a failed job changes nothing.
+        Spark writes the new files aside and swaps each partition's folder when the job commits, so
+        a partition never mixes old and new rows and a failed job changes nothing.
         """
-        writer = self._expand(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.month_column).parquet(self.path)
-        for month in emptied:
-            folder = f"{self.path}/{self.month_column}={month or _NULL_PARTITION}"
-            self._no_rows.drop(self.month_column).write.mode("overwrite").parquet(folder)
-
-    def revise(self, change: str, months: Months, revised: Rewrite) -> None:
-        """Replace some months by a function of their stored rows, exactly once for each ``change`` name.
-
-        Swapping the folders of several months is not atomic, and revised rows cannot be made again
-        once their input is gone. So they are first written aside and marked ready, and whichever
-        call comes next after a stop puts them in place before it does anything else.
-        """
-        finished = self._finish_stopped_changes()
-        if change in finished or not months:
-            return
-        if not finished:
-            # The first change starts from nothing, so after a stop it can simply be made again.
-            self.overwrite_months(revised(empty_frame(self.spark, self.schema)))
-            self._files.create_text(f"{self._changes}/{change}.done")
-            return
-        with scratch_folder(self.spark, change, parent=self._changes) as folder:
-            revised(conform(self.read(months), self.schema)).write.parquet(folder)
-            plan = {"folder": folder.rsplit("/", 1)[-1], "months": [month and month.isoformat() for month in months]}
-            self._files.create_text(f"{self._changes}/{change}.ready", json.dumps(plan))
-            self._put_in_place(change)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> None:
-        """Insert rows with new keys, and replace stored rows by those that are greater in ``preference``.
-
-        A key must determine its month. Only the months of the new rows are rewritten, and upserting
-        the same rows again changes nothing.
-        """
-
-        def merged(stored: DataFrame) -> DataFrame:
-            # Unlike repartitioning, rebalancing lets adaptive execution split a large month over many tasks.
-            return keep_greatest(stored.unionByName(rows), keys, preference).hint("rebalance", self.month_column)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("file_month", *self.subpartitions).parquet(self.path)
 
-        self.revise(f"upsert-{uuid.uuid4().hex}", self.months_of(rows), merged)
+    def overwrite_with_nothing(self, months: Collection[date]) -> None:
+        """Replace some months by an edition without rows."""
+        for month in months:
+            writer = empty_frame(self.spark, self.schema).drop("file_month").write.partitionBy(*self.subpartitions)
+            writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/file_month={month}", "overwrite")
 
-    def _finish_stopped_changes(self) -> set[str]:
-        marks = [entry.name.rpartition(".") for entry in self._files.matching(f"{self._changes}/*.{{ready,done}}")]
-        ready, done = ({change for change, _, mark in marks if mark == state} for state in ("ready", "done"))
-        for change in ready - done:
-            self._put_in_place(change)
-        return ready | done
 
-    def _put_in_place(self, change: str) -> None:
-        plan = json.loads(self._files.read_text(f"{self._changes}/{change}.ready"))
-        rows = self.spark.read.schema(self.schema).parquet(f"{self._changes}/{plan['folder']}")
-        months = {month and date.fromisoformat(month) for month in plan["months"]}
-        self.overwrite_months(rows, emptied=months - self.months_of(rows))
-        self._files.create_text(f"{self._changes}/{change}.done")
+def highest_issues(editions: DataFrame) -> dict[date, int]:
+    """The highest ``issue_no`` of each ``file_month`` among some rows."""
+    return dict(editions.groupBy("file_month").agg(F.max("issue_no")).collect())

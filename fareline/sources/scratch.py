@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from fareline.sources.files import Files
 
+# Writer options for a table that is replaced whole, whatever the session's overwrite mode. Only
+# version 2 of Parquet gives wide decimals a dictionary, which makes the facts a quarter smaller.
+TABLE_OPTIONS = {"partitionOverwriteMode": "static", "parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""

@@ -10,8 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareline.sources.files import Files
-from fareline.sources.scratch import new_folder
+from fareline.sources.files import Files, literal_pattern
+from fareline.sources.scratch import TABLE_OPTIONS, new_folder
 
 
 def _identifier(name: str) -> str:
@@ -47,6 +47,12 @@ class Warehouse:
         """What SQL calls a view of this namespace. Views last as long as the session."""
         return f"{self.namespace}_{_identifier(name)}"
 
+    def table_names(self) -> set[str]:
+        """The tables that the catalog lists or that lie completely written in the namespace's folder."""
+        listed = {table.name for table in self.spark.catalog.listTables(self.namespace) if not table.isTemporary}
+        folders = self._files.matching(f"{literal_pattern(self.location)}/*")
+        return listed | {folder.name for folder in folders if self._files.exists(f"{folder.path}/_SUCCESS")}
+
     def read(self, name: str) -> DataFrame:
         """A table by name.
 
@@ -67,12 +73,17 @@ class Warehouse:
         (
             rows.write.format("parquet")
             .mode("overwrite")
-            .options(path=self._folder(name), partitionOverwriteMode="static")
+            .options(path=self._folder(name), **TABLE_OPTIONS)
             .partitionBy(*partition_by)
             .saveAsTable(self.table_name(name))
         )
         return self.spark.table(self.table_name(name))
 
+    def append_to_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to an existing table, matching columns by name, and return it."""
+        rows.select(*self.read(name).columns).write.insertInto(self.table_name(name))
+        return self.spark.table(self.table_name(name))
+
     def replace_managed_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table whose files the catalog owns, and return it."""
         rows.write.format("parquet").mode("overwrite").saveAsTable(self.table_name(name))

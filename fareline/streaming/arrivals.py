@@ -1,4 +1,4 @@
-"""Reading arriving files as a stream, and running streams at a chosen pace."""
+"""Reading arriving files as a stream, and running streams at a chosen pace. Files must appear whole."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fareline.errors import require_equal
 from fareline.feeds import Feed
 from fareline.sources.monthly_files import file_pattern, with_edition
 
 # A pickup is on time from this many days before its file's month to this many days after it.
 DAYS_EARLY, DAYS_LATE = 3, 1
 
+_CHECK_EVERY_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,13 +35,20 @@ class Pace:
 UNTIL_DRAINED = Pace()
 
 
-def arriving_files(spark: SparkSession, feed: Feed, source_dir: str, pace: Pace, layout: StructType | None = None) -> DataFrame:
-    """The rows of each new file of a feed, once, with ``file_month`` and ``issue_no``. Files must appear whole."""
-    reader = spark.readStream.schema(layout or feed.published_schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default Spark silently skips files whose modification time is a week behind the newest.
-    return with_edition(reader.option("maxFileAge", "36500d").parquet(file_pattern(feed, source_dir)))
+def first_issues(
+    spark: SparkSession, feed: Feed, source_dir: str, pace: Pace, layout: StructType | None = None
+) -> DataFrame:
+    """The rows of each new monthly file of a feed, once, with their ``file_month``.
+
+    Corrected editions repeat their whole month and would double it, so they are left to ``all_editions``.
+    """
+    pattern = file_pattern(feed, source_dir, reissues=False)
+    return _arriving(spark, pattern, layout or feed.published_schema, pace).drop("issue_no")
+
+
+def all_editions(spark: SparkSession, feed: Feed, source_dir: str, pace: Pace) -> DataFrame:
+    """The rows of each new first or corrected file of a feed, once, with their ``file_month`` and ``issue_no``."""
+    return _arriving(spark, file_pattern(feed, source_dir), feed.published_schema, pace)
 
 
 def on_time(pickup: str) -> Column:
@@ -52,16 +62,31 @@ def each_batch(rows: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame,
     return rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
 
 
-def run(pace: Pace, *writers: DataStreamWriter) -> list[StreamingQuery]:
-    """Run streams side by side until all have ended. If one fails, the others are stopped and its error is raised."""
+def run(pace: Pace, *writers: DataStreamWriter) -> None:
+    """Run streams side by side until all have ended.
+
+    If one fails, or loses rows to a watermark, the others are stopped and the error is raised.
+    """
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
         queries.extend(writer.trigger(**trigger).start() for writer in writers)
         running = queries
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(_CHECK_EVERY_SECONDS)]
+            require_equal("rows dropped by a watermark", expected=0, found=sum(map(_dropped_as_late, queries)))
     finally:
         for query in queries:
             query.stop()
-    return queries
+
+
+def _arriving(spark: SparkSession, pattern: str, layout: StructType, pace: Pace) -> DataFrame:
+    # By default Spark silently skips files whose modification time is a week behind the newest.
+    reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return with_edition(reader.parquet(pattern))
+
+
+def _dropped_as_late(query: StreamingQuery) -> int:
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

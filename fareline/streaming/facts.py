@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.feeds import CAB_FEEDS
 from fareline.models.staging import comparable_services
 from fareline.plans.incremental import FactStore
-from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, arriving_files, each_batch, run
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, each_batch, first_issues, run
 
 
 def keep_facts_current(
@@ -16,9 +16,13 @@ def keep_facts_current(
     """Merge arriving green and yellow files into the stored facts, and return those.
 
     Repeats can come any time apart and the best must win rather than the first, so streaming
-    deduplication will not do: the table itself is the state. A replayed merge changes nothing.
+    deduplication will not do: the table itself is the state.
     """
     store = FactStore(output_dir, zones)
-    arrivals = comparable_services({feed: arriving_files(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
-    run(pace, each_batch(arrivals, f"{output_dir}/checkpoints/facts", lambda batch, _: store.merge(batch)))
+    arrivals = comparable_services({feed: first_issues(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        store.merge(batch, f"batch-{batch_no}")
+
+    run(pace, each_batch(arrivals, f"{output_dir}/checkpoints/facts", merge))
     return store.facts()

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from fareline.feeds import Feed
 from fareline.functions.numbers import sum_or_zero, to_amount
 from fareline.operators.conform import conform
-from fareline.sources.monthly_table import MonthlyTable
+from fareline.sources.monthly_table import MonthlyTable, highest_issues
 from fareline.sources.scratch import small_frame
-from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, arriving_files, each_batch, run
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, all_editions, each_batch, first_issues, run
 
 
 def land_arriving_files(
@@ -27,7 +27,7 @@ def land_arriving_files(
     Spark's file sink lists its committed files in the folder and readers go by that list, so batch
     jobs must not write there too. ``layout`` states the files' schema if it is not the usual one.
     """
-    rows = conform(arriving_files(spark, feed, source_dir, pace, layout), feed.schema, "file_month")
+    rows = conform(first_issues(spark, feed, source_dir, pace, layout), feed.schema, "file_month")
     landed = f"{output_dir}/{feed.name}"
     sink = rows.writeStream.format("parquet").partitionBy("file_month")
     run(pace, sink.options(path=landed, checkpointLocation=f"{output_dir}/checkpoints/{feed.name}"))
@@ -39,23 +39,22 @@ def keep_newest_editions(
 ) -> DataFrame:
     """Keep, for each month, exactly the rows of the highest issue seen. Returns the stored rows.
 
-    Editions can arrive in any order, and the parts of one can be spread over batches.
+    Editions can arrive in any order, and the parts of one can be spread over batches. Each batch has
+    its own folder within a month, so a replayed batch overwrites its first attempt and nothing else.
     """
-    rows = arriving_files(spark, feed, source_dir, pace)
-    table = MonthlyTable(spark, f"{output_dir}/{feed.name}", rows.schema, "file_month")
-
-    def highest_issues(editions: DataFrame) -> dict:
-        return dict(editions.groupBy("file_month").agg(F.max("issue_no")).collect())
+    rows, name = all_editions(spark, feed, source_dir, pace), f"{feed.name}_editions"
+    table = MonthlyTable(spark, f"{output_dir}/{name}", rows.withColumn("batch_no", F.lit(0)).schema, ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         arrived = highest_issues(batch)
         kept = highest_issues(table.read(arrived))
-        accepted = {month: issue_no for month, issue_no in arrived.items() if issue_no >= kept.get(month, 0)}
-        editions = small_frame(spark, accepted.items(), "file_month date, issue_no int")
-        table.revise(f"batch-{batch_no}", accepted, lambda stored: stored.unionByName(batch).join(editions, editions.columns, "semi"))
+        table.overwrite_with_nothing([month for month, issue_no in kept.items() if issue_no < arrived[month]])
+        accepted = [(month, issue_no) for month, issue_no in arrived.items() if issue_no >= kept.get(month, 0)]
+        editions = small_frame(spark, accepted, "file_month date, issue_no int")
+        table.overwrite(batch.join(editions, editions.columns, "semi").withColumn("batch_no", F.lit(batch_no)))
 
-    run(pace, each_batch(rows, f"{output_dir}/checkpoints/{feed.name}", store))
-    return table.read()
+    run(pace, each_batch(rows, f"{output_dir}/checkpoints/{name}", store))
+    return table.read().drop("batch_no")
 
 
 def edition_totals(landed: DataFrame) -> DataFrame:

@@ -12,14 +12,19 @@ from fareline.feeds import FHV
 from fareline.functions.text import clean_base
 from fareline.functions.times import month_start
 from fareline.operators.intervals import activity_spans, merge_spans
-from fareline.sources.monthly_table import MonthlyTable
-from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, arriving_files, each_batch, on_time, run
+from fareline.sources.keyed_table import KeyedTable
+from fareline.sources.scratch import scratch_folder, stored
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, each_batch, first_issues, on_time, run
 
 _SESSIONS = "base string, first_at timestamp_ntz, last_at timestamp_ntz, events bigint, end_month date"
 
 
 def keep_base_sessions(
-    spark: SparkSession, source_dir: str, output_dir: str, pace: Pace = UNTIL_DRAINED, gap: timedelta = timedelta(hours=6)
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    pace: Pace = UNTIL_DRAINED,
+    gap: timedelta = timedelta(hours=6),
 ) -> DataFrame:
     """Keep one row per base and run of on-time pickups at most ``gap`` apart. Returns the stored sessions.
 
@@ -28,24 +33,29 @@ def keep_base_sessions(
     sessions that end late enough to touch them; a late row can thus extend one or join two.
     """
     pickups = (
-        arriving_files(spark, FHV, source_dir, pace)
+        first_issues(spark, FHV, source_dir, pace)
         .where(on_time(FHV.pickup))
         .select(clean_base(FHV.sender).alias("base"), FHV.pickup)
         .where("base IS NOT NULL")
     )
-    table = MonthlyTable(spark, f"{output_dir}/sessions", StructType.fromDDL(_SESSIONS), "end_month")
+    schema = StructType.fromDDL(_SESSIONS)
+    table = KeyedTable(spark, f"{output_dir}/sessions", schema, ["first_at", "base"], "end_month")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        within_reach = F.explode(F.array(F.col(FHV.pickup) - F.lit(gap), FHV.pickup))
-        months = table.months_of(batch.withColumn("moment", within_reach).withColumn("end_month", month_start("moment")))
-        if months:
-            months |= table.months_of(table.read().where(F.col("end_month") > min(months)))
-
-        def merged(sessions: DataFrame) -> DataFrame:
-            spans = sessions.drop("end_month").unionByName(activity_spans(batch, "base", FHV.pickup, gap))
-            return merge_spans(spans, "base", gap).withColumn("end_month", month_start("last_at"))
-
-        table.revise(f"batch-{batch_no}", months, merged)
+        with scratch_folder(spark, "spans") as folder:
+            _merge_into(table, stored(activity_spans(batch, "base", FHV.pickup, gap), folder), gap, f"batch-{batch_no}")
 
     run(pace, each_batch(pickups, f"{output_dir}/checkpoints/sessions", store))
     return table.read().selectExpr("base", "first_at AS first_pickup", "last_at AS last_pickup", "events AS trips")
+
+
+def _merge_into(table: KeyedTable, spans: DataFrame, gap: timedelta, name: str) -> None:
+    def within_reach(sessions: DataFrame) -> DataFrame:
+        earliest = spans.agg(F.min("first_at") - F.lit(gap)).scalar()
+        return sessions.where((F.col("end_month") >= F.trunc(earliest, "month")) & (F.col("last_at") >= earliest))
+
+    def merged(sessions: DataFrame) -> DataFrame:
+        joined = merge_spans(sessions.drop("end_month").unionByName(spans), "base", gap)
+        return joined.withColumn("end_month", month_start("last_at"))
+
+    table.revise(name, candidates=within_reach, matching=spans.select("base"), revised=merged)

@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.errors import require_equal
 from fareline.feeds import YELLOW
 from fareline.functions.numbers import sum_or_zero, to_amount
 from fareline.functions.times import epoch_seconds, month_start
 from fareline.reports.tips import tip_measures_by_borough, tip_totals_by_location
 from fareline.sources.files import Files
-from fareline.sources.monthly_table import MonthlyTable
+from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.scratch import empty_frame, scratch_folder, stored
-from fareline.streaming.arrivals import DAYS_EARLY, DAYS_LATE, UNTIL_DRAINED, Pace, arriving_files, each_batch, on_time, run
+from fareline.streaming.arrivals import (
+    DAYS_EARLY,
+    DAYS_LATE,
+    UNTIL_DRAINED,
+    Pace,
+    each_batch,
+    first_issues,
+    on_time,
+    run,
+)
 
 # The on-time rows of one month can come in any order, so they can trail each other by this much.
 _WATERMARK_DELAY = f"{DAYS_EARLY + 31 + DAYS_LATE} days"
@@ -26,38 +34,24 @@ def keep_hourly_revenue(spark: SparkSession, source_dir: str, output_dir: str, p
     one wrong clock would otherwise push decades ahead. The watermark only frees the state of past
     hours; should a file out of order make it drop rows, the job fails rather than hide the loss.
     """
-    trips = arriving_files(spark, YELLOW, source_dir, pace)
-    timely = on_time(YELLOW.pickup)
-    # Watermarks need an instant. Reading the wall clock as UTC gives one without daylight-saving gaps.
-    totals = (
-        trips.where(timely)
-        .withColumn("instant", F.timestamp_seconds(epoch_seconds(YELLOW.pickup)))
-        .withWatermark("instant", _WATERMARK_DELAY)
-        .groupBy(F.window("instant", "1 hour"), "pulocationid")
-        .agg(F.count("*").alias("trips"), sum_or_zero(to_amount("total_amount")).alias("revenue"))
-        .selectExpr(
-            "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds(window.start) AS hour_start",
-            "pulocationid",
-            "trips",
-            "revenue",
-        )
-        .withColumn("pickup_month", month_start("hour_start"))
-    )
-    table = MonthlyTable(spark, f"{output_dir}/hourly_revenue", totals.schema, "pickup_month")
+    trips, timely = first_issues(spark, YELLOW, source_dir, pace), on_time(YELLOW.pickup)
+    totals = _hourly_totals(trips.where(timely)).withColumn("pickup_month", month_start("hour_start"))
+    keys = ["hour_start", "pulocationid"]
+    table = KeyedTable(spark, f"{output_dir}/hourly_revenue", totals.schema, keys, "pickup_month")
 
-    def store(changed: DataFrame, _: int) -> None:
-        # The upsert reads its rows twice, and the state should be updated only once.
+    def store(batch: DataFrame, batch_no: int) -> None:
+        # The upsert reads its rows more than once, and the state should be updated only once.
         with scratch_folder(spark, "hourly-totals") as folder:
-            table.upsert(stored(changed, folder), ["hour_start", "pulocationid"], preference=["trips"])
+            changed = stored(batch, folder)
+            if not changed.isEmpty():
+                table.upsert(changed, preference=["trips"], name=f"batch-{batch_no}")
 
     set_aside = trips.where(~timely).writeStream.format("parquet")
-    counting, _ = run(
+    run(
         pace,
         each_batch(totals, f"{output_dir}/checkpoints/hourly_revenue", store).outputMode("update"),
         set_aside.options(path=f"{output_dir}/set_aside", checkpointLocation=f"{output_dir}/checkpoints/set_aside"),
     )
-    dropped = sum(state.numRowsDroppedByWatermark for batch in counting.recentProgress for state in batch.stateOperators)
-    require_equal("hourly totals lost to files out of month order", expected=0, found=dropped)
     return table.read().drop("pickup_month")
 
 
@@ -68,13 +62,29 @@ def keep_borough_tips(
 
     The state is four sums per location id, so it needs no watermark.
     """
-    trips, result = arriving_files(spark, YELLOW, source_dir, pace), f"{output_dir}/borough_tips"
+    totals = tip_totals_by_location(first_issues(spark, YELLOW, source_dir, pace))
+    result = f"{output_dir}/borough_tips"
 
-    def store(totals: DataFrame, _: int) -> None:
-        stored(tip_measures_by_borough(totals, zones), result)
+    def store(totals_so_far: DataFrame, _: int) -> None:
+        stored(tip_measures_by_borough(totals_so_far, zones), result)
 
-    totals = tip_totals_by_location(trips)
     run(pace, each_batch(totals, f"{output_dir}/checkpoints/borough_tips", store).outputMode("complete"))
     if Files(spark).exists(result):
         return spark.read.parquet(result)
     return tip_measures_by_borough(empty_frame(spark, totals.schema), zones)
+
+
+def _hourly_totals(trips: DataFrame) -> DataFrame:
+    # Watermarks need an instant. Reading the wall clock as UTC gives one without daylight-saving gaps.
+    return (
+        trips.withColumn("instant", F.timestamp_seconds(epoch_seconds(YELLOW.pickup)))
+        .withWatermark("instant", _WATERMARK_DELAY)
+        .groupBy(F.window("instant", "1 hour"), "pulocationid")
+        .agg(F.count("*").alias("trips"), sum_or_zero(to_amount("total_amount")).alias("revenue"))
+        .selectExpr(
+            "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds(window.start) AS hour_start",
+            "pulocationid",
+            "trips",
+            "revenue",
+        )
+    )
