@@ -12,9 +12,14 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def statement_files(*more_folders: Path) -> dict[str, Path]:
+    """The files of all statements by name."""
+    return {path.stem: path for folder in (_PACKAGE, *more_folders) for path in folder.glob("*/sql/*.sql")}
+
+
 def statement(name: str, *more_folders: Path) -> str:
     """One runnable query over the source tables: the named statement after everything that it uses."""
-    paths = {path.stem: path for folder in (_PACKAGE, *more_folders) for path in folder.glob("*/sql/*.sql")}
+    paths = statement_files(*more_folders)
     texts: dict[str, str] = {}
 
     def include(used: str) -> None:

@@ -1,43 +1,79 @@
-"""Comparing Spark results with DuckDB over the same tables."""
+"""Comparing Spark results with DuckDB over the same tables, and looking at plans and written files."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from fareline.statements import statement
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view over each table of a folder."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for path in Path(data_dir).glob("*.parquet"):
         database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
     return database
 
 
+def select(columns: str, named: str, data_dir: str, rest: str = "") -> pd.DataFrame:
+    """Columns of one of the library's SQL statements, as DuckDB computes them."""
+    return connect(data_dir).execute(f"SELECT {columns} FROM ({statement(named)}) {rest}").df()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result as tuples, sorted with nulls first."""
+    rows = map(tuple, result.selectExpr(*columns or ["*"]).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets. Doubles may differ in their last digits; everything else must be exact."""
 
     def order(row: tuple) -> tuple:
-        return tuple(f"{value + 0.0:.6e}" if isinstance(value, float) else str(value) for value in row)
+        return tuple(f"{value + 0.0:.10e}" if isinstance(value, float) else str(value) for value in row)
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
             return math.isclose(left, right, rel_tol=1e-10) or (math.isnan(left) and math.isnan(right))
         return left == right
 
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for left, right in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
         assert len(left) == len(right) and all(map(same, left, right)), f"{tuple(left)} != {tuple(right)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL."""
     expected = connect(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
+    assert result.dtypes == list(zip(expected.columns, types, strict=True)), f"{result.dtypes} against {types}"
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def run_all(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of a check for each name. Small queries mostly wait for planning, so they run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
