@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.ingest.csv_loads import quarantine_bad_lines
 from fareline.models.tables import TripTables
+from fareline.operators.combine import spread_over_cores
 from fareline.sources.csv_lines import infer_field_types
 from fareline.sources.warehouse import Warehouse
 
@@ -14,10 +15,14 @@ CSV_LINES_TABLE = "yellow_csv_lines"
 
 def csv_bad_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the good lines of damaged files, and return the bad ones with their place and reason."""
-    lines = TripTables(spark, data_dir).read(CSV_LINES_TABLE)
+    lines = _lines(spark, data_dir)
     return quarantine_bad_lines(warehouse or Warehouse.fresh(spark), lines, "yellow_csv_trips", "yellow_csv_quarantine")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of each file would be given, to see which files stray from the schema."""
-    return infer_field_types(TripTables(spark, data_dir).read(CSV_LINES_TABLE))
+    return infer_field_types(_lines(spark, data_dir))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(TripTables(spark, data_dir).read(CSV_LINES_TABLE))

@@ -89,15 +89,18 @@ def _with_scores(trips: DataFrame, clouds: DataFrame) -> DataFrame:
         for row, name in axes
     }
     squared_distance = " + ".join(f"{name}_offset * {name}_pull" for name in _MEASURES)
-    surprises = ", ".join(
-        f"if({name}_pull != 0, struct(abs({name}_pull) / sqrt(precision[{at}][{at}]) AS surprise,"
-        f" if({name}_pull > 0, '{name}_high', '{name}_low') AS factor), NULL)"
-        for at, name in axes
+    surprises = {
+        f"{name}_surprise": F.expr(f"try_divide(abs({name}_pull), sqrt(precision[{at}][{at}]))") for at, name in axes
+    }
+    factors = " ".join(
+        f"WHEN {name}_surprise THEN if({name}_pull > 0, '{name}_high', '{name}_low')" for name in _MEASURES
     )
     return (
         trips.join(clouds, [*_SEGMENT, "present"], "left")
         .withColumns(offsets)
         .withColumns(pulls)
+        .withColumns(surprises)
         .withColumn("anomaly_score", F.expr(f"sqrt(greatest({squared_distance}, 0))"))
-        .withColumn("main_factor", F.expr(f"greatest({surprises}).factor"))
+        .withColumn("top_surprise", F.greatest(*surprises))
+        .withColumn("main_factor", F.expr(f"CASE top_surprise WHEN 0 THEN NULL {factors} END"))
     )

@@ -41,7 +41,7 @@ _DERIVED = ("tripid", "payment_type_description")
 PREFERENCE = ("total_amount", *(c for c in STAGED_COLUMNS if c not in (*TRIP_KEY, *_DERIVED, "total_amount")))
 
 # Values for a feed that lacks these columns: yellow cabs are hailed in the street, free of charge.
-_IMPLIED = {"trip_type": "1L", "ehail_fee": "0D"}
+_IMPLIED = {"trip_type": "1D", "ehail_fee": "0D"}
 
 
 def stage_cab_trips(
@@ -52,8 +52,7 @@ def stage_cab_trips(
     Asking for fewer ``columns`` gives the same trips, but reads and shuffles less. ``test_run``
     keeps any hundred of the staged rows, to try out models quickly.
     """
-    preference = deciding_columns(columns)
-    staged = finish_staging(keep_greatest(comparable_rows(raw, feed, preference), TRIP_KEY, preference), columns)
+    staged = finish_staging(preferred_rows(keyed_rows(raw, feed), TRIP_KEY, deciding_columns(columns)), columns)
     return staged.limit(TEST_RUN_ROWS) if test_run else staged
 
 
@@ -61,8 +60,7 @@ def stage_services(
     raw: Mapping[Feed, DataFrame], columns: Sequence[str] = STAGED_COLUMNS, doubles: Collection[str] = ()
 ) -> DataFrame:
     """Stage several cab feeds in one evenly loaded shuffle, with a ``service_type`` to tell them apart."""
-    preference = deciding_columns(columns)
-    winners = keep_greatest(comparable_services(raw, preference), SERVICE_TRIP_KEY, preference)
+    winners = preferred_rows(keyed_services(raw), SERVICE_TRIP_KEY, deciding_columns(columns))
     return finish_staging(winners, [*columns, "service_type"], doubles)
 
 
@@ -75,46 +73,47 @@ def deciding_columns(columns: Sequence[str]) -> tuple[str, ...]:
     """The shortest start of ``PREFERENCE`` that covers ``columns``.
 
     Rows that tie on it agree in every wanted column, so the later tie-breakers need not be read.
-    The optimizer cannot see this for itself, because it keeps every column that a window sorts by.
+    The optimizer cannot see this for itself, because it keeps every column that is compared.
     """
     wanted = {"payment_type" if column == "payment_type_description" else column for column in columns}
     return PREFERENCE[: max((at for at, column in enumerate(PREFERENCE, 1) if column in wanted), default=0)]
 
 
-def comparable_rows(
-    raw: DataFrame, feed: Feed, preference: Sequence[str] = PREFERENCE, carried: Sequence[str] = ()
-) -> DataFrame:
-    """All rows that name a vendor, repeats included, under staged names and ready to be compared.
+def keyed_rows(raw: DataFrame, feed: Feed, carried: Sequence[str] = ()) -> DataFrame:
+    """All rows that name a vendor, repeats included, under staged names. Only the key is converted so far.
 
-    Amounts are still doubles, and ``carried`` columns pass through. This step works row by row, so
-    it also applies to a stream.
+    ``carried`` columns pass through. This step works row by row, so it also applies to a stream.
     """
-    raw_names = {
-        "pickup_datetime": feed.pickup,
-        "dropoff_datetime": feed.dropoff,
+    sources = {
+        "pickup_datetime": f"cast({feed.pickup} AS timestamp_ntz)",
+        "dropoff_datetime": f"cast({feed.dropoff} AS timestamp_ntz)",
         "pickup_locationid": "pulocationid",
         "dropoff_locationid": "dolocationid",
+        **{column: value for column, value in _IMPLIED.items() if column not in feed.schema.names},
     }
+    named = [f"{sources.get(column, column)} AS {column}" for column in (*TRIP_KEY, *PREFERENCE, *carried)]
+    return raw.where(f"{feed.sender} IS NOT NULL").selectExpr(*named).withColumn("vendorid", to_integer("vendorid"))
+
+
+def keyed_services(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The keyed rows of several cab feeds, from batches or streams."""
+    return union_services({feed: keyed_rows(rows, feed) for feed, rows in raw.items()})
 
-    def comparable(column: str) -> Column:
-        source = raw_names.get(column, column)
-        if source not in feed.schema.names:
-            return F.expr(_IMPLIED[column])
-        if column in _AMOUNTS:
-            return comparable_amount(source)
-        if column in _INTEGERS:
-            return to_integer(source)
-        if column == "payment_type":
-            return F.coalesce(to_integer(source), F.lit(0))
-        return F.expr(f"cast({source} AS {feed.schema[source].dataType.simpleString()})")
 
-    names = (*TRIP_KEY, *preference)
-    return raw.where(f"{feed.sender} IS NOT NULL").select(*map(comparable, names), *carried).toDF(*names, *carried)
+def comparable(column: str) -> Column:
+    """A column of keyed rows in the form in which repeats are compared: codes as integers, amounts still as doubles."""
+    if column in _AMOUNTS:
+        return comparable_amount(column)
+    if column in _INTEGERS:
+        return to_integer(column)
+    if column == "payment_type":
+        return F.zeroifnull(to_integer(column))
+    return F.col(column)
 
 
-def comparable_services(raw: Mapping[Feed, DataFrame], preference: Sequence[str] = PREFERENCE) -> DataFrame:
-    """The comparable rows of several cab feeds, from batches or streams."""
-    return union_services({feed: comparable_rows(rows, feed, preference) for feed, rows in raw.items()})
+def preferred_rows(keyed: DataFrame, keys: Sequence[str], preference: Sequence[str] = PREFERENCE) -> DataFrame:
+    """For each key, the one of the keyed rows that staging keeps, in comparable form."""
+    return keep_greatest(keyed, keys, preference, read_as=comparable)
 
 
 def union_services(rows: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -125,7 +124,7 @@ def union_services(rows: Mapping[Feed, DataFrame]) -> DataFrame:
 def finish_staging(
     rows: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, doubles: Collection[str] = ()
 ) -> DataFrame:
-    """Turn comparable rows into staged ones: decimal amounts, trip id and payment label.
+    """Turn preferred rows into staged ones: decimal amounts, trip id and payment label.
 
     Amounts named in ``doubles`` stay the double nearest to their decimal, for work that does not add them up.
     """

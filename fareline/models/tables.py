@@ -7,8 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fareline.feeds import CAB_FEEDS, FHV, ZONES_TABLE, Feed
+from fareline.feeds import CAB_FEEDS, FHV, FILE_MONTH, ZONES_SCHEMA, ZONES_TABLE, Feed
 from fareline.models.core import ROUTE, fhv_trip_dimension, trip_facts, trips_of_all_services
 from fareline.models.staging import STAGED_COLUMNS, stage_fhv_trips, stage_services
 from fareline.operators.combine import union_all
@@ -16,24 +17,29 @@ from fareline.sources.files import Files
 
 
 class TripTables:
-    """A folder of source tables: a warehouse's location, or one with a file or folder ``<name>.parquet`` for each."""
+    """The source tables in a warehouse's location, or in a folder with a file or folder ``<name>.parquet`` for each.
+
+    In such a folder, the feeds have their published layout and a ``file_month``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._suffix = "" if Files(spark).exists(f"{self.data_dir}/{ZONES_TABLE}") else ".parquet"
+        self._is_warehouse = Files(spark).exists(f"{self.data_dir}/{ZONES_TABLE}")
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.data_dir}/{name}{self._suffix}"
+        return f"{self.data_dir}/{name}" if self._is_warehouse else f"{self.data_dir}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table as it is stored. Stating its schema saves the job that would look it up."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
     def raw(self, feed: Feed) -> DataFrame:
         """The published rows of a feed, with their ``file_month``."""
-        return self.read(feed.table)
+        layout = feed.schema if self._is_warehouse else feed.published_schema
+        return self.read(feed.table, StructType([*layout, FILE_MONTH]))
 
     def reissues(self, feed: Feed) -> DataFrame:
         """The rows of the feed's corrected monthly files."""
@@ -42,7 +48,7 @@ class TripTables:
     @cached_property
     def zones(self) -> DataFrame:
         """The zone lookup."""
-        return self.read(ZONES_TABLE)
+        return self.read(ZONES_TABLE, ZONES_SCHEMA)
 
     def cabs(self) -> dict[Feed, DataFrame]:
         """The published rows of both cab feeds."""

@@ -26,3 +26,9 @@ def join_null_safe(
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, to be stated where few bytes still mean much work."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """A scan with a task for every core, for work that is heavy per byte. A large one has that without a shuffle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

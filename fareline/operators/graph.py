@@ -56,20 +56,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     those are extended, by the best paths known so far.
     """
     paths = checkpointed(edges.where("src != dst").selectExpr("src", "dst", "cost", "1 AS hops"))
-    covered = 1
+    covered, tasks = 1, shuffle_tasks(edges)
     while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
         covered *= 2
         # Cost and hops share one integer, so that the minimum is a hash aggregate with no sorting.
         scale = covered + 1
         packed = f"cost * {scale} + hops"
-        # The join puts out far more rows than it takes in, so its tasks must not be sized by their input.
-        extended = (
-            longest.repartition(shuffle_tasks(edges), "src")
-            .selectExpr("src", "dst AS via", f"{packed} AS head")
-            .join(paths.selectExpr("src AS via", "dst", f"{packed} AS tail"), "via")
-            .where("src != dst")
-            .selectExpr("src", "dst", "head + tail AS packed")
-        )
+        # The join puts out far more rows than it takes in, so whichever side is streamed must be spread.
+        heads = longest.selectExpr("src", "dst AS via", f"{packed} AS head").repartition(tasks, "src")
+        tails = paths.selectExpr("src AS via", "dst", f"{packed} AS tail").repartition(tasks, "dst")
+        extended = heads.join(tails, "via").where("src != dst").selectExpr("src", "dst", "head + tail AS packed")
         paths = checkpointed(
             extended.union(paths.selectExpr("src", "dst", packed))
             .groupBy("src", "dst")

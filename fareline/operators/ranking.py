@@ -1,27 +1,28 @@
 """Choosing the best rows of each group.
 
-A rank filter with a small constant lets Spark drop the losers in every map task before the shuffle,
-so a key that holds a third of the input sends only a few rows per task to its reducer.
+In both operators every map task drops its losers before the shuffle, so a key that holds a third
+of the input sends only a few rows per task to its reducer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by the ``preference`` columns in turn, nulls lowest. Null keys are equal.
+def keep_greatest(
+    rows: DataFrame, keys: Sequence[str], preference: Sequence[str], read_as: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """The keys and ``preference`` columns of one row per key: the greatest by those columns in turn.
 
-    Name the most selective key first, since Spark's sort compares a prefix of that column alone.
+    Nulls are lowest and null keys are equal. ``read_as`` gives the form in which a column is compared and kept.
     """
     if not preference:
-        return rows.dropDuplicates(list(keys))
-    order = ", ".join(f"{column} DESC NULLS LAST" for column in preference)
-    copy_no = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
-    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+        return rows.select(*keys).distinct()
+    greatest = F.max(F.struct(*map(read_as, preference))).alias("_greatest")
+    return rows.groupBy(*keys).agg(greatest).selectExpr(*keys, "_greatest.*").toDF(*keys, *preference)
 
 
 def top_places(rows: DataFrame, keys: Sequence[str], score: str, places: int) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fareline.concurrency import side_by_side
 from fareline.errors import SPARK_ERRORS, first_line
 from fareline.feeds import CAB_FEEDS, FHV, GREEN, YELLOW, ZONES_TABLE
 from fareline.ingest.backfill import backfill
@@ -74,17 +75,15 @@ def build_models(
     Source tables are looked up by name in the namespace; a ``zone_lookup`` is loaded into it first.
     Whatever a selected model reads is built too, except that stored tables are taken as they are if
     ``upstream`` is off. ``test_run`` limits green and yellow staging to a hundred rows each.
+    Models that do not depend on each other are built side by side.
     """
-    models = _needed(all_models(test_run), select, upstream)
+    waiting = _needed(all_models(test_run), select, upstream)
     if zone_lookup is not None:
         warehouse.replace_table(ZONES_TABLE, zone_lookup)
     built: dict[str, DataFrame] = {}
     failed: dict[str, str] = {}
-    skipped: list[str] = []
-    for model in models:
-        if any(name in failed or name in skipped for name in model.inputs):
-            skipped.append(model.name)
-            continue
+
+    def build(model: Model) -> None:
         keep = warehouse.replace_view if model.materialization == VIEW else warehouse.replace_table
         try:
             inputs = [built[name] if name in built else warehouse.read(name) for name in model.inputs]
@@ -93,8 +92,15 @@ def build_models(
         except SPARK_ERRORS as error:
             failed[model.name] = first_line(error)
             log.error("could not build %s: %s", model.name, failed[model.name])
+
+    def is_ready(model: Model) -> bool:
+        return {*failed, *(other.name for other in waiting)}.isdisjoint(model.inputs)
+
+    while ready := list(filter(is_ready, waiting)):
+        side_by_side(warehouse.spark, build, ready)
+        waiting = [model for model in waiting if model not in ready]
     if failed:
-        raise BuildFailed(failed, skipped)
+        raise BuildFailed(failed, skipped=[model.name for model in waiting])
     return built
 
 

@@ -22,9 +22,10 @@ from fareline.models.staging import (
     SERVICE_TRIP_KEY,
     STAGED_COLUMNS,
     TRIP_KEY,
-    comparable_rows,
-    comparable_services,
     finish_staging,
+    keyed_rows,
+    keyed_services,
+    preferred_rows,
 )
 from fareline.operators.combine import union_all
 from fareline.sources.keyed_table import KeyedTable
@@ -49,7 +50,7 @@ class FactStore:
             staged = finish_staging(rows, [*STAGED_COLUMNS, "service_type", PICKUP_MONTH])
             return with_zones(staged, zones, how="left").selectExpr(*FACT_COLUMNS, PICKUP_MONTH)
 
-        lean = _with_month(comparable_services({YELLOW: empty_frame(self.spark, YELLOW.schema)})).schema
+        lean = self._winners(keyed_services({YELLOW: empty_frame(self.spark, YELLOW.schema)})).schema
         self.table = KeyedTable(self.spark, f"{path}/trips", lean, SERVICE_TRIP_KEY, PICKUP_MONTH, as_facts)
 
     def facts(self) -> DataFrame:
@@ -57,11 +58,11 @@ class FactStore:
         return self.table.read().where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(PICKUP_MONTH)
 
     def merge(self, arrivals: DataFrame, name: str | None = None) -> None:
-        """Merge rows made by ``comparable_services``: for each key, the row that staging prefers is kept.
+        """Merge rows made by ``keyed_services``: for each key, the row that staging prefers is kept.
 
         A merge under the ``name`` of a finished one is skipped.
         """
-        self.table.upsert(_with_month(arrivals), PREFERENCE, name)
+        self.table.upsert(_with_month(arrivals), name, resolve=self._winners)
 
     def refresh(self, raw: Mapping[Feed, DataFrame], through: date = date.max) -> list[FeedMonth]:
         """Merge the monthly files up to ``through`` that are not yet recorded as merged; record and return them."""
@@ -73,10 +74,14 @@ class FactStore:
             return raw[feed].where(F.col("file_month").isin([month for name, month in due if name == feed.name]))
 
         if due:
-            self.merge(comparable_services({feed: due_rows(feed) for feed in raw}))
+            self.merge(keyed_services({feed: due_rows(feed) for feed in raw}))
             ledger.record(due)
         return sorted(due)
 
+    @staticmethod
+    def _winners(rivals: DataFrame) -> DataFrame:
+        return _with_month(preferred_rows(rivals, SERVICE_TRIP_KEY))
+
 
 def monthly_gains(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per service and pickup month, the trips in two states of the facts and the revenue in the later one."""
@@ -99,10 +104,14 @@ def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     A trip's highest issue replaces it in all columns and nothing is ever deleted. Issues may come in
     any order, several at once, or twice: the outcome is that of applying them one by one, ascending.
     """
-    rows = _with_month(comparable_rows(raw, feed, carried=["issue_no"]))
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return _with_month(preferred_rows(rivals, TRIP_KEY, ["issue_no", *PREFERENCE]))
+
+    rows = _with_month(keyed_rows(raw, feed, carried=["issue_no"]))
     as_staged = partial(finish_staging, columns=[*STAGED_COLUMNS, "issue_no", PICKUP_MONTH])
-    table = KeyedTable(raw.sparkSession, path, rows.schema, TRIP_KEY, PICKUP_MONTH, as_staged)
-    table.upsert(rows, ["issue_no", *PREFERENCE])
+    table = KeyedTable(raw.sparkSession, path, winners(rows).schema, TRIP_KEY, PICKUP_MONTH, as_staged)
+    table.upsert(rows, resolve=winners)
     return table.read().drop(PICKUP_MONTH)
 
 

@@ -12,7 +12,7 @@ from fareline.feeds import Feed
 from fareline.functions.numbers import amount_difference, sum_or_zero, to_amount
 from fareline.functions.times import REPORTED_YEARS, Period, month_start
 from fareline.models.core import ROUTE, with_zones
-from fareline.models.staging import TRIP_KEY, comparable_rows, deciding_columns
+from fareline.models.staging import TRIP_KEY, comparable, deciding_columns, keyed_rows
 from fareline.sources.scratch import small_frame
 
 _EDITION = ["file_month", "issue_no"]
@@ -63,10 +63,9 @@ def restated_revenue(
     raw = first_issues.withColumn("issue_no", F.lit(1)).unionByName(reissues.join(latest, _EDITION, "semi"))
     original = F.col("issue_no") == 1
     current = ~original | ~F.col("file_month").isin(list(newest))
-    preference = deciding_columns([*ROUTE, "total_amount"])
-    trip = F.struct(*preference)
+    trip = F.struct(*[comparable(column).alias(column) for column in deciding_columns([*ROUTE, "total_amount"])])
     winners = (
-        comparable_rows(raw, feed, preference, carried=_EDITION)
+        keyed_rows(raw, feed, carried=_EDITION)
         .where(period.holds())
         .groupBy(*TRIP_KEY)
         .agg(F.max(F.when(original, trip)).alias("old"), F.max(F.when(current, trip)).alias("new"))

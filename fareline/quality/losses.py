@@ -11,7 +11,14 @@ from fareline.feeds import CAB_FEEDS, LOCATION_COLUMNS, Feed
 from fareline.functions.numbers import amount_difference, amount_times, sum_or_zero, to_amount
 from fareline.functions.text import surrogate_key
 from fareline.models.core import ROUTE, UNKNOWN_BOROUGH, with_zones
-from fareline.models.staging import PREFERENCE, SERVICE_TRIP_KEY, comparable_services, stage_cab_trips, stage_fhv_trips
+from fareline.models.staging import (
+    PREFERENCE,
+    SERVICE_TRIP_KEY,
+    comparable,
+    keyed_services,
+    stage_cab_trips,
+    stage_fhv_trips,
+)
 
 
 def repeated_keys(raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -19,7 +26,8 @@ def repeated_keys(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
     One ``version`` means plain repeats; more mean corrections, refunds or different trips.
     """
-    versions = comparable_services(raw).groupBy(*SERVICE_TRIP_KEY, *PREFERENCE).agg(F.count("*").alias("copies"))
+    converted = keyed_services(raw).withColumns({column: comparable(column) for column in PREFERENCE})
+    versions = converted.groupBy(*SERVICE_TRIP_KEY, *PREFERENCE).agg(F.count("*").alias("copies"))
     total = to_amount("total_amount")
     keys = versions.groupBy(*SERVICE_TRIP_KEY).agg(
         F.sum("copies").alias("copies"),

@@ -22,12 +22,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fareline.operators.combine import join_null_safe
 from fareline.operators.conform import conform
-from fareline.operators.ranking import keep_greatest
 from fareline.sources.files import Files
 from fareline.sources.scratch import TABLE_OPTIONS, empty_frame, stored
 
 _CHANGE_NO = StructField("change_no", IntegerType())
 _COMPACTION = "compaction"
+# There are too few months to load the writing tasks evenly, so each is cut into slices first.
+_LEAST_SLICES_PER_MONTH = 4
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -76,10 +77,11 @@ class KeyedTable:
             rows = join_null_safe(rows, replaced, self.keys, "anti", also="change_no < replaced_in")
         return rows.selectExpr(*self._no_rows.columns)
 
-    def upsert(self, rows: DataFrame, preference: Sequence[str], name: str | None = None) -> None:
-        """Insert rows with new keys, and replace stored rows by those that are greater in ``preference``.
+    def upsert(self, rows: DataFrame, name: str | None = None, resolve: Rewrite | None = None) -> None:
+        """Insert the rows with new keys and let the others replace the stored ones. A key must determine its month.
 
-        A key must determine its month. Upserting the same rows again leaves the same table.
+        With ``resolve``, keys may repeat and new rows need not win: it gets them together with the
+        stored rows of their keys, and leaves one row per key.
         """
 
         def in_months_of_new_rows() -> Column:
@@ -91,7 +93,7 @@ class KeyedTable:
             name or f"upsert-{uuid.uuid4().hex}",
             candidates=lambda current: current.where(in_months_of_new_rows()),
             matching=rows.select(*self.keys),
-            revised=lambda rivals: keep_greatest(rivals.unionByName(rows), self.keys, preference),
+            revised=lambda rivals: resolve(rivals.unionByName(rows)) if resolve else rows,
         )
 
     def revise(self, name: str, candidates: Rewrite, matching: DataFrame, revised: Rewrite) -> None:
@@ -121,7 +123,9 @@ class KeyedTable:
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         # Unlike repartitioning, rebalancing lets adaptive execution split a large month over many tasks.
-        return rows.hint("rebalance", self.month_column).sortWithinPartitions(self.month_column)
+        sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*self.keys), F.lit(_LEAST_SLICES_PER_MONTH)))
+        spread = sliced.hint("rebalance", self.month_column, "_slice").drop("_slice")
+        return spread.sortWithinPartitions(self.month_column)
 
     def _finish(self, number: int, name: str, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS).partitionBy(self.month_column)

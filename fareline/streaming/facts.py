@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.feeds import CAB_FEEDS
-from fareline.models.staging import comparable_services
+from fareline.models.staging import keyed_services
 from fareline.plans.incremental import FactStore
 from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, each_batch, first_issues, run
 
@@ -19,7 +19,7 @@ def keep_facts_current(
     deduplication will not do: the table itself is the state.
     """
     store = FactStore(output_dir, zones)
-    arrivals = comparable_services({feed: first_issues(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
+    arrivals = keyed_services({feed: first_issues(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         store.merge(batch, f"batch-{batch_no}")

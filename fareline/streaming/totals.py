@@ -44,7 +44,7 @@ def keep_hourly_revenue(spark: SparkSession, source_dir: str, output_dir: str, p
         with scratch_folder(spark, "hourly-totals") as folder:
             changed = stored(batch, folder)
             if not changed.isEmpty():
-                table.upsert(changed, preference=["trips"], name=f"batch-{batch_no}")
+                table.upsert(changed, f"batch-{batch_no}")
 
     set_aside = trips.where(~timely).writeStream.format("parquet")
     run(

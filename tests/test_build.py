@@ -19,7 +19,7 @@ def declare_sources(warehouse, data_dir, feeds=FEEDS):
 def test_a_selected_model_is_built_with_or_without_what_it_reads(warehouse, awkward_dir):
     declare_sources(warehouse, awkward_dir)
     built = build_models(warehouse, ["fact_trips"], test_run=True)
-    assert list(built) == ["stg_green_trips", "stg_yellow_trips", "dim_zones", "fact_trips"]
+    assert built.keys() == {"stg_green_trips", "stg_yellow_trips", "dim_zones", "fact_trips"}
     assert 0 < built["fact_trips"].count() <= 200
     assert list(build_models(warehouse, ["quarterly_revenue_yoy"], upstream=False)) == ["quarterly_revenue_yoy"]
     with pytest.raises(ValueError, match="no such model"):

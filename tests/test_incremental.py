@@ -1,11 +1,14 @@
 """Merging into stored tables: what wins, what is written, and what a stop leaves behind."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from fareline.feeds import YELLOW
 from fareline.models.tables import TripTables
+from fareline.operators.ranking import keep_greatest
 from fareline.plans.incremental import FactStore, upsert_trips
 from fareline.sources.files import Files
 from fareline.sources.keyed_table import KeyedTable
@@ -26,7 +29,8 @@ def table(spark, tmp_path):
 
 def upsert(table, versions, name=None):
     rows = [(key, version, None if key is None else month(f"2019-0{key % 3 + 1}")) for key, version in versions]
-    table.upsert(small_frame(table.spark, rows, COLUMNS), ["version"], name)
+    newest = partial(keep_greatest, keys=["id", "month"], preference=["version"])
+    table.upsert(small_frame(table.spark, rows, COLUMNS), name, resolve=newest)
 
 
 def versions_in(rows):

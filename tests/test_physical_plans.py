@@ -40,7 +40,7 @@ def test_revenue_pushes_its_dates_into_the_scans_and_skips_unneeded_tie_breakers
 
 def test_repeats_are_dropped_before_the_shuffle_and_zones_are_joined_without_one(revenue_plan):
     steps = operators(revenue_plan)
-    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert revenue_plan.index("partial_max(struct(") < revenue_plan.index("hashpartitioning(pickup_datetime")
     assert steps.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in steps
 
