@@ -18,6 +18,7 @@ from fareline.named_queries import named_queries
 from fareline.plans.build import BuildFailed, build_models, define_views, revenue_from_files
 from fareline.plans.incremental import FactStore
 from fareline.sources.csv_files import list_csv_files, numbered_lines
+from fareline.sources.csv_lines import YELLOW_CSV
 from fareline.sources.scratch import scratch_folder
 from fareline.sources.warehouse import Warehouse
 from fareline.streaming import facts, landing, sessions, totals
@@ -27,6 +28,7 @@ Outcomes = Sequence[monthly.Landing | csv_loads.FileLoad]
 Command = Callable[[SparkSession, Namespace], DataFrame | Outcomes | None]
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_CSV_SCHEMAS = {feed.name: feed.schema for feed in FEEDS} | {YELLOW.name: YELLOW_CSV, "inferred": None}
 
 
 def _month(text: str) -> date:
@@ -47,6 +49,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder for the job's tables and progress"},
     "--namespace": {"required": True},
     "--location": {"help": "folder of the namespace, if the catalog does not know it yet"},
+    "--schema": {"choices": _CSV_SCHEMAS, "default": YELLOW.name, "help": "columns of the CSV files"},
     "--trip-table": {"required": True},
     "--zone-table": {"default": ZONES_TABLE},
     "--quarantine-table": {"required": True},
@@ -59,6 +62,7 @@ _ARGUMENTS = {
 }
 _FEED = ("--feed", "--spelled")
 _WAREHOUSE = ("--namespace", "--location")
+_CSV_LOAD = (*_WAREHOUSE, "--source", "--schema", "--trip-table")
 _STREAM = ("--source", "--output", "--files-per-batch", "--poll-every")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -154,11 +158,11 @@ def _load_sources(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_source_tables(_warehouse(spark, args), args.raw).orderBy("feed", "file_month")
 
 
-@_command("load-csv", *_WAREHOUSE, "--source", "--trip-table", "--zone-file", "--zone-table")
+@_command("load-csv", *_CSV_LOAD, "--zone-file", "--zone-table")
 def _load_csv(spark: SparkSession, args: Namespace) -> Outcomes:
     """Replace a trip table and a zone table from CSV files."""
-    warehouse = _warehouse(spark, args)
-    return csv_loads.load_csv_tables(warehouse, args.source, args.trip_table, args.zone_file, args.zone_table)
+    warehouse, schema = _warehouse(spark, args), _CSV_SCHEMAS[args.schema]
+    return csv_loads.load_csv_tables(warehouse, args.source, args.trip_table, args.zone_file, args.zone_table, schema)
 
 
 @_command("append-csv", *_WAREHOUSE, "--source", "--trip-table")
@@ -167,18 +171,20 @@ def _append_csv(spark: SparkSession, args: Namespace) -> Outcomes:
     return csv_loads.append_csv_files(_warehouse(spark, args), args.source, args.trip_table)
 
 
-@_command("convert-csv", *_WAREHOUSE, "--source", "--raw", "--trip-table")
+@_command("convert-csv", *_CSV_LOAD, "--raw")
 def _convert_csv(spark: SparkSession, args: Namespace) -> Outcomes:
     """Convert gzipped CSV files to Parquet in the raw folder and overwrite a table from them."""
-    return csv_loads.convert_gzipped_csv(_warehouse(spark, args), args.source, args.raw, args.trip_table)
+    warehouse, schema = _warehouse(spark, args), _CSV_SCHEMAS[args.schema]
+    return csv_loads.convert_gzipped_csv(warehouse, args.source, args.raw, args.trip_table, schema)
 
 
-@_command("quarantine-csv", *_WAREHOUSE, "--source", "--trip-table", "--quarantine-table")
+@_command("quarantine-csv", *_CSV_LOAD, "--quarantine-table")
 def _quarantine_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the good lines of damaged CSV files and set the bad ones aside."""
+    warehouse, schema = _warehouse(spark, args), _CSV_SCHEMAS[args.schema]
     with scratch_folder(spark, "csv-lines") as folder:
         lines = numbered_lines(spark, list_csv_files(spark, args.source), folder)
-        return csv_loads.quarantine_bad_lines(_warehouse(spark, args), lines, args.trip_table, args.quarantine_table)
+        return csv_loads.quarantine_bad_lines(warehouse, lines, args.trip_table, args.quarantine_table, schema)
 
 
 @_command("build", *_WAREHOUSE, "--select", "--only", "--test-run")

@@ -1,4 +1,7 @@
-"""Loading trips from CSV files: whole files or nothing, or line by line with a quarantine."""
+"""Loading trips from CSV files: whole files or nothing, or line by line with a quarantine.
+
+Fields are matched to a ``schema`` by position. With ``None`` for a schema, it is inferred from all lines.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +20,15 @@ from fareline.feeds import YELLOW, Feed
 from fareline.functions.numbers import to_amount
 from fareline.ingest.zones import load_zones
 from fareline.sources.csv_files import list_csv_files, numbered_lines
-from fareline.sources.csv_lines import YELLOW_CSV, is_data_line, parse_lines
+from fareline.sources.csv_lines import YELLOW_CSV, infer_schema, is_data_line, parse_lines
 from fareline.sources.files import Entry
 from fareline.sources.scratch import scratch_folder, small_frame, stored
 from fareline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LINE_DETAILS = ("line_no", "reason", "line_text")
+
 
 class FileStatus(StrEnum):
     """What became of a CSV file."""
@@ -52,7 +57,12 @@ class FileLoad:
 
 
 def load_csv_tables(
-    warehouse: Warehouse, source: str, trip_table: str, zone_file: str, zone_table: str, schema: StructType = YELLOW_CSV
+    warehouse: Warehouse,
+    source: str,
+    trip_table: str,
+    zone_file: str,
+    zone_table: str,
+    schema: StructType | None = YELLOW_CSV,
 ) -> list[FileLoad]:
     """Replace a trip table from plain and gzipped CSV files, check its row count, and replace the zone table.
 
@@ -66,19 +76,18 @@ def load_csv_tables(
     return _reported(outcomes)
 
 
-def append_csv_files(
-    warehouse: Warehouse, source: str, trip_table: str, schema: StructType = YELLOW_CSV
-) -> list[FileLoad]:
+def append_csv_files(warehouse: Warehouse, source: str, trip_table: str) -> list[FileLoad]:
     """Add the rows of further CSV files to a table made by ``load_csv_tables``. A second call adds them again."""
-    spark, rows_before = warehouse.spark, warehouse.read(trip_table).count()
-    with _sound_files(spark, list_csv_files(spark, source), schema) as (trips, outcomes):
+    spark, table = warehouse.spark, warehouse.read(trip_table)
+    rows_before = table.count()
+    with _sound_files(spark, list_csv_files(spark, source), table.schema) as (trips, outcomes):
         table = warehouse.append_to_table(trip_table, trips)
     _require_all_rows(trip_table, outcomes, found=table.count() - rows_before)
     return _reported(outcomes)
 
 
 def convert_gzipped_csv(
-    warehouse: Warehouse, source: str, raw_dir: str, trip_table: str, schema: StructType = YELLOW_CSV
+    warehouse: Warehouse, source: str, raw_dir: str, trip_table: str, schema: StructType | None = YELLOW_CSV
 ) -> list[FileLoad]:
     """Convert ``.csv.gz`` files to typed Parquet in the raw folder, then overwrite a table from that Parquet.
 
@@ -112,13 +121,17 @@ def conversion_report(table: DataFrame, outcomes: Sequence[FileLoad], feed: Feed
 
 
 def quarantine_bad_lines(
-    warehouse: Warehouse, lines: DataFrame, trip_table: str, quarantine_table: str, schema: StructType = YELLOW_CSV
+    warehouse: Warehouse,
+    lines: DataFrame,
+    trip_table: str,
+    quarantine_table: str,
+    schema: StructType | None = YELLOW_CSV,
 ) -> DataFrame:
     """Load good numbered lines into a trip table and bad ones into a quarantine, which is returned."""
     with scratch_folder(warehouse.spark, "csv") as folder:
         parsed = _parsed_data_lines(lines, schema, folder)
-        trips = warehouse.replace_table(trip_table, parsed.where("reason IS NULL").selectExpr(*schema.names))
-        bad = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
+        trips = warehouse.replace_table(trip_table, parsed.where("reason IS NULL").drop("file_name", *_LINE_DETAILS))
+        bad = parsed.where("reason IS NOT NULL").select("file_name", *_LINE_DETAILS)
         quarantine = warehouse.replace_table(quarantine_table, bad)
     total, skipped = lines.agg(F.count("*"), F.count_if(~is_data_line())).first()
     require_equal("loaded, bad and skipped lines", expected=total, found=trips.count() + quarantine.count() + skipped)
@@ -127,7 +140,7 @@ def quarantine_bad_lines(
 
 @contextmanager
 def _sound_files(
-    spark: SparkSession, files: Sequence[Entry], schema: StructType
+    spark: SparkSession, files: Sequence[Entry], schema: StructType | None
 ) -> Iterator[tuple[DataFrame, list[FileLoad]]]:
     """The typed rows of the files that have no bad line, readable inside the block, and the outcome for each file."""
     with scratch_folder(spark, "csv") as folder:
@@ -141,7 +154,7 @@ def _sound_files(
         outcomes = [_outcome(name, of_file) for name, of_file in tallies.items()]
         damaged = [(outcome.file_name,) for outcome in outcomes if outcome.needs_attention]
         sound = parsed.join(small_frame(spark, damaged, "file_name string"), "file_name", "anti")
-        yield sound.selectExpr(*schema.names, "file_name"), outcomes
+        yield sound.drop(*_LINE_DETAILS), outcomes
 
 
 def _outcome(file_name: str, tallies: Sequence[Row]) -> FileLoad:
@@ -156,9 +169,9 @@ def _require_all_rows(table: str, outcomes: Sequence[FileLoad], found: int) -> N
     require_equal(f"rows loaded into {table}", expected=sum(outcome.rows for outcome in outcomes), found=found)
 
 
-def _parsed_data_lines(lines: DataFrame, schema: StructType, folder: str) -> DataFrame:
+def _parsed_data_lines(lines: DataFrame, schema: StructType | None, folder: str) -> DataFrame:
     """Parse each data line once and store the result. Only bad lines keep their text."""
-    parsed = parse_lines(lines.where(is_data_line()), schema)
+    parsed = parse_lines(lines.where(is_data_line()), schema or infer_schema(lines))
     return stored(parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")), f"{folder}/parsed")
 
 

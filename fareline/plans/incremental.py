@@ -57,12 +57,9 @@ class FactStore:
         """What a full build from all rows merged so far would give."""
         return self.table.read().where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(PICKUP_MONTH)
 
-    def merge(self, arrivals: DataFrame, name: str | None = None) -> None:
-        """Merge rows made by ``keyed_services``: for each key, the row that staging prefers is kept.
-
-        A merge under the ``name`` of a finished one is skipped.
-        """
-        self.table.upsert(_with_month(arrivals), name, resolve=self._winners)
+    def merge(self, arrivals: DataFrame) -> None:
+        """Merge rows made by ``keyed_services``: for each key, the row that staging prefers is kept."""
+        self.table.upsert(_with_month(arrivals), resolve=self._winners)
 
     def refresh(self, raw: Mapping[Feed, DataFrame], through: date = date.max) -> list[FeedMonth]:
         """Merge the monthly files up to ``through`` that are not yet recorded as merged; record and return them."""

@@ -1,4 +1,4 @@
-"""Early warnings about the senders: files that are missing or oddly sized, and meters that misbehave."""
+"""Early warnings about the senders: missing or oddly sized files, faulty meters and late reporting."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fareline.feeds import Feed
 from fareline.functions.numbers import comparable_amount, to_integer
-from fareline.functions.times import duration_seconds, month_start
+from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds, month_start, months_apart
+from fareline.models.staging import TRIP_KEY, keyed_rows
 from fareline.sources.scratch import small_frame
 
 _MONTHS_COMPARED = 3
@@ -64,3 +65,21 @@ def meter_faults(raw: DataFrame, feed: Feed) -> DataFrame:
     tests = METER_FAULTS | {"faulty": " OR ".join(f"({test})" for test in METER_FAULTS.values())}
     counts = [F.count_if(F.expr(test)).alias(name) for name, test in tests.items()]
     return records.groupBy("file_month", "vendorid").agg(F.count("*").alias("records"), *counts)
+
+
+def reporting_lags(raw: DataFrame, feed: Feed, period: Period = REPORTED_YEARS) -> DataFrame:
+    """Per pickup month, the cab trips first reported in the file ``lag_months`` later, and the share known by then.
+
+    This shows how long to wait before a month's figures can be taken as final. Repeats count once.
+    """
+    trips = keyed_rows(raw, feed, carried=["file_month"]).where(period.holds())
+    month = Window.partitionBy("pickup_month")
+    share_known = F.sum("new_trips").over(month.orderBy("lag_months")) / F.sum("new_trips").over(month)
+    return (
+        trips.groupBy(*TRIP_KEY)
+        .agg(F.min("file_month").alias("first_file"))
+        .withColumn("pickup_month", month_start())
+        .groupBy("pickup_month", months_apart(F.col("pickup_month"), F.col("first_file")).alias("lag_months"))
+        .agg(F.count("*").alias("new_trips"))
+        .withColumn("share_known", share_known)
+    )

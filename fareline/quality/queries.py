@@ -34,6 +34,11 @@ def vendor_meter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return TripTables(spark, data_dir).per_feed(CAB_FEEDS, monitoring.meter_faults)
 
 
+def trip_reporting_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many monthly files it takes until the cab trips of a month are all known."""
+    return TripTables(spark, data_dir).per_feed(CAB_FEEDS, monitoring.reporting_lags)
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow refunds with and without a charge to cancel, per pickup month."""
     return raw_audits.matched_refunds(TripTables(spark, data_dir).raw(YELLOW), YELLOW)

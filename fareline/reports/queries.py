@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline.feeds import FHV, YELLOW
 from fareline.models.tables import TripTables
 from fareline.reports import revenue, tips, traffic, travel_times
+from fareline.sources.scratch import new_folder
 
 
 def tip_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def fhv_slowest_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhv_trips_slower_than_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trips that were unusually slow for their route and month."""
-    return travel_times.trips_slower_than_p90(TripTables(spark, data_dir).fhv_trips())
+    return travel_times.trips_slower_than_p90(TripTables(spark, data_dir).fhv_trips(), new_folder(spark, "slow-trips"))
 
 
 def borough_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

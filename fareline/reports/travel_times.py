@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.feeds import FHV, LOCATION_COLUMNS
-from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds, iso_weekday, month_start
+from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds, iso_weekday
 from fareline.models.core import ROUTE
 from fareline.models.serving import route_travel_p90
 from fareline.operators.clipping import sigma_clip
 from fareline.operators.percentiles import exact_percentiles
 from fareline.operators.ranking import top_places
+from fareline.sources.scratch import stored
 
 
 def timed(trips: DataFrame) -> DataFrame:
@@ -31,17 +32,17 @@ def slowest_destinations(fhv_trips: DataFrame, places: int = 3) -> DataFrame:
     return top_places(routes, ["pulocationid", "year", "month"], "p90", places)
 
 
-def trips_slower_than_p90(fhv_trips: DataFrame) -> DataFrame:
-    """The for-hire trips that took longer than the 90th percentile of their zone pair in their month."""
-    # Joining on a freshly derived month gives each side a shuffle of its own. Only then can adaptive
-    # execution split a busy route over several tasks; a window over the route could never be split.
-    limits = monthly_route_p90(fhv_trips).selectExpr(
-        *LOCATION_COLUMNS, "make_date(year, month, 1) AS pickup_month", "p90"
-    )
+def trips_slower_than_p90(fhv_trips: DataFrame, work_dir: str) -> DataFrame:
+    """The for-hire trips that took longer than the 90th percentile of their zone pair in their month.
+
+    The percentiles are first stored in ``work_dir``. Spark then knows their size and, while that is
+    small, broadcasts them, so that the trips of a busy route are never brought together.
+    """
+    monthly_route = ["year", "month", *LOCATION_COLUMNS]
+    limits = stored(monthly_route_p90(fhv_trips).select(*monthly_route, "p90"), f"{work_dir}/route_p90")
     return (
         timed(fhv_trips)
-        .withColumn("pickup_month", month_start())
-        .join(limits, [*LOCATION_COLUMNS, "pickup_month"])
+        .join(limits, monthly_route)
         .where("duration_seconds > p90")
         .select(FHV.sender, FHV.pickup, FHV.dropoff, *LOCATION_COLUMNS, "duration_seconds", "p90")
     )

@@ -7,9 +7,12 @@ Fields are separated by commas, may be in double quotes and never span lines.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from fareline.feeds import YELLOW
 
@@ -24,6 +27,14 @@ _INTEGER = "-?[0-9]{1,18}"
 _NUMBER = "-?[0-9]++(?:[.][0-9]++)?"
 _TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+_INFERRED_TYPES = {
+    "empty": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "timestamp": TimestampNTZType(),
+    "string": StringType(),
+}
+
 
 def parse_lines(lines: DataFrame, schema: StructType = YELLOW_CSV) -> DataFrame:
     """Add the schema's typed columns, and the ``reason`` why a line is bad, to rows that have a ``line_text``.
@@ -31,9 +42,14 @@ def parse_lines(lines: DataFrame, schema: StructType = YELLOW_CSV) -> DataFrame:
     The reason is the first of ``field_count``, ``timestamp`` and ``number`` that applies, or null for
     a good line. An empty field, quoted or not, is null, and nothing is trimmed.
     """
-    line = F.col("line_text")
-    times = {field.name: _optional(_TIME) for field in schema if isinstance(field.dataType, TimestampNTZType)}
-    numbers = {field.name: _optional(_NUMBER) for field in schema if isinstance(field.dataType, NumericType)}
+    if unchecked := [field.name for field in schema if field.dataType not in _INFERRED_TYPES.values()]:
+        raise ValueError(f"only string, bigint, double and timestamp_ntz columns can be checked, not {unchecked}")
+
+    def patterns_for(data_type: DataType, pattern: str) -> dict[str, str]:
+        return {field.name: _optional(pattern) for field in schema if field.dataType == data_type}
+
+    line, times = F.col("line_text"), patterns_for(TimestampNTZType(), _TIME)
+    numbers = patterns_for(DoubleType(), _NUMBER) | patterns_for(LongType(), _INTEGER)
 
     def has(patterns: dict[str, str]) -> Column:
         return _is(line, ",".join(patterns.get(name, _ANY_FIELD) for name in schema.names))
@@ -71,8 +87,8 @@ def is_data_line() -> Column:
     return F.expr("line_no > 1 AND line_text != ''")
 
 
-def infer_field_types(lines: DataFrame, width: int = len(YELLOW_CSV)) -> DataFrame:
-    """Per ``file_name`` and field number, the narrowest type that fits all non-empty values, and their number.
+def infer_field_types(lines: DataFrame, width: int = len(YELLOW_CSV), per: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Per file and field number, the narrowest type that fits all non-empty values, and their number.
 
     Every data line with ``width`` well-quoted fields counts. A file without any still gets its rows.
     """
@@ -88,11 +104,11 @@ def infer_field_types(lines: DataFrame, width: int = len(YELLOW_CSV)) -> DataFra
     return (
         lines.withColumn("fields", F.when(is_data_line(), split_fields(F.col("line_text"))))
         .withColumn("fields", F.expr(f"if(size(fields) = {width}, fields, array_repeat('', {width}))"))
-        .select("file_name", F.posexplode("fields").alias("position", "value"))
-        .groupBy("file_name", "position")
+        .select(*per, F.posexplode("fields").alias("position", "value"))
+        .groupBy(*per, "position")
         .agg(F.bit_or(kind).alias("kinds"), F.count_if(value != "").alias("value_count"))
         .selectExpr(
-            "file_name",
+            *per,
             "position + 1 AS field_no",
             "CASE WHEN kinds = 0 THEN 'empty' WHEN kinds = 1 THEN 'bigint' WHEN kinds <= 3 THEN 'double'"
             " WHEN kinds = 4 THEN 'timestamp' ELSE 'string' END AS inferred_type",
@@ -101,6 +117,19 @@ def infer_field_types(lines: DataFrame, width: int = len(YELLOW_CSV)) -> DataFra
     )
 
 
+def infer_schema(lines: DataFrame) -> StructType:
+    """Names from the header that all files share, in lower case, and the narrowest types that fit all their lines."""
+    headers = lines.where("line_no = 1").select(split_fields(F.lower("line_text")).alias("names"))
+    names, other_names = headers.agg(F.min("names"), F.max("names")).first()
+    if names is None or names != other_names:
+        raise ValueError(f"the files do not share one header: {names} and {other_names}")
+    inferred = dict(infer_field_types(lines, len(names), per=()).select("field_no", "inferred_type").collect())
+    schema = StructType()
+    for field_no, name in enumerate(names, 1):
+        schema.add(re.sub(r"[^a-z0-9]+", "_", name) or f"field_{field_no}", _INFERRED_TYPES[inferred[field_no]])
+    return schema
+
+
 def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 

@@ -77,11 +77,11 @@ class KeyedTable:
             rows = join_null_safe(rows, replaced, self.keys, "anti", also="change_no < replaced_in")
         return rows.selectExpr(*self._no_rows.columns)
 
-    def upsert(self, rows: DataFrame, name: str | None = None, resolve: Rewrite | None = None) -> None:
+    def upsert(self, rows: DataFrame, resolve: Rewrite | None = None) -> None:
         """Insert the rows with new keys and let the others replace the stored ones. A key must determine its month.
 
         With ``resolve``, keys may repeat and new rows need not win: it gets them together with the
-        stored rows of their keys, and leaves one row per key.
+        stored rows of their keys, and leaves one row per key. Upserting rows again changes nothing.
         """
 
         def in_months_of_new_rows() -> Column:
@@ -90,7 +90,7 @@ class KeyedTable:
             return listed | F.isnull(self.month_column) if None in months else listed
 
         self.revise(
-            name or f"upsert-{uuid.uuid4().hex}",
+            f"upsert-{uuid.uuid4().hex}",
             candidates=lambda current: current.where(in_months_of_new_rows()),
             matching=rows.select(*self.keys),
             revised=lambda rivals: resolve(rivals.unionByName(rows)) if resolve else rows,

@@ -39,11 +39,10 @@ class MonthlyTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("file_month", *self.subpartitions).parquet(self.path)
 
-    def overwrite_with_nothing(self, months: Collection[date]) -> None:
-        """Replace some months by an edition without rows."""
-        for month in months:
-            writer = empty_frame(self.spark, self.schema).drop("file_month").write.partitionBy(*self.subpartitions)
-            writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/file_month={month}", "overwrite")
+    def replace_month(self, month: date, rows: DataFrame) -> None:
+        """Replace one month, with all its subpartitions, by that month's part of ``rows``."""
+        writer = rows.where(F.col("file_month") == month).drop("file_month").write.partitionBy(*self.subpartitions)
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/file_month={month}", "overwrite")
 
 
 def highest_issues(editions: DataFrame) -> dict[date, int]:

@@ -54,6 +54,16 @@ def stored(rows: DataFrame, folder: str, **options: int | str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors for the length of the block. Whatever is lost with one is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration with a reliable checkpoint in the shared folder."""
     spark = rows.sparkSession

@@ -10,7 +10,7 @@ from fareline.feeds import Feed
 from fareline.functions.numbers import sum_or_zero, to_amount
 from fareline.operators.conform import conform
 from fareline.sources.monthly_table import MonthlyTable, highest_issues
-from fareline.sources.scratch import small_frame
+from fareline.sources.scratch import cached, small_frame
 from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, all_editions, each_batch, first_issues, run
 
 
@@ -46,12 +46,8 @@ def keep_newest_editions(
     table = MonthlyTable(spark, f"{output_dir}/{name}", rows.withColumn("batch_no", F.lit(0)).schema, ["batch_no"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        arrived = highest_issues(batch)
-        kept = highest_issues(table.read(arrived))
-        table.overwrite_with_nothing([month for month, issue_no in kept.items() if issue_no < arrived[month]])
-        accepted = [(month, issue_no) for month, issue_no in arrived.items() if issue_no >= kept.get(month, 0)]
-        editions = small_frame(spark, accepted, "file_month date, issue_no int")
-        table.overwrite(batch.join(editions, editions.columns, "semi").withColumn("batch_no", F.lit(batch_no)))
+        with cached(batch):
+            _keep_newest(table, batch.withColumn("batch_no", F.lit(batch_no)))
 
     run(pace, each_batch(rows, f"{output_dir}/checkpoints/{name}", store))
     return table.read().drop("batch_no")
@@ -62,3 +58,16 @@ def edition_totals(landed: DataFrame) -> DataFrame:
     return landed.groupBy("file_month", "issue_no").agg(
         F.count("*").alias("row_count"), sum_or_zero(to_amount("total_amount")).alias("revenue")
     )
+
+
+def _keep_newest(table: MonthlyTable, rows: DataFrame) -> None:
+    arrived = highest_issues(rows)
+    kept = highest_issues(table.read(arrived))
+    new_or_continued = []
+    for month, issue_no in arrived.items():
+        if issue_no == kept.get(month, issue_no):
+            new_or_continued.append((month, issue_no))
+        elif issue_no > kept[month]:
+            table.replace_month(month, rows.where(F.col("issue_no") == issue_no))
+    editions = small_frame(rows.sparkSession, new_or_continued, "file_month date, issue_no int")
+    table.overwrite(rows.join(editions, editions.columns, "semi"))

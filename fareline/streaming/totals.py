@@ -32,19 +32,20 @@ def keep_hourly_revenue(spark: SparkSession, source_dir: str, output_dir: str, p
 
     Rows that are not on time go to the ``set_aside`` table before they can move the watermark, which
     one wrong clock would otherwise push decades ahead. The watermark only frees the state of past
-    hours; should a file out of order make it drop rows, the job fails rather than hide the loss.
+    hours; should a file out of order make it drop rows, the job fails rather than hide the loss, and
+    the totals must be built again in a new folder.
     """
     trips, timely = first_issues(spark, YELLOW, source_dir, pace), on_time(YELLOW.pickup)
     totals = _hourly_totals(trips.where(timely)).withColumn("pickup_month", month_start("hour_start"))
     keys = ["hour_start", "pulocationid"]
     table = KeyedTable(spark, f"{output_dir}/hourly_revenue", totals.schema, keys, "pickup_month")
 
-    def store(batch: DataFrame, batch_no: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         # The upsert reads its rows more than once, and the state should be updated only once.
         with scratch_folder(spark, "hourly-totals") as folder:
             changed = stored(batch, folder)
             if not changed.isEmpty():
-                table.upsert(changed, f"batch-{batch_no}")
+                table.upsert(changed)
 
     set_aside = trips.where(~timely).writeStream.format("parquet")
     run(

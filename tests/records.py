@@ -89,8 +89,8 @@ class Inbox:
         os.utime(path, (self._clock, self._clock))
         return path
 
-    def publish_csv(self, name: str, *lines: str) -> None:
-        text = "\n".join([CSV_HEADER, *lines, ""]).encode()
+    def publish_csv(self, name: str, *lines: str, header: str = CSV_HEADER) -> None:
+        text = "\n".join([header, *lines, ""]).encode()
         (self.folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
 
     def zone_file(self) -> str:

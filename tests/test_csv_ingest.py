@@ -87,6 +87,20 @@ def test_conversion_takes_only_sound_gzipped_files_and_replaces_earlier_output(i
     assert summary(outcomes) == rows_of(report, "file_name", "status", "rows_loaded") == expected
 
 
+def test_a_schema_is_inferred_from_all_lines_of_all_files_and_then_enforced(inbox, warehouse, tmp_path):
+    header = 'Base,"Picked up",ZoneID,miles,'
+    inbox.publish_csv("a.csv.gz", *["1,2019-01-01 00:00:00,7,2,"] * 50, header=header)
+    inbox.publish_csv("b.csv.gz", "B2,,8,2.5,", header=header.upper())
+    csv_loads.load_csv_tables(warehouse, inbox.path, "rides", inbox.zone_file(), "zones", schema=None)
+    schema = "struct<base:string,picked_up:timestamp_ntz,zoneid:bigint,miles:double,field_5:string>"
+    assert (warehouse.read("rides").schema.simpleString(), warehouse.read("rides").count()) == (schema, 51)
+
+    inbox.publish_csv("c.csv.gz", "B3,,8.5,1,", header="another,header")
+    assert summary(csv_loads.append_csv_files(warehouse, f"{inbox.path}/c*", "rides")) == [("c.csv.gz", "bad_lines", 0)]
+    with pytest.raises(ValueError, match="share one header"):
+        csv_loads.convert_gzipped_csv(warehouse, inbox.path, f"{tmp_path}/raw", "rides", schema=None)
+
+
 def test_a_source_that_matches_nothing_is_an_error(spark, inbox):
     with pytest.raises(FileNotFoundError):
         list_csv_files(spark, f"{inbox.path}/*.csv")

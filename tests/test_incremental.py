@@ -27,10 +27,10 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["id"], "month")
 
 
-def upsert(table, versions, name=None):
+def upsert(table, versions):
     rows = [(key, version, None if key is None else month(f"2019-0{key % 3 + 1}")) for key, version in versions]
     newest = partial(keep_greatest, keys=["id", "month"], preference=["version"])
-    table.upsert(small_frame(table.spark, rows, COLUMNS), name, resolve=newest)
+    table.upsert(small_frame(table.spark, rows, COLUMNS), resolve=newest)
 
 
 def versions_in(rows):
@@ -47,17 +47,28 @@ def test_a_merge_writes_only_its_own_keys_and_leaves_earlier_reads_alone(table):
     assert versions_in(before) == [(key, 5) for key in [None, *range(100)]]
 
 
-def test_an_unfinished_change_never_shows_and_a_finished_one_is_not_made_twice(table):
-    upsert(table, [], "nothing")
-    upsert(table, [(1, 1), (2, 1)], "first")
+def test_an_unfinished_change_never_shows(table):
+    upsert(table, [])
+    upsert(table, [(1, 1), (2, 1)])
     with failing_once(Files, "touch"), pytest.raises(InterruptedError):
         upsert(table, [(1, 9), (3, 9)])
     assert versions_in(table.read()) == [(1, 1), (2, 1)]
     upsert(table, [(2, 2)])
-    upsert(table, [(4, 1)], "first")
     assert versions_in(table.read()) == [(1, 1), (2, 2)]
 
 
+def test_a_named_revision_is_made_once(table):
+    upsert(table, [(1, 1), (2, 1), (3, 7)])
+    for _ in range(2):
+        table.revise(
+            "count-up",
+            candidates=lambda rows: rows.where("version < 7"),
+            matching=table.spark.range(2, 4),
+            revised=lambda rows: rows.selectExpr("id", "version + 1 AS version", "month"),
+        )
+    assert versions_in(table.read()) == [(1, 1), (2, 2), (3, 7)]
+
+
 def test_compaction_keeps_the_rows_and_ends_the_join(table):
     upsert(table, [(1, 1), (2, 1)])
     upsert(table, [(1, 2)])

@@ -96,7 +96,7 @@ def test_clipping_matches_exact_fractions(spark):
     groups = {
         "exactly three sigmas": [0] * 9 + [10],
         "just beyond": [0] * 10 + [10],
-        "many rounds": [600] * 40 + [sign * 3**power for power in range(7, 22) for sign in (1, -1)],
+        "many passes": [600] * 40 + [sign * 3**power for power in range(7, 22) for sign in (1, -1)],
         "limit inside a band": [10**9 + round(random.gauss(0, 40)) for _ in range(400)] + [10**9 + 900, 10**9 - 400],
         None: [5],
     }
