@@ -8,10 +8,13 @@ from fareline.feeds import ZONES_SCHEMA, ZONES_TABLE
 from fareline.sources.files import Files
 from fareline.sources.warehouse import Warehouse
 
+# A quote inside quoted text is doubled, and no other character is special.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     """The lookup with its declared types. Only empty text is null: ``N/A`` is a value. A bad record is an error."""
-    return spark.read.csv(path, ZONES_SCHEMA, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    return spark.read.csv(path, ZONES_SCHEMA, header=True, multiLine=True, mode="FAILFAST", **DOUBLED_QUOTES)
 
 
 def land_zone_file(spark: SparkSession, source: str, raw_dir: str) -> str:

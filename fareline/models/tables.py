@@ -1,4 +1,4 @@
-"""The source tables in a folder, and the core models computed from them on the fly."""
+"""The source tables in a folder, and the core models over them."""
 
 from __future__ import annotations
 
@@ -61,8 +61,11 @@ class TripTables:
     def facts(self, *columns: str, doubles: Collection[str] = ()) -> DataFrame:
         """Trip facts with service, pickup time and zones, the named staged columns, and some amounts as ``doubles``.
 
-        Naming only what a report uses spares the deduplication from reading the rest.
+        A warehouse's built fact table is read as it is. Otherwise the facts are staged on the fly,
+        and naming only what a report uses spares the deduplication from reading the rest.
         """
+        if self._is_warehouse and Files(self.spark).exists(f"{self.path('fact_trips')}/_SUCCESS"):
+            return self.read("fact_trips").withColumns({name: F.col(name).cast("double") for name in doubles})
         wanted = list(dict.fromkeys(("pickup_datetime", *ROUTE, *columns, *doubles)))
         return trip_facts(stage_services(self.cabs(), wanted, doubles), self.zones)
 

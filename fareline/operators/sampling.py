@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,28 +13,46 @@ from fareline.operators.combine import join_null_safe
 _SHELF_DIGITS = 3
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], hashed_id: str, one_in: int) -> DataFrame:
-    """From each stratum of n rows, the ``ceil(n / one_in)`` with the smallest id, and their ``weight``.
+@dataclass(frozen=True)
+class StratifiedSample:
+    """From each stratum of n rows, the ``ceil(n / one_in)`` with the smallest id.
 
     ``hashed_id`` is a hex digest, unique within a stratum. Its leading digits spread each stratum
-    evenly over 4,096 shelves. Shelf counts show which shelves the sample reaches, and only those
-    are sorted, each on its own, so no task ranks a whole stratum.
+    evenly over shelves. Shelf counts show which shelves the sample reaches, and only those are
+    sorted, each on its own, so no task ranks a whole stratum.
     """
-    shelf_keys = [*strata, "_shelf"]
-    shelved = rows.withColumn("_shelf", F.substring(hashed_id, 1, _SHELF_DIGITS))
-    stratum = Window.partitionBy(*strata)
-    reached = (
-        shelved.groupBy(*shelf_keys)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_before", F.sum("_rows").over(stratum.orderBy("_shelf")) - F.col("_rows"))
-        .withColumn("_total", F.sum("_rows").over(stratum))
-        .withColumn("_quota", F.expr(f"(_total + {one_in - 1}) div {one_in}"))
-        .where("_before < _quota")
-    )
-    place_on_shelf = F.row_number().over(Window.partitionBy(*shelf_keys).orderBy(hashed_id))
-    return (
-        join_null_safe(shelved, reached, shelf_keys)
-        .withColumn("_place", F.col("_before") + place_on_shelf)
-        .where("_place <= _quota")
-        .selectExpr(*rows.columns, "_total / _quota AS weight")
-    )
+
+    strata: Sequence[str]
+    hashed_id: str
+    one_in: int
+
+    def plan(self, rows: DataFrame) -> DataFrame:
+        """The shelves that the sample reaches. This needs only strata and ids, and does not grow with the rows."""
+        stratum = Window.partitionBy(*self.strata)
+        return (
+            self._shelved(rows)
+            .groupBy(*self.strata, "_shelf")
+            .agg(F.count("*").alias("_rows"))
+            .withColumn("_before", F.sum("_rows").over(stratum.orderBy("_shelf")) - F.col("_rows"))
+            .withColumn("_total", F.sum("_rows").over(stratum))
+            .withColumn("_quota", F.expr(f"(_total + {self.one_in - 1}) div {self.one_in}"))
+            .where("_before < _quota")
+        )
+
+    def draw(self, rows: DataFrame, plan: DataFrame) -> DataFrame:
+        """The sampled rows, each with the number of rows that it stands for as its ``weight``."""
+        shelf = [*self.strata, "_shelf"]
+        place_on_shelf = F.row_number().over(Window.partitionBy(*shelf).orderBy(self.hashed_id))
+        return (
+            join_null_safe(self._shelved(rows), plan, shelf)
+            .withColumn("_place", F.col("_before") + place_on_shelf)
+            .where("_place <= _quota")
+            .selectExpr(*rows.columns, "_total / _quota AS weight")
+        )
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        # Only the samples of small strata reach past twice their share of the ids, so wide shelves do there.
+        shelves = 16**_SHELF_DIGITS
+        far = F.lit(f"{min(2 * shelves // self.one_in + 1, shelves - 1):0{_SHELF_DIGITS}x}")
+        narrow, wide = (F.substring(self.hashed_id, 1, digits) for digits in (_SHELF_DIGITS, 1))
+        return rows.withColumn("_shelf", F.when(narrow < far, narrow).otherwise(F.greatest(wide, far)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.feeds import LOCATION_COLUMNS, Feed
-from fareline.functions.numbers import amount_times, comparable_amount, sum_or_zero, to_amount, to_integer
+from fareline.functions.numbers import AMOUNT, amount_times, comparable_amount, sum_or_zero, to_amount, to_integer
 from fareline.functions.times import month_start, months_apart
 from fareline.models.staging import CHARGES
 
@@ -62,10 +62,13 @@ def total_reconciliation(raw: DataFrame, feed: Feed) -> DataFrame:
     charges = [charge for charge in _ALL_CHARGES if charge in feed.schema.names]
 
     def gap(decimal: str) -> str:
-        return " - ".join(f"try_cast(coalesce({amount}, 0) AS {decimal})" for amount in ("total_amount", *charges))
+        rest = "total_amount"
+        for charge in charges:
+            rest = f"try_cast({rest} AS {decimal}) - try_cast(coalesce({charge}, 0) AS {decimal})"
+        return rest
 
-    # Each subtraction needs a spare digit to keep all nine places. Absurd amounts leave none and take the wide type.
-    exact_gap = f"coalesce({gap('decimal(29,9)')}, cast({gap('decimal(38,9)')} AS decimal(38,9)))"
+    # A subtraction needs a spare digit to keep all nine places. Amounts that leave none take the wide type.
+    exact_gap = f"coalesce({gap('decimal(37,9)')}, cast({gap(AMOUNT)} AS {AMOUNT}))"
     return (
         raw.withColumns({amount: to_amount(amount) for amount in ("total_amount", *charges)})
         .where("total_amount IS NOT NULL")

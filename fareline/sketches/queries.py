@@ -39,6 +39,5 @@ def stratified_dev_sample(spark: SparkSession, data_dir: str, warehouse: Warehou
 
     The stored table has all fact columns; the result lists the sampled trips and their weights.
     """
-    tables = TripTables(spark, data_dir)
-    stored_sample = sample.store_fact_sample(warehouse or Warehouse.fresh(spark), tables.cabs(), tables.zones)
+    stored_sample = sample.store_fact_sample(warehouse or Warehouse.fresh(spark), TripTables(spark, data_dir))
     return stored_sample.select("service_type", "tripid", "pickup_month", "pickup_borough", "total_amount", "weight")

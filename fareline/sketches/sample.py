@@ -2,47 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fareline.feeds import Feed
-from fareline.functions.numbers import to_integer
 from fareline.functions.times import month_start
-from fareline.models.core import FACT_COLUMNS, ROUTE, trip_facts
-from fareline.models.staging import TRIP_KEY, stage_services
-from fareline.operators.sampling import stratified_sample
+from fareline.models.tables import TripTables
+from fareline.operators.sampling import StratifiedSample
 from fareline.sources.scratch import scratch_folder, stored
 from fareline.sources.warehouse import Warehouse
 
 STRATA = ("service_type", "pickup_month", "pickup_borough")
-_FACT_KEY = ["service_type", "tripid"]
 
 
 def store_fact_sample(
-    warehouse: Warehouse,
-    raw: Mapping[Feed, DataFrame],
-    zones: DataFrame,
-    table: str = "fact_trips_sample",
-    one_in: int = 100,
+    warehouse: Warehouse, tables: TripTables, name: str = "fact_trips_sample", one_in: int = 100
 ) -> DataFrame:
     """Store one in ``one_in`` facts of every service, month and pickup borough, with all columns and a ``weight``.
 
-    Trips are chosen from their keys and zones alone; only the chosen ones are then staged in full.
+    The small plan is stored first, so that Spark can broadcast it and drop the other facts where they are.
     """
-    keys = trip_facts(stage_services(raw, ("tripid", *TRIP_KEY, *ROUTE)), zones)
-    keys = keys.withColumn("pickup_month", month_start()).select("tripid", *TRIP_KEY, *STRATA)
-    with scratch_folder(warehouse.spark, "sample") as folder:
-        candidates = stored(keys, f"{folder}/candidates")
-        chosen = stored(stratified_sample(candidates, STRATA, "tripid", one_in), f"{folder}/chosen")
-        facts = trip_facts(stage_services({feed: _rows_of(chosen, rows, feed) for feed, rows in raw.items()}), zones)
-        sample = facts.join(chosen.select(*_FACT_KEY, "pickup_month", "weight"), _FACT_KEY)
-        return warehouse.replace_table(table, sample.select(*FACT_COLUMNS, "pickup_month", "weight"))
-
-
-def _rows_of(trips: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
-    """The raw rows of a feed that have the key of one of these trips."""
-    keys = trips.where(F.col("service_type") == feed.service_type).select(*TRIP_KEY).toDF("time", "vendor")
-    same_key = F.col(feed.pickup).eqNullSafe(F.col("time")) & to_integer(feed.sender).eqNullSafe(F.col("vendor"))
-    return raw.join(keys, same_key, "semi")
+    sample = StratifiedSample(STRATA, "tripid", one_in)
+    ids = tables.facts("tripid").withColumn("pickup_month", month_start())
+    facts = tables.whole_facts().withColumn("pickup_month", month_start())
+    with scratch_folder(warehouse.spark, "sample-plan") as folder:
+        return warehouse.replace_table(name, sample.draw(facts, stored(sample.plan(ids), folder)))

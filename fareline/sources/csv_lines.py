@@ -1,8 +1,8 @@
 """Strict checking and typing of CSV lines.
 
-Spark's CSV parser forgives stray quotes, padding and loose numbers, and cannot say why it rejected
-a line. So the shape of a line is tested with regular expressions before the parser reads its values.
-Fields are separated by commas, may be in double quotes and never span lines.
+Spark's ``from_csv`` forgives stray quotes, padding and loose numbers, cannot say why it rejected a
+line, and misreads the lines that follow one of megabytes. So lines are tested with regular expressions,
+split and cast. Fields are separated by commas, may be in double quotes and never span lines.
 """
 
 from __future__ import annotations
@@ -61,15 +61,16 @@ def parse_lines(lines: DataFrame, schema: StructType = YELLOW_CSV) -> DataFrame:
         .when(~has(times), "timestamp")
         .otherwise("number")
     )
-    readable = F.when(~F.col("reason").eqNullSafe("field_count"), line)
-    # A time of the right shape can still be impossible, which shows when the parser makes a null of it.
-    reason = F.when(F.col("_values").isNull(), F.col("reason"))
-    for name in times:
-        reason = reason.when(F.col("_values")[name].isNull() & ~has({name: _optional("")}), "timestamp")
+    texts = {name: f"nullif(get(_fields, {position}), '')" for position, name in enumerate(schema.names)}
+    values = [f"try_cast({texts[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    # A time of the right shape can still be impossible, which shows when its cast gives null.
+    impossible = " OR ".join(f"(`{name}` IS NULL AND {texts[name]} IS NOT NULL)" for name in times) or "false"
+    reason = f"if(NOT _misshapen <=> 'field_count' AND ({impossible}), 'timestamp', _misshapen) AS reason"
     return (
-        lines.withColumn("reason", misshapen)
-        .withColumn("_values", F.from_csv(readable, schema.toDDL(), {"escape": '"'}))
-        .select(*lines.columns, "_values.*", reason.otherwise(F.col("reason")).alias("reason"))
+        lines.withColumns({"_misshapen": misshapen, "_fields": split_fields(line)})
+        .selectExpr("*", *values)
+        .selectExpr("*", reason)
+        .drop("_misshapen", "_fields")
     )
 
 

@@ -85,9 +85,11 @@ class KeyedTable:
         """
 
         def in_months_of_new_rows() -> Column:
-            months = {month for (month,) in rows.select(self.month_column).distinct().collect()}
-            listed = F.col(self.month_column).isin(months - {None})
-            return listed | F.isnull(self.month_column) if None in months else listed
+            # As numbers, since a wrong clock can give a year that Python's dates cannot hold.
+            month = F.unix_date(self.month_column)
+            months = {number for (number,) in rows.select(month).distinct().collect()}
+            listed = month.isin(months - {None})
+            return listed | month.isNull() if None in months else listed
 
         self.revise(
             f"upsert-{uuid.uuid4().hex}",

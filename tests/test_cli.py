@@ -6,6 +6,7 @@ import pytest
 
 from fareline.cli import main
 from fareline.feeds import FHV, GREEN, YELLOW
+from fareline.named_queries import named_queries
 from fareline.plans.incremental import FactStore
 from tests.comparing import rows_of
 from tests.records import csv_line, trip
@@ -43,6 +44,10 @@ def test_from_monthly_files_to_reports(fareline, spark, inbox, warehouse, zones,
     assert rows_of(FactStore(f"{tmp_path}/output", zones).facts()) == rows_of(warehouse.read("fact_trips"))
     assert fareline("{save} query row_loss_funnel {data}") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "raw_rows", "kept") == [(1, 1)] * 3
+    built = named_queries()["monthly_fare_percentiles_exact"](spark, warehouse.location)
+    assert not any("yellow_trips" in path for path in built.inputFiles())
+    assert rows_of(built, "service_type", "p90") == [("Green", 10.0), ("Yellow", 10.0)]
+    assert fareline("query service_share_by_borough {data}") == 0
     capsys.readouterr()
     assert fareline(f"sql 'SELECT pickup_zone FROM {warehouse.view_name('dim_fhv_trips')}' {{namespace}}") == 0
     assert "Velmora Airport" in capsys.readouterr().out

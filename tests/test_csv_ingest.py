@@ -47,6 +47,13 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
     assert dict(parsed.select("line_text", "reason").collect()) == reasons
 
 
+def test_a_line_of_megabytes_is_read_whole_and_does_not_disturb_the_next(spark):
+    flags = ["x" * 2_000_000, "N", "a\0b"]
+    lines = small_frame(spark, [(csv_line(store_and_fwd_flag=f'"{flag}"'),) for flag in flags], "line_text string")
+    parsed = parse_lines(lines.repartition(1))
+    assert rows_of(parsed, "store_and_fwd_flag", "reason") == [(flag, None) for flag in sorted(flags)]
+
+
 def test_lines_are_numbered_across_splits(spark, inbox, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)

@@ -9,6 +9,7 @@ import pytest
 from fareline.feeds import YELLOW
 from fareline.models import serving
 from fareline.models.queries import monthly_fare_percentiles
+from fareline.models.tables import TripTables
 from fareline.sketches import queries, routes, summaries
 from tests.comparing import select
 
@@ -73,6 +74,13 @@ def test_distinct_estimates(spark, data_dir):
         assert [row.trip_keys, row.routes] == pytest.approx(distinct, rel=0.05, abs=2)
 
 
+def test_the_stored_sample_holds_whole_facts_whose_weights_add_up(spark, awkward_dir, warehouse):
+    queries.stratified_dev_sample(spark, awkward_dir, warehouse)
+    sample, facts = warehouse.read("fact_trips_sample"), TripTables(spark, awkward_dir).whole_facts()
+    assert sample.select(*facts.columns).exceptAll(facts).isEmpty()
+    assert sample.selectExpr("sum(weight)").first()[0] == pytest.approx(facts.count())
+
+
 def test_groups_far_larger_than_their_sketches(spark):
     size = 400_000
     trips = spark.range(size, numPartitions=16).selectExpr(

@@ -69,6 +69,12 @@ def test_a_named_revision_is_made_once(table):
     assert versions_in(table.read()) == [(1, 1), (2, 2), (3, 7)]
 
 
+def test_months_beyond_the_years_of_python_can_be_merged(table):
+    for version in (1, 2):
+        table.upsert(table.spark.range(1).selectExpr("id", f"{version} AS version", "make_date(12000, 5, 1) AS month"))
+    assert rows_of(table.read(), "version", "year(month)") == [(2, 12000)]
+
+
 def test_compaction_keeps_the_rows_and_ends_the_join(table):
     upsert(table, [(1, 1), (2, 1)])
     upsert(table, [(1, 2)])

@@ -15,7 +15,7 @@ from fareline.operators.intervals import activity_spans, daily_peak_overlap, mer
 from fareline.operators.percentiles import exact_percentiles
 from fareline.operators.periods import with_yearly_growth
 from fareline.operators.ranking import keep_greatest, top_places
-from fareline.operators.sampling import stratified_sample
+from fareline.operators.sampling import StratifiedSample
 from fareline.reports.queries import route_duration_clipping
 from fareline.sources.scratch import small_frame
 from tests import brute_force
@@ -138,12 +138,14 @@ def test_sessions_match_a_walk_through_the_sorted_events(spark):
     assert rows_of(merge_spans(spans, "key", gap).drop("key")) == brute_force.sessions(moments, gap)
 
 
-def test_stratified_sample_takes_the_smallest_ids_of_every_stratum(spark):
-    sizes = {"large": 9001, "even": 10, None: 1}
+@pytest.mark.parametrize("one_in", [1, 10, 100])
+def test_stratified_sample_takes_the_smallest_ids_of_every_stratum(spark, one_in):
+    sizes = {"large": 9001, "even": 100, None: 1} | {f"small {size}": size for size in range(2, 40)}
     groups = {key: [md5(f"{key}{n}".encode()).hexdigest() for n in range(size)] for key, size in sizes.items()}
     expected = [
-        (key, digest, len(ids) / math.ceil(len(ids) / 10))
+        (key, digest, len(ids) / math.ceil(len(ids) / one_in))
         for key, ids in groups.items()
-        for digest in sorted(ids)[: math.ceil(len(ids) / 10)]
+        for digest in sorted(ids)[: math.ceil(len(ids) / one_in)]
     ]
-    assert_same_rows(stratified_sample(grouped(spark, groups, "string"), ["key"], "x", 10).collect(), expected)
+    rows, sample = grouped(spark, groups, "string"), StratifiedSample(["key"], "x", one_in)
+    assert_same_rows(sample.draw(rows, sample.plan(rows)).collect(), expected)
