@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from fareline.sources.monthly_files import file_pattern, with_edition
 DAYS_EARLY, DAYS_LATE = 3, 1
 
 _CHECK_EVERY_SECONDS = 5
+# Streams start one job at a time, so that none picks up the settings meant for another.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -62,15 +66,16 @@ def each_batch(rows: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame,
     return rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
 
 
-def run(pace: Pace, *writers: DataStreamWriter) -> None:
-    """Run streams side by side until all have ended.
+def run(pace: Pace, *writers: DataStreamWriter, starting: AbstractContextManager | None = None) -> None:
+    """Start streams, within the ``starting`` context if one is given, and run them side by side until all have ended.
 
     If one fails, or loses rows to a watermark, the others are stopped and the error is raised.
     """
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        queries.extend(writer.trigger(**trigger).start() for writer in writers)
+        with _STARTING, starting or nullcontext():
+            queries.extend(writer.trigger(**trigger).start() for writer in writers)
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_CHECK_EVERY_SECONDS)]
@@ -80,6 +85,22 @@ def run(pace: Pace, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for the streams started in the block, which copy them. The session's own are then put back."""
+    own = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _arriving(spark: SparkSession, pattern: str, layout: StructType, pace: Pace) -> DataFrame:
     # By default Spark silently skips files whose modification time is a week behind the newest.
     reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")

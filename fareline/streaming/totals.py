@@ -21,11 +21,16 @@ from fareline.streaming.arrivals import (
     first_issues,
     on_time,
     run,
+    stream_settings,
 )
 
 # The on-time rows of one month can come in any order, so they can trail each other by this much.
 _WATERMARK_DELAY = f"{DAYS_EARLY + 31 + DAYS_LATE} days"
 
+# Trips are summed in the map tasks and the state has one row per location and recent hour. That is
+# small however many trips there are, and each state partition costs a file in every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def keep_hourly_revenue(spark: SparkSession, source_dir: str, output_dir: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
     """Keep trips and revenue per pickup hour and location from files that arrive in month order. Returns the totals.
@@ -43,15 +48,14 @@ def keep_hourly_revenue(spark: SparkSession, source_dir: str, output_dir: str, p
     def store(batch: DataFrame, _: int) -> None:
         # The upsert reads its rows more than once, and the state should be updated only once.
         with scratch_folder(spark, "hourly-totals") as folder:
-            changed = stored(batch, folder)
-            if not changed.isEmpty():
-                table.upsert(changed)
+            table.upsert(stored(batch, folder))
 
     set_aside = trips.where(~timely).writeStream.format("parquet")
     run(
         pace,
         each_batch(totals, f"{output_dir}/checkpoints/hourly_revenue", store).outputMode("update"),
         set_aside.options(path=f"{output_dir}/set_aside", checkpointLocation=f"{output_dir}/checkpoints/set_aside"),
+        starting=stream_settings(spark, _SMALL_STATE),
     )
     return table.read().drop("pickup_month")
 
@@ -69,7 +73,8 @@ def keep_borough_tips(
     def store(totals_so_far: DataFrame, _: int) -> None:
         stored(tip_measures_by_borough(totals_so_far, zones), result)
 
-    run(pace, each_batch(totals, f"{output_dir}/checkpoints/borough_tips", store).outputMode("complete"))
+    writer = each_batch(totals, f"{output_dir}/checkpoints/borough_tips", store).outputMode("complete")
+    run(pace, writer, starting=stream_settings(spark, _SMALL_STATE))
     if Files(spark).exists(result):
         return spark.read.parquet(result)
     return tip_measures_by_borough(empty_frame(spark, totals.schema), zones)

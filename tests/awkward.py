@@ -31,8 +31,7 @@ _SECONDS = (60, 60, 300, 300, 301, 900, 1500, 0, 0.2, -5, 10_800, 86_400, 86_400
 _CODES = (*[1.0, 2.0] * 8, 0.0, -0.0, 0.5, 1.5, 2.5, -0.5, 3.0, 6.0, 7.0, 0.49999999999999994, 1e30, nan, inf, None)
 _AMOUNTS = (*[2.5, 10.0, 12.35] * 5, 0.0, -0.0, -10.0, 0.1234567895, 1.0000000004, 98765432.123, 1e30, nan, -inf, None)
 _LOCATIONS = (*[1, 2, 3, 4, 5, 6] * 4, 7, 264, 999, -1, None)
-# One month has a location id that no double can hold.
-_JUNE_ZONES = ((1, 1), (2, 2**53 + 1))
+_BEYOND_DOUBLES = 2**53 + 1
 _BASES = ("B001", "B001", "b001", " B001 ", "B002", "B002", "bß3", "\tB002", "", "  ", None)
 _VALUES = {
     **dict.fromkeys(("vendorid", "passenger_count", "ratecodeid", "payment_type", "trip_type"), _CODES),
@@ -58,7 +57,7 @@ def write_tables(folder: Path, empty: bool = False) -> str:
     """Write all source tables into a folder and return its path."""
     random, dated = Random(7), {"file_month": pa.date32()}
     yellow, fhv = _trips(random, YELLOW, 900), _trips(random, FHV, 700)
-    yellow += [trip(f"2020-06-0{day}", pulocationid=zone, file_month=date(2020, 6, 1)) for day, zone in _JUNE_ZONES]
+    yellow += [trip("2019-07-02", pulocationid=_BEYOND_DOUBLES, file_month=date(2019, 7, 1))]
     recent = [
         row | {code: random.choice((1, 2, 2, 6, None)) for code in _VALUES if _VALUES[code] is _CODES}
         for row in _trips(random, YELLOW, 200, [datetime(2024, 3, 1), datetime(2024, 3, 15)])

@@ -16,7 +16,7 @@ from tests import awkward, records
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, to show that no result depends on the zone."""
+    """A session that retries failed tasks, in a zone with daylight saving on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = SparkSession.builder.master("local[*]").appName("fareline tests").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").appName("fareline tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -4,6 +4,8 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.feeds import YELLOW
@@ -57,6 +59,24 @@ def test_an_unfinished_change_never_shows(table):
     assert versions_in(table.read()) == [(1, 1), (2, 2)]
 
 
+def test_tasks_that_fail_while_writing_neither_lose_nor_double_rows(spark, tmp_path):
+    @F.udf("int")
+    def attempt(key):
+        number = TaskContext.get().attemptNumber()
+        if number == 0 and key % 1000 == 998:
+            raise OSError("failed by the test")
+        return number
+
+    def with_attempt(rows):
+        return rows.withColumn("attempt", attempt("id"))
+
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["id"], "month", with_attempt)
+    upsert(table, [(key, 1) for key in range(3000)])
+    upsert(table, [(key, 2) for key in range(2000, 4000)])
+    assert versions_in(table.read()) == [(key, 1 + key // 2000) for key in range(4000)]
+    assert not table.read().where("attempt = 1").isEmpty()
+
+
 def test_a_named_revision_is_made_once(table):
     upsert(table, [(1, 1), (2, 1), (3, 7)])
     for _ in range(2):

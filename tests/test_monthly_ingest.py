@@ -41,6 +41,7 @@ def test_files_of_different_layouts_land_under_one_schema(spark, inbox, raw_dir)
     assert landed.select(*YELLOW.schema.names).schema == YELLOW.schema
     assert (first.rows, first.dropped_fields, first.missing_fields) == (2, (), ())
     assert (second.rows, second.dropped_fields, second.missing_fields) == (1, ("Airport_fee",), ("airport_fee",))
+    assert str(second).endswith("would be kept if declared as spellings: Airport_fee")
 
 
 def test_declared_spellings_are_matched(spark, inbox, raw_dir):

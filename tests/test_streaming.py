@@ -1,6 +1,7 @@
 """The streaming jobs, fed file by file and stopped between storing a batch and committing it."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from fareline.streaming.sessions import keep_base_sessions
 from fareline.streaming.totals import keep_borough_tips, keep_hourly_revenue
 from tests.comparing import data_files, rows_of
 from tests.faults import failing_once
-from tests.records import month, raw, trip
+from tests.records import ZONES, month, raw, trip
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 JANUARY, FEBRUARY = month("2019-01"), month("2019-02")
@@ -102,6 +103,16 @@ def test_tip_measures_are_ratios_over_all_rows_so_far(spark, inbox, zones, outpu
     assert rows_of(tips) == [(None, None, 0.0, 1), ("North", 0.1667, 0.3333, 3)]
 
 
+def test_small_state_takes_few_partitions_and_leaves_the_session_as_it_was(spark, inbox, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    settings = session.conf.getAll
+    inbox.publish(YELLOW, "2019-01", trip(None))
+    keep_borough_tips(session, inbox.path, session.createDataFrame(ZONES), output)
+    assert len(list(Path(output).glob("checkpoints/borough_tips/state/0/[0-9]*"))) == 8
+    assert session.conf.getAll == settings
+
+
 def test_a_late_pickup_joins_two_sessions_once(spark, inbox, output):
     def ride(pickup, base="B001"):
         return trip(pickup, FHV, dispatching_base_num=base)
