@@ -81,11 +81,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
     if not isinstance(result, DataFrame):
         return int(any(outcome.needs_attention for outcome in result or ()))
+    _deliver(result, args)
+    return 0
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=40)
-    return 0
 
 
 def _parser() -> ArgumentParser:
@@ -194,9 +198,11 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("revenue", *_WAREHOUSE, "--spelled", "--source", "--zone-file", "--raw")
-def _revenue(spark: SparkSession, args: Namespace) -> DataFrame:
+def _revenue(spark: SparkSession, args: Namespace) -> Outcomes:
     """Go all the way from published cab files to the quarterly revenue report."""
-    return revenue_from_files(_warehouse(spark, args), args.source, args.zone_file, args.raw, args.spelled)
+    report, landings = revenue_from_files(_warehouse(spark, args), args.source, args.zone_file, args.raw, args.spelled)
+    _deliver(report, args)
+    return landings
 
 
 @_command("refresh-facts", *_WAREHOUSE, "--output", "--compact")

@@ -13,6 +13,7 @@ from fareline.concurrency import side_by_side
 from fareline.errors import SPARK_ERRORS, first_line
 from fareline.feeds import CAB_FEEDS, FHV, GREEN, YELLOW, ZONES_TABLE
 from fareline.ingest.backfill import backfill
+from fareline.ingest.monthly import Landing
 from fareline.ingest.source_tables import load_source_tables
 from fareline.ingest.zones import land_zone_file, load_zones
 from fareline.models import core, serving, staging
@@ -116,18 +117,19 @@ def define_views(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def revenue_from_files(
     warehouse: Warehouse, source_dir: str, zone_file: str, raw_dir: str, spellings: Collection[str] = ()
-) -> DataFrame:
+) -> tuple[DataFrame, list[Landing]]:
     """Go from published cab files to the stored quarterly revenue report: land, load, stage, build facts, serve.
 
     Landing resumes where it stopped and every later step replaces its table, so after a stop at any
     point the same call finishes the job. ``spellings`` are columns that the files capitalise.
+    Only landed months count, so the report comes with the outcome for each month that was still open.
     """
-    spark = warehouse.spark
-    backfill(spark, source_dir, raw_dir, [feed.spelled(*spellings) for feed in CAB_FEEDS], months_per_step=24)
+    spark, feeds = warehouse.spark, [feed.spelled(*spellings) for feed in CAB_FEEDS]
+    landings = backfill(spark, source_dir, raw_dir, feeds, months_per_step=24)
     load_zones(warehouse, land_zone_file(spark, zone_file, raw_dir))
     load_source_tables(warehouse, raw_dir, CAB_FEEDS)
     report = build_models(warehouse, ["quarterly_revenue_yoy"])["quarterly_revenue_yoy"]
-    return report.orderBy("service_type", "year", "quarter")
+    return report.orderBy("service_type", "year", "quarter"), landings
 
 
 def _needed(models: tuple[Model, ...], select: Collection[str], upstream: bool) -> list[Model]:

@@ -50,8 +50,9 @@ def test_files_to_report_survives_a_stop_and_counts_each_trip_in_its_own_quarter
     arguments = (warehouse, inbox.path, inbox.zone_file(), f"{tmp_path}/raw")
     with failing_once(Warehouse, "replace_table", after=True), pytest.raises(InterruptedError):
         revenue_from_files(*arguments)
-    report = rows_of(revenue_from_files(*arguments), "year", "quarter", "service_type", "revenue")
-    assert report == [(2019, 1, "Yellow", 20), (2020, 1, "Green", 10)]
+    report, landings = revenue_from_files(*arguments)
+    assert rows_of(report.drop("revenue_last_q", "growth")) == [(2019, 1, "Yellow", 20), (2020, 1, "Green", 10)]
+    assert [landing.status for landing in landings] == ["missing"] * 45
 
 
 def test_external_data_stays_in_place_and_managed_data_is_never_dropped_for_it(spark, inbox, warehouse):

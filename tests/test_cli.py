@@ -2,6 +2,7 @@
 
 import shlex
 
+import pyarrow as pa
 import pytest
 
 from fareline.cli import main
@@ -53,13 +54,27 @@ def test_from_monthly_files_to_reports(fareline, spark, inbox, warehouse, zones,
     assert "Velmora Airport" in capsys.readouterr().out
 
 
+def test_revenue_builds_on_a_backfill_of_capitalised_files(fareline, inbox, warehouse):
+    def publish(name):
+        inbox.publish(YELLOW, name, trip(f"{name}-05", VendorID=1), vendorid=None, VendorID=pa.int64())
+
+    publish("2019-01")
+    assert fareline("backfill {source} {raw} --spelled VendorID") == 1
+    publish("2020-01")
+    assert fareline("revenue {namespace} {source} {zones} {raw} --spelled VendorID") == 1
+    assert rows_of(warehouse.read("quarterly_revenue_yoy"), "year", "growth") == [(2019, None), (2020, 0.0)]
+
+
 def test_csv_commands_signal_refused_files(fareline, inbox, warehouse):
     inbox.publish_csv("good.csv.gz", csv_line())
     # The second line is deliberately damaged.
     inbox.publish_csv("bad.csv.gz", csv_line(), "junk")
     assert fareline("load-csv {namespace} {source} {zones} --trip-table whole") == 1
     assert fareline("quarantine-csv {namespace} {source} --trip-table lines --quarantine-table bad") == 0
-    assert [warehouse.read(name).count() for name in ("whole", "lines")] == [1, 2]
+    assert fareline("convert-csv {namespace} {source} {raw} --trip-table converted --schema inferred") == 1
+    assert [warehouse.read(name).count() for name in ("whole", "lines", "converted")] == [1, 2, 1]
+    assert fareline("append-csv {namespace} {source}/good.csv.gz --trip-table whole") == 0
+    assert warehouse.read("whole").count() == 2
     assert rows_of(warehouse.read("bad")) == [("bad.csv.gz", 3, "field_count", "junk")]
 
 
