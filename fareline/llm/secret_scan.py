@@ -58,7 +58,7 @@ def find_secrets(text: Column, false_discovery_rate: float = 0.05, min_random_le
         tests = bind(F.btrim(match["value"], F.lit("=")), randomness_tests)
         return bind(tests, lambda found: sortable(match, len(RULES), "random", found["encoding"], found["doubt"]))
 
-    tokens = located_matches(text, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_random_length},}}={{0,2}}")
+    tokens = located_matches(text, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_random_length},}}={{0,6}}")
     random = discoveries(F.transform(tokens, tested), false_discovery_rate)
     return F.sort_array(F.concat(*(by_rule(place, rule) for place, rule in enumerate(RULES)), random))["secret"]
 

@@ -39,7 +39,8 @@ class SmallWorld:
                 graph._insert(np.arange(done, end), layer, degree, beam_width)
                 done = end
             # One more link makes a ring, so that every node can be reached whatever the pruning did.
-            graph._layer(layer)[:, -1] = np.roll(np.arange(sizes[layer]), -1)
+            links, following = graph._layer(layer), np.roll(np.arange(sizes[layer]), -1)
+            links[:, -1] = np.where((links == following[:, None]).any(axis=1), -1, following)
         return graph
 
     def search(self, queries: np.ndarray, beam_width: int, layer: int = 0) -> np.ndarray:
