@@ -6,46 +6,41 @@ a reliable checkpoint, so a lost executor costs that pass and not the whole run.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.combine import shuffle_tasks
 from fareline.sources.scratch import checkpointed
 
+_STEPS_PER_CHECKPOINT = 6
+
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_nodes: int = 1024
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of every node. Edges are unique, join listed nodes and have a ``weight`` above 0.
 
-    A node without outgoing edges passes its score evenly to all. This is the block Jacobi method:
-    nodes are hashed into blocks of about ``block_nodes``, a join carries the scores between blocks,
-    and each task solves the equations of one block exactly. Where plain iteration takes dozens of
-    shuffles, a graph that fits one block is done in one pass.
+    A node without outgoing edges passes its score evenly to all. That, and what damping takes, goes by way of
+    one more node, the null one, so that each step is a single join and sum with no total to wait for. The
+    steps go on until the scores move by less than ``tolerance`` altogether between two checkpoints.
     """
     size = nodes.count()
     if not size:
         return nodes.withColumn("score", F.lit(0.0))
-    blocks = math.ceil(size / block_nodes)
-    edges = checkpointed(edges)
-    sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
-    links = edges.join(sent, "src").selectExpr("src", "dst", f"{damping}D * weight / sent AS share")
-    scores = nodes.join(sent.toDF("node", "sent"), "node", "left").selectExpr(
-        "node", "sent IS NULL AS sink", f"1D / {size} AS score"
-    )
-    in_sinks = 0.0
+    links = checkpointed(_transitions(nodes, checkpointed(edges), damping, size))
+    scores = nodes.selectExpr("node", f"1D / {size} AS score")
+    earlier_total = 1.0
     while True:
-        solved = checkpointed(_solve_blocks(scores, links, (1 - damping + damping * in_sinks) / size, blocks))
-        total, sunk, moved = solved.selectExpr(
-            "sum(score)", "sum(if(sink, score, 0))", "sum(abs(score - earlier))"
-        ).first()
-        scores, in_sinks = solved.select("node", "sink", (F.col("score") / total).alias("score")), sunk / total
-        if blocks == 1 or moved <= tolerance * (1 - damping):
-            return scores.drop("sink")
+        earlier = scores.selectExpr("node", "0D AS score", "score AS earlier")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            flows = links.join(scores, F.expr("src <=> node"))
+            scores = flows.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(score * share) AS score"))
+        both = scores.withColumn("earlier", F.lit(0.0)).union(earlier).groupBy("node")
+        scores = checkpointed(both.agg(F.sum("score").alias("score"), F.sum("earlier").alias("earlier")))
+        ranked = scores.where("node IS NOT NULL")
+        (total,) = ranked.agg(F.sum("score")).first()
+        (moved,) = ranked.agg(F.sum(F.abs(F.col("score") / total - F.col("earlier") / earlier_total))).first()
+        if moved <= tolerance:
+            return ranked.select("node", (F.col("score") / total).alias("score"))
+        earlier_total = total
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -96,27 +91,12 @@ def link_components(links: DataFrame) -> DataFrame:
     return passed.join(components, "loop").select("node", "component", "size")
 
 
-def _solve_blocks(scores: DataFrame, links: DataFrame, even_share: float, blocks: int) -> DataFrame:
-    """One pass: every block's exact scores, given the ``earlier`` scores of all other blocks."""
-
-    def block(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-    def solve(members: pd.DataFrame, inner_links: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(members["node"]).get_indexer
-        system = np.eye(len(members))
-        system[position(inner_links["dst"]), position(inner_links["src"])] -= inner_links["share"].to_numpy()
-        return members.assign(score=np.linalg.solve(system, members["score"]))
-
-    inner = block("src") == block("dst")
-    inflow = (
-        links.where(~inner)
-        .join(scores.selectExpr("node AS src", "score"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.expr("sum(score * share) AS inflow"))
-    )
-    supply = scores.join(inflow, "node", "left").selectExpr(
-        "node", "sink", "score AS earlier", f"{even_share}D + coalesce(inflow, 0) AS score"
-    )
-    by_block = supply.groupBy(block("node")).cogroup(links.where(inner).groupBy(block("dst")))
-    return by_block.applyInPandas(solve, supply.schema)
+def _transitions(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
+    """The ``share`` of its score that each node passes to another. The null node keeps some, or scores would swing."""
+    sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
+    along_edges = edges.join(sent, "src").selectExpr("src", "dst", f"{damping}D * weight / sent AS share")
+    senders = nodes.selectExpr("node AS src").join(sent, "src", "left")
+    given_up = senders.selectExpr("src", "NULL", f"if(sent IS NULL, 1D, 1 - {damping}D)")
+    spread = nodes.selectExpr("NULL", "node", f"{damping}D / {size}")
+    kept = nodes.limit(1).selectExpr("NULL", "NULL", f"1 - {damping}D")
+    return along_edges.union(given_up).union(spread).union(kept).hint("rebalance")

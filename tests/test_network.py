@@ -11,16 +11,19 @@ from tests import brute_force
 from tests.comparing import rows_of, select
 
 
-def test_page_rank_over_several_blocks_with_sinks_and_an_isolated_node(spark):
+def test_page_rank_with_sinks_and_an_isolated_node(spark):
     random, nodes = Random(6), list(range(12))
     edges = [(a, b, random.randint(1, 9)) for a in range(9) for b in range(11) if a != b and random.random() < 0.8]
     scores = page_rank(
         small_frame(spark, [(node,) for node in nodes], "node bigint"),
         small_frame(spark, edges, "src bigint, dst bigint, weight bigint"),
-        tolerance=1e-4,
-        block_nodes=3,
     )
-    assert dict(scores.collect()) == pytest.approx(brute_force.page_rank(nodes, edges), abs=1e-4)
+    assert dict(scores.collect()) == pytest.approx(brute_force.page_rank(nodes, edges), abs=1e-11)
+
+
+def test_page_rank_without_edges_is_even(spark):
+    scores = page_rank(spark.range(4).toDF("node"), small_frame(spark, [], "src bigint, dst bigint, weight bigint"))
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(4), 0.25))
 
 
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
