@@ -30,6 +30,8 @@ _SHOWN = [*_TRIP, "fare_amount", "trip_distance", "duration_seconds", "tip_amoun
 _CLOUD = "service_type string, flat_fare boolean, present int, centre array<double>, precision array<array<double>>"
 
 _REFITS = 2
+# Among fewer trips, even the oddest cannot be far enough from their mean to count as an outlier.
+_ENOUGH_EXAMPLES = 30
 # One ordinary trip in ten thousand lies further out than this in four dimensions.
 _OUTLIER_DISTANCE = 4.85
 # Differences of a few percent are never remarkable, even in a measure that is constant like a flat fare.
@@ -59,27 +61,44 @@ def score_anomalies(facts: DataFrame, work_dir: str) -> DataFrame:
 def _fit_clouds(scored: DataFrame) -> DataFrame:
     """Centre and inverse covariance per segment and set of present measures: at most 64 rows."""
     size = len(_MEASURES)
-    usable = f"FILTER (WHERE present = {2**size - 1} AND anomaly_score <= {_OUTLIER_DISTANCE})"
-    means = ", ".join(f"avg({name}) {usable}" for name in _MEASURES)
-    products = ", ".join(f"avg({first} * {second}) {usable}" for first, second in product(_MEASURES, repeat=2))
-    moments = scored.groupBy(*_SEGMENT).agg(
-        F.expr(f"count(*) {usable}"), F.expr(f"array({means})"), F.expr(f"array({products})")
+    terms = ["1D", *(f"coalesce({name}, 0)" for name in _MEASURES)]
+    sums = ", ".join(
+        f"sum(if(anomaly_score <= {_OUTLIER_DISTANCE}, {first} * {second}, 0))"
+        for first, second in product(terms, repeat=2)
     )
+    found = scored.groupBy(*_SEGMENT, "present").agg(F.expr(f"array({sums})")).collect()
+    moments = {(tuple(segment), present): np.reshape(own, (size + 1, -1)) for *segment, present, own in found}
 
     clouds = []
-    for *segment, examples, centre, second_moments in moments.collect():
-        if not examples:
+    for segment, present in moments:
+        measures, totals = _best_examples(moments, segment, present)
+        if not (examples := totals[0, 0]):
             continue
-        covariance = np.reshape(second_moments, (size, size)) - np.outer(centre, centre)
+        centre = totals[0, 1:] / examples
+        covariance = totals[1:, 1:] / examples - np.outer(centre, centre)
         covariance += np.eye(size) * (_LEAST_SPREAD**2 + 1 / examples)
-        for present in range(1, 2**size):
-            known = np.ix_(*[[at for at in range(size) if present >> at & 1]] * 2)
-            precision = np.zeros((size, size))
-            precision[known] = np.linalg.inv(covariance[known])
-            clouds.append((*segment, present, centre, precision.tolist()))
+        known = np.ix_(*[[at for at in range(size) if measures >> at & 1]] * 2)
+        precision = np.zeros((size, size))
+        precision[known] = np.linalg.inv(covariance[known])
+        clouds.append((*segment, present, centre.tolist(), precision.tolist()))
     return small_frame(scored.sparkSession, clouds, _CLOUD)
 
 
+def _best_examples(moments: dict[tuple, np.ndarray], segment: tuple, present: int) -> tuple[int, np.ndarray]:
+    """The measures to judge some trips by, and the summed moments of the trips that have those.
+
+    These are as many of their measures as enough trips of the segment have, or else enough trips of any segment.
+    """
+
+    def summed(measures: int, pooled: bool) -> np.ndarray:
+        fitting = (key for key in moments if key[1] & measures == measures and (pooled or key[0] == segment))
+        return sum(moments[key] for key in fitting)
+
+    subsets = sorted((some for some in range(1, present) if some & present == some), key=int.bit_count, reverse=True)
+    choices = [(measures, summed(measures, pooled)) for pooled in (False, True) for measures in (present, *subsets)]
+    return max(choices, key=lambda choice: min(choice[1][0, 0], _ENOUGH_EXAMPLES))
+
+
 def _with_scores(trips: DataFrame, clouds: DataFrame) -> DataFrame:
     """The squared distance is ``offset . pull``, where ``pull`` is the inverse covariance times the offset."""
     axes = list(enumerate(_MEASURES))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.feeds import Feed
 from fareline.functions.numbers import comparable_amount, to_integer
-from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds, month_start, months_apart
+from fareline.functions.times import duration_seconds, month_start, months_apart
 from fareline.models.staging import TRIP_KEY, keyed_rows
 from fareline.sources.scratch import small_frame
 
@@ -67,12 +67,13 @@ def meter_faults(raw: DataFrame, feed: Feed) -> DataFrame:
     return records.groupBy("file_month", "vendorid").agg(F.count("*").alias("records"), *counts)
 
 
-def reporting_lags(raw: DataFrame, feed: Feed, period: Period = REPORTED_YEARS) -> DataFrame:
+def reporting_lags(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per pickup month, the cab trips first reported in the file ``lag_months`` later, and the share known by then.
 
     This shows how long to wait before a month's figures can be taken as final. Repeats count once.
+    Stray pickup times have months of their own, and trips without one are counted under null.
     """
-    trips = keyed_rows(raw, feed, carried=["file_month"]).where(period.holds())
+    trips = keyed_rows(raw, feed, carried=["file_month"])
     month = Window.partitionBy("pickup_month")
     share_known = F.sum("new_trips").over(month.orderBy("lag_months")) / F.sum("new_trips").over(month)
     return (

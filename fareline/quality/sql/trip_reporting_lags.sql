@@ -4,7 +4,6 @@ WITH first_reports AS (
         lower(service_type) AS feed, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
         date_diff('month', pickup_month, file_month)::INT AS lag_months
     FROM ranked_cab_rows
-    WHERE year(pickup_datetime) IN (2019, 2020)
     ORDER BY file_month
 )
 SELECT DISTINCT

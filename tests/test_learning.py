@@ -161,3 +161,19 @@ def test_planted_faults_score_highest_and_name_their_cause(spark, tmp_path):
     assert len(ranked) == len(rows)
     assert all(name == factor for _, name, factor in ranked[-3:])
     assert ranked[0] == (0.0, "blank", None)
+
+
+def test_an_overcharge_ranks_first_in_a_segment_without_tips_or_with_few_trips(spark, tmp_path):
+    trips = spark.range(202).selectExpr(
+        "if(id = 201, 'Green', 'Yellow') AS service_type",
+        "string(id) AS tripid",
+        "1 AS vendorid",
+        "1 AS ratecodeid",
+        "TIMESTAMP_NTZ '2019-01-01' AS pickup_datetime",
+        "pickup_datetime + INTERVAL 5 MINUTES * (1 + id % 9) AS dropoff_datetime",
+        "if(id < 200, 1D + id % 9, 0.1) AS trip_distance",
+        "if(id < 200, 3 + 2.5 * trip_distance, 5000) AS fare_amount",
+        "0D AS tip_amount",
+    )
+    ranked = rows_of(anomalies.score_anomalies(trips, str(tmp_path)), "anomaly_score", "tripid")
+    assert {name for _, name in ranked[-2:]} == {"200", "201"} and ranked[-2][0] > 5 * ranked[-3][0]
