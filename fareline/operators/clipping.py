@@ -1,19 +1,20 @@
 """Iterated three-sigma clipping of whole numbers, exact at any group size.
 
-Spark condenses each group to bands of values with their count, sum and sum of squares. Values below
-about 130,000 have a band each; larger ones share bands that widen with their size, which
-bounds the bands of a group however many rows it has. Clipping then drops whole bands from both ends.
-Should a limit fall inside a shared band, Spark applies that limit to the rows and condenses again.
+Spark counts each group's values once, and condenses them to bands with running counts, sums and sums of
+squares. Values below about 130,000 have a band each; larger ones share bands that widen with their size,
+which bounds the bands of a group however many rows it has. A pass of clipping is then two binary searches.
+Should a limit fall inside a shared band, Spark applies that limit to the counts and condenses again.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import pairwise
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.combine import join_null_safe, union_all
@@ -21,60 +22,61 @@ from fareline.operators.percentiles import value_band
 from fareline.sources.scratch import checkpointed
 
 _BANDS_PER_E_FOLD = 2**17
-_BAND_FIELDS = ("low", "high", "count", "total", "squares")
-_OUTCOME = "rows bigint, kept bigint, mean double, lowest bigint, highest bigint, settled boolean"
+_SUMS = ("count", "total", "squares")
+_OUTCOME = dict(rows="bigint", kept="bigint", mean="double", lowest="bigint", highest="bigint", settled="boolean")
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3) -> DataFrame:
     """Remove values more than ``sigmas`` population standard deviations from their group's mean until none is.
 
     Returns per group its non-null ``rows``, the number ``kept``, and the ``mean``, ``lowest`` and
-    ``highest`` of the kept values. All comparisons are made in integers.
+    ``highest`` of the kept values. All comparisons are made in integers, and the rows are read once.
     """
-    remaining = rows.select(*keys, F.col(value).alias("value")).where("value IS NOT NULL")
-    passes = [_clip_bands(remaining, keys, sigmas)]
+    counts = checkpointed(rows.groupBy(*keys, F.col(value).alias("value")).count().where("value IS NOT NULL"))
+    passes = [_clip_bands(counts, keys, sigmas)]
     while not (unsettled := passes[-1].where("NOT settled")).isEmpty():
-        within_limits = join_null_safe(remaining, unsettled, keys).where("value BETWEEN lowest AND highest")
-        clipped = _clip_bands(within_limits.selectExpr(*keys, "rows AS all_rows", "value"), [*keys, "all_rows"], sigmas)
+        within_limits = join_null_safe(counts, unsettled, keys).where("value BETWEEN lowest AND highest")
+        clipped = _clip_bands(within_limits.withColumnRenamed("rows", "all_rows"), [*keys, "all_rows"], sigmas)
         passes.append(clipped.drop("rows").withColumnRenamed("all_rows", "rows"))
     return union_all(passes).where("settled").drop("settled")
 
 
-def _clip_bands(rows: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    # The sums of a band of one value follow from its count, which spares most rows decimal arithmetic.
-    shared = F.when(F.abs("value") >= _BANDS_PER_E_FOLD // 2, F.col("value").cast("decimal(14,0)"))
-    bands = rows.groupBy(*keys, value_band("value", _BANDS_PER_E_FOLD)).agg(
+def _clip_bands(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
+    exact = F.col("value").cast("decimal(14,0)")
+    bands = counts.groupBy(*keys, value_band("value", _BANDS_PER_E_FOLD)).agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.count("*").alias("count"),
-        F.sum(shared).cast("string").alias("total"),
-        F.sum(shared * shared).cast("string").alias("squares"),
+        F.sum("count").alias("count"),
+        F.sum(exact * F.col("count")).alias("total"),
+        F.sum(exact * exact * F.col("count")).alias("squares"),
     )
-    groups = bands.groupBy(*keys).agg(F.collect_list(F.struct(*_BAND_FIELDS)).alias("bands"))
+    so_far = Window.partitionBy(*keys).orderBy("low")
+    running = bands.select(*keys, F.struct("low", "high", *[F.sum(n).over(so_far).alias(n) for n in _SUMS]).alias("band"))
+    groups = running.groupBy(*keys).agg(F.sort_array(F.collect_list("band")).alias("bands"))
     return checkpointed(groups.withColumn("outcome", _clip(F.col("bands"), sigmas)).select(*keys, "outcome.*"))
 
 
 def _clip(group: Column, sigmas: int) -> Column:
-    # Both functions are nested so that they travel to executors by value, with no import of this package.
-    def clip_group(*fields) -> tuple:
-        bands = deque(
-            (low, high, count, int(total or low * count), int(squares or low * low * count))
-            for low, high, count, total, squares in sorted(zip(*[field.tolist() for field in fields], strict=True))
-        )
-        count, total, squares = (sum(band[at] for band in bands) for at in (2, 3, 4))
-        rows = count
-        while True:
-            reach = math.isqrt(sigmas**2 * (count * squares - total**2))
-            low, high = -((reach - total) // count), (total + reach) // count
-            if low <= bands[0][0] and bands[-1][1] <= high:
-                return rows, count, total / count, bands[0][0], bands[-1][1], True
-            while bands[0][1] < low or bands[-1][0] > high:
-                dropped = bands.popleft() if bands[0][1] < low else bands.pop()
-                count, total, squares = count - dropped[2], total - dropped[3], squares - dropped[4]
-            if bands[0][0] < low or bands[-1][1] > high:
-                return rows, count, total / count, max(low, bands[0][0]), min(high, bands[-1][1]), False
-
-    def clip_batch(groups: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([clip_group(*fields) for fields in groups.itertuples(index=False)])
-
-    return F.pandas_udf(clip_batch, _OUTCOME)(F.struct(*[group[field].alias(field) for field in _BAND_FIELDS]))
+    # The functions are nested so that they travel to executors by value, with no import of this package.
+    def clip_batch(groups: pa.Array) -> pa.Array:
+        lows, highs, *running = groups.values.flatten()
+        lows, highs = lows.to_numpy(), highs.to_numpy()
+
+        def clip_group(start: int, end: int) -> tuple:
+            first, rows = start, running[0][end - 1].as_py()
+            while True:
+                count, total, squares = (
+                    int(sums[end - 1].as_py()) - int(sums[first - 1].as_py() if first > start else 0) for sums in running
+                )
+                reach = math.isqrt(sigmas**2 * (count * squares - total**2))
+                low, high = -((reach - total) // count), (total + reach) // count
+                settled = bool(low <= lows[first] and highs[end - 1] <= high)
+                first, end = bisect_left(highs, low, first, end), bisect_right(lows, high, first, end)
+                lowest, highest = int(lows[first]), int(highs[end - 1])
+                if settled or lowest < low or highest > high:
+                    return rows, count, total / count, max(low, lowest), min(high, highest), settled
+
+        outcomes = [clip_group(start, end) for start, end in pairwise(groups.offsets.to_pylist())]
+        return pa.StructArray.from_arrays(list(zip(*outcomes, strict=True)), list(_OUTCOME))
+
+    return F.arrow_udf(clip_batch, ", ".join(f"{name} {kind}" for name, kind in _OUTCOME.items()))(group)
