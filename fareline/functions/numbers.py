@@ -14,15 +14,12 @@ AMOUNT = "decimal(38,9)"
 
 def to_integer(column: str) -> Column:
     """The named numeric column as a bigint. Whole numbers, the usual case, skip decimal arithmetic."""
-    return F.expr(
-        f"if(rint({column}) = {column} AND abs(rint({column})) < 1e15, cast({column} AS bigint),"
-        f" try_cast(try_cast({column} AS decimal(38,0)) AS bigint))"
-    )
+    return F.expr(integer_sql(column))
 
 
 def to_amount(column: str) -> Column:
     """The named numeric column as an exact decimal with nine places."""
-    return F.expr(f"try_cast({column} AS {AMOUNT})")
+    return F.expr(amount_sql(column))
 
 
 def comparable_amount(column: str) -> Column:
@@ -31,12 +28,42 @@ def comparable_amount(column: str) -> Column:
     Sorting and shuffling doubles takes about half the time of wide decimals, so rows are compared
     in this form and converted afterwards.
     """
-    return F.expr(
-        f"CASE WHEN abs({column}) < 1e29"
-        f" THEN if(rint({column} * 1e9) / 1e9 = {column}, {column}, round({column}, 9)) END"
+    return F.expr(comparable_amount_sql(column))
+
+
+def integer_sql(column: str) -> str:
+    """``to_integer`` as SQL."""
+    return (
+        f"if(rint({column}) = {column} AND abs(rint({column})) < 1e15, cast({column} AS bigint),"
+        f" try_cast({_decimal_sql(column, 'decimal(38,0)')} AS bigint))"
     )
 
 
+def amount_sql(column: str) -> str:
+    """``to_amount`` as SQL."""
+    return _decimal_sql(column, AMOUNT)
+
+
+def comparable_amount_sql(column: str) -> str:
+    """``comparable_amount`` as SQL."""
+    rounded = f"if(rint({column} * 1e9) / 1e9 = {column}, {column}, round({column}, 9))"
+    return f"CASE WHEN abs({column}) < 1e29 THEN {rounded} END"
+
+
+def _decimal_sql(x: str, decimal: str) -> str:
+    """Java before version 19 does not always print the shortest text of a double above 2^53.
+
+    That text is the number with the most trailing zeros which still rounds to the double. The search is a
+    loop, because written out for nine amounts it would make the generated code too long for the JVM to compile.
+    """
+    steps_to_round_numbers = f"transform(sequence(0, 14), zeros -> {x} % pow(10, zeros) - 2D * {x} % pow(10, zeros))"
+    step = f"element_at(filter({steps_to_round_numbers}, step -> {x} + step = {x}), -1)"
+    high = f"rint({x} / {2**48}D)"
+    shortest = f"cast({high} AS decimal(15,0)) * {2**48}BD + cast({x} - {high} * {2**48}D + {step} AS decimal(16,0))"
+    is_huge = f"typeof({x}) = 'double' AND abs(double({x})) > {2**53}D AND abs(double({x})) < 1e29"
+    return f"if({is_huge}, try_cast({shortest} AS {decimal}), try_cast({x} AS {decimal}))"
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """The exact sum of an amount, which is 0 rather than null when there are no values."""
     return F.coalesce(F.sum(amount), F.expr(f"cast(0 AS {AMOUNT})"))

@@ -18,14 +18,24 @@ CARD, CASH = 1, 2
 
 def surrogate_key(*columns: str) -> Column:
     """The hex MD5 of the named columns as text, joined by hyphens."""
-    parts = [F.expr(f"coalesce(cast({column} AS string), '{NULL_KEY_PART}')") for column in columns]
-    return F.md5(F.concat_ws("-", *parts))
+    return F.expr(surrogate_key_sql(*columns))
 
 
 def payment_label(column: str) -> Column:
     """The label of the named integer payment code; never null."""
+    return F.expr(payment_label_sql(column))
+
+
+def surrogate_key_sql(*columns: str) -> str:
+    """``surrogate_key`` as SQL."""
+    parts = ", ".join(f"coalesce(cast({column} AS string), '{NULL_KEY_PART}')" for column in columns)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def payment_label_sql(column: str) -> str:
+    """``payment_label`` as SQL."""
     entries = ", ".join(f"{code}L, '{label}'" for code, label in PAYMENT_LABELS.items())
-    return F.expr(f"coalesce(try_element_at(map({entries}), {column}), '{UNLISTED_PAYMENT_LABEL}')")
+    return f"coalesce(try_element_at(map({entries}), {column}), '{UNLISTED_PAYMENT_LABEL}')"
 
 
 def clean_base(column: str) -> Column:

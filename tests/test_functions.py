@@ -45,6 +45,16 @@ def test_amounts_round_their_decimal_text_directly_and_by_way_of_the_comparable_
     assert [tuple(row) for row in rows.collect()] == [(value, value) for value in exact + [None] * 4]
 
 
+def test_huge_numbers_are_read_as_their_shortest_text(spark):
+    random = Random(2)
+    values = [1e23, 2e23, -2.82879384806159e17]
+    values += [float(f"{10 ** random.uniform(15, 28.9):.{random.randint(0, 17)}e}") for _ in range(20_000)]
+    shortest = [Decimal(repr(value)) for value in values]
+    assert evaluate(spark, numbers.to_amount("x"), "x double", *values) == shortest
+    whole = [int(value.to_integral(ROUND_HALF_UP)) if value < 2**63 else None for value in shortest]
+    assert evaluate(spark, numbers.to_integer("x"), "x double", *values) == whole
+
+
 def test_shares_round_exact_halves_away_from_zero(spark):
     pairs = [("1", "20000"), ("-1", "20000"), ("1.005", "100"), ("0.999999999", "20000"), ("1", "0"), (None, "1")]
     assert of_amounts(spark, numbers.rounded_share, *pairs) == [0.0001, -0.0001, 0.0101, 0.0, None, None]
