@@ -5,24 +5,27 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.errors import CheckFailed
 from fareline.feeds import CAB_FEEDS, FEEDS, YELLOW, ZONES_TABLE, Feed
 from fareline.ingest import csv_loads, monthly
 from fareline.ingest.backfill import backfill
-from fareline.ingest.source_tables import load_source_tables
+from fareline.ingest.history import TripHistory
+from fareline.ingest.source_tables import load_parquet_table, load_source_tables
 from fareline.ingest.zones import land_zone_file, load_zones, read_zone_file
 from fareline.named_queries import named_queries
+from fareline.plans import layouts
 from fareline.plans.build import BuildFailed, build_models, define_views, revenue_from_files
-from fareline.plans.incremental import FactStore
+from fareline.plans.incremental import FactStore, compact_facts
 from fareline.sources.csv_files import list_csv_files, numbered_lines
 from fareline.sources.csv_lines import YELLOW_CSV
 from fareline.sources.scratch import scratch_folder
 from fareline.sources.warehouse import Warehouse
 from fareline.streaming import facts, landing, sessions, totals
-from fareline.streaming.arrivals import Pace
+from fareline.streaming.arrivals import Pace, refused_files
 
 Outcomes = Sequence[monthly.Landing | csv_loads.FileLoad]
 Command = Callable[[SparkSession, Namespace], DataFrame | Outcomes | None]
@@ -37,9 +40,14 @@ def _month(text: str) -> date:
 
 _ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
-    "statement": {"help": "SQL over the namespace; its views are called <namespace>_<model>"},
+    "statement": {"help": "SQL over the namespace's tables and views"},
     "--feed": {"choices": _FEEDS, "default": YELLOW.name},
-    "--spelled": {"nargs": "+", "default": (), "help": "columns that the files capitalise, such as VendorID"},
+    "--spelled": {"nargs": "+", "default": (), "help": "further columns that the files capitalise, as Airport_fee"},
+    "--charges": {"nargs": "+", "default": (), "help": "amounts that the table is to gain as columns"},
+    "--delivery": {"required": True, "help": "name under which the rows are kept, and later replaced"},
+    "--csv": {"action": "store_true", "help": "the files are CSV rather than monthly Parquet files"},
+    "--since": {"required": True, "type": datetime.fromisoformat, "help": "first dropoff time of the range"},
+    "--until": {"required": True, "type": datetime.fromisoformat, "help": "last one; a date means its midnight"},
     "--first": {"type": _month, "help": "first month, as yyyy-mm"},
     "--last": {"type": _month, "help": "last month, as yyyy-mm"},
     "--source": {"required": True, "help": "folder of published files; for CSV also a file or glob pattern"},
@@ -55,7 +63,7 @@ _ARGUMENTS = {
     "--quarantine-table": {"required": True},
     "--select": {"nargs": "+", "default": (), "help": "models to build instead of all"},
     "--only": {"action": "store_true", "help": "take the tables that the selected models read as they are"},
-    "--test-run": {"action": "store_true", "help": "limit green and yellow staging to a hundred rows each"},
+    "--test-run": {"action": "store_true", "help": "build <model>_test from a hundred green and yellow rows each"},
     "--compact": {"action": "store_true", "help": "afterwards fold all merges into one plain table"},
     "--files-per-batch": {"type": int},
     "--poll-every": {"help": "keep watching, for example every '5 minutes'"},
@@ -76,7 +84,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(f"fareline {args.command}").config(map=settings).getOrCreate()
     try:
         result = args.run(spark, args)
-    except BuildFailed as failure:
+    except (BuildFailed, CheckFailed, FileNotFoundError) as failure:
         logging.getLogger(__name__).error("%s", failure)
         return 1
     if not isinstance(result, DataFrame):
@@ -122,8 +130,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location)
 
 
-def _stream(args: Namespace) -> dict:
-    return {"source_dir": args.source, "output_dir": args.output, "pace": Pace(args.files_per_batch, args.poll_every)}
+def _stream(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace, **inputs: object) -> DataFrame:
+    refused_before = refused_files(spark, args.output).count()
+    pace = Pace(args.files_per_batch, args.poll_every)
+    result = job(spark, source_dir=args.source, output_dir=args.output, pace=pace, **inputs)
+    if refused := refused_files(spark, args.output).count() - refused_before:
+        raise CheckFailed(f"all files were taken but {refused}, which are listed in {args.output}/refused_files")
+    return result
 
 
 @_command("check-files", *_FEED, "--source")
@@ -150,6 +163,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> Outcomes:
     return backfill(spark, args.source, args.raw, [feed.spelled(*args.spelled) for feed in FEEDS])
 
 
+@_command("count-values", "--feed", "--raw")
+def _count_values(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the values of every declared column in every landed month."""
+    return monthly.value_counts(spark, _FEEDS[args.feed], args.raw).orderBy("file_month", "column_name")
+
+
 @_command("load-zones", *_WAREHOUSE, "--zone-file", "--raw")
 def _load_zones(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the zone file and replace the lookup table from it."""
@@ -162,6 +181,21 @@ def _load_sources(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_source_tables(_warehouse(spark, args), args.raw).orderBy("feed", "file_month")
 
 
+@_command("load-parquet", *_WAREHOUSE, "--source", "--trip-table")
+def _load_parquet(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table by the Parquet files of a folder, all or nothing."""
+    load_parquet_table(_warehouse(spark, args), args.source, args.trip_table)
+
+
+@_command("load-history", *_FEED, "--source", "--output", "--delivery", "--charges", "--csv")
+def _load_history(spark: SparkSession, args: Namespace) -> Outcomes:
+    """Add a delivery of Parquet or CSV files to the one table of all years, or replace it there."""
+    history = TripHistory(spark, args.output, _FEEDS[args.feed])
+    if args.csv:
+        return history.load_csv(args.delivery, args.source, _CSV_SCHEMAS[args.feed])
+    return history.load_parquet(args.delivery, args.source, args.spelled, args.charges)
+
+
 @_command("load-csv", *_CSV_LOAD, "--zone-file", "--zone-table")
 def _load_csv(spark: SparkSession, args: Namespace) -> Outcomes:
     """Replace a trip table and a zone table from CSV files."""
@@ -191,6 +225,18 @@ def _quarantine_csv(spark: SparkSession, args: Namespace) -> DataFrame:
         return csv_loads.quarantine_bad_lines(warehouse, lines, args.trip_table, args.quarantine_table, schema)
 
 
+@_command("create-tables", *_WAREHOUSE, "--feed", "--source", "--trip-table")
+def _create_tables(spark: SparkSession, args: Namespace) -> None:
+    """Create an external, a managed and a date-partitioned table of a folder's Parquet files."""
+    layouts.create_layouts(_warehouse(spark, args), f"{args.source}/*.parquet", args.trip_table, _FEEDS[args.feed])
+
+
+@_command("ask", *_WAREHOUSE, "--feed", "--trip-table", "--since", "--until")
+def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count a stored table's records, pickup locations and zero fares, and list the vendors of a dropoff range."""
+    return layouts.standard_answers(_warehouse(spark, args), args.trip_table, args.since, args.until, _FEEDS[args.feed])
+
+
 @_command("build", *_WAREHOUSE, "--select", "--only", "--test-run")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the staging, core and serving models from the source tables."""
@@ -207,7 +253,7 @@ def _revenue(spark: SparkSession, args: Namespace) -> Outcomes:
 
 @_command("refresh-facts", *_WAREHOUSE, "--output", "--compact")
 def _refresh_facts(spark: SparkSession, args: Namespace) -> None:
-    """Merge the new months of the source tables into a stored fact table."""
+    """Merge the new and corrected months of the source tables into a stored fact table."""
     warehouse = _warehouse(spark, args)
     store = FactStore(args.output, warehouse.read(ZONES_TABLE))
     store.refresh({feed: warehouse.read(feed.table) for feed in CAB_FEEDS})
@@ -215,40 +261,46 @@ def _refresh_facts(spark: SparkSession, args: Namespace) -> None:
         store.table.compact()
 
 
-@_command("stream-files", "--feed", *_STREAM)
+@_command("compact-facts", "--output")
+def _compact_facts(spark: SparkSession, args: Namespace) -> None:
+    """Fold the merges of a stored fact table into plain Parquet."""
+    compact_facts(spark, args.output)
+
+
+@_command("stream-files", *_FEED, *_STREAM)
 def _stream_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land each arriving monthly file exactly once."""
-    return landing.land_arriving_files(spark, _FEEDS[args.feed], **_stream(args))
+    return _stream(landing.land_arriving_files, spark, args, feed=_feed(args))
 
 
-@_command("stream-editions", "--feed", *_STREAM)
+@_command("stream-editions", *_FEED, *_STREAM)
 def _stream_editions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each month at the newest edition that has arrived."""
-    return landing.keep_newest_editions(spark, _FEEDS[args.feed], **_stream(args))
+    return _stream(landing.keep_newest_editions, spark, args, feed=_feed(args))
 
 
 @_command("stream-facts", "--zone-file", *_STREAM)
 def _stream_facts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the trip facts current from arriving cab files."""
-    return facts.keep_facts_current(spark, zones=read_zone_file(spark, args.zone_file), **_stream(args))
+    return _stream(facts.keep_facts_current, spark, args, zones=read_zone_file(spark, args.zone_file))
 
 
 @_command("stream-tips", "--zone-file", *_STREAM)
 def _stream_tips(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the tip measures per borough current from arriving yellow files."""
-    return totals.keep_borough_tips(spark, zones=read_zone_file(spark, args.zone_file), **_stream(args))
+    return _stream(totals.keep_borough_tips, spark, args, zones=read_zone_file(spark, args.zone_file))
 
 
 @_command("stream-revenue", *_STREAM)
 def _stream_revenue(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep hourly revenue per pickup zone from arriving yellow files."""
-    return totals.keep_hourly_revenue(spark, **_stream(args))
+    return _stream(totals.keep_hourly_revenue, spark, args)
 
 
 @_command("stream-sessions", *_STREAM)
 def _stream_sessions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each base's spells of activity from arriving for-hire files."""
-    return sessions.keep_base_sessions(spark, **_stream(args))
+    return _stream(sessions.keep_base_sessions, spark, args)
 
 
 @_command("query", "name", "--data")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -22,3 +24,9 @@ def first_line(error: Exception) -> str:
     """The message of an error without its stack trace or query plan."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0]
+
+
+def file_error(error: Exception) -> str | None:
+    """What Spark says about an input file that it cannot read, or None if it blames the cluster or the job."""
+    blame = re.search(r"\[(FAILED_READ_FILE|PARQUET_TYPE_ILLEGAL|CANNOT_MERGE_SCHEMAS).*", str(error))
+    return blame and blame[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -35,7 +36,7 @@ class Feed:
     """One series of monthly trip files.
 
     ``sender`` names the column that says who reported a row; rows without it are never modelled.
-    ``spellings`` lists columns that the files write in another case than the declared schema.
+    ``spellings`` lists columns that the files may write in another case than the declared schema.
     """
 
     name: str
@@ -69,9 +70,21 @@ class Feed:
         return _schema(**{f.name: _ID if f.name in LOCATION_COLUMNS else f.dataType for f in self.schema})
 
     def spelled(self, *spellings: str) -> Feed:
-        """The same feed for files that capitalise some columns, such as ``VendorID``."""
-        return replace(self, spellings=spellings)
+        """The same feed for files that capitalise further columns, such as ``Airport_fee``."""
+        return replace(self, spellings=(*self.spellings, *spellings))
 
+    def with_charges(self, *charges: str) -> Feed:
+        """The same feed with further declared columns of amounts."""
+        return replace(self, schema=StructType([*self.schema, *_schema(**dict.fromkeys(charges, _NUMBER))]))
+
+    def lacking_keys(self, columns: Collection[str]) -> list[str]:
+        """Which of the sender and the pickup time are not among a file's columns. No model can use such a file."""
+        return [name for name in (self.sender, self.pickup) if name not in columns]
+
+
+# The columns that the publisher does not write in lower case.
+_CAB_SPELLINGS = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")
+_FHV_SPELLINGS = ("dropOff_datetime", "PUlocationID", "DOlocationID", "SR_Flag", "Affiliated_base_number")
 
 # The declared columns of each feed, in the order in which they are published.
 YELLOW = Feed(
@@ -103,6 +116,7 @@ YELLOW = Feed(
     dropoff="tpep_dropoff_datetime",
     first_month=date(2019, 1, 1),
     last_month=date(2020, 12, 1),
+    spellings=_CAB_SPELLINGS,
 )
 
 GREEN = Feed(
@@ -135,6 +149,7 @@ GREEN = Feed(
     dropoff="lpep_dropoff_datetime",
     first_month=date(2019, 1, 1),
     last_month=date(2020, 12, 1),
+    spellings=_CAB_SPELLINGS,
 )
 
 FHV = Feed(
@@ -154,6 +169,7 @@ FHV = Feed(
     dropoff="dropoff_datetime",
     first_month=date(2019, 1, 1),
     last_month=date(2019, 12, 1),
+    spellings=_FHV_SPELLINGS,
 )
 
 CAB_FEEDS = (YELLOW, GREEN)

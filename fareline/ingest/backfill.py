@@ -47,7 +47,7 @@ def backfill(
         if before_step:
             before_step(months)
         landings = [landing for of_feed in side_by_side(spark, land_feed, feeds) for landing in of_feed]
-        ledger.record({(landing.feed, landing.month) for landing in landings if landing.status is Status.LANDED})
+        ledger.record({(each.feed, each.month): each.issue_no for each in landings if each.status is Status.LANDED})
         return landings
 
     calendar = sorted(set().union(*open_months.values()))
@@ -60,5 +60,5 @@ def landed_months(spark: SparkSession, raw_dir: str, feeds: Sequence[Feed] = FEE
     landed = union_all(
         raw_table(spark, feed, raw_dir).read().select(F.lit(feed.name).alias("feed"), "file_month") for feed in feeds
     )
-    runs = backfill_ledger(spark, raw_dir).read().withColumnRenamed("run_no", "landed_in_run")
+    runs = backfill_ledger(spark, raw_dir).read().drop("issue_no").withColumnRenamed("run_no", "landed_in_run")
     return landed.groupBy(*landed.columns).agg(F.count("*").alias("row_count")).join(runs, landed.columns, "left")

@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.errors import require_equal
+from fareline.errors import SPARK_ERRORS, file_error, require_equal
 from fareline.feeds import YELLOW, Feed
-from fareline.functions.numbers import to_amount
+from fareline.functions.numbers import sum_or_zero, to_amount
 from fareline.ingest.zones import load_zones
-from fareline.sources.csv_files import list_csv_files, numbered_lines
+from fareline.sources.csv_files import (
+    SPLIT,
+    list_csv_files,
+    numbered_lines,
+    placed_lines,
+    stored_with_splits,
+    unreadable_files,
+)
 from fareline.sources.csv_lines import YELLOW_CSV, infer_schema, is_data_line, parse_lines
 from fareline.sources.files import Entry
 from fareline.sources.scratch import scratch_folder, small_frame, stored
@@ -35,6 +42,7 @@ class FileStatus(StrEnum):
 
     LOADED = "loaded"
     BAD_LINES = "bad_lines"
+    UNREADABLE = "unreadable"
     WRONG_EXTENSION = "wrong_extension"
 
 
@@ -63,48 +71,67 @@ def load_csv_tables(
     zone_file: str,
     zone_table: str,
     schema: StructType | None = YELLOW_CSV,
+    allow_empty: bool = False,
 ) -> list[FileLoad]:
     """Replace a trip table from plain and gzipped CSV files, check its row count, and replace the zone table.
 
-    A file with any bad line loads nothing; the others still load.
+    A file that is unreadable or has any bad line loads nothing; the others still load. Unless ``allow_empty``,
+    a source without files is an error, and the tables stay as they are if no file loads.
     """
     spark = warehouse.spark
-    with _sound_files(spark, list_csv_files(spark, source), schema) as (trips, outcomes):
-        table = warehouse.replace_table(trip_table, trips.drop("file_name"))
-    _require_all_rows(trip_table, outcomes, found=table.count())
-    load_zones(warehouse, zone_file, zone_table)
-    return _reported(outcomes)
+    with sound_files(spark, _listed(spark, source, allow_empty), schema) as (trips, outcomes):
+        if allow_empty or not all(outcome.needs_attention for outcome in outcomes):
+            _replace_checked(warehouse, trip_table, trips.drop("file_name"), outcomes)
+            load_zones(warehouse, zone_file, zone_table)
+    return reported_loads(outcomes)
 
 
 def append_csv_files(warehouse: Warehouse, source: str, trip_table: str) -> list[FileLoad]:
     """Add the rows of further CSV files to a table made by ``load_csv_tables``. A second call adds them again."""
     spark, table = warehouse.spark, warehouse.read(trip_table)
     rows_before = table.count()
-    with _sound_files(spark, list_csv_files(spark, source), table.schema) as (trips, outcomes):
+    with sound_files(spark, list_csv_files(spark, source), table.schema) as (trips, outcomes):
         table = warehouse.append_to_table(trip_table, trips)
     _require_all_rows(trip_table, outcomes, found=table.count() - rows_before)
-    return _reported(outcomes)
+    return reported_loads(outcomes)
 
 
 def convert_gzipped_csv(
-    warehouse: Warehouse, source: str, raw_dir: str, trip_table: str, schema: StructType | None = YELLOW_CSV
+    warehouse: Warehouse,
+    source: str,
+    raw_dir: str,
+    trip_table: str,
+    schema: StructType | None = YELLOW_CSV,
+    allow_empty: bool = False,
 ) -> list[FileLoad]:
     """Convert ``.csv.gz`` files to typed Parquet in the raw folder, then overwrite a table from that Parquet.
 
-    Files of another extension or with a bad line are refused. Each row keeps its ``file_name``.
+    Files of another extension are refused, and all else is as in ``load_csv_tables``. Each row keeps its ``file_name``.
     """
     spark = warehouse.spark
     gzipped, refused = [], []
-    for entry in list_csv_files(spark, source):
+    for entry in _listed(spark, source, allow_empty):
         if entry.name.endswith(".csv.gz"):
             gzipped.append(entry)
         else:
             refused.append(FileLoad(entry.name, FileStatus.WRONG_EXTENSION, problem="the name does not end in .csv.gz"))
-    with _sound_files(spark, gzipped, schema) as (trips, outcomes):
-        converted = stored(trips, f"{raw_dir}/converted/{warehouse.table_name(trip_table)}")
-    table = warehouse.replace_table(trip_table, converted)
-    _require_all_rows(trip_table, outcomes, found=table.count())
-    return _reported(refused + outcomes)
+    with sound_files(spark, gzipped, schema) as (trips, outcomes):
+        if allow_empty or not all(outcome.needs_attention for outcome in outcomes):
+            converted = stored(trips, f"{raw_dir}/converted/{warehouse.table_name(trip_table)}")
+            _replace_checked(warehouse, trip_table, converted, outcomes)
+    return reported_loads(refused + outcomes)
+
+
+def load_summary(table: DataFrame, outcomes: Sequence[FileLoad]) -> DataFrame:
+    """One row with the files and rows of a load, and the rows and revenue of the whole table after it."""
+    failed = sum(outcome.needs_attention for outcome in outcomes)
+    added = sum(outcome.rows for outcome in outcomes)
+    of_load = {"files_loaded": len(outcomes) - failed, "files_failed": failed, "rows_added": added}
+    return table.select(
+        *[F.lit(number).cast("bigint").alias(name) for name, number in of_load.items()],
+        F.count("*").alias("table_rows"),
+        sum_or_zero(to_amount("total_amount")).alias("table_total"),
+    )
 
 
 def conversion_report(table: DataFrame, outcomes: Sequence[FileLoad], feed: Feed = YELLOW) -> DataFrame:
@@ -129,7 +156,7 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Load good numbered lines into a trip table and bad ones into a quarantine, which is returned."""
     with scratch_folder(warehouse.spark, "csv") as folder:
-        parsed = _parsed_data_lines(lines, schema, folder)
+        parsed = stored(_typed(lines.where(is_data_line()), schema or infer_schema(lines)), f"{folder}/parsed")
         trips = warehouse.replace_table(trip_table, parsed.where("reason IS NULL").drop("file_name", *_LINE_DETAILS))
         bad = parsed.where("reason IS NOT NULL").select("file_name", *_LINE_DETAILS)
         quarantine = warehouse.replace_table(quarantine_table, bad)
@@ -139,22 +166,67 @@ def quarantine_bad_lines(
 
 
 @contextmanager
-def _sound_files(
+def sound_files(
     spark: SparkSession, files: Sequence[Entry], schema: StructType | None
 ) -> Iterator[tuple[DataFrame, list[FileLoad]]]:
-    """The typed rows of the files that have no bad line, readable inside the block, and the outcome for each file."""
+    """The typed rows of the files that have no bad line, readable inside the block, and the outcome for each file.
+
+    All files are parsed in one job. Only if one of them makes that fail is each tried alone.
+    """
     with scratch_folder(spark, "csv") as folder:
-        parsed = _parsed_data_lines(numbered_lines(spark, files, folder), schema, folder)
-        per_reason = parsed.groupBy("file_name", "reason").agg(
-            F.count("*").alias("lines"), F.min("line_no").alias("first_line")
-        )
-        tallies: dict[str, list[Row]] = {entry.name: [] for entry in files}
-        for tally in per_reason.collect():
-            tallies[tally.file_name].append(tally)
-        outcomes = [_outcome(name, of_file) for name, of_file in tallies.items()]
-        damaged = [(outcome.file_name,) for outcome in outcomes if outcome.needs_attention]
-        sound = parsed.join(small_frame(spark, damaged, "file_name string"), "file_name", "anti")
-        yield sound.drop(*_LINE_DETAILS), outcomes
+        try:
+            trips, outcomes = _parsed_files(spark, files, schema, folder)
+        except SPARK_ERRORS as error:
+            if not file_error(error):
+                raise
+            unreadable = unreadable_files(spark, files)
+            readable = [entry for entry in files if entry not in unreadable]
+            trips, outcomes = _parsed_files(spark, readable, schema, f"{folder}/again")
+            outcomes += [FileLoad(entry.name, FileStatus.UNREADABLE, problem=why) for entry, why in unreadable.items()]
+        yield trips, outcomes
+
+
+def reported_loads(outcomes: list[FileLoad]) -> list[FileLoad]:
+    """Log the outcomes and return them by file name."""
+    for outcome in outcomes:
+        log.log(logging.WARNING if outcome.needs_attention else logging.INFO, "%s", outcome)
+    return sorted(outcomes, key=lambda outcome: outcome.file_name)
+
+
+def _parsed_files(
+    spark: SparkSession, files: Sequence[Entry], schema: StructType | None, folder: str
+) -> tuple[DataFrame, list[FileLoad]]:
+    """Lines are parsed as they are read and stored once, typed. Only the first bad ones of each split get a number."""
+    if schema is None:
+        schema = infer_schema(numbered_lines(spark, files, f"{folder}/untyped")) if files else StructType()
+    parsed, splits = stored_with_splits(_typed(placed_lines(spark, files), schema), files, folder)
+    headers = splits.where("first_position + shift = 1").selectExpr("first_position AS position")
+    data = parsed.where("line_text IS DISTINCT FROM ''").join(headers, "position", "anti")
+    per_reason = (
+        data.groupBy(*SPLIT, "reason")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
+        .join(splits, SPLIT)
+        .groupBy("file_name", "reason")
+        .agg(F.sum("lines").alias("lines"), F.expr("min(position + shift) AS first_line"))
+    )
+    tallies: dict[str, list[Row]] = {entry.name: [] for entry in files}
+    for tally in per_reason.collect():
+        tallies[tally.file_name].append(tally)
+    outcomes = [_outcome(name, of_file) for name, of_file in tallies.items()]
+    damaged = [outcome.file_name for outcome in outcomes if outcome.needs_attention]
+    sound = data.join(splits.where(~F.col("file_name").isin(damaged)), SPLIT)
+    return sound.select("file_name", *schema.names), outcomes
+
+
+def _listed(spark: SparkSession, source: str, allow_empty: bool) -> list[Entry]:
+    files = list_csv_files(spark, source)
+    if not files and not allow_empty:
+        raise FileNotFoundError(f"{source} holds no files")
+    return files
+
+
+def _replace_checked(warehouse: Warehouse, table: str, trips: DataFrame, outcomes: Sequence[FileLoad]) -> None:
+    warehouse.replace_table(table, trips, check=lambda written: _require_all_rows(table, outcomes, written.count()))
 
 
 def _outcome(file_name: str, tallies: Sequence[Row]) -> FileLoad:
@@ -169,13 +241,7 @@ def _require_all_rows(table: str, outcomes: Sequence[FileLoad], found: int) -> N
     require_equal(f"rows loaded into {table}", expected=sum(outcome.rows for outcome in outcomes), found=found)
 
 
-def _parsed_data_lines(lines: DataFrame, schema: StructType | None, folder: str) -> DataFrame:
-    """Parse each data line once and store the result. Only bad lines keep their text."""
-    parsed = parse_lines(lines.where(is_data_line()), schema or infer_schema(lines))
-    return stored(parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")), f"{folder}/parsed")
-
-
-def _reported(outcomes: list[FileLoad]) -> list[FileLoad]:
-    for outcome in outcomes:
-        log.log(logging.WARNING if outcome.needs_attention else logging.INFO, "%s", outcome)
-    return sorted(outcomes, key=lambda outcome: outcome.file_name)
+def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parsed lines, of which only the bad and the empty ones keep their text."""
+    needless = "reason IS NULL AND line_text != ''"
+    return parse_lines(lines, schema).withColumn("line_text", F.expr(f"if({needless}, NULL, line_text)"))

@@ -1,4 +1,4 @@
-"""Loading the raw folder into the source tables that the models read."""
+"""Loading Parquet files into tables, above all the raw folder into the source tables that the models read."""
 
 from __future__ import annotations
 
@@ -12,19 +12,27 @@ from fareline.errors import require_equal
 from fareline.feeds import FEEDS, Feed
 from fareline.ingest.monthly import raw_table
 from fareline.operators.combine import union_all
+from fareline.sources.files import Files, literal_pattern
 from fareline.sources.warehouse import Warehouse
 
 
 def load_source_tables(warehouse: Warehouse, raw_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Replace each feed's table by its landed months, and check every month's row count against its files.
 
-    Returns, per feed and month of the loaded tables, the rows and their first and last pickup.
+    Returns, per feed and month of the loaded tables, the rows and their first and last pickup. A table
+    stays as it was if its load fails, and one that has rows is never replaced by none.
     """
 
     def load(feed: Feed) -> DataFrame:
-        landed = raw_table(warehouse.spark, feed, raw_dir).read().selectExpr(*feed.table_columns)
-        table = warehouse.replace_table(feed.table, landed, partition_by=["file_month"])
-        require_equal(f"rows per month of {feed.table}", expected=_rows_per_month(landed), found=_rows_per_month(table))
+        landed = raw_table(warehouse.spark, feed, raw_dir).read()
+        expected = _rows_per_month(landed)
+        if not expected and warehouse.exists(feed.table) and not warehouse.read(feed.table).isEmpty():
+            raise FileNotFoundError(f"{raw_dir} has no {feed.name} trips to replace {feed.table} with")
+
+        def check(written: DataFrame) -> None:
+            require_equal(f"rows per month of {feed.table}", expected=expected, found=_rows_per_month(written))
+
+        table = warehouse.replace_table(feed.table, landed, ["file_month"], check)
         return table.groupBy(F.lit(feed.name).alias("feed"), "file_month").agg(
             F.count("*").alias("row_count"),
             F.min(feed.pickup).alias("first_pickup"),
@@ -34,5 +42,18 @@ def load_source_tables(warehouse: Warehouse, raw_dir: str, feeds: Sequence[Feed]
     return union_all(side_by_side(warehouse.spark, load, feeds))
 
 
+def load_parquet_table(warehouse: Warehouse, source_dir: str, table: str) -> DataFrame:
+    """Replace a table by the Parquet files of a folder, all or nothing, and return it. No files are an error."""
+    source = literal_pattern(source_dir)
+    if not Files(warehouse.spark).matching(f"{source}/*"):
+        raise FileNotFoundError(f"{source_dir} holds no files")
+    rows = warehouse.spark.read.parquet(source)
+
+    def check(written: DataFrame) -> None:
+        require_equal(f"rows loaded into {table}", expected=rows.count(), found=written.count())
+
+    return warehouse.replace_table(table, rows, check=check)
+
+
 def _rows_per_month(rows: DataFrame) -> dict:
     return dict(rows.groupBy("file_month").count().collect())

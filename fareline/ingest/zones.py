@@ -26,6 +26,4 @@ def land_zone_file(spark: SparkSession, source: str, raw_dir: str) -> str:
 
 def load_zones(warehouse: Warehouse, path: str, table: str = ZONES_TABLE) -> DataFrame:
     """Replace the lookup table from a CSV file and return it. A damaged file leaves the table as it was."""
-    zones = read_zone_file(warehouse.spark, path)
-    zones.write.format("noop").mode("overwrite").save()
-    return warehouse.replace_table(table, zones)
+    return warehouse.replace_table(table, read_zone_file(warehouse.spark, path))

@@ -20,6 +20,7 @@ MISSING_ZONE_NAME = "MISSING"
 TRIP_ENDS = ("pickup", "dropoff")
 ROUTE = ("pickup_locationid", "dropoff_locationid")
 ZONE_COLUMNS = tuple(f"{end}_{attribute}" for end in TRIP_ENDS for attribute in ("borough", "zone"))
+CALENDAR_FIELDS = tuple(f"{field}({FHV.pickup}) AS {field}" for field in ("year", "month", "quarter"))
 FACT_COLUMNS = (
     "tripid",
     "vendorid",
@@ -63,8 +64,7 @@ def trip_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
 def fhv_trip_dimension(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Staged for-hire trips between known zones, with zone names and the calendar fields of the pickup."""
     placed = with_zones(staged, zones.fillna({"zone": MISSING_ZONE_NAME}), ("pulocationid", "dolocationid"))
-    calendar = [f"{field}({FHV.pickup}) AS {field}" for field in ("year", "month", "quarter")]
-    return placed.selectExpr(*FHV.schema.names, *ZONE_COLUMNS, *calendar)
+    return placed.selectExpr(*FHV.schema.names, *ZONE_COLUMNS, *CALENDAR_FIELDS)
 
 
 def trips_of_all_services(facts: DataFrame, fhv_trips: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.feeds import FHV, Feed
-from fareline.functions.numbers import comparable_amount, to_amount, to_integer
-from fareline.functions.text import payment_label, surrogate_key
+from fareline.functions.numbers import amount_sql, comparable_amount_sql, integer_sql
+from fareline.functions.text import payment_label_sql, surrogate_key_sql
 from fareline.operators.combine import union_all
 from fareline.operators.ranking import keep_greatest
 
@@ -82,33 +82,43 @@ def deciding_columns(columns: Sequence[str]) -> tuple[str, ...]:
 def keyed_rows(raw: DataFrame, feed: Feed, carried: Sequence[str] = ()) -> DataFrame:
     """All rows that name a vendor, repeats included, under staged names. Only the key is converted so far.
 
-    ``carried`` columns pass through. This step works row by row, so it also applies to a stream.
+    ``carried`` columns pass through.
     """
+    return raw.where(f"{feed.sender} IS NOT NULL").selectExpr(*keyed_sql(feed), *carried)
+
+
+def keyed_sql(feed: Feed) -> list[str]:
+    """The columns of ``keyed_rows`` as SQL."""
     sources = {
+        "vendorid": integer_sql("vendorid"),
         "pickup_datetime": f"cast({feed.pickup} AS timestamp_ntz)",
         "dropoff_datetime": f"cast({feed.dropoff} AS timestamp_ntz)",
         "pickup_locationid": "pulocationid",
         "dropoff_locationid": "dolocationid",
         **{column: value for column, value in _IMPLIED.items() if column not in feed.schema.names},
     }
-    named = [f"{sources.get(column, column)} AS {column}" for column in (*TRIP_KEY, *PREFERENCE, *carried)]
-    return raw.where(f"{feed.sender} IS NOT NULL").selectExpr(*named).withColumn("vendorid", to_integer("vendorid"))
+    return [f"{sources.get(column, column)} AS {column}" for column in (*TRIP_KEY, *PREFERENCE)]
 
 
-def keyed_services(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The keyed rows of several cab feeds, from batches or streams."""
-    return union_services({feed: keyed_rows(rows, feed) for feed, rows in raw.items()})
+def keyed_services(raw: Mapping[Feed, DataFrame], carried: Sequence[str] = ()) -> DataFrame:
+    """The keyed rows of several cab feeds."""
+    return union_services({feed: keyed_rows(rows, feed, carried) for feed, rows in raw.items()})
 
 
 def comparable(column: str) -> Column:
     """A column of keyed rows in the form in which repeats are compared: codes as integers, amounts still as doubles."""
+    return F.expr(comparable_sql(column))
+
+
+def comparable_sql(column: str) -> str:
+    """``comparable`` as SQL."""
     if column in _AMOUNTS:
-        return comparable_amount(column)
+        return comparable_amount_sql(column)
     if column in _INTEGERS:
-        return to_integer(column)
+        return integer_sql(column)
     if column == "payment_type":
-        return F.zeroifnull(to_integer(column))
-    return F.col(column)
+        return f"coalesce({integer_sql(column)}, 0)"
+    return column
 
 
 def preferred_rows(keyed: DataFrame, keys: Sequence[str], preference: Sequence[str] = PREFERENCE) -> DataFrame:
@@ -128,12 +138,13 @@ def finish_staging(
 
     Amounts named in ``doubles`` stay the double nearest to their decimal, for work that does not add them up.
     """
+    return rows.selectExpr(*[name if name in doubles else f"{staged_sql(name)} AS {name}" for name in columns])
 
-    def staged(column: str) -> Column | str:
-        if column == "tripid":
-            return surrogate_key("vendorid", "pickup_datetime")
-        if column == "payment_type_description":
-            return payment_label("payment_type")
-        return to_amount(column) if column in _AMOUNTS and column not in doubles else column
 
-    return rows.select(*map(staged, columns)).toDF(*columns)
+def staged_sql(column: str) -> str:
+    """How a staged column follows from preferred rows, as SQL."""
+    if column == "tripid":
+        return surrogate_key_sql("vendorid", "pickup_datetime")
+    if column == "payment_type_description":
+        return payment_label_sql("payment_type")
+    return amount_sql(column) if column in _AMOUNTS else column

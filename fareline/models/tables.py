@@ -13,7 +13,8 @@ from fareline.feeds import CAB_FEEDS, FHV, FILE_MONTH, ZONES_SCHEMA, ZONES_TABLE
 from fareline.models.core import ROUTE, fhv_trip_dimension, trip_facts, trips_of_all_services
 from fareline.models.staging import STAGED_COLUMNS, stage_fhv_trips, stage_services
 from fareline.operators.combine import union_all
-from fareline.sources.files import Files
+from fareline.sources.versions import VersionedTable
+from fareline.sources.warehouse import table_folder
 
 
 class TripTables:
@@ -25,21 +26,25 @@ class TripTables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._is_warehouse = Files(spark).exists(f"{self.data_dir}/{ZONES_TABLE}")
+        self._is_warehouse = table_folder(spark, self.data_dir, ZONES_TABLE) is not None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.data_dir}/{name}" if self._is_warehouse else f"{self.data_dir}/{name}.parquet"
+        in_warehouse = self._is_warehouse and table_folder(self.spark, self.data_dir, name)
+        return in_warehouse or f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table as it is stored. Stating its schema saves the job that would look it up."""
+        if self._is_warehouse and (version := VersionedTable(self.spark, f"{self.data_dir}/{name}").current()):
+            schema = version.schema
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
     def raw(self, feed: Feed) -> DataFrame:
         """The published rows of a feed, with their ``file_month``."""
-        layout = feed.schema if self._is_warehouse else feed.published_schema
-        return self.read(feed.table, StructType([*layout, FILE_MONTH]))
+        if self._is_warehouse:
+            return self.read(feed.table).select(*feed.table_columns)
+        return self.read(feed.table, StructType([*feed.published_schema, FILE_MONTH]))
 
     def reissues(self, feed: Feed) -> DataFrame:
         """The rows of the feed's corrected monthly files."""
@@ -61,11 +66,9 @@ class TripTables:
     def facts(self, *columns: str, doubles: Collection[str] = ()) -> DataFrame:
         """Trip facts with service, pickup time and zones, the named staged columns, and some amounts as ``doubles``.
 
-        A warehouse's built fact table is read as it is. Otherwise the facts are staged on the fly,
-        and naming only what a report uses spares the deduplication from reading the rest.
+        They are always staged from the sources, so they are whole and current whatever a build has stored.
+        Naming only what a report uses spares the deduplication from reading the rest.
         """
-        if self._is_warehouse and Files(self.spark).exists(f"{self.path('fact_trips')}/_SUCCESS"):
-            return self.read("fact_trips").withColumns({name: F.col(name).cast("double") for name in doubles})
         wanted = list(dict.fromkeys(("pickup_datetime", *ROUTE, *columns, *doubles)))
         return trip_facts(stage_services(self.cabs(), wanted, doubles), self.zones)
 

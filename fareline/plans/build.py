@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,22 +16,23 @@ from fareline.ingest.backfill import backfill
 from fareline.ingest.monthly import Landing
 from fareline.ingest.source_tables import load_source_tables
 from fareline.ingest.zones import land_zone_file, load_zones
-from fareline.models import core, serving, staging
+from fareline.models import core, serving, staging, views
 from fareline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 VIEW, TABLE = "view", "table"
+TEST_RUN_SUFFIX = "_test"
 
 
 @dataclass(frozen=True)
 class Model:
-    """A function of other models and source tables, kept as a view or as a table."""
+    """A table, defined as a function of the rows of its inputs, or a view, defined as SQL over their names."""
 
     name: str
     materialization: str
     inputs: tuple[str, ...]
-    rows: Callable[..., DataFrame]
+    definition: Callable[..., DataFrame | str]
 
 
 class BuildFailed(RuntimeError):
@@ -49,14 +50,14 @@ def all_models(test_run: bool = False) -> tuple[Model, ...]:
     def facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
         return core.trip_facts(staging.union_services({YELLOW: yellow, GREEN: green}), zones)
 
-    stage = partial(staging.stage_cab_trips, test_run=test_run)
+    stage = partial(views.cab_staging_view, test_run=test_run)
     return (
         Model("stg_green_trips", VIEW, (GREEN.table,), partial(stage, feed=GREEN)),
         Model("stg_yellow_trips", VIEW, (YELLOW.table,), partial(stage, feed=YELLOW)),
-        Model("stg_fhv_trips", VIEW, (FHV.table,), staging.stage_fhv_trips),
+        Model("stg_fhv_trips", VIEW, (FHV.table,), views.fhv_staging_view),
         Model("dim_zones", TABLE, (ZONES_TABLE,), core.zone_dimension),
         Model("fact_trips", TABLE, ("stg_green_trips", "stg_yellow_trips", "dim_zones"), facts),
-        Model("dim_fhv_trips", VIEW, ("stg_fhv_trips", "dim_zones"), core.fhv_trip_dimension),
+        Model("dim_fhv_trips", VIEW, ("stg_fhv_trips", "dim_zones"), views.fhv_dimension_view),
         Model("quarterly_revenue_yoy", TABLE, ("fact_trips",), serving.quarterly_revenue),
         Model("monthly_fare_percentiles", TABLE, ("fact_trips",), serving.fare_percentiles),
         Model("fhv_second_slowest_destination", TABLE, ("dim_fhv_trips",), serving.nth_slowest_destinations),
@@ -75,7 +76,8 @@ def build_models(
 
     Source tables are looked up by name in the namespace; a ``zone_lookup`` is loaded into it first.
     Whatever a selected model reads is built too, except that stored tables are taken as they are if
-    ``upstream`` is off. ``test_run`` limits green and yellow staging to a hundred rows each.
+    ``upstream`` is off. ``test_run`` limits green and yellow staging to a hundred rows each, and
+    builds every model as ``<name>_test``, so that nobody takes its rows for the real ones.
     Models that do not depend on each other are built side by side.
     """
     waiting = _needed(all_models(test_run), select, upstream)
@@ -85,11 +87,11 @@ def build_models(
     failed: dict[str, str] = {}
 
     def build(model: Model) -> None:
-        keep = warehouse.replace_view if model.materialization == VIEW else warehouse.replace_table
+        suffix = TEST_RUN_SUFFIX if test_run else ""
         try:
-            inputs = [built[name] if name in built else warehouse.read(name) for name in model.inputs]
-            built[model.name] = keep(model.name, model.rows(*inputs))
-            log.info("built %s %s", model.materialization, model.name)
+            inputs = [name + suffix if name in built else name for name in model.inputs]
+            built[model.name] = _materialize(warehouse, model, model.name + suffix, inputs)
+            log.info("built %s %s", model.materialization, model.name + suffix)
         except SPARK_ERRORS as error:
             failed[model.name] = first_line(error)
             log.error("could not build %s: %s", model.name, failed[model.name])
@@ -106,12 +108,11 @@ def build_models(
 
 
 def define_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Open a namespace in a new session: its stored tables and the views that can be defined on them, by name."""
+    """Open a namespace in a new catalog: its stored tables and the views that can be defined on them, by name."""
     available = {name: warehouse.read(name) for name in warehouse.table_names()}
     for model in all_models():
         if model.materialization == VIEW and available.keys() >= set(model.inputs):
-            rows = model.rows(*[available[name] for name in model.inputs])
-            available[model.name] = warehouse.replace_view(model.name, rows)
+            available[model.name] = _materialize(warehouse, model, model.name, model.inputs)
     return available
 
 
@@ -132,6 +133,13 @@ def revenue_from_files(
     return report.orderBy("service_type", "year", "quarter"), landings
 
 
+def _materialize(warehouse: Warehouse, model: Model, name: str, inputs: Sequence[str]) -> DataFrame:
+    rows = [warehouse.read(each) for each in inputs]
+    if model.materialization == TABLE:
+        return warehouse.replace_table(name, model.definition(*rows))
+    return warehouse.replace_view(name, model.definition(*map(warehouse.table_name, inputs)))
+
+
 def _needed(models: tuple[Model, ...], select: Collection[str], upstream: bool) -> list[Model]:
     names = {model.name for model in models}
     if unknown := set(select) - names:

@@ -7,14 +7,18 @@ the months in which new rows fall, and writes only the trips that have a new row
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+import uuid
+from collections.abc import Collection, Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fareline.feeds import YELLOW, Feed
+from fareline.feeds import FILE_MONTH, YELLOW, ZONES_SCHEMA, Feed
 from fareline.functions.times import month_start
 from fareline.models.core import FACT_COLUMNS, with_zones
 from fareline.models.staging import (
@@ -27,12 +31,17 @@ from fareline.models.staging import (
     keyed_services,
     preferred_rows,
 )
-from fareline.operators.combine import union_all
+from fareline.operators.combine import join_null_safe, union_all
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.ledger import FeedMonth, MonthLedger
-from fareline.sources.scratch import empty_frame
+from fareline.sources.scratch import empty_frame, scratch_folder, stored
+
+log = logging.getLogger(__name__)
 
 PICKUP_MONTH = "pickup_month"
+_BOOKKEEPING = (FILE_MONTH.name, PICKUP_MONTH)
+# The issue that is recorded for a month whose latest edition has no rows.
+_NO_ROWS = 0
 
 
 class FactStore:
@@ -40,6 +49,7 @@ class FactStore:
 
     A trip that wins in staging but has an unknown zone is no fact, yet it must go on beating repeats
     that arrive later. So it stays in the table with a null borough, and ``facts`` leaves it out.
+    Each trip also keeps the ``file_month`` that it came from, in case that file is corrected.
     """
 
     def __init__(self, path: str, zones: DataFrame) -> None:
@@ -47,37 +57,66 @@ class FactStore:
         self.spark = zones.sparkSession
 
         def as_facts(rows: DataFrame) -> DataFrame:
-            staged = finish_staging(rows, [*STAGED_COLUMNS, "service_type", PICKUP_MONTH])
-            return with_zones(staged, zones, how="left").selectExpr(*FACT_COLUMNS, PICKUP_MONTH)
+            staged = finish_staging(rows, [*STAGED_COLUMNS, "service_type", *_BOOKKEEPING])
+            return with_zones(staged, zones, how="left").selectExpr(*FACT_COLUMNS, *_BOOKKEEPING)
 
-        lean = self._winners(keyed_services({YELLOW: empty_frame(self.spark, YELLOW.schema)})).schema
+        no_trips = empty_frame(self.spark, StructType([*YELLOW.schema, FILE_MONTH]))
+        lean = self._winners(self._keyed({YELLOW: no_trips})).schema
         self.table = KeyedTable(self.spark, f"{path}/trips", lean, SERVICE_TRIP_KEY, PICKUP_MONTH, as_facts)
 
-    def facts(self) -> DataFrame:
-        """What a full build from all rows merged so far would give."""
-        return self.table.read().where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(PICKUP_MONTH)
+    def facts(self, as_of: int | None = None) -> DataFrame:
+        """What a full build from all rows merged so far would give, or from those of the first ``as_of`` changes."""
+        trips = self.table.read(as_of=as_of)
+        return trips.where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(*_BOOKKEEPING)
+
+    def merge(self, raw: Mapping[Feed, DataFrame]) -> None:
+        """Merge published rows: for each key, the row that staging prefers is kept."""
+        self.table.upsert(self._keyed(raw), resolve=self._winners)
 
-    def merge(self, arrivals: DataFrame) -> None:
-        """Merge rows made by ``keyed_services``: for each key, the row that staging prefers is kept."""
-        self.table.upsert(_with_month(arrivals), resolve=self._winners)
+    def refresh(self, sources: Mapping[Feed, DataFrame], through: date = date.max) -> list[FeedMonth]:
+        """Catch up with the months of whole source tables up to ``through``; record and return those that changed.
 
-    def refresh(self, raw: Mapping[Feed, DataFrame], through: date = date.max) -> list[FeedMonth]:
-        """Merge the monthly files up to ``through`` that are not yet recorded as merged; record and return them."""
+        A new month is merged. A month is corrected if its ``issue_no`` (1 without that column) is not the
+        recorded one, or if it has no rows any more.
+        """
         ledger = MonthLedger(self.spark, f"{self.path}/merged_months")
-        present = union_all(rows.select(F.lit(feed.name).alias("feed"), "file_month") for feed, rows in raw.items())
-        due = {(feed, month) for feed, month in present.distinct().collect() if month <= through} - ledger.finished
+        names = {feed.name for feed in sources}
+        issues = {key: _NO_ROWS for key in ledger.finished if key[0] in names} | _current_issues(sources)
+        due = {key: issue for key, issue in issues.items() if key[1] <= through and ledger.finished.get(key) != issue}
+        corrected, new = due.keys() & ledger.finished.keys(), due.keys() - ledger.finished.keys()
+        if corrected:
+            self._correct(sources, corrected)
+        if new or not self.table.exists():
+            self.merge({feed: rows.where(_in_files(feed, new)) for feed, rows in sources.items()})
+        ledger.record(due)
+        return sorted(due)
 
-        def due_rows(feed: Feed) -> DataFrame:
-            return raw[feed].where(F.col("file_month").isin([month for name, month in due if name == feed.name]))
+    def _correct(self, sources: Mapping[Feed, DataFrame], months: Collection[FeedMonth]) -> None:
+        """Stage anew, from all files, the keys that the earlier editions won and those that the new ones have."""
+        feeds = [feed for feed in sources if any(name == feed.name for name, _ in months)]
+        of_feeds = [(F.col("service_type") == feed.service_type) & _in_files(feed, months) for feed in feeds]
+        keyed, identity = self._keyed({feed: sources[feed] for feed in feeds}), [*SERVICE_TRIP_KEY, PICKUP_MONTH]
+        affected = union_all(rows.where(reduce(or_, of_feeds)).select(*identity) for rows in (self.table.read(), keyed))
+        with scratch_folder(self.spark, "corrected-keys") as folder:
+            keys = stored(affected.distinct(), folder)
+            winners = self._winners(join_null_safe(keyed, keys, SERVICE_TRIP_KEY, "semi"))
+            self.table.revise(f"correction-{uuid.uuid4().hex}", keys, lambda _: winners, self.table.months_of(keys))
 
-        if due:
-            self.merge(keyed_services({feed: due_rows(feed) for feed in raw}))
-            ledger.record(due)
-        return sorted(due)
+    @staticmethod
+    def _keyed(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+        return _with_month(keyed_services(raw, carried=[FILE_MONTH.name]))
 
     @staticmethod
     def _winners(rivals: DataFrame) -> DataFrame:
-        return _with_month(preferred_rows(rivals, SERVICE_TRIP_KEY))
+        return _with_month(preferred_rows(rivals, SERVICE_TRIP_KEY, [*PREFERENCE, FILE_MONTH.name]))
+
+
+def compact_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Fold the merges of the ``FactStore`` at a path into plain Parquet, without its sources, and return the facts."""
+    store = FactStore(path, empty_frame(spark, ZONES_SCHEMA))
+    store.table.compact()
+    log.info("facts are in %s; no longer read: %s", store.table.plain_folder(), store.table.superseded_folders())
+    return store.facts()
 
 
 def monthly_gains(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -112,5 +151,19 @@ def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     return table.read().drop(PICKUP_MONTH)
 
 
+def _current_issues(sources: Mapping[Feed, DataFrame]) -> dict[FeedMonth, int]:
+    def files_of(feed: Feed, rows: DataFrame) -> DataFrame:
+        issue_no = "coalesce(issue_no, 1)" if "issue_no" in rows.columns else "1"
+        return rows.selectExpr(f"'{feed.name}' AS feed", "file_month", f"{issue_no} AS issue_no")
+
+    editions = union_all(files_of(feed, rows) for feed, rows in sources.items())
+    highest = editions.groupBy("feed", "file_month").agg(F.max("issue_no")).collect()
+    return {(feed, month): issue_no for feed, month, issue_no in highest}
+
+
+def _in_files(feed: Feed, months: Collection[FeedMonth]) -> Column:
+    return F.col("file_month").isin([month for name, month in months if name == feed.name])
+
+
 def _with_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn(PICKUP_MONTH, month_start())

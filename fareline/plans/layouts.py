@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.feeds import YELLOW, Feed
+from fareline.functions.numbers import to_integer
 from fareline.functions.times import wall_clock
-from fareline.operators.combine import shuffle_tasks, union_all
+from fareline.operators.combine import union_all
 from fareline.sources.warehouse import Warehouse
 
 DROPOFF_DATE = "dropoff_date"
@@ -30,15 +33,51 @@ def external_and_managed(warehouse: Warehouse, pattern: str, name: str) -> DataF
 def partition_by_dropoff(warehouse: Warehouse, trips: DataFrame, name: str, feed: Feed = YELLOW) -> DataFrame:
     """Store trips with one partition per dropoff date, and the rows of each vendor together within it.
 
-    Ranges of date, vendor and a row hash give every task an equal share even if one date or vendor
-    dominates, and leave few files per date, whose statistics let readers skip other vendors.
+    Adaptive execution sizes the tasks, and splits a date and vendor that would be too much for one. That
+    leaves few files per date, whose statistics let readers skip other vendors.
     """
     dated = trips.withColumn(DROPOFF_DATE, F.to_date(feed.dropoff))
-    spread = dated.repartitionByRange(shuffle_tasks(trips), DROPOFF_DATE, feed.sender, F.xxhash64(*trips.columns))
-    clustered = spread.sortWithinPartitions(DROPOFF_DATE, feed.sender)
+    clustered = dated.hint("rebalance", DROPOFF_DATE, feed.sender).sortWithinPartitions(DROPOFF_DATE, feed.sender)
     return warehouse.replace_table(name, clustered, partition_by=[DROPOFF_DATE])
 
 
+def create_layouts(warehouse: Warehouse, pattern: str, name: str, feed: Feed = YELLOW) -> dict[str, str]:
+    """Create or replace an external, a managed and a partitioned table of the same files. Returns their names."""
+    names = {"external": f"{name}_external", "managed": name, "partitioned": f"{name}_by_dropoff"}
+    external = warehouse.replace_external_table(names["external"], pattern)
+    copies = [
+        lambda: warehouse.replace_managed_table(name, external),
+        lambda: partition_by_dropoff(warehouse, external, names["partitioned"], feed),
+    ]
+    side_by_side(warehouse.spark, lambda copy: copy(), copies)
+    return names
+
+
+def standard_answers(
+    warehouse: Warehouse, name: str, first: datetime, last: datetime, feed: Feed = YELLOW
+) -> DataFrame:
+    """Ask a stored cab table for its records, pickup locations, zero fares and the vendors with a dropoff in a range.
+
+    Each ``question`` reads only the columns and partitions that it needs, and nothing is written.
+    """
+    trips = warehouse.read(name)
+    answers = {
+        "records": trips.agg(F.count("*")),
+        "pickup_locations": trips.agg(F.count_distinct("pulocationid")),
+        "zero_fares": zero_fares(trips).agg(F.count("*")),
+        "vendor_in_range": dropped_off_between(trips, first, last, feed).select(to_integer(feed.sender)).distinct(),
+    }
+    return union_all(
+        rows.toDF("answer").select(F.lit(question).alias("question"), "answer") for question, rows in answers.items()
+    )
+
+
+def zero_fares(trips: DataFrame) -> DataFrame:
+    """The trips whose fare is exactly zero."""
+    # Parquet tells negative zero from zero, so a pushed test for equality could skip some. This range holds just both.
+    return trips.where((F.col("fare_amount") > -math.ulp(0)) & (F.col("fare_amount") < math.ulp(0)))
+
+
 def dropped_off_between(trips: DataFrame, first: datetime, last: datetime, feed: Feed = YELLOW) -> DataFrame:
     """The trips that ended from ``first`` to ``last``, both included.
 

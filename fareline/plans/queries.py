@@ -8,17 +8,33 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.errors import require_equal
-from fareline.feeds import FEEDS, LOCATION_COLUMNS, YELLOW
+from fareline.feeds import FEEDS, GREEN, LOCATION_COLUMNS, YELLOW
+from fareline.functions.times import month_start
 from fareline.models.tables import TripTables
 from fareline.operators.combine import union_all
 from fareline.plans import layouts
-from fareline.plans.build import all_models, build_models
-from fareline.plans.incremental import FactStore, monthly_gains, upsert_trips
-from fareline.sources.scratch import new_folder
+from fareline.plans.build import VIEW, all_models, build_models
+from fareline.plans.corrections import apply_editions
+from fareline.plans.incremental import FactStore, compact_facts, monthly_gains, upsert_trips
+from fareline.sources.scratch import new_folder, stored
 from fareline.sources.warehouse import Warehouse
 
 RECENT_YELLOW_TABLE = "yellow_trips_2024"
+EARLY_MARCH = (datetime(2024, 3, 1), datetime(2024, 3, 15))
+# The last months of the first fact table and of each merge after it.
+_MERGE_STEPS = (date(2020, 10, 1), date(2020, 11, 1), date.max)
+
+# What ``apply_corrections_to_facts`` returns, in DuckDB SQL: a full build from the newest edition of each month.
+# The fields stand for the statements of those names.
+CORRECTED_FACTS_SQL = """
+WITH newest AS (
+    SELECT * EXCLUDE (issue_no) FROM ({yellow_editions})
+    QUALIFY issue_no = max(issue_no) OVER (PARTITION BY file_month)
+)
+SELECT * FROM (WITH yellow_trips AS (FROM newest) SELECT * FROM ({fact_trips}))
+"""
 
 
 def build_all_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -37,6 +53,31 @@ def build_all_models(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     )
 
 
+def lasting_model_views(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, added_from: date = date(2019, 12, 1)
+) -> DataFrame:
+    """Publish the views over the earlier files, add the later ones, and count what other sessions see each time."""
+    tables, warehouse = TripTables(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    views = [model.name for model in all_models() if model.materialization == VIEW]
+    later, readings = F.col("file_month") >= added_from, new_folder(spark, "view-readings")
+
+    def read_in_another_session(reading: str) -> DataFrame:
+        session = spark.newSession()
+        rows = union_all(
+            session.table(warehouse.table_name(name)).select(F.lit(name), month_start()).toDF("model", "pickup_month")
+            for name in views
+        )
+        stored(rows.groupBy(*rows.columns).agg(F.count("*").alias(reading)), f"{readings}/{reading}")
+        return spark.read.parquet(f"{readings}/{reading}")
+
+    side_by_side(spark, lambda feed: warehouse.replace_table(feed.table, tables.raw(feed).where(~later)), FEEDS)
+    build_models(warehouse, views, zone_lookup=tables.zones)
+    before = read_in_another_session("rows_before")
+    side_by_side(spark, lambda feed: warehouse.append_to_table(feed.table, tables.raw(feed).where(later)), FEEDS)
+    both = before.unionByName(read_in_another_session("rows_after"), allowMissingColumns=True).fillna(0)
+    return both.groupBy("model", "pickup_month").agg(*[F.sum(n).alias(n) for n in ("rows_before", "rows_after")])
+
+
 def trip_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in the recent yellow table. No column is read."""
     return _recent_yellow(spark, data_dir).agg(F.count("*").alias("row_count"))
@@ -54,7 +95,7 @@ def trip_location_columns(spark: SparkSession, data_dir: str, columns: Sequence[
 
 def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of recent yellow records whose fare is exactly zero."""
-    return _recent_yellow(spark, data_dir).agg(F.count_if(F.col("fare_amount") == 0).alias("zero_fare_trips"))
+    return layouts.zero_fares(_recent_yellow(spark, data_dir)).agg(F.count("*").alias("zero_fare_trips"))
 
 
 def partitioned_clustered_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -67,15 +108,22 @@ def vendors_in_dropoff_range(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    first: datetime = datetime(2024, 3, 1),
-    last: datetime = datetime(2024, 3, 15),
+    table: str | None = None,
+    first: datetime = EARLY_MARCH[0],
+    last: datetime = EARLY_MARCH[1],
 ) -> DataFrame:
-    """The vendors with a dropoff in a range of times, from the partitioned table and checked against the plain one."""
+    """The vendors with a dropoff in a range of times, from the days that they need of a partitioned table.
+
+    A stored ``table`` of the warehouse is only read. If none is named, one is built and checked against the plain one.
+    """
+
+    def vendors_of(trips: DataFrame) -> DataFrame:
+        return layouts.dropped_off_between(trips, first, last).select("vendorid").distinct()
+
+    if table:
+        return vendors_of(warehouse.read(table) if warehouse else TripTables(spark, data_dir).read(table))
     plain = _recent_yellow(spark, data_dir)
-    expected, vendors = (
-        layouts.dropped_off_between(table, first, last).select("vendorid").distinct()
-        for table in (plain, _partitioned(plain, warehouse))
-    )
+    expected, vendors = vendors_of(plain), vendors_of(_partitioned(plain, warehouse))
     in_one_only = expected.union(vendors).groupBy("vendorid").count().where("count = 1")
     require_equal("vendors that only one of the two tables gives", expected=0, found=in_one_only.count())
     return vendors
@@ -89,20 +137,36 @@ def upsert_reissued_trips(spark: SparkSession, data_dir: str, table_dir: str | N
 
 
 def incremental_fact_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    facts_dir: str | None = None,
-    built_through: date = date(2020, 10, 1),
-    merged_through: Sequence[date] = (date(2020, 11, 1), date.max),
+    spark: SparkSession, data_dir: str, facts_dir: str | None = None, steps: Sequence[date] = _MERGE_STEPS
 ) -> DataFrame:
     """Store the facts of the earlier files, merge the later ones in steps, and show what each pickup month gained."""
+    store = _merged_in_steps(TripTables(spark, data_dir), facts_dir, steps)
+    return monthly_gains(store.facts(as_of=1), store.facts())
+
+
+def compact_merged_facts(
+    spark: SparkSession, data_dir: str, facts_dir: str | None = None, steps: Sequence[date] = _MERGE_STEPS
+) -> DataFrame:
+    """Store and merge the facts in steps, fold the merges into plain Parquet, and return the compacted table."""
+    return compact_facts(spark, _merged_in_steps(TripTables(spark, data_dir), facts_dir, steps).path)
+
+
+def apply_corrections_to_facts(
+    spark: SparkSession, data_dir: str, facts_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the facts and the revenue report, apply the corrected yellow files to both, and return the facts."""
     tables = TripTables(spark, data_dir)
-    raw, store = tables.cabs(), FactStore(facts_dir or new_folder(spark, "facts"), tables.zones)
-    store.refresh(raw, built_through)
-    before = store.facts()
-    for through in merged_through:
-        store.refresh(raw, through)
-    return monthly_gains(before, store.facts())
+    store = FactStore(facts_dir or new_folder(spark, "facts"), tables.zones)
+    editions = tables.raw(YELLOW).withColumn("issue_no", F.lit(1)).unionByName(tables.reissues(YELLOW))
+    apply_editions(warehouse or Warehouse.fresh(spark), store, editions, tables.raw(GREEN))
+    return store.facts()
+
+
+def _merged_in_steps(tables: TripTables, facts_dir: str | None, steps: Sequence[date]) -> FactStore:
+    store, sources = FactStore(facts_dir or new_folder(tables.spark, "facts"), tables.zones), tables.cabs()
+    for through in steps:
+        store.refresh(sources, through)
+    return store
 
 
 def _recent_yellow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from fareline.functions.numbers import rounded_share, to_amount
 
 
-def tip_totals_by_location(trips: DataFrame) -> DataFrame:
-    """The additive totals behind both tip measures, per pickup location id. Also applies to a stream."""
+def tip_totals_by_location(trips: DataFrame, *also_by: str) -> DataFrame:
+    """The additive totals behind both tip measures, per pickup location id and any further columns."""
     # Spark orders NaN above every number, so it has to be ruled out by name.
     tipped = F.expr("tip_amount > 0 AND NOT isnan(tip_amount)")
-    return trips.groupBy("pulocationid").agg(
+    return trips.groupBy("pulocationid", *also_by).agg(
         F.sum(to_amount("tip_amount")).alias("tips"),
         F.sum(to_amount("fare_amount")).alias("fares"),
         F.count_if(tipped).alias("tipped"),

@@ -1,4 +1,4 @@
-"""Reading plain and gzipped CSV files as numbered lines."""
+"""Reading plain and gzipped CSV files as lines that know their place."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
+from fareline.errors import SPARK_ERRORS, file_error
 from fareline.sources.files import Entry, Files, literal_pattern
-from fareline.sources.scratch import small_frame, stored
+from fareline.sources.scratch import TABLE_OPTIONS, small_frame, stored
 
-_LINES_PER_UNPACKED_FILE = 500_000
+SPLIT = ["path", "split_start"]
+# One task reads a whole gzipped file. What it stores is cut up, so that all later steps run in parallel.
+_LINES_PER_STORED_FILE = 500_000
 
 
 def list_csv_files(spark: SparkSession, source: str) -> list[Entry]:
@@ -30,33 +34,56 @@ def list_csv_files(spark: SparkSession, source: str) -> list[Entry]:
     return found
 
 
-def numbered_lines(spark: SparkSession, files: Sequence[Entry], work_dir: str) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of every line of the files of one listing.
+def unreadable_files(spark: SparkSession, files: Sequence[Entry]) -> dict[Entry, str]:
+    """The files that cannot be read to their end, such as a cut-off archive, each with its error."""
+
+    def problem(entry: Entry) -> str | None:
+        try:
+            placed_lines(spark, [entry]).count()
+        except SPARK_ERRORS as error:
+            if reason := file_error(error):
+                return reason
+            raise
+        return None
+
+    return {entry: error for entry, error in zip(files, side_by_side(spark, problem, files), strict=True) if error}
 
-    A gzipped file can only be read from its start, by one task. That task does nothing but unpack
-    the lines into ``work_dir``; everything after runs in parallel, and the source is read just once.
-    Line numbers come from the position within a split and the sizes of the splits before it, so the
-    lines are never sorted.
+
+def placed_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Every ``line_text`` with its ``path``, its split's start and a ``position`` that counts up within the split.
+
+    Positions are unique, but only fixed once the rows are stored.
     """
     if not files:
-        return small_frame(spark, [], "file_name string, line_no bigint, line_text string")
-    text = spark.read.text([literal_pattern(entry.path) for entry in files], recursiveFileLookup=True).selectExpr(
+        return small_frame(spark, [], "path string, split_start bigint, position bigint, line_text string")
+    return spark.read.text([literal_pattern(entry.path) for entry in files], recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    lines = stored(text, f"{work_dir}/lines", maxRecordsPerFile=_LINES_PER_UNPACKED_FILE)
 
-    depth = len(re.split("/+", files[0].path))
+
+def stored_with_splits(rows: DataFrame, files: Sequence[Entry], work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store a row for each of the placed lines of one listing. Returns those rows and their splits.
+
+    A split has its ``file_name``, its ``first_position``, and the ``shift`` that turns a position into a
+    line number. That follows from the sizes of the splits before it, so the lines are never sorted.
+    """
+    rows = stored(rows, f"{work_dir}/lines", maxRecordsPerFile=_LINES_PER_STORED_FILE, **TABLE_OPTIONS)
+    depth = len(re.split("/+", files[0].path)) if files else 1
     file_name = F.expr(f"url_decode(replace(element_at(split(path, '/+'), {depth}), '+', '%2B'))")
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("path", "split_start"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*SPLIT)) - F.col("lines")
     splits = (
-        lines.groupBy("path", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        rows.groupBy(*SPLIT)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .withColumn("file_name", file_name)
-        .select("path", "split_start", "file_name", (lines_so_far - F.col("last_position")).alias("shift"))
-    )
-    return lines.join(stored(splits, f"{work_dir}/splits"), ["path", "split_start"]).selectExpr(
-        "file_name", "position + shift AS line_no", "line_text"
+        .select(*SPLIT, "file_name", "first_position", (lines_before + 1 - F.col("first_position")).alias("shift"))
     )
+    return rows, stored(splits, f"{work_dir}/splits")
+
+
+def numbered_lines(spark: SparkSession, files: Sequence[Entry], work_dir: str) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of every line of one listing, from a copy in ``work_dir``."""
+    lines, splits = stored_with_splits(placed_lines(spark, files), files, work_dir)
+    return lines.join(splits, SPLIT).selectExpr("file_name", "position + shift AS line_no", "line_text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -65,5 +66,16 @@ class Files:
 
     def touch(self, path: str) -> None:
         """Create an empty file that must not exist yet."""
+        self.write_text(path, "")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that must not exist yet."""
+        system, location = self.locate(path)
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
         system, location = self.locate(path)
-        system.create(location, False).close()
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()

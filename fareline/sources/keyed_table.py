@@ -1,11 +1,11 @@
-"""A Parquet table with one row per key, into which changes are merged without rewriting it.
+"""A Parquet table with one row per key and month, into which changes are merged without rewriting it.
 
 Late rows scatter over all earlier months, so rewriting the partitions that a merge touches would
 soon mean rewriting everything. A change therefore writes only the rows that it adds and the keys
 that it replaces, and reading is an anti-join of the two:
 
     rows/change_no=<n>/<month column>=<month>/
-    replaced/change_no=<n>/
+    replaced/change_no=<n>/<month column>=<month>/
     _finished/<n>.<name>
 
 A change counts once it is marked finished. The next one overwrites whatever a stopped one left.
@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from fareline.operators.combine import join_null_safe
 from fareline.operators.conform import conform
 from fareline.sources.files import Files
-from fareline.sources.scratch import TABLE_OPTIONS, empty_frame, stored
+from fareline.sources.scratch import TABLE_OPTIONS, empty_frame, scratch_folder, stored
 
 _CHANGE_NO = StructField("change_no", IntegerType())
 _COMPACTION = "compaction"
@@ -54,55 +54,68 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.month_column = month_column
+        self._identity = [*keys, month_column]
         self._expand = expand
         self._no_rows = expand(empty_frame(spark, schema))
         self._files = Files(spark)
 
-    def read(self) -> DataFrame:
-        """The current rows, which later changes leave as they are. A table that was never written is empty."""
-        changes = self._finished_changes()
-        if not changes:
-            return self._no_rows
-        first = max((number for number, name in changes.items() if name == _COMPACTION), default=1)
-        last = max(changes)
+    def read(self, months: Column | None = None, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those ``as_of`` a change, which later changes leave as they are.
 
-        def scan(folder: str, fields: Sequence[StructField], since: int) -> DataFrame:
-            reader = self.spark.read.schema(StructType([*fields, _CHANGE_NO])).option("basePath", folder)
-            return reader.parquet(*[f"{folder}/change_no={number}" for number in range(since, last + 1)])
-
-        rows = scan(f"{self.path}/rows", self._no_rows.schema.fields, since=first)
-        if last > first:
-            replaced = scan(f"{self.path}/replaced", [self.schema[key] for key in self.keys], since=first + 1)
-            replaced = replaced.withColumnRenamed("change_no", "replaced_in")
-            rows = join_null_safe(rows, replaced, self.keys, "anti", also="change_no < replaced_in")
+        A condition on the ``months`` spares both sides of the anti-join. A table that was never written is empty.
+        """
+        numbers = self._changes_in_effect(as_of)
+        if not numbers:
+            return self._no_rows
+        wanted = F.lit(True) if months is None else months
+        rows = self._scan("rows", self._no_rows.schema.fields, numbers).where(wanted)
+        if len(numbers) > 1:
+            replaced = self._replaced_keys(numbers[1:]).where(wanted).withColumnRenamed("change_no", "replaced_in")
+            rows = join_null_safe(rows, replaced, self._identity, "anti", also="change_no < replaced_in")
         return rows.selectExpr(*self._no_rows.columns)
 
-    def upsert(self, rows: DataFrame, resolve: Rewrite | None = None) -> None:
-        """Insert the rows with new keys and let the others replace the stored ones. A key must determine its month.
+    def exists(self) -> bool:
+        """Whether any change is finished, even one without rows."""
+        return bool(self._finished_changes())
+
+    def upsert(self, rows: DataFrame, resolve: Rewrite | None = None, name: str | None = None) -> None:
+        """Insert the rows with new keys and let the others replace the stored ones. The rows are computed once.
 
         With ``resolve``, keys may repeat and new rows need not win: it gets them together with the
-        stored rows of their keys, and leaves one row per key. Upserting rows again changes nothing.
+        stored rows of their keys, and leaves one row per key. An upsert with a ``name`` is made only once.
         """
-
-        def in_months_of_new_rows() -> Column:
-            # As numbers, since a wrong clock can give a year that Python's dates cannot hold.
-            month = F.unix_date(self.month_column)
-            months = {number for (number,) in rows.select(month).distinct().collect()}
-            listed = month.isin(months - {None})
-            return listed | month.isNull() if None in months else listed
-
-        self.revise(
-            f"upsert-{uuid.uuid4().hex}",
-            candidates=lambda current: current.where(in_months_of_new_rows()),
-            matching=rows.select(*self.keys),
-            revised=lambda rivals: resolve(rivals.unionByName(rows)) if resolve else rows,
-        )
-
-    def revise(self, name: str, candidates: Rewrite, matching: DataFrame, revised: Rewrite) -> None:
+        with scratch_folder(self.spark, "upsert") as folder:
+            months = None
+            if self.exists():
+                rows = stored(rows, folder)
+                months = self.months_of(rows)
+            self.revise(
+                name or f"upsert-{uuid.uuid4().hex}",
+                matching=rows.select(*self._identity),
+                revised=lambda rivals: resolve(rivals.unionByName(rows)) if resolve else rows,
+                months=months,
+            )
+
+    def months_of(self, rows: DataFrame) -> Column:
+        """The condition that holds in the months which some rows have."""
+        # As numbers, since a wrong clock can give a year that Python's dates cannot hold.
+        month = F.unix_date(self.month_column)
+        months = {number for (number,) in rows.select(month).distinct().collect()}
+        listed = month.isin(months - {None})
+        return listed | month.isNull() if None in months else listed
+
+    def revise(
+        self,
+        name: str,
+        matching: DataFrame,
+        revised: Rewrite,
+        months: Column | None = None,
+        candidates: Rewrite = lambda rows: rows,
+    ) -> None:
         """Replace some rows by ``revised`` of them, exactly once for each ``name``.
 
-        Those are the rows that pass the ``candidates`` filter and agree with a row of ``matching``
-        in its columns. They are found by their keys alone, and only then read in full.
+        Those are the rows of the ``months`` that pass the ``candidates`` filter and agree with a row of
+        ``matching`` in its columns. They are found by their keys alone, and only then read in full.
         """
         changes = self._finished_changes()
         if name in changes.values():
@@ -110,18 +123,51 @@ class KeyedTable:
         number = max(changes, default=0) + 1
         outdated = empty_frame(self.spark, self.schema)
         if changes:
-            in_reach = candidates(self.read())
+            in_reach = candidates(self.read(months))
             matched = join_null_safe(in_reach, matching.distinct(), matching.columns, "semi")
-            keys = stored(matched.select(*self.keys), f"{self.path}/replaced/change_no={number}")
-            outdated = conform(join_null_safe(in_reach, keys, self.keys, "semi"), self.schema)
+            self._write("replaced", number, self._by_month(matched.select(*self._identity)))
+            keys = self._replaced_keys([number]).drop("change_no")
+            outdated = conform(join_null_safe(in_reach, keys, self._identity, "semi"), self.schema)
         self._finish(number, name, self._expand(self._by_month(revised(outdated))))
 
-    def compact(self) -> None:
-        """Write the current rows out as one plain Parquet table, so that reading needs no join.
+    def compact(self, least_changes: int = 1) -> None:
+        """Write the current rows out as one plain Parquet table, if so many changes have piled up on the last one.
 
-        The folders of all earlier changes are no longer read, and can be left to expire.
+        Reading then needs no join. Once it is finished, the ``superseded_folders`` are no longer part of the table.
         """
-        self._finish(max(self._finished_changes(), default=0) + 1, _COMPACTION, self._by_month(self.read()))
+        numbers = self._changes_in_effect()
+        if len(numbers) > least_changes:
+            self._finish(numbers[-1] + 1, _COMPACTION, self._by_month(self.read()))
+
+    def plain_folder(self) -> str | None:
+        """The folder that holds exactly the current rows, as there is one right after a compaction."""
+        numbers = self._changes_in_effect()
+        return self._folder("rows", numbers[0]) if len(numbers) == 1 else None
+
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last compaction. They can be deleted once no reader is at work on them."""
+        earlier = range(1, min(self._changes_in_effect(), default=1))
+        folders = [self._folder(kind, number) for kind in ("rows", "replaced") for number in earlier]
+        return list(filter(self._files.exists, folders))
+
+    def _changes_in_effect(self, as_of: int | None = None) -> range:
+        changes = {n: name for n, name in self._finished_changes().items() if as_of is None or n <= as_of}
+        first = max((number for number, name in changes.items() if name == _COMPACTION), default=1)
+        return range(first, max(changes, default=0) + 1)
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}/change_no={number}"
+
+    def _scan(self, kind: str, fields: Sequence[StructField], numbers: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*fields, _CHANGE_NO])).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*[self._folder(kind, number) for number in numbers])
+
+    def _replaced_keys(self, numbers: Sequence[int]) -> DataFrame:
+        return self._scan("replaced", [self.schema[name] for name in self._identity], numbers)
+
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS).partitionBy(self.month_column)
+        writer.parquet(self._folder(kind, number))
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         # Unlike repartitioning, rebalancing lets adaptive execution split a large month over many tasks.
@@ -130,8 +176,7 @@ class KeyedTable:
         return spread.sortWithinPartitions(self.month_column)
 
     def _finish(self, number: int, name: str, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS).partitionBy(self.month_column)
-        writer.parquet(f"{self.path}/rows/change_no={number}")
+        self._write("rows", number, rows)
         self._files.touch(f"{self.path}/_finished/{number}.{name}")
 
     def _finished_changes(self) -> dict[int, str]:

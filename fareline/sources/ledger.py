@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.sources.files import Files
 from fareline.sources.scratch import new_folder, small_frame
 
-_COLUMNS = "feed string, file_month date, run_no int"
+_COLUMNS = "feed string, file_month date, issue_no int, run_no int"
 
 FeedMonth = tuple[str, date]
 
 
 class MonthLedger:
-    """A Parquet table with a row per feed and month, added to only after the month's data is committed.
+    """A Parquet table with a row per feed, month and issue, added to only after the month's data is committed.
 
     Opening the ledger begins a new run, numbered one above the last run that finished anything.
+    ``finished`` has the issue of each month that was recorded last.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        entries = self.read().collect()
-        self.finished: set[FeedMonth] = {(entry.feed, entry.file_month) for entry in entries}
+        entries = sorted(self.read().collect(), key=lambda entry: entry.run_no)
+        self.finished: dict[FeedMonth, int] = {(entry.feed, entry.file_month): entry.issue_no for entry in entries}
         self.run_no = 1 + max((entry.run_no for entry in entries), default=0)
 
     def read(self) -> DataFrame:
@@ -34,9 +35,9 @@ class MonthLedger:
             return small_frame(self.spark, [], _COLUMNS)
         return self.spark.read.schema(_COLUMNS).option("recursiveFileLookup", True).parquet(self.path)
 
-    def record(self, months: Collection[FeedMonth]) -> None:
-        """Mark months as finished, all at once: the entry is a single file in a folder of its own."""
-        if months:
-            entry = small_frame(self.spark, [(*month, self.run_no) for month in sorted(months)], _COLUMNS)
+    def record(self, issues: Mapping[FeedMonth, int]) -> None:
+        """Mark issues of months as finished, all at once: the entry is a single file in a folder of its own."""
+        if issues:
+            entry = small_frame(self.spark, [(*key, issues[key], self.run_no) for key in sorted(issues)], _COLUMNS)
             entry.coalesce(1).write.parquet(new_folder(self.spark, f"run{self.run_no}", parent=self.path))
-            self.finished.update(months)
+            self.finished.update(issues)

@@ -7,13 +7,15 @@ A month is published as ``<feed>_tripdata_<yyyy-mm>.parquet`` and corrected as
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fareline.feeds import Feed
-from fareline.sources.files import Files
+from fareline.sources.files import Files, literal_pattern
 
 _EDITION = "_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))(?:_issue([0-9]+))?[.]parquet"
 
@@ -33,23 +35,35 @@ def file_name(feed: Feed, month: date, issue_no: int = 1) -> str:
     return f"{feed.name}_tripdata_{month.year:04}-{month.month:02}{issue}.parquet"
 
 
-def file_pattern(feed: Feed, source_dir: str, reissues: bool = True) -> str:
+def file_pattern(feeds: Sequence[Feed], source_dir: str, reissues: bool = True) -> str:
     """A glob pattern for the files of all months, with or without their corrected editions."""
     issue = "{,_issue[0-9]*}" if reissues else ""
-    return f"{source_dir}/{feed.name}_tripdata_[0-9][0-9][0-9][0-9]-[01][0-9]{issue}.parquet"
+    names = ",".join(feed.name for feed in feeds)
+    return f"{source_dir}/{{{names}}}_tripdata_[0-9][0-9][0-9][0-9]-[01][0-9]{issue}.parquet"
+
+
+def edition_name(feed: Feed, path: str) -> str | None:
+    """The name of the feed's edition that a path is, or is a part of."""
+    return next((name for name in reversed(path.split("/")) if re.fullmatch(feed.name + _EDITION, name)), None)
 
 
 def published_files(spark: SparkSession, feed: Feed, source_dir: str) -> list[MonthlyFile]:
     """The editions that lie in a folder, by month and issue."""
     found = []
-    for entry in Files(spark).matching(file_pattern(feed, source_dir)):
+    for entry in Files(spark).matching(file_pattern([feed], source_dir)):
         if named := re.fullmatch(feed.name + _EDITION, entry.name):
             found.append(MonthlyFile(date.fromisoformat(f"{named[1]}-01"), int(named[2] or 1), entry.path))
     return sorted(found)
 
 
+def scan_files(spark: SparkSession, feed: Feed, layout: StructType, paths: Iterable[str]) -> DataFrame:
+    """The rows of files of one layout, with the feed's spellings turned into the declared names."""
+    rows = spark.read.schema(layout).parquet(*map(literal_pattern, paths))
+    return rows.toDF(*[name.lower() if name in feed.spellings else name for name in rows.columns])
+
+
 def with_edition(scan: DataFrame, path: str = "_metadata.file_path") -> DataFrame:
-    """Add ``file_month`` and ``issue_no`` to a batch or streaming scan of published files, from their paths."""
+    """Add ``file_month`` and ``issue_no`` to a scan of published files, from their paths."""
     edition = f"substring_index(substring_index({path}, '_tripdata_', -1), '.', 1)"
     return scan.selectExpr(
         "*",

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareline.sources.files import Files, literal_pattern
-from fareline.sources.scratch import TABLE_OPTIONS, new_folder
+from fareline.sources.scratch import new_folder
+from fareline.sources.versions import VERSIONS_SUFFIX, Version, VersionedTable
 
 
-def _identifier(name: str) -> str:
+def plain_name(name: str) -> str:
+    """A name in lower case, if it is safe both in SQL and in a path."""
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")
     return name.lower()
@@ -25,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self.spark = spark
-        self.namespace = _identifier(namespace)
+        self.namespace = plain_name(namespace)
         self._files = Files(spark)
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
         if location:
@@ -40,43 +42,56 @@ class Warehouse:
         return cls(spark, f"fareline_{uuid.uuid4().hex[:12]}", new_folder(spark, "warehouse"))
 
     def table_name(self, name: str) -> str:
-        """What SQL calls a table of this namespace."""
-        return f"{self.namespace}.{_identifier(name)}"
-
-    def view_name(self, name: str) -> str:
-        """What SQL calls a view of this namespace. Views last as long as the session."""
-        return f"{self.namespace}_{_identifier(name)}"
+        """What SQL calls a table or view of this namespace."""
+        return f"{self.namespace}.{plain_name(name)}"
 
     def table_names(self) -> set[str]:
         """The tables that the catalog lists or that lie completely written in the namespace's folder."""
-        listed = {table.name for table in self.spark.catalog.listTables(self.namespace) if not table.isTemporary}
+        listed = self.spark.catalog.listTables(self.namespace)
         folders = self._files.matching(f"{literal_pattern(self.location)}/*")
-        return listed | {folder.name for folder in folders if self._files.exists(f"{folder.path}/_SUCCESS")}
+        names = {folder.name.removesuffix(VERSIONS_SUFFIX) for folder in folders}
+        written = {name for name in names if table_folder(self.spark, self.location, name)}
+        return written | {table.name for table in listed if table.tableType in ("MANAGED", "EXTERNAL")}
 
-    def read(self, name: str) -> DataFrame:
-        """A table by name.
+    def exists(self, name: str) -> bool:
+        """Whether there is a table or view of this name.
 
-        A catalog without a metastore forgets its tables when the session ends, so a completely
+        A catalog without a metastore forgets its tables when the application ends, so a completely
         written table that it does not know is registered again from its folder.
         """
-        table, folder = self.table_name(name), self._folder(name)
-        if not self.spark.catalog.tableExists(table) and self._files.exists(f"{folder}/_SUCCESS"):
+        if self.spark.catalog.tableExists(self.table_name(name)):
+            return True
+        if version := self._versions(name).current():
+            self._register(name, version)
+            return True
+        if folder := table_folder(self.spark, self.location, plain_name(name)):
             self.replace_external_table(name, folder)
-        return self.spark.table(table)
+        return folder is not None
+
+    def read(self, name: str) -> DataFrame:
+        """A table or view by name."""
+        self.exists(name)
+        return self.spark.table(self.table_name(name))
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table and return it.
+    def replace_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Create or replace a table, all or nothing, and return it.
 
-        The table's folder is stated outright. Spark would refuse to create a managed table on top
-        of what a stopped run left behind, and the restart has to.
+        The earlier rows stay in place until the new ones are written and ``check`` has not raised on them.
         """
-        (
-            rows.write.format("parquet")
-            .mode("overwrite")
-            .options(path=self._folder(name), **TABLE_OPTIONS)
-            .partitionBy(*partition_by)
-            .saveAsTable(self.table_name(name))
-        )
+        versions = self._versions(name)
+        version = versions.write_next(rows, partition_by)
+        if check:
+            check(self.spark.read.schema(version.schema).parquet(literal_pattern(version.folder)))
+        # In this order, a stop never leaves the catalog pointing at a version that is not the current one.
+        self._forget(name)
+        versions.finish()
+        self._register(name, version)
         return self.spark.table(self.table_name(name))
 
     def append_to_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -85,29 +100,55 @@ class Warehouse:
         return self.spark.table(self.table_name(name))
 
     def replace_managed_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table whose files the catalog owns, and return it."""
-        rows.write.format("parquet").mode("overwrite").saveAsTable(self.table_name(name))
-        return self.spark.table(self.table_name(name))
+        """Create or replace a table whose files the catalog owns, and return it. A failed write changes nothing."""
+        table, draft = self.table_name(name), self.table_name(f"{name}_draft_{uuid.uuid4().hex[:12]}")
+        rows.write.format("parquet").saveAsTable(draft)
+        if not self.spark.catalog.tableExists(table) and self._files.exists(f"{self.location}/{plain_name(name)}"):
+            raise FileExistsError(f"the catalog does not own the files of {table}; the new rows are in {draft}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+        return self.spark.table(table)
 
     def replace_external_table(self, name: str, pattern: str, schema: StructType | None = None) -> DataFrame:
         """Create or replace a table over the Parquet files that a path or glob pattern names. They stay in place."""
         table, catalog = self.table_name(name), self.spark.catalog
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table; replacing it would remove its data")
-            self.spark.sql(f"DROP TABLE {table}")
+        if not self._files.matching(pattern):
+            raise FileNotFoundError(f"nothing matches {pattern}")
+        self._forget(name)
         catalog.createTable(table, self._files.qualified(pattern), "parquet", schema)
         if self._files.matching(f"{pattern}/*=*"):
             catalog.recoverPartitions(table)
         return self.spark.table(table)
 
-    def replace_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Define or replace a view and return it."""
-        rows.createOrReplaceTempView(self.view_name(name))
-        return self.spark.table(self.view_name(name))
+    def replace_view(self, name: str, statement: str) -> DataFrame:
+        """Define or replace a view and return it. Every session that shares the catalog finds it by name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {statement}")
+        return self.spark.table(self.table_name(name))
+
+    def _versions(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.location}/{plain_name(name)}")
+
+    def _forget(self, name: str) -> None:
+        table, catalog = self.table_name(name), self.spark.catalog
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table; replacing it would remove its data")
+            self.spark.sql(f"DROP TABLE {table}")
+
+    def _register(self, name: str, version: Version) -> None:
+        table = self.table_name(name)
+        statement = f"CREATE TABLE IF NOT EXISTS {table} ({version.schema.toDDL()}) USING parquet"
+        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+        self.spark.sql(f"{statement} {partitions} LOCATION :folder", {"folder": version.folder})
+        if version.partition_by:
+            self.spark.catalog.recoverPartitions(table)
+
 
-    def _folder(self, name: str) -> str:
-        return f"{self.location}/{_identifier(name)}"
+def table_folder(spark: SparkSession, location: str, name: str) -> str | None:
+    """Where the files of a completely written table lie within a namespace's location, without asking a catalog."""
+    if version := VersionedTable(spark, f"{location}/{name}").current():
+        return version.folder
+    return f"{location}/{name}" if Files(spark).exists(f"{location}/{name}/_SUCCESS") else None
 
 
 def publish(name: str, rows: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:

@@ -17,6 +17,11 @@ def statement_files(*more_folders: Path) -> dict[str, Path]:
     return {path.stem: path for folder in (_PACKAGE, *more_folders) for path in folder.glob("*/sql/*.sql")}
 
 
+def filled(template: str) -> str:
+    """SQL in which each ``{name}`` is replaced by the statement of that name."""
+    return re.sub(r"\{(\w+)\}", lambda field: statement(field[1]), template)
+
+
 def statement(name: str, *more_folders: Path) -> str:
     """One runnable query over the source tables: the named statement after everything that it uses."""
     paths = statement_files(*more_folders)

@@ -1,27 +1,37 @@
-"""Reading arriving files as a stream, and running streams at a chosen pace. Files must appear whole."""
+"""Following a folder of arriving files at a chosen pace. Files must appear whole.
+
+The stream carries the names of new files. Each batch reads its files with their own schemas and
+conforms them to the feed's, so a file of another layout, or a damaged one, never blocks a stream.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fareline.errors import require_equal
-from fareline.feeds import Feed
-from fareline.sources.monthly_files import file_pattern, with_edition
+from fareline.concurrency import side_by_side
+from fareline.errors import SPARK_ERRORS, file_error
+from fareline.feeds import FILE_MONTH, ISSUE_NO, Feed
+from fareline.operators.combine import union_all
+from fareline.operators.conform import conform, value_changes
+from fareline.sources.files import Files, literal_pattern
+from fareline.sources.monthly_files import edition_name, file_pattern, scan_files, with_edition
+from fareline.sources.scratch import empty_frame, small_frame, stored
+
+log = logging.getLogger(__name__)
 
 # A pickup is on time from this many days before its file's month to this many days after it.
 DAYS_EARLY, DAYS_LATE = 3, 1
 
-_CHECK_EVERY_SECONDS = 5
-# Streams start one job at a time, so that none picks up the settings meant for another.
-_STARTING = Lock()
+_REFUSALS = "file_name string, reason string"
+
+Store = Callable[[Mapping[Feed, DataFrame], int], None]
 
 
 @dataclass(frozen=True)
@@ -30,84 +40,112 @@ class Pace:
 
     By default it takes all that have arrived and stops. With ``poll_every``, such as ``"5 minutes"``,
     it keeps watching. ``files_per_batch`` splits a backlog into several batches, oldest files first.
+    A stream that merges into a table compacts it after ``compact_every`` batches.
     """
 
     files_per_batch: int | None = None
     poll_every: str | None = None
+    compact_every: int = 16
 
 
 UNTIL_DRAINED = Pace()
 
 
-def first_issues(
-    spark: SparkSession, feed: Feed, source_dir: str, pace: Pace, layout: StructType | None = None
-) -> DataFrame:
-    """The rows of each new monthly file of a feed, once, with their ``file_month``.
-
-    Corrected editions repeat their whole month and would double it, so they are left to ``all_editions``.
+def follow(
+    spark: SparkSession,
+    job: str,
+    feeds: Sequence[Feed],
+    source_dir: str,
+    output_dir: str,
+    pace: Pace,
+    store: Store,
+    reissues: bool = False,
+) -> None:
+    """Hand each batch to ``store``, as the rows of every feed and the batch's number, again if a stop interrupts it.
+
+    The rows have the columns of ``arrival_schema``. Corrected editions repeat their whole month and
+    would double it, so they are taken only with ``reissues``. See also ``refused_files``.
     """
-    pattern = file_pattern(feed, source_dir, reissues=False)
-    return _arriving(spark, pattern, layout or feed.published_schema, pace).drop("issue_no")
 
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        paths, rows, refusals = [path for (path,) in batch.collect()], {}, {}
+        for feed in feeds:
+            rows[feed], refused = _conformed(spark, feed, paths)
+            refusals |= refused
+        if refusals:
+            log.warning("%s refused %s", job, refusals)
+            report = small_frame(spark, refusals.items(), _REFUSALS).coalesce(1)
+            stored(report, f"{output_dir}/refused_files/job={job}/batch_no={batch_no}")
+        store(rows, batch_no)
 
-def all_editions(spark: SparkSession, feed: Feed, source_dir: str, pace: Pace) -> DataFrame:
-    """The rows of each new first or corrected file of a feed, once, with their ``file_month`` and ``issue_no``."""
-    return _arriving(spark, file_pattern(feed, source_dir), feed.published_schema, pace)
-
-
-def on_time(pickup: str) -> Column:
-    """Whether the named pickup time is plausible for the row's file; false if it is null."""
-    earliest, latest = (f"trunc(to_date({pickup}) + {days}, 'month')" for days in (-DAYS_LATE, DAYS_EARLY))
-    return F.expr(f"coalesce(file_month IN ({earliest}, {latest}), false)")
+    # By default Spark silently skips files whose modification time is a week behind the newest.
+    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    names = files.load(file_pattern(feeds, source_dir, reissues)).select("path")
+    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
+    writer = names.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{job}").trigger(**trigger)
+    query = writer.foreachBatch(on_batch).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def each_batch(rows: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each batch and its number to ``store``, again if a stop interrupts it."""
-    return rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
+def arrival_schema(feed: Feed) -> StructType:
+    """The columns in which a stream gets the rows of a feed, whatever the layout of its files."""
+    return StructType([*feed.published_schema, FILE_MONTH, ISSUE_NO])
 
 
-def run(pace: Pace, *writers: DataStreamWriter, starting: AbstractContextManager | None = None) -> None:
-    """Start streams, within the ``starting`` context if one is given, and run them side by side until all have ended.
+def refused_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The files that streams left out: unreadable, without sender or pickup, or with values that a cast would change.
 
-    If one fails, or loses rows to a watermark, the others are stopped and the error is raised.
+    A stream takes each name once, so a mended file has to come as a further part or edition.
     """
-    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    queries: list[StreamingQuery] = []
-    try:
-        with _STARTING, starting or nullcontext():
-            queries.extend(writer.trigger(**trigger).start() for writer in writers)
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(_CHECK_EVERY_SECONDS)]
-            require_equal("rows dropped by a watermark", expected=0, found=sum(map(_dropped_as_late, queries)))
-    finally:
-        for query in queries:
-            query.stop()
-
+    folder, columns = f"{output_dir}/refused_files", f"{_REFUSALS}, job string, batch_no bigint"
+    if not Files(spark).exists(folder):
+        return small_frame(spark, [], columns)
+    return spark.read.schema(columns).parquet(folder)
 
-@contextmanager
-def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Settings for the streams started in the block, which copy them. The session's own are then put back."""
-    own = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in own.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
-
-def _arriving(spark: SparkSession, pattern: str, layout: StructType, pace: Pace) -> DataFrame:
-    # By default Spark silently skips files whose modification time is a week behind the newest.
-    reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return with_edition(reader.parquet(pattern))
+def on_time(pickup: str) -> Column:
+    """Whether the named pickup time is plausible for the row's file; false if it is null."""
+    earliest, latest = (f"trunc(to_date({pickup}) + {days}, 'month')" for days in (-DAYS_LATE, DAYS_EARLY))
+    return F.expr(f"coalesce(file_month IN ({earliest}, {latest}), false)")
 
 
-def _dropped_as_late(query: StreamingQuery) -> int:
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def _conformed(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows of the feed's acceptable files among the paths, and why each other file is refused."""
+    parts = defaultdict(list)
+    for path in paths:
+        if name := edition_name(feed, path):
+            parts[name].append(path)
+    layouts, refused = defaultdict(list), {}
+    verdicts = side_by_side(spark, lambda own: _layout_or_reason(spark, feed, own), parts.values())
+    for name, verdict in zip(parts, verdicts, strict=True):
+        if isinstance(verdict, StructType):
+            layouts[verdict] += parts[name]
+        else:
+            refused[name] = verdict
+    scans = [scan_files(spark, feed, layout, alike) for layout, alike in layouts.items()]
+    rows = [with_edition(conform(scan, feed.published_schema)) for scan in scans]
+    return union_all(rows or [empty_frame(spark, arrival_schema(feed))]), refused
+
+
+def _layout_or_reason(spark: SparkSession, feed: Feed, parts: Sequence[str]) -> StructType | str:
+    try:
+        layout = spark.read.option("mergeSchema", True).parquet(*map(literal_pattern, parts)).schema
+        if layout == feed.published_schema:
+            return layout
+        rows = scan_files(spark, feed, layout, parts)
+        if lacking := feed.lacking_keys(rows.columns):
+            return f"no column {', '.join(lacking)}"
+        risks = value_changes(rows.schema, feed.published_schema)
+        hits = rows.selectExpr(*[f"bool_or({condition})" for condition in risks.values()]).first() if risks else ()
+    except SPARK_ERRORS as error:
+        if reason := file_error(error):
+            return reason
+        raise
+    lossy = [name for name, hit in zip(risks, hits, strict=True) if hit]
+    return f"a cast would change {', '.join(lossy)}" if lossy else layout

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.feeds import CAB_FEEDS
-from fareline.models.staging import keyed_services
+from fareline.feeds import CAB_FEEDS, Feed
 from fareline.plans.incremental import FactStore
-from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, each_batch, first_issues, run
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, follow
 
 
 def keep_facts_current(
@@ -18,7 +19,11 @@ def keep_facts_current(
     Repeats can come any time apart and the best must win rather than the first, so streaming
     deduplication will not do: the table itself is the state. A replayed merge changes nothing.
     """
-    store = FactStore(output_dir, zones)
-    arrivals = keyed_services({feed: first_issues(spark, feed, source_dir, pace) for feed in CAB_FEEDS})
-    run(pace, each_batch(arrivals, f"{output_dir}/checkpoints/facts", lambda batch, _: store.merge(batch)))
-    return store.facts()
+    facts = FactStore(output_dir, zones)
+
+    def store(batch: Mapping[Feed, DataFrame], _: int) -> None:
+        facts.merge(batch)
+        facts.table.compact(least_changes=pace.compact_every)
+
+    follow(spark, "facts", CAB_FEEDS, source_dir, output_dir, pace, store)
+    return facts.facts()

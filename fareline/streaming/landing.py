@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from fareline.feeds import Feed
+from fareline.feeds import FILE_MONTH, Feed
 from fareline.functions.numbers import sum_or_zero, to_amount
 from fareline.operators.conform import conform
 from fareline.sources.monthly_table import MonthlyTable, highest_issues
-from fareline.sources.scratch import cached, small_frame
-from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, all_editions, each_batch, first_issues, run
+from fareline.sources.scratch import small_frame
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, arrival_schema, follow
+
+# Each batch has its own folder within a month, so a replayed batch overwrites its first attempt and nothing else.
+_BATCH_NO = StructField("batch_no", IntegerType())
 
 
 def land_arriving_files(
-    spark: SparkSession,
-    feed: Feed,
-    source_dir: str,
-    output_dir: str,
-    pace: Pace = UNTIL_DRAINED,
-    layout: StructType | None = None,
+    spark: SparkSession, feed: Feed, source_dir: str, output_dir: str, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Conform each new file and append it under its month, exactly once. Returns the landed rows.
+    """Conform each new file and add it under its month, exactly once. Returns the landed rows."""
+    schema = StructType([*feed.schema, FILE_MONTH, _BATCH_NO])
+    table = MonthlyTable(spark, f"{output_dir}/{feed.name}", schema, ["batch_no"])
 
-    Spark's file sink lists its committed files in the folder and readers go by that list, so batch
-    jobs must not write there too. ``layout`` states the files' schema if it is not the usual one.
-    """
-    rows = conform(first_issues(spark, feed, source_dir, pace, layout), feed.schema, "file_month")
-    landed = f"{output_dir}/{feed.name}"
-    sink = rows.writeStream.format("parquet").partitionBy("file_month")
-    run(pace, sink.options(path=landed, checkpointLocation=f"{output_dir}/checkpoints/{feed.name}"))
-    return spark.read.schema(rows.schema).parquet(landed)
+    def store(batch: Mapping[Feed, DataFrame], batch_no: int) -> None:
+        table.overwrite(conform(batch[feed], feed.schema, "file_month").withColumn("batch_no", F.lit(batch_no)))
+
+    follow(spark, feed.name, [feed], source_dir, output_dir, pace, store)
+    return table.read().drop("batch_no")
 
 
 def keep_newest_editions(
@@ -39,17 +38,15 @@ def keep_newest_editions(
 ) -> DataFrame:
     """Keep, for each month, exactly the rows of the highest issue seen. Returns the stored rows.
 
-    Editions can arrive in any order, and the parts of one can be spread over batches. Each batch has
-    its own folder within a month, so a replayed batch overwrites its first attempt and nothing else.
+    Editions can arrive in any order, and the parts of one can be spread over batches.
     """
-    rows, name = all_editions(spark, feed, source_dir, pace), f"{feed.name}_editions"
-    table = MonthlyTable(spark, f"{output_dir}/{name}", rows.withColumn("batch_no", F.lit(0)).schema, ["batch_no"])
+    name = f"{feed.name}_editions"
+    table = MonthlyTable(spark, f"{output_dir}/{name}", StructType([*arrival_schema(feed), _BATCH_NO]), ["batch_no"])
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            _keep_newest(table, batch.withColumn("batch_no", F.lit(batch_no)))
+    def store(batch: Mapping[Feed, DataFrame], batch_no: int) -> None:
+        _keep_newest(table, batch[feed].withColumn("batch_no", F.lit(batch_no)))
 
-    run(pace, each_batch(rows, f"{output_dir}/checkpoints/{name}", store))
+    follow(spark, name, [feed], source_dir, output_dir, pace, store, reissues=True)
     return table.read().drop("batch_no")
 
 

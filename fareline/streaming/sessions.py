@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.feeds import FHV
+from fareline.feeds import FHV, Feed
 from fareline.functions.text import clean_base
 from fareline.functions.times import month_start
 from fareline.operators.intervals import activity_spans, merge_spans
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.scratch import scratch_folder, stored
-from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, each_batch, first_issues, on_time, run
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, follow, on_time
 
 _SESSIONS = "base string, first_at timestamp_ntz, last_at timestamp_ntz, events bigint, end_month date"
 
@@ -32,30 +33,31 @@ def keep_base_sessions(
     still active would never show. Here each batch is condensed to spans and merged with the stored
     sessions that end late enough to touch them; a late row can thus extend one or join two.
     """
-    pickups = (
-        first_issues(spark, FHV, source_dir, pace)
-        .where(on_time(FHV.pickup))
-        .select(clean_base(FHV.sender).alias("base"), FHV.pickup)
-        .where("base IS NOT NULL")
-    )
     schema = StructType.fromDDL(_SESSIONS)
     table = KeyedTable(spark, f"{output_dir}/sessions", schema, ["first_at", "base"], "end_month")
 
-    def store(batch: DataFrame, batch_no: int) -> None:
+    def store(batch: Mapping[Feed, DataFrame], batch_no: int) -> None:
+        pickups = batch[FHV].where(on_time(FHV.pickup)).select(clean_base(FHV.sender).alias("base"), FHV.pickup)
+        spans = activity_spans(pickups.where("base IS NOT NULL"), "base", FHV.pickup, gap)
         with scratch_folder(spark, "spans") as folder:
-            _merge_into(table, stored(activity_spans(batch, "base", FHV.pickup, gap), folder), gap, f"batch-{batch_no}")
+            _merge_into(table, stored(spans, folder), gap, f"batch-{batch_no}")
+        table.compact(least_changes=pace.compact_every)
 
-    run(pace, each_batch(pickups, f"{output_dir}/checkpoints/sessions", store))
+    follow(spark, "sessions", [FHV], source_dir, output_dir, pace, store)
     return table.read().selectExpr("base", "first_at AS first_pickup", "last_at AS last_pickup", "events AS trips")
 
 
 def _merge_into(table: KeyedTable, spans: DataFrame, gap: timedelta, name: str) -> None:
-    def within_reach(sessions: DataFrame) -> DataFrame:
-        earliest = spans.agg(F.min("first_at") - F.lit(gap)).scalar()
-        return sessions.where((F.col("end_month") >= F.trunc(earliest, "month")) & (F.col("last_at") >= earliest))
+    earliest = spans.agg(F.min("first_at") - F.lit(gap)).scalar()
 
     def merged(sessions: DataFrame) -> DataFrame:
         joined = merge_spans(sessions.drop("end_month").unionByName(spans), "base", gap)
         return joined.withColumn("end_month", month_start("last_at"))
 
-    table.revise(name, candidates=within_reach, matching=spans.select("base"), revised=merged)
+    table.revise(
+        name,
+        matching=spans.select("base"),
+        revised=merged,
+        months=F.col("end_month") >= F.trunc(earliest, "month"),
+        candidates=lambda sessions: sessions.where(F.col("last_at") >= earliest),
+    )

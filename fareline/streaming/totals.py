@@ -1,96 +1,77 @@
-"""Running totals over arriving yellow files, held in Spark's state store."""
+"""Running totals over arriving yellow files.
+
+Each batch is summed on its own and added to a stored table, once for each batch number. There is no
+watermark, so files can come in any order and no row is ever too late.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.feeds import YELLOW
+from fareline.feeds import YELLOW, Feed
 from fareline.functions.numbers import sum_or_zero, to_amount
-from fareline.functions.times import epoch_seconds, month_start
+from fareline.functions.times import month_start
 from fareline.reports.tips import tip_measures_by_borough, tip_totals_by_location
-from fareline.sources.files import Files
 from fareline.sources.keyed_table import KeyedTable
-from fareline.sources.scratch import empty_frame, scratch_folder, stored
-from fareline.streaming.arrivals import (
-    DAYS_EARLY,
-    DAYS_LATE,
-    UNTIL_DRAINED,
-    Pace,
-    each_batch,
-    first_issues,
-    on_time,
-    run,
-    stream_settings,
-)
-
-# The on-time rows of one month can come in any order, so they can trail each other by this much.
-_WATERMARK_DELAY = f"{DAYS_EARLY + 31 + DAYS_LATE} days"
-
-# Trips are summed in the map tasks and the state has one row per location and recent hour. That is
-# small however many trips there are, and each state partition costs a file in every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "8", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+from fareline.sources.scratch import empty_frame, stored
+from fareline.sources.versions import VersionedTable
+from fareline.streaming.arrivals import UNTIL_DRAINED, Pace, arrival_schema, follow, on_time
 
 
 def keep_hourly_revenue(spark: SparkSession, source_dir: str, output_dir: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
-    """Keep trips and revenue per pickup hour and location from files that arrive in month order. Returns the totals.
+    """Keep trips and revenue per pickup hour and location. Returns the totals.
 
-    Rows that are not on time go to the ``set_aside`` table before they can move the watermark, which
-    one wrong clock would otherwise push decades ahead. The watermark only frees the state of past
-    hours; should a file out of order make it drop rows, the job fails rather than hide the loss, and
-    the totals must be built again in a new folder.
+    Rows that are not on time for their file go to the ``set_aside`` table instead.
     """
-    trips, timely = first_issues(spark, YELLOW, source_dir, pace), on_time(YELLOW.pickup)
-    totals = _hourly_totals(trips.where(timely)).withColumn("pickup_month", month_start("hour_start"))
-    keys = ["hour_start", "pulocationid"]
-    table = KeyedTable(spark, f"{output_dir}/hourly_revenue", totals.schema, keys, "pickup_month")
-
-    def store(batch: DataFrame, _: int) -> None:
-        # The upsert reads its rows more than once, and the state should be updated only once.
-        with scratch_folder(spark, "hourly-totals") as folder:
-            table.upsert(stored(batch, folder))
-
-    set_aside = trips.where(~timely).writeStream.format("parquet")
-    run(
-        pace,
-        each_batch(totals, f"{output_dir}/checkpoints/hourly_revenue", store).outputMode("update"),
-        set_aside.options(path=f"{output_dir}/set_aside", checkpointLocation=f"{output_dir}/checkpoints/set_aside"),
-        starting=stream_settings(spark, _SMALL_STATE),
-    )
+    schema = _hourly_totals(empty_frame(spark, arrival_schema(YELLOW))).schema
+    table = KeyedTable(spark, f"{output_dir}/hourly_revenue", schema, ["hour_start", "pulocationid"], "pickup_month")
+
+    def store(batch: Mapping[Feed, DataFrame], batch_no: int) -> None:
+        trips, timely = batch[YELLOW], on_time(YELLOW.pickup)
+        stored(trips.where(~timely), f"{output_dir}/set_aside/batch_no={batch_no}")
+        _add_once(table, _hourly_totals(trips.where(timely)), batch_no, pace)
+
+    follow(spark, "hourly_revenue", [YELLOW], source_dir, output_dir, pace, store)
     return table.read().drop("pickup_month")
 
 
 def keep_borough_tips(
     spark: SparkSession, source_dir: str, zones: DataFrame, output_dir: str, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Keep both tip measures per pickup borough over all rows so far, however late. Returns the stored result.
+    """Keep both tip measures per pickup borough over all rows so far, however late. Returns the stored result."""
 
-    The state is four sums per location id, so it needs no watermark.
-    """
-    totals = tip_totals_by_location(first_issues(spark, YELLOW, source_dir, pace))
-    result = f"{output_dir}/borough_tips"
+    def totals_of(trips: DataFrame) -> DataFrame:
+        return tip_totals_by_location(trips, "file_month")
+
+    no_totals = totals_of(empty_frame(spark, arrival_schema(YELLOW)))
+    table = KeyedTable(spark, f"{output_dir}/tip_totals", no_totals.schema, ["pulocationid"], "file_month")
+    result = VersionedTable(spark, f"{output_dir}/borough_tips")
+
+    def store(batch: Mapping[Feed, DataFrame], batch_no: int) -> None:
+        _add_once(table, totals_of(batch[YELLOW]), batch_no, pace)
+        result.write_next(tip_measures_by_borough(table.read(), zones))
+        result.finish()
+
+    follow(spark, "borough_tips", [YELLOW], source_dir, output_dir, pace, store)
+    current = result.current()
+    return spark.read.parquet(current.folder) if current else tip_measures_by_borough(no_totals, zones)
 
-    def store(totals_so_far: DataFrame, _: int) -> None:
-        stored(tip_measures_by_borough(totals_so_far, zones), result)
 
-    writer = each_batch(totals, f"{output_dir}/checkpoints/borough_tips", store).outputMode("complete")
-    run(pace, writer, starting=stream_settings(spark, _SMALL_STATE))
-    if Files(spark).exists(result):
-        return spark.read.parquet(result)
-    return tip_measures_by_borough(empty_frame(spark, totals.schema), zones)
+def _add_once(table: KeyedTable, totals: DataFrame, batch_no: int, pace: Pace) -> None:
+    groups = [*table.keys, table.month_column]
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in groups]
+    table.upsert(totals, resolve=lambda both: both.groupBy(*groups).agg(*sums), name=f"batch-{batch_no}")
+    table.compact(least_changes=pace.compact_every)
 
 
 def _hourly_totals(trips: DataFrame) -> DataFrame:
-    # Watermarks need an instant. Reading the wall clock as UTC gives one without daylight-saving gaps.
+    # ``date_trunc`` would go by way of the session's time zone and its daylight-saving gaps.
+    hour_start = f"cast(to_date({YELLOW.pickup}) AS timestamp_ntz) + INTERVAL 1 HOUR * hour({YELLOW.pickup})"
     return (
-        trips.withColumn("instant", F.timestamp_seconds(epoch_seconds(YELLOW.pickup)))
-        .withWatermark("instant", _WATERMARK_DELAY)
-        .groupBy(F.window("instant", "1 hour"), "pulocationid")
+        trips.groupBy(F.expr(hour_start).alias("hour_start"), "pulocationid")
         .agg(F.count("*").alias("trips"), sum_or_zero(to_amount("total_amount")).alias("revenue"))
-        .selectExpr(
-            "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds(window.start) AS hour_start",
-            "pulocationid",
-            "trips",
-            "revenue",
-        )
+        .withColumn("pickup_month", month_start("hour_start"))
     )

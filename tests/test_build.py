@@ -2,13 +2,18 @@
 
 import pytest
 
+from fareline.errors import SPARK_ERRORS
 from fareline.feeds import FEEDS, FHV, GREEN, YELLOW
+from fareline.models.queries import fact_trips
 from fareline.plans.build import BuildFailed, build_models, define_views, revenue_from_files
 from fareline.plans.layouts import external_and_managed
+from fareline.reports.queries import payment_type_mix
+from fareline.sources.versions import VersionedTable
 from fareline.sources.warehouse import Warehouse
-from tests.comparing import data_files, rows_of
+from fareline.statements import statement
+from tests.comparing import assert_matches_sql, data_files, rows_of
 from tests.faults import failing_once
-from tests.records import raw, trip
+from tests.records import month, raw, trip
 
 
 def declare_sources(warehouse, data_dir, feeds=FEEDS):
@@ -21,11 +26,54 @@ def test_a_selected_model_is_built_with_or_without_what_it_reads(warehouse, awkw
     built = build_models(warehouse, ["fact_trips"], test_run=True)
     assert built.keys() == {"stg_green_trips", "stg_yellow_trips", "dim_zones", "fact_trips"}
     assert 0 < built["fact_trips"].count() <= 200
+    assert warehouse.exists("fact_trips_test") and not warehouse.exists("fact_trips")
+    build_models(warehouse, ["fact_trips"])
     assert list(build_models(warehouse, ["quarterly_revenue_yoy"], upstream=False)) == ["quarterly_revenue_yoy"]
     with pytest.raises(ValueError, match="no such model"):
         build_models(warehouse, ["fact_trip"])
 
 
+def test_reports_are_whole_and_current_whatever_was_built(spark, warehouse, zones):
+    def load_yellow(count):
+        trips = [trip("2019-01-05", vendorid=number, file_month=month("2019-01")) for number in range(count)]
+        warehouse.replace_table(YELLOW.table, raw(spark, YELLOW, *trips))
+
+    warehouse.replace_table(GREEN.table, raw(spark, GREEN))
+    load_yellow(150)
+    build_models(warehouse, ["fact_trips"], zone_lookup=zones, test_run=True)
+    assert rows_of(payment_type_mix(spark, warehouse.location), "trips") == [(150,)]
+    for _ in range(2):
+        assert fact_trips(spark, warehouse.location, warehouse).count() == 150
+    load_yellow(160)
+    assert rows_of(payment_type_mix(spark, warehouse.location), "trips") == [(160,)]
+
+
+@pytest.mark.parametrize("view", ["stg_green_trips", "stg_yellow_trips", "stg_fhv_trips", "dim_fhv_trips"])
+def test_another_session_reads_a_view_by_name(spark, warehouse, awkward_dir, view):
+    declare_sources(warehouse, awkward_dir)
+    build_models(warehouse, [view])
+    assert_matches_sql(spark.newSession().table(f"{warehouse.namespace}.{view}"), statement(view), awkward_dir)
+
+
+@pytest.mark.parametrize("replace", [Warehouse.replace_table, Warehouse.replace_managed_table])
+def test_a_failed_write_leaves_the_earlier_table_which_its_replacement_may_read(spark, warehouse, replace):
+    replace(warehouse, "numbers", spark.range(3))
+    with pytest.raises(SPARK_ERRORS):
+        replace(warehouse, "numbers", spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id"))
+    assert rows_of(warehouse.read("numbers")) == [(0,), (1,), (2,)]
+    for _ in range(2):
+        replace(warehouse, "numbers", warehouse.read("numbers").selectExpr("id * 2 AS id"))
+    assert rows_of(warehouse.read("numbers")) == [(0,), (4,), (8,)]
+
+
+@pytest.mark.parametrize(("finished", "rows"), [(False, 1), (True, 2)])
+def test_a_stop_while_switching_leaves_one_whole_version(spark, warehouse, finished, rows):
+    warehouse.replace_table("numbers", spark.range(1))
+    with failing_once(VersionedTable, "finish", after=finished), pytest.raises(InterruptedError):
+        warehouse.replace_table("numbers", spark.range(2))
+    assert warehouse.read("numbers").count() == rows
+
+
 def test_a_failed_model_stops_only_those_that_depend_on_it(warehouse, awkward_dir):
     declare_sources(warehouse, awkward_dir, [YELLOW, FHV])
     with pytest.raises(BuildFailed) as failure:
@@ -40,7 +88,7 @@ def test_a_catalog_that_forgot_its_tables_finds_them_and_their_views_again(spark
     build_models(warehouse, ["dim_zones"], zone_lookup=zones)
     reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
     assert define_views(reopened).keys() == {"fhv_trips", "taxi_zones", "dim_zones", "stg_fhv_trips", "dim_fhv_trips"}
-    assert rows_of(spark.table(reopened.view_name("dim_fhv_trips")), "pickup_borough") == [("North",)]
+    assert rows_of(spark.table(reopened.table_name("dim_fhv_trips")), "pickup_borough") == [("North",)]
 
 
 def test_files_to_report_survives_a_stop_and_counts_each_trip_in_its_own_quarter(inbox, warehouse, tmp_path):

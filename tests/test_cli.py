@@ -9,7 +9,8 @@ from fareline.cli import main
 from fareline.feeds import FHV, GREEN, YELLOW
 from fareline.named_queries import named_queries
 from fareline.plans.incremental import FactStore
-from tests.comparing import rows_of
+from fareline.plans.queries import vendors_in_dropoff_range
+from tests.comparing import data_files, rows_of
 from tests.records import csv_line, trip
 
 
@@ -42,15 +43,16 @@ def test_from_monthly_files_to_reports(fareline, spark, inbox, warehouse, zones,
     assert rows_of(warehouse.read("quarterly_revenue_yoy"), "revenue") == [(10,), (10,)]
 
     assert fareline("refresh-facts {namespace} {output} --compact") == 0
+    assert fareline("compact-facts {output}") == fareline("count-values {raw}") == 0
     assert rows_of(FactStore(f"{tmp_path}/output", zones).facts()) == rows_of(warehouse.read("fact_trips"))
     assert fareline("{save} query row_loss_funnel {data}") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "raw_rows", "kept") == [(1, 1)] * 3
     built = named_queries()["monthly_fare_percentiles_exact"](spark, warehouse.location)
-    assert not any("yellow_trips" in path for path in built.inputFiles())
+    assert not any("fact_trips" in path for path in built.inputFiles())
     assert rows_of(built, "service_type", "p90") == [("Green", 10.0), ("Yellow", 10.0)]
     assert fareline("query service_share_by_borough {data}") == 0
     capsys.readouterr()
-    assert fareline(f"sql 'SELECT pickup_zone FROM {warehouse.view_name('dim_fhv_trips')}' {{namespace}}") == 0
+    assert fareline(f"sql 'SELECT pickup_zone FROM {warehouse.table_name('dim_fhv_trips')}' {{namespace}}") == 0
     assert "Velmora Airport" in capsys.readouterr().out
 
 
@@ -59,9 +61,9 @@ def test_revenue_builds_on_a_backfill_of_capitalised_files(fareline, inbox, ware
         inbox.publish(YELLOW, name, trip(f"{name}-05", VendorID=1), vendorid=None, VendorID=pa.int64())
 
     publish("2019-01")
-    assert fareline("backfill {source} {raw} --spelled VendorID") == 1
+    assert fareline("backfill {source} {raw}") == 1
     publish("2020-01")
-    assert fareline("revenue {namespace} {source} {zones} {raw} --spelled VendorID") == 1
+    assert fareline("revenue {namespace} {source} {zones} {raw}") == 1
     assert rows_of(warehouse.read("quarterly_revenue_yoy"), "year", "growth") == [(2019, None), (2020, 0.0)]
 
 
@@ -78,6 +80,36 @@ def test_csv_commands_signal_refused_files(fareline, inbox, warehouse):
     assert rows_of(warehouse.read("bad")) == [("bad.csv.gz", 3, "field_count", "junk")]
 
 
+def test_a_source_without_usable_files_leaves_the_loaded_tables(fareline, spark, inbox, warehouse):
+    for name in ("trips", YELLOW.table):
+        warehouse.replace_table(name, spark.range(2))
+    loads = ("load-csv {zones}", "convert-csv {raw}")
+    for command in (*loads, "load-parquet"):
+        assert fareline(command + " {namespace} {source} --trip-table trips") == 1
+    assert fareline("load-sources {namespace} {raw}") == 1
+    # The line is deliberately damaged.
+    inbox.publish_csv("bad.csv.gz", "junk")
+    for command in loads:
+        assert fareline(command + " {namespace} {source} --trip-table trips") == 1
+    assert warehouse.read("trips").count() == warehouse.read(YELLOW.table).count() == 2
+
+
+def test_tables_are_created_once_and_asked_without_writing(fareline, spark, inbox, warehouse, tmp_path):
+    inbox.publish(YELLOW, "2024-03", trip("2024-03-02", fare_amount=-0.0), trip("2024-03-20", vendorid=2))
+    assert fareline("create-tables {namespace} {source} --trip-table recent") == 0
+    files = data_files(tmp_path / "warehouse")
+    assert fareline("{save} ask {namespace} --trip-table recent_by_dropoff --since 2024-03-01 --until 2024-03-15") == 0
+    answers = {"records": 2, "pickup_locations": 1, "zero_fares": 1, "vendor_in_range": 1}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/saved")) == sorted(answers.items())
+    assert rows_of(vendors_in_dropoff_range(spark, warehouse.location, warehouse, "recent_by_dropoff")) == [(1,)]
+    assert data_files(tmp_path / "warehouse") == files
+
+
+def test_a_stream_signals_only_the_files_that_this_run_refused(fareline, inbox):
+    inbox.publish(YELLOW, "2019-01", trip(None), vendorid=None)
+    assert [fareline("stream-files {source} {output}") for _ in range(2)] == [1, 0]
+
+
 @pytest.mark.parametrize("job", ["files", "editions", "facts {zones}", "tips {zones}", "revenue", "sessions"])
 def test_streams_end_when_no_file_is_waiting(fareline, job):
     assert fareline(f"stream-{job} {{source}} {{output}} --files-per-batch 2") == 0

@@ -82,6 +82,28 @@ def test_whole_files_load_or_fail_and_values_agree_with_the_csv_module(inbox, wa
     assert warehouse.read("trips").count() == len(good) + 2
 
 
+def test_a_cut_off_archive_is_reported_and_the_other_files_load(inbox, warehouse):
+    inbox.publish_csv("good.csv.gz", csv_line())
+    inbox.publish_csv("short.csv.gz", *[csv_line(extra=str(number)) for number in range(2000)])
+    archive = inbox.folder / "short.csv.gz"
+    archive.write_bytes(archive.read_bytes()[:-900])
+    outcomes = csv_loads.load_csv_tables(warehouse, inbox.path, "trips", inbox.zone_file(), "zones")
+    assert summary(outcomes) == [("good.csv.gz", "loaded", 1), ("short.csv.gz", "unreadable", 0)]
+    assert warehouse.read("trips").count() == 1
+
+
+def test_split_files_lose_only_their_header_and_are_stored_once(spark, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    inbox.publish_csv("a.csv", *[csv_line()] * 100, header=csv_line())
+    inbox.publish_csv("b.csv", *[csv_line()] * 70, "", "junk")
+    with csv_loads.sound_files(session, list_csv_files(session, inbox.path), YELLOW_CSV) as (trips, outcomes):
+        assert trips.count() == 100
+        work_dir = Path(trips.inputFiles()[0].removeprefix("file:")).parent.parent
+        assert {folder.name for folder in work_dir.iterdir()} == {"lines", "splits"}
+    assert outcomes[1].problem == "1 with a bad field_count, from line 73"
+
+
 def test_conversion_takes_only_sound_gzipped_files_and_replaces_earlier_output(inbox, warehouse, tmp_path):
     inbox.publish_csv("a.csv.gz", csv_line(), csv_line())
     inbox.publish_csv("b.csv.gz", csv_line())

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.feeds import YELLOW
+from fareline.models.serving import quarterly_revenue
 from fareline.models.tables import TripTables
 from fareline.operators.ranking import keep_greatest
 from fareline.plans.incremental import FactStore, upsert_trips
+from fareline.plans.queries import CORRECTED_FACTS_SQL, apply_corrections_to_facts, incremental_fact_refresh
 from fareline.sources.files import Files
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.ledger import MonthLedger
 from fareline.sources.scratch import small_frame
-from fareline.statements import statement
+from fareline.statements import filled, statement
 from tests.comparing import assert_matches_sql, data_files, plan_of, rows_of
 from tests.faults import failing_once
 from tests.records import month, raw, trip
@@ -101,6 +103,8 @@ def test_compaction_keeps_the_rows_and_ends_the_join(table):
     table.compact()
     assert versions_in(table.read()) == [(1, 2), (2, 1)]
     assert "Join" not in plan_of(table.read())
+    assert versions_in(table.spark.read.parquet(table.plain_folder())) == [(1, 2), (2, 1)]
+    assert len(table.superseded_folders()) == 3
     upsert(table, [(1, 3)])
     assert versions_in(table.read()) == [(1, 3), (2, 1)]
 
@@ -126,6 +130,40 @@ def test_refreshes_with_a_stop_between_equal_a_full_build(spark, awkward_dir, tm
     assert_matches_sql(store.facts(), statement("fact_trips"), awkward_dir)
 
 
+def test_a_corrected_or_emptied_month_gives_the_facts_of_a_full_build(spark, zones, tmp_path):
+    def edition(name, issue_no, **totals):
+        dated = {"file_month": month(name), "issue_no": issue_no}
+        return [trip(f"2019-01-0{day[-1]}", total_amount=total, **dated) for day, total in totals.items()]
+
+    def refreshed(*rows):
+        store.refresh({YELLOW: raw(spark, YELLOW, *january, *rows)})
+        return dict(rows_of(store.facts(), "day(pickup_datetime)", "total_amount"))
+
+    store, january = FactStore(str(tmp_path), zones), edition("2019-01", 1, day1=10.0, day2=10.0)
+    assert refreshed(*edition("2019-02", 1, day1=30.0, day3=30.0, day4=30.0)) == {1: 30, 2: 10, 3: 30, 4: 30}
+    corrected = edition("2019-02", 2, day2=20.0, day3=5.0)
+    with failing_once(MonthLedger, "record"), pytest.raises(InterruptedError):
+        refreshed(*corrected)
+    assert refreshed(*corrected) == {1: 10, 2: 20, 3: 5}
+    assert refreshed() == {1: 10, 2: 10}
+
+
+def test_corrections_reach_facts_and_report_also_after_a_stop(spark, awkward_dir, warehouse, tmp_path):
+    arguments = spark, awkward_dir, f"{tmp_path}/facts", warehouse
+    with failing_once(KeyedTable, "months_of"), pytest.raises(InterruptedError):
+        apply_corrections_to_facts(*arguments)
+    for _ in range(2):
+        facts = apply_corrections_to_facts(*arguments)
+        assert_matches_sql(facts, filled(CORRECTED_FACTS_SQL), awkward_dir)
+        assert rows_of(warehouse.read("quarterly_revenue_yoy")) == rows_of(quarterly_revenue(facts))
+
+
+def test_a_second_refresh_reports_the_same_gains(spark, awkward_dir, tmp_path):
+    incremental_fact_refresh(spark, awkward_dir, str(tmp_path))
+    again = incremental_fact_refresh(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(again, statement("incremental_fact_refresh"), awkward_dir)
+
+
 def test_a_higher_issue_replaces_a_trip_even_with_less_and_deletes_nothing(spark, tmp_path):
     first = raw(spark, YELLOW, trip("2019-01-01", issue_no=1), trip("2019-01-02", issue_no=1))
     second = raw(spark, YELLOW, trip("2019-01-01", issue_no=2, total_amount=None), trip("2019-01-03", issue_no=2))

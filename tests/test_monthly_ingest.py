@@ -4,18 +4,20 @@ from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from fareline.feeds import FHV, GREEN, YELLOW
 from fareline.ingest.backfill import backfill, landed_months
+from fareline.ingest.history import TripHistory
 from fareline.ingest.monthly import Status, check_files, ingest_months, ingest_new_editions, landing_report, raw_table
 from fareline.ingest.source_tables import load_source_tables
 from fareline.sources.ledger import MonthLedger
 from fareline.sources.monthly_table import MonthlyTable
 from tests.comparing import data_files, rows_of
 from tests.faults import failing_once
-from tests.records import month, trip
+from tests.records import csv_line, month, trip
 
 JANUARY, FEBRUARY, MARCH = (month(f"2019-0{number}") for number in (1, 2, 3))
 
@@ -44,10 +46,42 @@ def test_files_of_different_layouts_land_under_one_schema(spark, inbox, raw_dir)
     assert str(second).endswith("would be kept if declared as spellings: Airport_fee")
 
 
-def test_declared_spellings_are_matched(spark, inbox, raw_dir):
-    inbox.publish(YELLOW, "2019-01", trip("2019-01-01", VendorID=2), vendorid=None, VendorID=pa.int64())
-    ingest_months(spark, YELLOW.spelled("VendorID"), inbox.path, raw_dir, JANUARY, JANUARY)
-    assert rows_of(raw_table(spark, YELLOW, raw_dir).read(), "vendorid") == [(2.0,)]
+@pytest.mark.parametrize(
+    ("feed", "spellings"),
+    [
+        (YELLOW, "VendorID RatecodeID PULocationID DOLocationID"),
+        (GREEN, "VendorID RatecodeID PULocationID DOLocationID"),
+        (FHV, "dropOff_datetime PUlocationID DOlocationID SR_Flag Affiliated_base_number"),
+        (YELLOW.spelled("Airport_fee"), "VendorID Airport_fee"),
+    ],
+)
+def test_the_publishers_and_declared_spellings_keep_their_values(spark, inbox, raw_dir, feed, spellings):
+    record = trip("2019-01-01", feed, ratecodeid=2, sr_flag=1, affiliated_base_number="B002", airport_fee=1.25)
+    path, names = inbox.publish(feed, "2019-01", record), {name.lower(): name for name in spellings.split()}
+    pq.write_table(pq.read_table(path).rename_columns(names), path)
+    ingest_months(spark, feed, inbox.path, raw_dir, JANUARY, JANUARY)
+    assert rows_of(raw_table(spark, feed, raw_dir).read(), *names) == [tuple(record[name] for name in names)]
+
+
+def test_a_file_without_its_sender_is_refused_and_taken_by_a_later_backfill(spark, inbox, raw_dir):
+    feed = replace(YELLOW, last_month=JANUARY)
+    inbox.publish(YELLOW, "2019-01", trip("2019-01-01", VENDORID=2), vendorid=None, VENDORID=pa.int64())
+    (refused,) = backfill(spark, inbox.path, raw_dir, [feed])
+    assert (refused.status, refused.error) == (Status.REFUSED, "no column vendorid")
+    assert statuses(backfill(spark, inbox.path, raw_dir, [feed.spelled("VENDORID")])) == [Status.LANDED]
+
+
+def test_the_history_gains_a_charge_and_replaces_one_delivery_at_a_time(spark, inbox, tmp_path):
+    history = TripHistory(spark, f"{tmp_path}/history")
+    inbox.publish_csv("a.csv", csv_line())
+    history.load_csv("csv", f"{inbox.path}/a.csv")
+    untouched = data_files(history.path)
+    for pickups in (["2024-01-05", None], ["2024-02-05"]):
+        inbox.publish(YELLOW, "2024-01", *[trip(pickup, toll_fee=0.75) for pickup in pickups], toll_fee=pa.float64())
+        history.load_parquet("newer", inbox.path, new_charges=["toll_fee"])
+    rows = rows_of(TripHistory(spark, history.path).read(), "delivery", "pickup_month", "toll_fee")
+    assert rows == [("csv", month("2021-01"), None), ("newer", month("2024-02"), 0.75)]
+    assert untouched.items() <= data_files(history.path).items()
 
 
 def test_refused_unreadable_and_missing_months_do_not_stop_the_others(spark, inbox, raw_dir):
@@ -123,6 +157,6 @@ def test_source_tables_are_replaced_and_exist_even_without_files(spark, inbox, r
     ingest_new_editions(spark, YELLOW, inbox.path, raw_dir)
     for _ in range(2):
         assert rows_of(load_source_tables(warehouse, raw_dir)) == [("yellow", JANUARY, 2, None, None)]
-    assert warehouse.read(FHV.table).columns == FHV.table_columns
+    assert warehouse.read(FHV.table).columns == [*FHV.schema.names, "issue_no", "file_month"]
     columns = spark.catalog.listColumns(warehouse.table_name(YELLOW.table))
     assert [column.name for column in columns if column.isPartition] == ["file_month"]

@@ -13,7 +13,7 @@ from fareline.models.tables import TripTables
 from fareline.named_queries import named_queries
 from fareline.plans import layouts
 from fareline.plans.queries import trip_location_columns, trip_record_count
-from tests.comparing import data_files, plan_of, rows_of
+from tests.comparing import plan_of, rows_of
 from tests.records import raw, trip
 
 
@@ -32,6 +32,13 @@ def test_counts_and_projections_read_only_what_they_need(spark, sample_dir):
     assert "ReadSchema: struct<pulocationid:bigint>" in plan_of(one_column)
 
 
+def test_zero_fares_of_either_sign_pass_the_pushed_filter(spark, inbox):
+    for name, fare in {"2024-01": 0.0, "2024-02": -0.0, "2024-03": 1e-300}.items():
+        inbox.publish(YELLOW, name, *[trip(None, fare_amount=each) for each in (fare, float("nan"), None, -1.0)])
+    found = layouts.zero_fares(spark.read.parquet(inbox.path))
+    assert "GreaterThan(fare_amount" in plan_of(found) and found.count() == 2
+
+
 def test_revenue_pushes_its_dates_into_the_scans_and_skips_unneeded_tie_breakers(revenue_plan):
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in revenue_plan
     assert "LessThan(lpep_pickup_datetime" in revenue_plan
@@ -67,9 +74,9 @@ def test_partitioned_table_keeps_all_rows_groups_vendors_and_prunes_dates(spark,
     table = layouts.partition_by_dropoff(warehouse, plain, "by_date")
     assert rows_of(table, *plain.columns) == rows_of(plain)
 
-    busy_day = data_files(Path(warehouse.location.removeprefix("file:")) / "by_date" / "dropoff_date=2024-04-01")
-    vendors = [vendor for path in sorted(busy_day) for vendor in pq.ParquetFile(path).read()["vendorid"].to_pylist()]
-    assert len(busy_day) > 1 and vendors == sorted(vendors)
+    busy_day = list(Path(warehouse.location.removeprefix("file:")).rglob("dropoff_date=2024-04-01/*.parquet"))
+    vendors = [pq.ParquetFile(path).read()["vendorid"].to_pylist() for path in busy_day]
+    assert sum(map(len, vendors)) == 300 and all(of_file == sorted(of_file) for of_file in vendors)
 
     # Deliberately corrupted: the range query must not open these files.
     for path in busy_day:

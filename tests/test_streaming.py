@@ -1,23 +1,23 @@
 """The streaming jobs, fed file by file and stopped between storing a batch and committing it."""
 
 from datetime import datetime
-from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fareline.errors import CheckFailed
 from fareline.feeds import FHV, GREEN, YELLOW
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.monthly_table import MonthlyTable
-from fareline.streaming.arrivals import Pace, on_time
+from fareline.streaming.arrivals import Pace, on_time, refused_files
 from fareline.streaming.facts import keep_facts_current
 from fareline.streaming.landing import edition_totals, keep_newest_editions, land_arriving_files
 from fareline.streaming.sessions import keep_base_sessions
 from fareline.streaming.totals import keep_borough_tips, keep_hourly_revenue
-from tests.comparing import data_files, rows_of
+from tests.comparing import data_files, plan_of, rows_of
 from tests.faults import failing_once
-from tests.records import ZONES, month, raw, trip
+from tests.records import month, raw, trip
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 JANUARY, FEBRUARY = month("2019-01"), month("2019-02")
@@ -45,6 +45,20 @@ def test_each_file_lands_once_with_its_repeats_and_corrections_do_not_double_it(
         assert rows_of(landed, "file_month", "pulocationid") == [(JANUARY, 1.0), (FEBRUARY, 1.0), (FEBRUARY, 1.0)]
 
 
+def test_files_of_other_layouts_are_conformed_or_set_aside_while_the_others_land(spark, inbox, output):
+    inbox.publish(YELLOW, "2019-01", trip(None))
+    inbox.publish(YELLOW, "2019-02", trip(None, VendorID=2), vendorid=None, VendorID=pa.int64(), new_fee=pa.float64())
+    inbox.publish(YELLOW, "2019-03", trip(None, pulocationid=1.5), pulocationid=pa.float64())
+    inbox.publish(YELLOW, "2019-04", trip(None), vendorid=None)
+    # Deliberately corrupted for the test.
+    inbox.publish(YELLOW, "2019-05").write_bytes(b"not parquet")
+    for _ in range(2):
+        landed = land_arriving_files(spark, YELLOW, inbox.path, output)
+        assert rows_of(landed, "file_month", "vendorid") == [(JANUARY, 1.0), (FEBRUARY, 2.0)]
+    lossy, keyless, damaged = (reason for _, reason in rows_of(refused_files(spark, output), "file_name", "reason"))
+    assert (lossy, keyless) == ("a cast would change pulocationid", "no column vendorid") and "READ_FILE" in damaged
+
+
 def test_the_highest_issue_is_kept_whole_whatever_the_order_and_batching(spark, inbox, output):
     inbox.publish(YELLOW, "2019-01", trip(None, total_amount=1.0))
     inbox.publish(YELLOW, "2019-02", trip(None, total_amount=None))
@@ -89,9 +103,14 @@ def test_a_wrong_clock_is_set_aside_and_makes_no_other_row_late(spark, inbox, ou
     ]
     assert rows_of(spark.read.parquet(f"{output}/set_aside"), YELLOW.pickup) == [(None,), (datetime(2058, 1, 1),)]
 
-    inbox.publish(YELLOW, "2019-01", trip("2019-01-05"))
-    with pytest.raises(CheckFailed, match="watermark"):
-        keep_hourly_revenue(spark, inbox.path, output)
+
+def test_months_out_of_order_all_count_also_after_a_restart_and_a_compaction(spark, inbox, output):
+    for name in ("2019-04", "2019-05", "2019-01"):
+        inbox.publish(YELLOW, name, trip(f"{name}-05"))
+    for _ in range(2):
+        totals = keep_hourly_revenue(spark, inbox.path, output, Pace(files_per_batch=1, compact_every=2))
+        assert rows_of(totals, "month(hour_start)", "trips") == [(1, 1), (4, 1), (5, 1)]
+    assert "Join" not in plan_of(totals)
 
 
 def test_tip_measures_are_ratios_over_all_rows_so_far(spark, inbox, zones, output):
@@ -103,14 +122,11 @@ def test_tip_measures_are_ratios_over_all_rows_so_far(spark, inbox, zones, outpu
     assert rows_of(tips) == [(None, None, 0.0, 1), ("North", 0.1667, 0.3333, 3)]
 
 
-def test_small_state_takes_few_partitions_and_leaves_the_session_as_it_was(spark, inbox, output):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 500)
-    settings = session.conf.getAll
+def test_a_stream_never_changes_a_setting_of_the_session(spark, inbox, zones, output):
     inbox.publish(YELLOW, "2019-01", trip(None))
-    keep_borough_tips(session, inbox.path, session.createDataFrame(ZONES), output)
-    assert len(list(Path(output).glob("checkpoints/borough_tips/state/0/[0-9]*"))) == 8
-    assert session.conf.getAll == settings
+    with patch.object(type(spark.conf), "set") as changed:
+        keep_borough_tips(spark, inbox.path, zones, output)
+    changed.assert_not_called()
 
 
 def test_a_late_pickup_joins_two_sessions_once(spark, inbox, output):
