@@ -100,11 +100,14 @@ class Warehouse:
         return self.spark.table(self.table_name(name))
 
     def replace_managed_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table whose files the catalog owns, and return it. A failed write changes nothing."""
+        """Create or replace a table whose files the catalog owns, and return it. A failed write changes nothing.
+
+        A catalog cannot take over the files of a table that it has forgotten, so such a one is replaced like any other.
+        """
         table, draft = self.table_name(name), self.table_name(f"{name}_draft_{uuid.uuid4().hex[:12]}")
+        if self.exists(name) and self.spark.catalog.getTable(table).tableType != "MANAGED":
+            return self.replace_table(name, rows)
         rows.write.format("parquet").saveAsTable(draft)
-        if not self.spark.catalog.tableExists(table) and self._files.exists(f"{self.location}/{plain_name(name)}"):
-            raise FileExistsError(f"the catalog does not own the files of {table}; the new rows are in {draft}")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
         return self.spark.table(table)

@@ -67,10 +67,10 @@ def follow(
     would double it, so they are taken only with ``reissues``. See also ``refused_files``.
     """
 
-    def on_batch(batch: DataFrame, batch_no: int) -> None:
-        paths, rows, refusals = [path for (path,) in batch.collect()], {}, {}
+    def take(paths: Sequence[str], batch_no: int, read_through: bool) -> None:
+        rows, refusals = {}, {}
         for feed in feeds:
-            rows[feed], refused = _conformed(spark, feed, paths)
+            rows[feed], refused = _conformed(spark, feed, paths, read_through)
             refusals |= refused
         if refusals:
             log.warning("%s refused %s", job, refusals)
@@ -78,6 +78,15 @@ def follow(
             stored(report, f"{output_dir}/refused_files/job={job}/batch_no={batch_no}")
         store(rows, batch_no)
 
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        paths = [path for (path,) in batch.collect()]
+        try:
+            take(paths, batch_no, read_through=False)
+        except SPARK_ERRORS as error:
+            if not file_error(error):
+                raise
+            take(paths, batch_no, read_through=True)
+
     # By default Spark silently skips files whose modification time is a week behind the newest.
     reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
     if pace.files_per_batch:
@@ -115,14 +124,19 @@ def on_time(pickup: str) -> Column:
     return F.expr(f"coalesce(file_month IN ({earliest}, {latest}), false)")
 
 
-def _conformed(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """The rows of the feed's acceptable files among the paths, and why each other file is refused."""
+def _conformed(
+    spark: SparkSession, feed: Feed, paths: Sequence[str], read_through: bool
+) -> tuple[DataFrame, dict[str, str]]:
+    """The rows of the feed's acceptable files among the paths, and why each other file is refused.
+
+    Damage behind a sound footer shows only if the files are ``read_through``.
+    """
     parts = defaultdict(list)
     for path in paths:
         if name := edition_name(feed, path):
             parts[name].append(path)
     layouts, refused = defaultdict(list), {}
-    verdicts = side_by_side(spark, lambda own: _layout_or_reason(spark, feed, own), parts.values())
+    verdicts = side_by_side(spark, lambda own: _layout_or_reason(spark, feed, own, read_through), parts.values())
     for name, verdict in zip(parts, verdicts, strict=True):
         if isinstance(verdict, StructType):
             layouts[verdict] += parts[name]
@@ -133,10 +147,12 @@ def _conformed(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> tuple[D
     return union_all(rows or [empty_frame(spark, arrival_schema(feed))]), refused
 
 
-def _layout_or_reason(spark: SparkSession, feed: Feed, parts: Sequence[str]) -> StructType | str:
+def _layout_or_reason(spark: SparkSession, feed: Feed, parts: Sequence[str], read_through: bool) -> StructType | str:
     try:
-        layout = spark.read.option("mergeSchema", True).parquet(*map(literal_pattern, parts)).schema
-        if layout == feed.published_schema:
+        file = spark.read.option("mergeSchema", True).parquet(*map(literal_pattern, parts))
+        if read_through:
+            file.write.format("noop").mode("overwrite").save()
+        if (layout := file.schema) == feed.published_schema:
             return layout
         rows = scan_files(spark, feed, layout, parts)
         if lacking := feed.lacking_keys(rows.columns):

@@ -113,6 +113,9 @@ def test_external_data_stays_in_place_and_managed_data_is_never_dropped_for_it(s
     assert spark.catalog.getTable(warehouse.table_name("trips")).tableType == "MANAGED"
     with pytest.raises(ValueError, match="not an external table"):
         warehouse.replace_external_table("trips", pattern)
+    inbox.publish(YELLOW, "2024-03", trip(None))
+    forgetful = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
+    assert rows_of(external_and_managed(forgetful, pattern, "trips")) == [("external", 4), ("managed", 4)]
 
 
 def test_names_cannot_reach_outside_the_namespace(warehouse, zones):

@@ -52,11 +52,14 @@ def test_files_of_other_layouts_are_conformed_or_set_aside_while_the_others_land
     inbox.publish(YELLOW, "2019-04", trip(None), vendorid=None)
     # Deliberately corrupted for the test.
     inbox.publish(YELLOW, "2019-05").write_bytes(b"not parquet")
+    with inbox.publish(YELLOW, "2019-06", trip(None)).open("r+b") as sound_footer:
+        sound_footer.write(b"\xff" * 100)
     for _ in range(2):
         landed = land_arriving_files(spark, YELLOW, inbox.path, output)
         assert rows_of(landed, "file_month", "vendorid") == [(JANUARY, 1.0), (FEBRUARY, 2.0)]
-    lossy, keyless, damaged = (reason for _, reason in rows_of(refused_files(spark, output), "file_name", "reason"))
-    assert (lossy, keyless) == ("a cast would change pulocationid", "no column vendorid") and "READ_FILE" in damaged
+    lossy, keyless, *damaged = (reason for _, reason in rows_of(refused_files(spark, output), "file_name", "reason"))
+    assert (lossy, keyless) == ("a cast would change pulocationid", "no column vendorid")
+    assert ["READ_FILE" in reason for reason in damaged] == [True, True]
 
 
 def test_the_highest_issue_is_kept_whole_whatever_the_order_and_batching(spark, inbox, output):
