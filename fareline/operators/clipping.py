@@ -51,7 +51,7 @@ def _clip_bands(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataFram
         F.sum(exact * exact * F.col("count")).alias("squares"),
     )
     so_far = Window.partitionBy(*keys).orderBy("low")
-    running = bands.select(*keys, F.struct("low", "high", *[F.sum(n).over(so_far).alias(n) for n in _SUMS]).alias("band"))
+    running = bands.withColumn("band", F.struct("low", "high", *[F.sum(n).over(so_far).alias(n) for n in _SUMS]))
     groups = running.groupBy(*keys).agg(F.sort_array(F.collect_list("band")).alias("bands"))
     return checkpointed(groups.withColumn("outcome", _clip(F.col("bands"), sigmas)).select(*keys, "outcome.*"))
 
@@ -63,11 +63,12 @@ def _clip(group: Column, sigmas: int) -> Column:
         lows, highs = lows.to_numpy(), highs.to_numpy()
 
         def clip_group(start: int, end: int) -> tuple:
-            first, rows = start, running[0][end - 1].as_py()
+            def before(sums: pa.Array, band: int) -> int:
+                return int(sums[band - 1].as_py()) if band > start else 0
+
+            first, rows = start, before(running[0], end)
             while True:
-                count, total, squares = (
-                    int(sums[end - 1].as_py()) - int(sums[first - 1].as_py() if first > start else 0) for sums in running
-                )
+                count, total, squares = (before(sums, end) - before(sums, first) for sums in running)
                 reach = math.isqrt(sigmas**2 * (count * squares - total**2))
                 low, high = -((reach - total) // count), (total + reach) // count
                 settled = bool(low <= lows[first] and highs[end - 1] <= high)

@@ -151,5 +151,6 @@ def test_order_of_rows(results, name):
 
 
 def test_the_most_tipped_boroughs_are_shown_first(spark, sample_dir):
-    shares = [row.prop_trips_w_tips for row in named_queries()["tipped_trip_share_by_borough"](spark, sample_dir).collect()]
+    shown = named_queries()["tipped_trip_share_by_borough"](spark, sample_dir).collect()
+    shares = [row.prop_trips_w_tips for row in shown]
     assert len(set(shares)) > 3 and shares == sorted(shares, reverse=True)
