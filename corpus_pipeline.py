@@ -10,6 +10,8 @@ of the rows that share one, go with the near duplicates. No documents give no pi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +36,12 @@ def near_duplicate_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document has. A document that had no others stays, without words."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    rows = remove_repeated_passages(wrapped).select(F.col("row").withField("text", F.col("text")).alias("row"))
-    return _recounted(rows.select("row.*"))
+    return _rewritten(docs, remove_repeated_passages)
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker."""
-    return _recounted(redact_secrets(docs))
+    return _rewritten(docs, redact_secrets)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date, if the documents have it."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents with the texts that an operator makes of theirs, and ``n_chars`` anew where the length changed."""
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    wrapped = docs.select("doc_id", "text", F.length("text").alias("earlier_length"), other_columns)
+    row, length = F.col("row").withField("text", F.col("text")), F.length("text")
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(length != F.col("earlier_length"), length).otherwise(row["n_chars"]))
+    return operator(wrapped).select(row.alias("row")).select("row.*")
