@@ -77,7 +77,8 @@ class Trainer:
     """Improves its own copy of a model with Adam, inside one task."""
 
     def __init__(self, model: LogBilinear, learning_rate: float, seed: tuple[int, ...]) -> None:
-        self.model = replace(model, weights=model.weights.copy())
+        # An unpickled array has a copy of its dtype, with which ``np.add.at`` is many times slower.
+        self.model = replace(model, weights=model.weights.view(model.weights.dtype.type).copy())
         self.symbols_seen = 0
         self._learning_rate = learning_rate
         self._random = np.random.default_rng(seed)
