@@ -130,7 +130,8 @@ class _Merger:
         for letter in filter(str.isalpha, map(chr, range(_LETTERS_BELOW))):
             symbols = "".join(_pieces(tokenizer, letter))
             stays_in_word = _pieces(tokenizer, f"{letter}a{letter}") == [f"{symbols}a{symbols}"]
-            if stays_in_word and len(symbols) in (1, 2) and all({each, each + suffix} <= ids.keys() for each in symbols):
+            is_known = all(each in ids and each + suffix in ids for each in symbols)
+            if stays_in_word and is_known and len(symbols) in (1, 2):
                 self.letters += letter
                 self._spellings[ord(letter), : len(symbols)] = [ids[each] for each in symbols]
                 self._at_word_end[ids[symbols[-1]]] = ids[symbols[-1] + suffix]

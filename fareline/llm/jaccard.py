@@ -35,7 +35,8 @@ class JaccardJoin:
 
     A to Z are lower-cased. A text with fewer words has them all as its one shingle. A null or wordless text has none
     and links with nothing. Rows without ``doc_id`` are left out. Rows that share one each have their own set and row
-    of results, and a link names only the id. Other columns are ignored.
+    of results, and a link names only the id. Other columns are ignored. A very long text is one block of its own size,
+    and no rows give no results.
 
     ``members`` has each row's ``doc_id``, ``n_shingles`` and ``representative_id``, the smallest id with the same set.
     """
@@ -69,7 +70,8 @@ class JaccardJoin:
 
         Near copies of one text have links in the square of their number. ``components`` does without most of them.
         """
-        return self._verified(self._pairs_across(self._postings(self._sets.withColumn("component_id", F.col("doc_id")))))
+        each_alone = self._sets.withColumn("component_id", F.col("doc_id"))
+        return self._verified(self._pairs_across(self._postings(each_alone)))
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``, the smallest id that links lead to.
@@ -151,7 +153,8 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Rows without ``doc_id`` are left out. Of rows that share one, that with the greatest text stays.
+    Rows without ``doc_id`` are left out. Of rows that share one, that with the greatest text stays. Null and
+    wordless texts all stay, as they link with nothing. All else is as in ``JaccardJoin``.
     """
     components = JaccardJoin(docs, shingle_words, threshold).components()
     firsts = docs.join(components.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
@@ -184,7 +187,7 @@ def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction, orders: int)
 
         kept = (holders > 1) & linkable[rows]
         rows, shingles, holders, bounds = rows[kept], shingles[kept], holders[kept], bounds_of(n_shared * linkable)
-        prefix_places = ranges(bounds[:-1], prefix_sizes)
+        prefix_places, prefix_bounds = ranges(bounds[:-1], prefix_sizes), bounds_of(prefix_sizes)
         prefixes = [shingles[_in_order(rows, shingles, holders, order)[prefix_places]] for order in range(orders)]
         own_marks = np.where(n_shared < sizes, mixed(block.doc_ids) + mixed(sizes, seed=1), np.uint64(0))
         return {
@@ -193,7 +196,7 @@ def _ordered_sets(blocks: Blocks, width: int, threshold: Fraction, orders: int)
             "n_shared": n_shared,
             "digest": pc.if_else(linkable, _digests(shingles, bounds, own_marks), None),
             "shared": as_lists(shingles.view(np.int64), bounds),
-            **{f"prefix_{n}": as_lists(each.view(np.int64), bounds_of(prefix_sizes)) for n, each in enumerate(prefixes)},
+            **{f"prefix_{n}": as_lists(each.view(np.int64), prefix_bounds) for n, each in enumerate(prefixes)},
         }
 
     prefix_columns = ", ".join(f"prefix_{order} array<long>" for order in range(orders))

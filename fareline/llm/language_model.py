@@ -126,7 +126,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A row per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of counts alone, each plus
-    one. A null text is an end alone. Null and repeated ids are returned as they come. Other columns are ignored.
+    one. A null text is an end alone. Null and repeated ids are returned as they come. Other columns are ignored,
+    and no rows give none.
     """
     lexicon, network = model.lexicon, model.network
 

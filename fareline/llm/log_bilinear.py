@@ -36,7 +36,8 @@ class LogBilinear:
 
     def parts(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of flat weights: the symbols' vectors, the stacked maps of the context positions, and the biases."""
-        vectors, maps, biases = np.split(weights, [(len(self.frequencies) + 1) * self.dimension, -len(self.frequencies)])
+        symbols = len(self.frequencies)
+        vectors, maps, biases = np.split(weights, [(symbols + 1) * self.dimension, -symbols])
         return vectors.reshape(-1, self.dimension), maps.reshape(-1, self.dimension), biases
 
     def contexts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -24,7 +24,8 @@ from fareline.sources.scratch import checkpointed
 
 # A node is a distinct vector of the shard; ``copies`` tells how many of the ``vec_ids`` belong to each.
 _INDEX = (
-    "shard long, vectors array<double>, vec_ids array<long>, copies array<int>, layer_sizes array<int>, links array<int>"
+    "shard long, vectors array<double>, vec_ids array<long>, copies array<int>, "
+    "layer_sizes array<int>, links array<int>"
 )
 _MATCHES = "query_id long, vec_id long, score double"
 _SEARCHED_AT_ONCE = 256

@@ -58,7 +58,8 @@ def pack_documents(
     or sentence, or at even steps within a sentence longer than a sixteenth of a sequence.
 
     A null or empty text is ``end_id`` alone, and a long one runs over many sequences. Rows without ``doc_id`` are left
-    out. Rows that share one are all packed, in the order of their texts. Other columns are ignored.
+    out. Rows that share one are all packed, in the order of their texts. Other columns are ignored, and no rows give
+    no sequences.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

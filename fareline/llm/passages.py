@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareline.llm.arrays import laid_out, ranges, rows_of, run_starts, split_ranges
 from fareline.llm.blocks import BLOCK_BYTES, Block, Blocks
@@ -45,13 +46,14 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, block_byte
     names. A removed word takes the white space after it along; all other white space stays.
 
     Null, empty and short texts are unchanged, and a long one is one block of its own size. Rows without ``doc_id`` are
-    left out. Rows that share one remove nothing from each other.
+    left out. Rows that share one remove nothing from each other. No rows give none.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     blocks = Blocks(docs, block_bytes)
+    # Both uses of the proposals read all columns of this shuffle, so that Spark computes them once.
     wanted = _proposed_passages(blocks, window_words).repartition("block")
-    places = wanted.select(*_PLACE, "block").groupBy(*_PLACE).agg({"block": "count"})
+    places = wanted.groupBy(*_PLACE).agg(F.count("block").alias("blocks_asking"))
     confirmed = blocks.apply_with(
         places.withColumn("block", blocks.block_of("source_id")),
         _passages_at,

@@ -27,8 +27,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 30
     The examples are drawn by a hash of their id. Null and other labels, labels without a document and ids with both
     labels are ignored. Of rows that share an id, one is an example. Without examples every score is one half.
     """
-    verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    usable = checkpointed(verdicts.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi"))
+    marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    usable = checkpointed(marks.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi"))
     # Thinning them first spares the limit a full sample from every partition.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
     thinned = usable.where(draw * usable.count() < 2 * max_examples)
@@ -46,13 +46,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 30
     )
     one_per_id = examples.groupBy("doc_id").agg(F.max(F.struct("label", *STATISTICS)).alias("example"))
     table = one_per_id.select("doc_id", "example.*").toArrow().sort_by("doc_id")
-    return fit_boosted_trees(np.column_stack([table[name].to_numpy() for name in STATISTICS]), table["label"].to_numpy())
+    features = np.column_stack([table[name].to_numpy() for name in STATISTICS])
+    return fit_boosted_trees(features, table["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Every row with ``score``, the chance that its text is good, in place of any column of that name.
 
-    Only ``text`` is read, so equal texts score alike. A null text scores as an empty one.
+    Only ``text`` is read, however long, so equal texts score alike. Null scores as empty, and no rows give none.
     """
 
     @F.arrow_udf("double")
@@ -65,6 +66,6 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, model: BoostedTrees, threshold: float = 0.5) -> DataFrame:
-    """The rows that score ``threshold`` or more, unchanged."""
+    """The rows that score ``threshold`` or more by ``score_quality``, with all their columns unchanged."""
     scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("score") >= threshold).select("row.*")

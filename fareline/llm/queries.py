@@ -80,8 +80,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), _fold(7) == 2
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scored = score_texts(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = score_texts(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ class Rule(NamedTuple):
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -64,14 +65,17 @@ def find_secrets(text: Column, false_discovery_rate: float = 0.05, min_random_le
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Every row with the ``secrets`` of its text, in place of any column of that name. Only ``text`` is read."""
+    """Every row with the ``secrets`` of its text, in place of any column of that name.
+
+    Only ``text`` is read, however long, so null and repeated ids make no difference. No rows give none.
+    """
     return docs.withColumn("secrets", find_secrets(F.col("text"), false_discovery_rate))
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
     """Every row with a marker for each secret in ``text``, and one for secrets that overlap or touch.
 
-    Texts without secrets, null ones and all other columns are unchanged.
+    Texts without secrets, null ones and all other columns are unchanged. Rows fare as in ``scan_secrets``.
     """
     text = F.col("text").cast("string")
 

@@ -45,7 +45,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, block_byte
     U+FFFD for what is left of a character that was cut through.
 
     Null, empty and short texts are unchanged, and a long one is one block of its own size. Rows without ``doc_id`` are
-    left out. Rows that share one follow each other in the order of their texts.
+    left out. Rows that share one follow each other in the order of their texts. No rows give none.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

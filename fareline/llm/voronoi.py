@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _ROWS_AT_ONCE = 1024
 
 
 def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """The rows with ``floor(scale * x)`` for each component of ``embedding``, or null where that is no 64-bit integer."""
+    """The rows with ``floor(scale * x)`` for each component of ``embedding``, or null where that fits no bigint."""
     whole = f"transform(embedding, x -> if(abs(double(x) * {scale}) < 9e18, floor(double(x) * {scale}), NULL))"
     return vectors.withColumn("embedding", F.expr(whole))
 
@@ -53,7 +54,8 @@ def top_inner_products(
     Both sides have integer vectors, and scores are exact. Ties go to the smaller id; with fewer candidates, all are
     returned. A row takes no part if its id, its vector or a component is null, if its length is not the commonest one
     of the data, or if its squared norm is 2**62 or more. Of rows that share an id, the greatest vector counts. Other
-    columns are ignored. No more than ``pivots * (k + 2)`` vectors are collected and sent to all tasks.
+    columns are ignored, and an empty side gives no rows. No more than ``pivots * (k + 2)`` vectors are collected and
+    sent to all tasks.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -67,9 +69,8 @@ def top_inner_products(
 
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
     innermost = data.withColumn("place", place).where(F.col("place") <= k + 1).toArrow()
-    queries = checkpointed(
-        map_batches(queries, lambda batches: (cells.bounded(each, innermost, k) for each in _in_pieces(batches)), _BOUNDED)
-    )
+    bounded = partial(cells.bounded, innermost=innermost, k=k)
+    queries = checkpointed(map_batches(queries, lambda batches: map(bounded, _in_pieces(batches)), _BOUNDED))
     tiling = _Tiling.of(cells, queries, data, tile_queries, tile_rows)
 
     # A tile is far more work than its bytes suggest, so adaptive execution is not left to merge the tasks.
@@ -77,7 +78,8 @@ def top_inner_products(
     asking = map_batches(queries, tiling.dealt_queries, f"{_BOUNDED}, tile long").repartition(tasks, "tile")
     asked = map_batches(data, tiling.dealt_data, f"{_LOCATED}, tile long").repartition(tasks, "tile")
     tiles = asking.groupBy("tile").cogroup(asked.groupBy("tile"))
-    return merged_matches(tiles.applyInArrow(lambda one, other: table_of(cells.solved(one, other, k), schema), _MATCHES), k)
+    matches = tiles.applyInArrow(lambda one, other: table_of(cells.solved(one, other, k), schema), _MATCHES)
+    return merged_matches(matches, k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

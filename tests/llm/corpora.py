@@ -18,7 +18,8 @@ ODD_TEXTS = (
     "one",
     "ONE",
     "two  words\n",
-    "É é İ ΟΔΟΣ é 中文 😀 a b \x1c \x00 ﻿ it's I'LL 12.5% <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>",
+    "É é İ ΟΔΟΣ e\u0301 中文 😀 a\u00a0b \x1c \x00 \ufeff",
+    "it's I'LL 12.5% <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>",
     "ha " * 400,
     "ha " * 90 + "end",
     "a" * 101,

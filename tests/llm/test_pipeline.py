@@ -32,7 +32,8 @@ def source(sample_dir, sample_corpus, tmp_path_factory):
         None: leaking,
     }
     table = pq.read_table(f"{sample_dir}/documents.parquet")[:500]
-    rows = [{"doc_id": doc_id, "text": " ".join(text)} for doc_id, text in planted.items()]
+    joined = {doc_id: " ".join(text) for doc_id, text in planted.items()}
+    rows = [{"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in joined.items()]
     table = pa.concat_tables([table, pa.Table.from_pylist([*rows, rows[0], {"doc_id": BLANK}], table.schema)])
     for clashing in ("score", "row", "n_removed", "block"):
         table = table.append_column(clashing, pa.array(["own"] * len(table)))
@@ -56,7 +57,7 @@ def texts(stages):
 def test_all_stages_but_the_last_return_the_columns_that_they_got(spark, source, stages):
     for stage in stages[:-1]:
         assert stage.dtypes == spark.read.parquet(f"{source}/documents.parquet").dtypes
-    assert set(rows_of(stages[3], "score", "row", "n_removed", "n_chars = length(text)")) == {(*["own"] * 3, True)}
+    assert set(rows_of(stages[3], "score", "row", "n_removed", "n_chars <=> length(text)")) == {(*["own"] * 3, True)}
 
 
 def test_junk_goes_and_clean_documents_stay(texts):
@@ -74,7 +75,8 @@ def test_repeated_passages_are_cut_from_later_documents(texts):
     removed = brute_force.repeated_words(list(texts[1].items()))
     assert sum(removed[QUOTING]) >= 60
     for doc_id, text in texts[1].items():
-        assert brute_force.words_of(texts[2][doc_id]) == brute_force.unflagged(brute_force.words_of(text), removed[doc_id])
+        kept = brute_force.unflagged(brute_force.words_of(text), removed[doc_id])
+        assert brute_force.words_of(texts[2][doc_id]) == kept
 
 
 def test_secrets_are_redacted(texts):

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareline.llm import queries
-from tests.comparing import rows_of, run_all
+from fareline.statements import statement
+from tests.comparing import connect, rows_of, run_all
 from tests.llm import brute_force
 
 SCHEMAS = {
@@ -134,6 +135,11 @@ def test_repeated_substring_removal(result, sample_corpus):
         assert found == (doc_id, len(flags), sum(flags), len(brute_force.runs_of(flags)), digest(kept))
 
 
+@pytest.mark.parametrize("name", ["exact_top_matches", "repeated_passage_removal"])
+def test_query_matches_its_statement(result, sample_dir, name):
+    assert result(name) == sorted(connect(sample_dir).sql(statement(name)).fetchall())
+
+
 @pytest.mark.parametrize("name", SCHEMAS)
 def test_empty_tables_give_no_rows(from_nothing, name):
     assert from_nothing[name].result() == []

@@ -17,7 +17,8 @@ from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, words
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abab", b"mississippi"]), max_size=60).map(b"".join)
+PIECES = (b"a", b"b", b"\x00", b"\xff", b"abab", b"mississippi")
+REPETITIVE = st.lists(st.sampled_from(PIECES), max_size=60).map(b"".join)
 PASSAGE = " ".join(words(random.Random(1), 30))
 
 

@@ -100,7 +100,8 @@ def test_packing_keeps_every_id_in_order_however_the_input_is_partitioned(spark,
     assert sequences == rows_of(again) and len({row[0] >> 32 for row in sequences}) > 3
     end = (1).to_bytes(4, "little")
     assert b"".join(row[3] for row in sequences) == b"".join(ids_of(tokenizer, text) + end for _, text in sorted(rows))
-    assert all(0 < size <= 100 and padding == (100 - size) * (size.bit_count() > 1) for _, size, padding, *_ in sequences)
+    for _, size, padding, *_ in sequences:
+        assert 0 < size <= 100 and padding == (100 - size) * (size.bit_count() > 1)
 
 
 def test_cuts_prefer_the_ends_of_documents_and_then_of_sentences(spark):

@@ -13,15 +13,14 @@ from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import clustered_vectors, embeddings
 
-UNUSABLE = [(90, None), (91, []), (92, [1.0, None]), (93, [nan, 1.0]), (94, [1.0, -inf]), (95, [9.0]), (None, [9.0, 9.0])]
+UNUSABLE = [(90, None), (91, []), (92, [1.0, None]), (93, [nan, 1.0]), (94, [1.0, -inf]), (95, [9.0]), (None, [9, 9])]
 
 
 def test_exact_matches_with_ties_unequal_norms_and_a_third_of_copies(spark):
     vectors = clustered_vectors(400, 4, 12, 0.3) * np.random.default_rng(2).choice([0.1, 3, 10], (400, 1))
     data = list(enumerate([*vectors.astype(int).tolist(), *[[9, -9, 9, 9]] * 200], -100))
-    found = top_inner_products(
-        embeddings(spark, data[::3], "int"), embeddings(spark, data, "int"), 7, pivots=24, tile_queries=16, tile_rows=150
-    )
+    sides = embeddings(spark, data[::3], "int"), embeddings(spark, data, "int")
+    found = top_inner_products(*sides, 7, pivots=24, tile_queries=16, tile_rows=150)
     assert rows_of(found) == brute_force.top_matches(data[::3], data, 7)
 
 
