@@ -136,12 +136,12 @@ def _conformed(
         if name := edition_name(feed, path):
             parts[name].append(path)
     layouts, refused = defaultdict(list), {}
-    verdicts = side_by_side(spark, lambda own: _layout_or_reason(spark, feed, own, read_through), parts.values())
-    for name, verdict in zip(parts, verdicts, strict=True):
-        if isinstance(verdict, StructType):
-            layouts[verdict] += parts[name]
+    findings = side_by_side(spark, lambda own: _layout_or_reason(spark, feed, own, read_through), parts.values())
+    for name, finding in zip(parts, findings, strict=True):
+        if isinstance(finding, StructType):
+            layouts[finding] += parts[name]
         else:
-            refused[name] = verdict
+            refused[name] = finding
     scans = [scan_files(spark, feed, layout, alike) for layout, alike in layouts.items()]
     rows = [with_edition(conform(scan, feed.published_schema)) for scan in scans]
     return union_all(rows or [empty_frame(spark, arrival_schema(feed))]), refused
