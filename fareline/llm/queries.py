@@ -17,7 +17,7 @@ from fareline.llm.passages import remove_repeated_passages
 from fareline.llm.quality import fit_quality_model, score_quality
 from fareline.llm.secret_scan import RULES, scan_secrets
 from fareline.llm.suffix_dedup import remove_repeated_substrings
-from fareline.llm.tokenizing import decode_documents, encode_documents
+from fareline.llm.tokenizing import encode_documents
 from fareline.llm.voronoi import quantized, top_inner_products
 
 
@@ -86,7 +86,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    decoded = decode_documents(encode_documents(_texts(spark, data_dir)))
+    decoded = encode_documents(_texts(spark, data_dir), decode=True)
     return decoded.select(
         "doc_id", "n_tokens", _sha256("token_ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256")
     )

@@ -26,32 +26,40 @@ from fareline.llm.hashing import fingerprints, triggers
 
 _TRIGGER_BYTES = 8
 _LONGEST_SHARED_CHUNK = 2048
-_CACHE_BYTES = 48 << 20
-_ENCODED_AT_ONCE = 4 << 20
+_CACHE_BYTES = 32 << 20
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int = 512, shared_chunks: int = 8192
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    chunk_bytes: int = 512,
+    shared_chunks: int = 8192,
+    decode: bool = False,
 ) -> DataFrame:
     """Every row with ``token_ids`` (little-endian unsigned 32-bit) and ``n_tokens``, in place of any such columns.
 
     The ids are those of the ``tokenizers`` library for the whole text, without truncation, padding or added special
     tokens. Only ``text`` is read, and a null one has no ids. At most ``shared_chunks`` chunks of up to 2 KiB are sent
     to all tasks; 0 saves the two scans that find them. Neither that nor ``chunk_bytes`` changes any id.
+    ``decode`` adds what ``decode_documents`` would, without a second Python process in every task.
+    Repeated rows are each returned, and no rows give none.
     """
     definition = read_tokenizer(tokenizer_file)
     text = F.col("text").cast("string")
     shared = _most_repeated(docs.select(text), definition, chunk_bytes, shared_chunks) if shared_chunks else {}
+    names = ["token_ids", "decoded"] if decode else ["token_ids"]
 
-    @F.arrow_udf("binary")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("token_ids binary, decoded string" if decode else "token_ids binary")
+    def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = None
         for texts in batches:
             encoder = encoder or ChunkEncoder(Codec(definition), shared)
-            for part in slices(texts, _ENCODED_AT_ONCE):
-                yield pa.array(encoder.encode(chunked(texts[part], chunk_bytes)), pa.binary())
+            for part in slices(texts):
+                ids = pa.array(encoder.encode(chunked(texts[part], chunk_bytes)), pa.binary())
+                yield pa.StructArray.from_arrays([ids, encoder.codec.decode(ids)] if decode else [ids], names)
 
-    encoded = docs.withColumn("token_ids", token_ids(text))
+    both = docs.withColumn("token_ids", tokenized(text))
+    encoded = both.withColumns({name: F.col("token_ids")[name] for name in names})
     return encoded.withColumn("n_tokens", F.expr(f"octet_length(token_ids) div {TOKEN.itemsize}"))
 
 
@@ -94,7 +102,7 @@ class ChunkEncoder:
     """Encodes chunked texts inside one task, remembering a bounded amount of chunks beyond the ``shared`` ones."""
 
     def __init__(self, codec: Codec, shared: dict[bytes, bytes]) -> None:
-        self._codec = codec
+        self.codec = codec
         self._shared = shared
         self._known = dict(shared)
         self._cached_bytes = 0
@@ -110,7 +118,7 @@ class ChunkEncoder:
 
     def _encoded(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
         distinct = list(set(pieces))
-        ids = self._codec.encode(pa.array(distinct, pa.binary()).view(pa.string()))
+        ids = self.codec.encode(pa.array(distinct, pa.binary()).view(pa.string()))
         return dict(zip(distinct, ids.to_numpy(zero_copy_only=False), strict=True))
 
     def _joined(self, texts: list[list[bytes]], margin_words: int) -> list[bytes]:

@@ -19,7 +19,7 @@ from fareline.llm.tokenizing import ChunkEncoder, chunked, decode_documents, enc
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
-PIECES = ("the", "aaa", "É", "ß", "İ", "Σ", "ж", "́", "'s", "'", ".", "!?", "7", " ", "  ", "\n", "<|endoftext|>")
+PIECES = ("the", "aaa", "É", "ß", "İ", "Σ", "ж", "\u0301", "'s", "'", ".", "!?", "7", " ", "  ", "\n", "<|endoftext|>")
 TEXTS = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=80).map("".join)
 
 
@@ -73,6 +73,8 @@ def test_every_row_is_encoded_and_decoded_without_a_shuffle(spark, corpus, token
     assert "Exchange" not in plan_of(result)
     found = result.collect()
     assert [row[:2] for row in found] == rows
+    in_one_step = encode_documents(docs, shared_chunks=0, decode=True)
+    assert plan_of(in_one_step).count(") ArrowEvalPython") == 1 and in_one_step.collect() == found
     for row in found:
         assert (row.token_ids, row.n_tokens, row.hash) == (ids := ids_of(tokenizer, row.text), len(ids) // 4, 3)
         assert row.decoded == tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
