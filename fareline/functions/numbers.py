@@ -32,16 +32,24 @@ def comparable_amount(column: str) -> Column:
 
 
 def integer_sql(column: str) -> str:
-    """``to_integer`` as SQL."""
+    """``to_integer`` as SQL. It has no lambda, so keys and codes stay within whole-stage code generation.
+
+    The shortest text of a double above 2^53 is the roundest number that equals it. A bigint has four digits to spare.
+    """
+    whole, size = f"cast({column} AS bigint)", f"abs(double({column}))"
+    round_numbers = [f"round({whole}, -{zeros})" for zeros in (4, 3, 2, 1)]
+    roundest = " ".join(f"WHEN {number} = {column} THEN {number}" for number in round_numbers)
     return (
-        f"if(rint({column}) = {column} AND abs(rint({column})) < 1e15, cast({column} AS bigint),"
-        f" try_cast({_decimal_sql(column, 'decimal(38,0)')} AS bigint))"
+        f"CASE WHEN rint({column}) = {column} AND {size} < {2**53}D THEN {whole}"
+        f" WHEN typeof({column}) != 'double' OR {size} < {2**53}D"
+        f" THEN try_cast(try_cast({column} AS decimal(38,0)) AS bigint)"
+        f" WHEN {size} < {2**63}D THEN CASE {roundest} ELSE {whole} END END"
     )
 
 
 def amount_sql(column: str) -> str:
     """``to_amount`` as SQL."""
-    return _decimal_sql(column, AMOUNT)
+    return _decimal_sql(column)
 
 
 def comparable_amount_sql(column: str) -> str:
@@ -50,7 +58,7 @@ def comparable_amount_sql(column: str) -> str:
     return f"CASE WHEN abs({column}) < 1e29 THEN {rounded} END"
 
 
-def _decimal_sql(x: str, decimal: str) -> str:
+def _decimal_sql(x: str) -> str:
     """Java before version 19 does not always print the shortest text of a double above 2^53.
 
     That text is the number with the most trailing zeros which still rounds to the double. The search is a
@@ -61,7 +69,7 @@ def _decimal_sql(x: str, decimal: str) -> str:
     high = f"rint({x} / {2**48}D)"
     shortest = f"cast({high} AS decimal(15,0)) * {2**48}BD + cast({x} - {high} * {2**48}D + {step} AS decimal(16,0))"
     is_huge = f"typeof({x}) = 'double' AND abs(double({x})) > {2**53}D AND abs(double({x})) < 1e29"
-    return f"if({is_huge}, try_cast({shortest} AS {decimal}), try_cast({x} AS {decimal}))"
+    return f"if({is_huge}, try_cast({shortest} AS {AMOUNT}), try_cast({x} AS {AMOUNT}))"
 
 
 def sum_or_zero(amount: Column | str) -> Column:

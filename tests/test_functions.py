@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import numbers, text, times
 from fareline.sources.scratch import small_frame
+from tests.comparing import plan_of
 
 AMOUNTS = "a decimal(38,9), b decimal(38,9)"
 
@@ -30,6 +31,19 @@ def test_integers_round_half_away_from_zero_and_never_raise(spark):
     assert evaluate(spark, numbers.to_integer("x"), "x double", *cases) == list(cases.values())
 
 
+def test_integers_around_the_powers_of_two_follow_their_shortest_text(spark):
+    powers = [sign * 2.0**exponent for exponent in range(51, 65) for sign in (1, -1)]
+    values = [math.nextafter(power, towards) for power in powers for towards in (-math.inf, power, math.inf)]
+    whole = [int(Decimal(repr(value)).to_integral(ROUND_HALF_UP)) for value in values]
+    expected = [number if abs(number) < 2**63 else None for number in whole]
+    assert evaluate(spark, numbers.to_integer("x"), "x double", *values) == expected
+
+
+def test_integers_are_converted_in_generated_code(spark):
+    converted = spark.range(3).selectExpr("id / 2 AS x").select(numbers.to_integer("x"))
+    assert "Project [codegen id" in plan_of(converted)
+
+
 def test_integers_keep_the_extremes_of_bigint(spark):
     extremes = [-(2**63), 2**53 + 1, 2**63 - 1]
     assert evaluate(spark, numbers.to_integer("x"), "x bigint", *extremes) == extremes
