@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.feeds import FHV
+from fareline.functions.times import Period, month_start
 from fareline.models.staging import PAYMENT, TRIP_DETAILS
 
 UNKNOWN_BOROUGH = "Unknown"
 MISSING_ZONE_NAME = "MISSING"
+PICKUP_MONTH = "pickup_month"
 
 TRIP_ENDS = ("pickup", "dropoff")
 ROUTE = ("pickup_locationid", "dropoff_locationid")
@@ -61,6 +63,22 @@ def trip_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
     return placed.selectExpr(*[column for column in FACT_COLUMNS if column in present])
 
 
+def by_pickup_month(facts: DataFrame) -> DataFrame:
+    """The facts as they are stored: with the ``pickup_month`` that partitions them, and each file in order of time.
+
+    Without the shuffle every task would write a file for every month. Adaptive execution splits the large months.
+    """
+    dated = facts.withColumn(PICKUP_MONTH, month_start("pickup_datetime"))
+    return dated.hint("rebalance", PICKUP_MONTH).sortWithinPartitions(PICKUP_MONTH, "pickup_datetime")
+
+
+def picked_up_in(facts: DataFrame, period: Period) -> DataFrame:
+    """The facts of a period. Of stored ones, other months are never opened."""
+    if PICKUP_MONTH in facts.columns:
+        facts = facts.where((F.col(PICKUP_MONTH) >= period.start.replace(day=1)) & (F.col(PICKUP_MONTH) < period.end))
+    return facts.where(period.holds())
+
+
 def fhv_trip_dimension(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Staged for-hire trips between known zones, with zone names and the calendar fields of the pickup."""
     placed = with_zones(staged, zones.fillna({"zone": MISSING_ZONE_NAME}), ("pulocationid", "dolocationid"))

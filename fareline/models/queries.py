@@ -51,8 +51,9 @@ def dim_zones(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 
 def fact_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the green and yellow trips between known zones."""
-    return publish("fact_trips", TripTables(spark, data_dir).whole_facts(), warehouse)
+    """Store the green and yellow trips between known zones, in one partition per pickup month."""
+    facts = core.by_pickup_month(TripTables(spark, data_dir).whole_facts())
+    return publish("fact_trips", facts, warehouse, [core.PICKUP_MONTH]).drop(core.PICKUP_MONTH)
 
 
 def dim_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.numbers import to_amount
 from fareline.functions.text import CARD, CASH
 from fareline.functions.times import REPORTED_YEARS, Period, duration_seconds
+from fareline.models.core import picked_up_in
 from fareline.operators.percentiles import exact_percentiles
 from fareline.operators.periods import with_yearly_growth
 from fareline.operators.ranking import top_places
@@ -23,7 +24,7 @@ WATCHED_ZONES = ("velmora airport", "noquay", "tarnwick east")
 def quarterly_revenue(facts: DataFrame, period: Period = REPORTED_YEARS) -> DataFrame:
     """Revenue per quarter and service, with that of the same quarter a year before and the growth since."""
     totals = (
-        facts.where(period.holds())
+        picked_up_in(facts, period)
         .groupBy(F.year("pickup_datetime").alias("year"), F.quarter("pickup_datetime").alias("quarter"), "service_type")
         .agg(F.sum("total_amount").alias("revenue"))
     )
@@ -33,7 +34,7 @@ def quarterly_revenue(facts: DataFrame, period: Period = REPORTED_YEARS) -> Data
 def valid_fares(facts: DataFrame, period: Period = REPORTED_YEARS) -> DataFrame:
     """Service, year, month and fare of the trips that went somewhere and were paid by cash or card."""
     return (
-        facts.where(period.holds())
+        picked_up_in(facts, period)
         .where(f"payment_type IN ({CARD}, {CASH}) AND fare_amount > 0 AND trip_distance > 0")
         .selectExpr("service_type", "year(pickup_datetime) AS year", "month(pickup_datetime) AS month", "fare_amount")
     )

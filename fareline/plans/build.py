@@ -33,6 +33,7 @@ class Model:
     materialization: str
     inputs: tuple[str, ...]
     definition: Callable[..., DataFrame | str]
+    partition_by: tuple[str, ...] = ()
 
 
 class BuildFailed(RuntimeError):
@@ -48,7 +49,7 @@ def all_models(test_run: bool = False) -> tuple[Model, ...]:
     """Every model, each listed after those that it reads."""
 
     def facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
-        return core.trip_facts(staging.union_services({YELLOW: yellow, GREEN: green}), zones)
+        return core.by_pickup_month(core.trip_facts(staging.union_services({YELLOW: yellow, GREEN: green}), zones))
 
     stage = partial(views.cab_staging_view, test_run=test_run)
     return (
@@ -56,7 +57,7 @@ def all_models(test_run: bool = False) -> tuple[Model, ...]:
         Model("stg_yellow_trips", VIEW, (YELLOW.table,), partial(stage, feed=YELLOW)),
         Model("stg_fhv_trips", VIEW, (FHV.table,), views.fhv_staging_view),
         Model("dim_zones", TABLE, (ZONES_TABLE,), core.zone_dimension),
-        Model("fact_trips", TABLE, ("stg_green_trips", "stg_yellow_trips", "dim_zones"), facts),
+        Model("fact_trips", TABLE, ("stg_green_trips", "stg_yellow_trips", "dim_zones"), facts, (core.PICKUP_MONTH,)),
         Model("dim_fhv_trips", VIEW, ("stg_fhv_trips", "dim_zones"), views.fhv_dimension_view),
         Model("quarterly_revenue_yoy", TABLE, ("fact_trips",), serving.quarterly_revenue),
         Model("monthly_fare_percentiles", TABLE, ("fact_trips",), serving.fare_percentiles),
@@ -136,7 +137,7 @@ def revenue_from_files(
 def _materialize(warehouse: Warehouse, model: Model, name: str, inputs: Sequence[str]) -> DataFrame:
     rows = [warehouse.read(each) for each in inputs]
     if model.materialization == TABLE:
-        return warehouse.replace_table(name, model.definition(*rows))
+        return warehouse.replace_table(name, model.definition(*rows), model.partition_by)
     return warehouse.replace_view(name, model.definition(*map(warehouse.table_name, inputs)))
 
 

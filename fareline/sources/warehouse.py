@@ -154,6 +154,8 @@ def table_folder(spark: SparkSession, location: str, name: str) -> str | None:
     return f"{location}/{name}" if Files(spark).exists(f"{location}/{name}/_SUCCESS") else None
 
 
-def publish(name: str, rows: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
+def publish(
+    name: str, rows: DataFrame, warehouse: Warehouse | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store a result as a table, in a fresh namespace unless one is given, and return the stored table."""
-    return (warehouse or Warehouse.fresh(rows.sparkSession)).replace_table(name, rows)
+    return (warehouse or Warehouse.fresh(rows.sparkSession)).replace_table(name, rows, partition_by)

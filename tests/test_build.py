@@ -1,10 +1,15 @@
 """Building models in a namespace, and the namespace's own rules."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from fareline.errors import SPARK_ERRORS
 from fareline.feeds import FEEDS, FHV, GREEN, YELLOW
+from fareline.functions.times import Period
 from fareline.models.queries import fact_trips
+from fareline.models.serving import quarterly_revenue
 from fareline.plans.build import BuildFailed, build_models, define_views, revenue_from_files
 from fareline.plans.layouts import external_and_managed
 from fareline.reports.queries import payment_type_mix
@@ -48,6 +53,20 @@ def test_reports_are_whole_and_current_whatever_was_built(spark, warehouse, zone
     assert rows_of(payment_type_mix(spark, warehouse.location), "trips") == [(160,)]
 
 
+def test_a_report_on_built_facts_opens_only_the_months_of_its_period(spark, warehouse, zones):
+    pickups = ["2019-01-31", "2019-02-09", "2019-02-10", "2019-03-31 23:59:59", "2019-04-01", None]
+    warehouse.replace_table(YELLOW.table, raw(spark, YELLOW, *map(trip, pickups)))
+    warehouse.replace_table(GREEN.table, raw(spark, GREEN))
+    facts = build_models(warehouse, ["fact_trips"], zone_lookup=zones)["fact_trips"]
+    assert facts.count() == len(pickups)
+
+    # Deliberately corrupted: the report must not open these files.
+    for other_month in ("2019-01-01", "2019-04-01"):
+        (path,) = Path(warehouse.location.removeprefix("file:")).rglob(f"pickup_month={other_month}/*.parquet")
+        path.write_bytes(b"not parquet")
+    assert rows_of(quarterly_revenue(facts, Period(date(2019, 2, 10), date(2019, 4, 1))), "revenue") == [(20,)]
+
+
 @pytest.mark.parametrize("view", ["stg_green_trips", "stg_yellow_trips", "stg_fhv_trips", "dim_fhv_trips"])
 def test_another_session_reads_a_view_by_name(spark, warehouse, awkward_dir, view):
     declare_sources(warehouse, awkward_dir)

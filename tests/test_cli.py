@@ -44,7 +44,8 @@ def test_from_monthly_files_to_reports(fareline, spark, inbox, warehouse, zones,
 
     assert fareline("refresh-facts {namespace} {output} --compact") == 0
     assert fareline("compact-facts {output}") == fareline("count-values {raw}") == 0
-    assert rows_of(FactStore(f"{tmp_path}/output", zones).facts()) == rows_of(warehouse.read("fact_trips"))
+    built_facts = warehouse.read("fact_trips").drop("pickup_month")
+    assert rows_of(FactStore(f"{tmp_path}/output", zones).facts()) == rows_of(built_facts)
     assert fareline("{save} query row_loss_funnel {data}") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "raw_rows", "kept") == [(1, 1)] * 3
     built = named_queries()["monthly_fare_percentiles_exact"](spark, warehouse.location)
