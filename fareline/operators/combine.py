@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.sources.scratch import new_folder, stored
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name and repeats kept."""
@@ -23,6 +25,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns, null matching null.
+
+    The keys are written to the shared folder first, so that Spark knows their size before it moves any row. Below the
+    broadcast limit the rows are filtered where they are read; above it they are shuffled, and hot keys are split.
+    """
+    return join_null_safe(rows, stored(keys, new_folder(rows.sparkSession, "keys")), keys.columns, "semi")
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, to be stated where few bytes still mean much work."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

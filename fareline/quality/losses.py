@@ -19,14 +19,18 @@ from fareline.models.staging import (
     stage_cab_trips,
     stage_fhv_trips,
 )
+from fareline.operators.combine import narrowed_to
 
 
 def repeated_keys(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """The trip ids that several raw rows share, with the revenue that staging keeps and drops.
 
     One ``version`` means plain repeats; more mean corrections, refunds or different trips.
+    The keys are counted on their own first, so only the rows of repeated ones are converted and compared.
     """
-    converted = keyed_services(raw).withColumns({column: comparable(column) for column in PREFERENCE})
+    keyed = keyed_services(raw)
+    repeated = keyed.groupBy(*SERVICE_TRIP_KEY).count().where("count > 1").drop("count")
+    converted = narrowed_to(keyed, repeated).withColumns({column: comparable(column) for column in PREFERENCE})
     versions = converted.groupBy(*SERVICE_TRIP_KEY, *PREFERENCE).agg(F.count("*").alias("copies"))
     total = to_amount("total_amount")
     keys = versions.groupBy(*SERVICE_TRIP_KEY).agg(

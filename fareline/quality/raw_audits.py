@@ -9,6 +9,7 @@ from fareline.feeds import LOCATION_COLUMNS, Feed
 from fareline.functions.numbers import AMOUNT, amount_times, comparable_amount, sum_or_zero, to_amount, to_integer
 from fareline.functions.times import month_start, months_apart
 from fareline.models.staging import CHARGES
+from fareline.operators.combine import narrowed_to
 
 _ALL_CHARGES = (*CHARGES, "congestion_surcharge", "airport_fee")
 
@@ -87,15 +88,19 @@ def matched_refunds(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per pickup month, the refunds that cancel a charge for the same trip and those that cancel nothing.
 
     Each row pairs up at most once. Counting both signs per trip and amount gives the number of pairs
-    without a self-join, whose output would grow with the square of a trip's repeats.
+    without a self-join, whose output would grow with the square of a trip's repeats. Trips and amounts
+    that have no refund are left out before the counting.
     """
-    trip = [feed.pickup, feed.dropoff, "vendorid", *LOCATION_COLUMNS]
-    sides = (
+    key = [feed.pickup, feed.dropoff, "vendorid", *LOCATION_COLUMNS, "amount"]
+    rows = (
         raw.withColumns({code: to_integer(code) for code in ("vendorid", *LOCATION_COLUMNS)})
         .withColumn("total", comparable_amount("total_amount"))
-        .groupBy(*trip, F.abs("total").alias("amount"))
+        .withColumn("amount", F.abs("total"))
+    )
+    sides = (
+        narrowed_to(rows, rows.where("total < 0").select(*key).distinct())
+        .groupBy(*key)
         .agg(F.expr("count_if(total < 0) AS refunds"), F.expr("count_if(total > 0) AS charges"))
-        .where("refunds > 0")
     )
     pairs = F.least("refunds", "charges")
     return sides.groupBy(month_start(feed.pickup).alias("pickup_month")).agg(

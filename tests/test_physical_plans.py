@@ -52,6 +52,17 @@ def test_repeats_are_dropped_before_the_shuffle_and_zones_are_joined_without_one
     assert "SortMergeJoin" not in steps
 
 
+@pytest.mark.parametrize("name", ["duplicate_key_audit", "refund_matching"])
+def test_audits_drop_unconcerned_rows_before_any_shuffle_and_agree_when_they_cannot(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    few_keys, many_keys = (named_queries()[name](each, awkward_dir) for each in (spark, session))
+    steps = operators(plan_of(few_keys))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+    assert "Broadcast" not in plan_of(many_keys)
+    assert rows_of(few_keys) == rows_of(many_keys) != []
+
+
 def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 100)
