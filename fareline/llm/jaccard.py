@@ -73,6 +73,21 @@ class JaccardJoin:
         each_alone = self._sets.withColumn("component_id", F.col("doc_id"))
         return self._verified(self._pairs_across(self._postings(each_alone)))
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other rows that each links with, its copies included.
+
+        Copies are not expanded: a link between two representatives counts once for each member at its other end.
+        Different sets whose representatives share an id count as one class.
+        """
+        classes = self.members.groupBy("representative_id").agg(F.count_if(F.col("n_shingles") > 0).alias("copies"))
+        ends = self.links().selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (one, other)")
+        reached = ends.distinct().join(classes.toDF("other", "copies"), "other").select("one", "copies")
+        own_copies = classes.selectExpr("representative_id", "copies - 1 AS copies")
+        counts = own_copies.union(reached).groupBy("representative_id").agg(F.sum("copies").alias("n_links"))
+        return self.members.join(counts, "representative_id").selectExpr(
+            *self.members.columns, "if(n_shingles > 0, n_links, 0) AS n_links"
+        )
+
     def components(self) -> DataFrame:
         """``members`` with ``component_id``, the smallest id that links lead to.
 

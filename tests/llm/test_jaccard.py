@@ -28,6 +28,9 @@ def test_components_and_links_are_those_of_all_pairs(spark, corpus, monkeypatch,
     between_firsts = {pair: value for pair, value in pairs.items() if set(pair) <= set(first_with.values())}
     assert {(left, right): value for left, right, value in join.links().collect()} == pytest.approx(between_firsts)
 
+    degrees = Counter(doc_id for pair in pairs for doc_id in pair)
+    assert rows_of(join.link_counts(), "doc_id", "n_links") == [(doc_id, degrees[doc_id]) for doc_id in sets]
+
 
 def test_exactly_the_threshold_links_and_odd_ids_have_defined_results(spark):
     def text(first, last):
@@ -37,7 +40,9 @@ def test_exactly_the_threshold_links_and_odd_ids_have_defined_results(spark):
     rows += [(5, "same row"), (5, "same row"), (None, "same row"), (6, "SAME\trow")]
     docs = documents(spark, rows).selectExpr("*", "'x' AS component_id", "0 AS block")
     expected = [(1, 9, 1), (2, 9, 1), (3, 8, 3), (4, 8, 4), (5, 1, 5), (5, 1, 5), (6, 1, 5)]
-    assert rows_of(JaccardJoin(docs).components(), "doc_id", "n_shingles", "component_id") == expected
+    join = JaccardJoin(docs)
+    assert rows_of(join.components(), "doc_id", "n_shingles", "component_id") == expected
+    assert rows_of(join.link_counts(), "doc_id", "n_links") == [(1, 1), (2, 1), (3, 0), (4, 0), (5, 2), (5, 2), (6, 2)]
 
 
 def test_components_of_a_long_path_and_a_large_star(spark):
