@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, block_byte
 
 
 def _proposed_passages(blocks: Blocks, width: int) -> DataFrame:
-    """The places in earlier documents of the passages that each ``block`` repeats, in words of the source's block."""
+    """The places in earlier documents of the passages that each ``block`` repeats, in words of the source."""
     anchor_width = max(1, width // 2)
     anchor_counts = Tally(blocks.count, key_bits=screening_bits(blocks.total_bytes // _BYTES_PER_ANCHOR))
     first_places = Tally(blocks.count, _earliest)
@@ -83,15 +83,15 @@ def _proposed_passages(blocks: Blocks, width: int) -> DataFrame:
         runs = stretches(hashes, words.bounds, width, anchor_width)
         recurs = anchor_counts.totals(answers, runs.anchors, np.ones_like(runs.starts))[0] > 1
         starts = ranges(runs.starts[recurs], runs.windows[recurs])
-        holders = np.repeat(block.doc_ids, words.counts)[starts]
-        return first_places.parcels(block.number, mixed(rolling_hash(hashes, width)[starts]), holders, starts)
+        keys = mixed(rolling_hash(hashes, width)[starts])
+        return first_places.parcels(block.number, keys, *_within_documents(block, words, starts))
 
     def proposals(block: Block, answers: pa.Table) -> Columns:
         words = Words(block.texts)
-        windows = (words.counts - width + 1).clip(0)
-        starts, holders = ranges(words.bounds[:-1], windows), np.repeat(block.doc_ids, windows)
+        starts = ranges(words.bounds[:-1], (words.counts - width + 1).clip(0))
+        holders, own_places = _within_documents(block, words, starts)
         keys = mixed(rolling_hash(words.hashes(), width)[starts])
-        sources, places = first_places.totals(answers, keys, holders, starts)
+        sources, places = first_places.totals(answers, keys, holders, own_places)
         repeats = np.flatnonzero(sources < holders)
         starts, holders, sources, places = starts[repeats], holders[repeats], sources[repeats], places[repeats]
         firsts = run_starts(holders, sources, places - starts, starts - np.arange(len(starts)))
@@ -104,6 +104,12 @@ def _proposed_passages(blocks: Blocks, width: int) -> DataFrame:
     return blocks.apply_with(first_places.answers(suspected), proposals, columns)
 
 
+def _within_documents(block: Block, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the place in it of words of a block. Rows that share an id are counted as one text."""
+    rows, first_rows = rows_of(words.bounds)[starts], np.searchsorted(block.doc_ids, block.doc_ids)
+    return block.doc_ids[rows], starts - words.bounds[first_rows][rows]
+
+
 def _earliest(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The smallest document id of each key, and the first place in that document."""
     doc_ids, places = values
@@ -121,10 +127,12 @@ def _byte_ranges(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> tuple
 
 
 def _passages_at(block: Block, places: pa.Table) -> Columns:
-    first_words = places["start"].to_numpy()
+    data, bounds = laid_out(block.texts)
+    source_starts = bounds[np.searchsorted(block.doc_ids, places["source_id"].to_numpy())]
+    first_words = np.searchsorted(word_starts(data, bounds), source_starts) + places["start"].to_numpy()
     starts, ends = _byte_ranges(block.texts, first_words, first_words + places["length"].to_numpy())
-    data = laid_out(block.texts)[0].tobytes()
-    passages = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    text = data.tobytes()
+    passages = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
     return {**{name: places[name] for name in _PLACE}, "passage": passages}
 
 

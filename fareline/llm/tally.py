@@ -2,7 +2,7 @@
 
 This is a group-by followed by a join back, for keys as numerous as the words of the corpus. One row per key would
 shuffle several times the corpus. Instead each block totals its own keys and sends them as sorted, compressed parcels,
-one per range of keys, and only keys that another block holds as well are answered.
+one per range of keys, and only keys whose totals the other blocks change are answered.
 
 No task sends or receives more than ``max_fan_out`` parcels. With more blocks than that the parcels take further hops
 and are totalled at each, so a key that is in every block weighs no more on a task than any other.
@@ -103,20 +103,20 @@ class Tally:
     def _answered(self, parcels: pa.Table, later_answers: pa.Table | None) -> pa.Table:
         arrived = _unpacked(parcels)
         totals, places = self._totals(np.hstack(arrived))
-        shared = np.bincount(places) > 1
         if later_answers is not None:
-            shared[_overlay(totals, later_answers)] = True
+            _overlay(totals, later_answers)
         own_places = np.split(places, bounds_of([entries.shape[1] for entries in arrived])[1:-1])
-        answers = [_packed(totals.take(own[shared[own]], axis=1)) for own in own_places]
+        answers = []
+        for sent, own in zip(arrived, own_places, strict=True):
+            final = totals.take(own, axis=1)
+            answers.append(_packed(final.compress((final != sent).any(axis=0), axis=1)))
         return table_of({"block": parcels["sender"], "entries": answers}, self._answer_schema)
 
 
-def _overlay(totals: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """Replace partial totals by the answered ones, and return their places."""
+def _overlay(totals: np.ndarray, answers: pa.Table) -> None:
+    """Replace partial totals by the answered ones."""
     answered = np.hstack([totals[:, :0], *_unpacked(answers)])
-    places = np.searchsorted(totals[0], answered[0])
-    totals[:, places] = answered
-    return places
+    totals[:, np.searchsorted(totals[0], answered[0])] = answered
 
 
 def _packed(entries: np.ndarray) -> bytes:

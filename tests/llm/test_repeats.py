@@ -68,6 +68,13 @@ def test_odd_ids_and_clashing_columns(spark, remove, texts):
     assert rows_of(cut, "doc_id", "text", "block", "other_columns", "`a.b`") == expected
 
 
+def test_each_of_the_rows_that_share_an_id_is_a_source_of_passages(spark):
+    other = " ".join(words(random.Random(2), 20))
+    rows = [(0, "short"), (1, None), (1, f"a {PASSAGE}"), (1, f"b c {other}"), (2, f"{other} own {PASSAGE}")]
+    cut = remove_repeated_passages(documents(spark, rows), block_bytes=200)
+    assert rows_of(cut, "doc_id", "text") == [*rows[:-1], (2, "own ")]
+
+
 @settings(deadline=None, database=None)
 @given(REPETITIVE.filter(bool), st.integers(1, 4), st.integers(1, 8), st.sampled_from([3, 20, 1000]))
 def test_prefix_free_parsing_sorts_the_suffixes(text, trigger_bytes, phrase_bytes, depth):
