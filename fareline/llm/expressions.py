@@ -29,13 +29,19 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern: the ``value`` of a group and its ``start`` and ``end``.
 
-    Positions count code points. The pattern must not match the empty string, and the group must end the match.
+    ``match_start`` is where the whole match begins. Positions count code points. The pattern must not match the
+    empty string, and the group must end the match.
     """
 
     def located(match: Column, end: Column) -> Column:
         return bind(
             F.regexp_extract(match, pattern, group) if group else match,
-            lambda value: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")),
+            lambda value: F.struct(
+                value.alias("value"),
+                (end - F.length(value)).alias("start"),
+                end.alias("end"),
+                (end - F.length(match)).alias("match_start"),
+            ),
         )
 
     def all_located(matches: Column) -> Column:

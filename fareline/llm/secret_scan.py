@@ -39,6 +39,8 @@ def find_secrets(text: Column, false_discovery_rate: float = 0.05, min_random_le
     Each rule's matches do not overlap, but those of different kinds may. After the rules comes the kind ``random``,
     for strings that look drawn at random. It also has an ``encoding`` and the ``doubt`` that it is random, whose mean
     over a text is at most ``false_discovery_rate``. A null or empty text has no secrets.
+
+    ``match_start`` is where the whole form begins: at the name of an assignment, and otherwise at ``start``.
     """
     if min_random_length < 2:
         raise ValueError("min_random_length must be at least 2")
@@ -46,7 +48,8 @@ def find_secrets(text: Column, false_discovery_rate: float = 0.05, min_random_le
 
     def sortable(match: Column, place: int, kind: str, encoding: Column, doubt: Column) -> Column:
         start, end = match["start"].alias("start"), match["end"].alias("end")
-        secret = F.struct(F.lit(kind).alias("kind"), start, end, encoding.alias("encoding"), doubt.alias("doubt"))
+        details = encoding.alias("encoding"), doubt.alias("doubt"), match["match_start"].alias("match_start")
+        secret = F.struct(F.lit(kind).alias("kind"), start, end, *details)
         return F.struct(start, F.lit(place).alias("place"), doubt.alias("doubt"), secret.alias("secret"))
 
     def by_rule(place: int, rule: Rule) -> Column:

@@ -79,9 +79,9 @@ def unflagged(items: list | bytes, flags: list[bool]) -> list:
     return [item for item, flag in zip(items, flags, strict=True) if not flag]
 
 
-def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def known_secrets(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in _SECRET_FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -86,12 +86,26 @@ def test_quality_scores_predict_held_out_labels(result, sample_dir, sample_corpu
 
 def test_secret_spans(result, sample_corpus):
     for (*found, spans), (doc_id, text) in zip(result("secret_spans"), sample_corpus, strict=True):
-        known = [":".join(map(str, secret)) for secret in brute_force.known_secrets(text)]
+        known = [":".join(map(str, secret)) for secret in brute_force.known_secrets(text, whole=True)]
         counts = [sum(span.startswith(kind) for span in known) for kind in ("assign", "access", "hex")]
         assert found == [doc_id, *counts, digest(",".join(known))]
         assert set(known) <= set(spans.split(",")) if known else spans == ""
 
 
+def test_the_span_of_an_assignment_begins_at_its_name_and_is_ordered_by_that(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        "😀 Token = 'abcdef' token=short": "assign:2:17",
+        "secret=" + "a" * 24: "assign:0:31,hex:7:31",
+        "0" * 23 + "apikey:AKIA" + "A" * 16: "hex:0:24,assign:23:50,access:30:50",
+        None: "",
+    }
+    docs = spark.createDataFrame(enumerate(spans), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256", "spans")
+    assert found == [(doc_id, digest(listed), listed) for doc_id, listed in enumerate(spans.values())]
+
+
 def test_language_model_beats_counts_on_held_out_texts(result, sample_corpus):
     training = [text for doc_id, text in sample_corpus if zlib.crc32(str(doc_id).encode()) % 7 != 2]
     tokens, known, base = zip(*brute_force.count_scores(training, [text for _, text in sample_corpus]), strict=True)
