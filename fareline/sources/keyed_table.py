@@ -14,21 +14,25 @@ A change counts once it is marked finished. The next one overwrites whatever a s
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from fareline.operators.combine import join_null_safe
+from fareline.operators.combine import broadcast_limit, join_null_safe, union_all
 from fareline.operators.conform import conform
 from fareline.sources.files import Files
-from fareline.sources.scratch import TABLE_OPTIONS, empty_frame, scratch_folder, stored
+from fareline.sources.scratch import TABLE_OPTIONS, empty_frame, scratch_folder, stored, written_unsorted
 
 _CHANGE_NO = StructField("change_no", IntegerType())
 _COMPACTION = "compaction"
 # There are too few months to load the writing tasks evenly, so each is cut into slices first.
 _LEAST_SLICES_PER_MONTH = 4
+# Some 400,000 keys, which take far more room in a broadcast than in Parquet.
+_FEW_KEYS_BYTES = 2 * 1024**2
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -67,12 +71,7 @@ class KeyedTable:
         numbers = self._changes_in_effect(as_of)
         if not numbers:
             return self._no_rows
-        wanted = F.lit(True) if months is None else months
-        rows = self._scan("rows", self._no_rows.schema.fields, numbers).where(wanted)
-        if len(numbers) > 1:
-            replaced = self._replaced_keys(numbers[1:]).where(wanted).withColumnRenamed("change_no", "replaced_in")
-            rows = join_null_safe(rows, replaced, self._identity, "anti", also="change_no < replaced_in")
-        return rows.selectExpr(*self._no_rows.columns)
+        return union_all(self._current_rows(numbers, months)).selectExpr(*self._no_rows.columns)
 
     def exists(self) -> bool:
         """Whether any change is finished, even one without rows."""
@@ -126,18 +125,23 @@ class KeyedTable:
             in_reach = candidates(self.read(months))
             matched = join_null_safe(in_reach, matching.distinct(), matching.columns, "semi")
             self._write("replaced", number, self._by_month(matched.select(*self._identity)))
-            keys = self._replaced_keys([number]).drop("change_no")
-            outdated = conform(join_null_safe(in_reach, keys, self._identity, "semi"), self.schema)
+            outdated = conform(union_all(self._join_replaced(in_reach, [number], "semi")), self.schema)
         self._finish(number, name, self._expand(self._by_month(revised(outdated))))
 
     def compact(self, least_changes: int = 1) -> None:
         """Write the current rows out as one plain Parquet table, if so many changes have piled up on the last one.
 
         Reading then needs no join. Once it is finished, the ``superseded_folders`` are no longer part of the table.
+        The rows of the first change already lie in files by month, so they are copied without another shuffle.
         """
         numbers = self._changes_in_effect()
         if len(numbers) > least_changes:
-            self._finish(numbers[-1] + 1, _COMPACTION, self._by_month(self.read()))
+            in_place, *shuffled = self._current_rows(numbers)
+            is_first = F.col("change_no") == numbers[0]
+            gathered = self._by_month(union_all([in_place.where(~is_first), *shuffled]))
+            current = in_place.where(is_first).unionByName(gathered).selectExpr(*self._no_rows.columns)
+            with written_unsorted(current) as rows:
+                self._finish(numbers[-1] + 1, _COMPACTION, rows)
 
     def plain_folder(self) -> str | None:
         """The folder that holds exactly the current rows, as there is one right after a compaction."""
@@ -158,12 +162,54 @@ class KeyedTable:
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/change_no={number}"
 
-    def _scan(self, kind: str, fields: Sequence[StructField], numbers: Sequence[int]) -> DataFrame:
+    def _scan(self, kind: str, fields: Sequence[StructField], folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*fields, _CHANGE_NO])).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[self._folder(kind, number) for number in numbers])
+        return reader.parquet(*folders)
+
+    def _replaced_keys(self, folders: Sequence[str]) -> DataFrame:
+        keys = self._scan("replaced", [self.schema[name] for name in self._identity], folders)
+        return keys.withColumnRenamed("change_no", "replaced_in")
+
+    def _current_rows(self, numbers: Sequence[int], months: Column | None = None) -> list[DataFrame]:
+        rows = self._scan("rows", self._no_rows.schema.fields, [self._folder("rows", number) for number in numbers])
+        return self._join_replaced(rows, numbers[1:], "anti", "change_no < replaced_in", months)
+
+    def _join_replaced(
+        self, rows: DataFrame, numbers: Sequence[int], how: str, also: str = "true", months: Column | None = None
+    ) -> list[DataFrame]:
+        """A semi- or anti-join with the keys that some changes replaced, in one or two parts.
+
+        The first has the months with few keys, whose rows are filtered where they are read. Only the
+        months with many keys, such as that of a corrected file, may need a shuffle. They are the second.
+        """
+        wanted = F.lit(True) if months is None else months
 
-    def _replaced_keys(self, numbers: Sequence[int]) -> DataFrame:
-        return self._scan("replaced", [self.schema[name] for name in self._identity], numbers)
+        def joined(part: DataFrame, folders: Sequence[str]) -> DataFrame:
+            if not folders:
+                return part.where(wanted if how == "anti" else "false")
+            keys = self._replaced_keys(folders).where(wanted)
+            return join_null_safe(part.where(wanted), keys, self._identity, how, also)
+
+        few, many = self._key_folders(numbers)
+        if not many:
+            return [joined(rows, few)]
+        has_many = F.coalesce(self.months_of(self._replaced_keys(many)), F.lit(False))
+        return [joined(rows.where(~has_many), few), joined(rows.where(has_many), many)]
+
+    def _key_folders(self, numbers: Sequence[int]) -> tuple[list[str], list[str]]:
+        """The replaced keys of as many months as fit one broadcast, and those of the other months."""
+        room = min(broadcast_limit(self._no_rows), _FEW_KEYS_BYTES)
+        changes = [self._folder("replaced", number) for number in numbers]
+        if sum(map(self._files.size, changes)) <= room:
+            return changes, []
+        entries = [entry for change in changes for entry in self._files.matching(f"{change}/*")]
+        sizes = Counter()
+        for entry in entries:
+            sizes[entry.name] += self._files.size(entry.path)
+        ascending = sorted(sizes, key=sizes.get)
+        totals = dict(zip(ascending, accumulate(map(sizes.get, ascending)), strict=True))
+        few = [entry.path for entry in entries if totals[entry.name] <= room]
+        return few, [entry.path for entry in entries if totals[entry.name] > room]
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS).partitionBy(self.month_column)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -74,6 +75,12 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """The rows in the largest shuffle that computing a result takes."""
+    result.collect()
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(result))), default=0)
+
+
 def data_files(folder: str | Path) -> dict[Path, int]:
     """The Parquet files under a folder, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

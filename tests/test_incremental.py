@@ -19,7 +19,7 @@ from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.ledger import MonthLedger
 from fareline.sources.scratch import small_frame
 from fareline.statements import filled, statement
-from tests.comparing import assert_matches_sql, data_files, plan_of, rows_of
+from tests.comparing import assert_matches_sql, data_files, plan_of, rows_of, shuffled_rows
 from tests.faults import failing_once
 from tests.records import month, raw, trip
 
@@ -31,6 +31,25 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["id"], "month")
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The rows in the largest shuffle of each write to a keyed table."""
+    counts, write = [], KeyedTable._write
+
+    def counted(table, kind, number, rows):
+        counts.append(shuffled_rows(rows))
+        write(table, kind, number, rows)
+
+    monkeypatch.setattr(KeyedTable, "_write", counted)
+    return counts
+
+
+def broadcasting_up_to(spark, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    return session
+
+
 def upsert(table, versions):
     rows = [(key, version, None if key is None else month(f"2019-0{key % 3 + 1}")) for key, version in versions]
     newest = partial(keep_greatest, keys=["id", "month"], preference=["version"])
@@ -109,6 +128,26 @@ def test_compaction_keeps_the_rows_and_ends_the_join(table):
     assert versions_in(table.read()) == [(1, 3), (2, 1)]
 
 
+def test_compaction_shuffles_only_the_merged_rows(table, shuffles):
+    upsert(table, [(key, 1) for key in [None, *range(300)]])
+    upsert(table, [(0, 2), (300, 2)])
+    table.compact()
+    assert shuffles[-1] == 2
+    assert versions_in(table.read()) == [(None, 1), (0, 2), *[(key, 1) for key in range(1, 300)], (300, 2)]
+
+
+@pytest.mark.parametrize("limit", ["3k", "-1"])
+def test_months_with_many_and_with_few_replaced_keys_are_read_and_compacted_alike(spark, tmp_path, limit):
+    table = KeyedTable(broadcasting_up_to(spark, limit), str(tmp_path), StructType.fromDDL(COLUMNS), ["id"], "month")
+    january = [3 * number**5 for number in range(900)]
+    upsert(table, [(key, 1) for key in [None, 1, 2, 4, *january]])
+    upsert(table, [(key, 2) for key in [None, 1, *january[1:]]])
+    expected = [(None, 2), *sorted([(0, 1), (1, 2), (2, 1), (4, 1), *[(key, 2) for key in january[1:]]])]
+    assert versions_in(table.read()) == expected
+    table.compact()
+    assert versions_in(spark.read.parquet(table.plain_folder())) == expected
+
+
 def test_a_winner_without_zones_removes_its_trip_and_keeps_later_losers_out(spark, zones, tmp_path):
     files = {"2019-01": {}, "2019-02": {"total_amount": 30.0, "dolocationid": 264}, "2019-03": {"total_amount": 20.0}}
     rows = raw(spark, YELLOW, *[trip("2019-01-31", file_month=month(name), **odd) for name, odd in files.items()])
