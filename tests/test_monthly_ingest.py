@@ -1,5 +1,6 @@
 """Landing monthly files: drift, refusals, corrections, reruns and restarts."""
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -27,6 +28,29 @@ def raw_dir(tmp_path):
     return str(tmp_path / "raw")
 
 
+@pytest.fixture
+def no_rows_held_back(monkeypatch):
+    """Fail every landing task that has passed on all its rows without beginning a file, as one that sorts them does."""
+    overwrite = MonthlyTable.overwrite
+
+    def watched(table, rows):
+        folder = Path(table.path)
+
+        def passed_on(batches):
+            batch = None
+            for batch in batches:
+                yield batch
+            deadline = time.monotonic() + 20
+            while batch is not None and not any(folder.glob(".spark-staging-*/**/*.parquet")):
+                if time.monotonic() > deadline:
+                    raise TimeoutError("the task holds all its rows")
+                time.sleep(0.05)
+
+        overwrite(table, rows.mapInArrow(passed_on, rows.schema))
+
+    monkeypatch.setattr(MonthlyTable, "overwrite", watched)
+
+
 def statuses(landings):
     return [landing.status for landing in landings]
 
@@ -160,3 +184,11 @@ def test_source_tables_are_replaced_and_exist_even_without_files(spark, inbox, r
     assert warehouse.read(FHV.table).columns == [*FHV.schema.names, "issue_no", "file_month"]
     columns = spark.catalog.listColumns(warehouse.table_name(YELLOW.table))
     assert [column.name for column in columns if column.isPartition] == ["file_month"]
+
+
+@pytest.mark.usefixtures("no_rows_held_back")
+def test_a_backfill_writes_the_rows_of_every_feed_as_it_reads_them(spark, inbox, raw_dir):
+    for feed in (YELLOW, GREEN, FHV):
+        inbox.publish(feed, "2019-01", *[trip("2019-01-01", feed)] * 30_000)
+    backfill(spark, inbox.path, raw_dir, months_per_step=24)
+    assert [raw_table(spark, feed, raw_dir).read().count() for feed in (YELLOW, GREEN, FHV)] == [30_000] * 3
