@@ -192,3 +192,15 @@ def test_a_backfill_writes_the_rows_of_every_feed_as_it_reads_them(spark, inbox,
         inbox.publish(feed, "2019-01", *[trip("2019-01-01", feed)] * 30_000)
     backfill(spark, inbox.path, raw_dir, months_per_step=24)
     assert [raw_table(spark, feed, raw_dir).read().count() for feed in (YELLOW, GREEN, FHV)] == [30_000] * 3
+
+
+@pytest.mark.usefixtures("no_rows_held_back")
+def test_months_land_unsorted_under_the_callers_settings_and_leave_them_alone(spark, inbox, raw_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    settings = session.conf.getAll
+    for name in ("2019-01", "2019-02"):
+        inbox.publish(YELLOW, name, *[trip("2019-01-01")] * 30_000)
+    assert statuses(ingest_months(session, YELLOW, inbox.path, raw_dir, JANUARY, FEBRUARY)) == [Status.LANDED] * 2
+    assert [path.suffixes[-2] for path in data_files(raw_dir)] == [".gz"] * 2
+    assert session.conf.getAll == settings
