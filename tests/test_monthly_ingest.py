@@ -204,3 +204,16 @@ def test_months_land_unsorted_under_the_callers_settings_and_leave_them_alone(sp
     assert statuses(ingest_months(session, YELLOW, inbox.path, raw_dir, JANUARY, FEBRUARY)) == [Status.LANDED] * 2
     assert [path.suffixes[-2] for path in data_files(raw_dir)] == [".gz"] * 2
     assert session.conf.getAll == settings
+
+
+@pytest.mark.usefixtures("no_rows_held_back")
+def test_a_reissue_lands_unsorted_and_replaces_only_its_month(spark, inbox, raw_dir):
+    for name in ("2019-01", "2019-02"):
+        inbox.publish(YELLOW, name, *[trip("2019-01-01")] * 30_000)
+    ingest_new_editions(spark, YELLOW, inbox.path, raw_dir)
+    january = data_files(f"{raw_dir}/yellow/file_month={JANUARY}")
+    inbox.publish(YELLOW, "2019-02", *[trip("2019-02-01")] * 25_000, issue_no=2)
+    assert statuses(ingest_new_editions(spark, YELLOW, inbox.path, raw_dir)) == [Status.LANDED]
+    editions = raw_table(spark, YELLOW, raw_dir).read().groupBy("file_month", "issue_no").count()
+    assert rows_of(editions) == [(JANUARY, 1, 30_000), (FEBRUARY, 2, 25_000)]
+    assert january and january.items() <= data_files(raw_dir).items()
