@@ -8,7 +8,6 @@ the months in which new rows fall, and writes only the trips that have a new row
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
@@ -31,10 +30,10 @@ from fareline.models.staging import (
     keyed_services,
     preferred_rows,
 )
-from fareline.operators.combine import join_null_safe, union_all
+from fareline.operators.combine import union_all
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.ledger import FeedMonth, MonthLedger
-from fareline.sources.scratch import empty_frame, scratch_folder, stored
+from fareline.sources.scratch import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -97,10 +96,7 @@ class FactStore:
         of_feeds = [(F.col("service_type") == feed.service_type) & _in_files(feed, months) for feed in feeds]
         keyed, identity = self._keyed({feed: sources[feed] for feed in feeds}), [*SERVICE_TRIP_KEY, PICKUP_MONTH]
         affected = union_all(rows.where(reduce(or_, of_feeds)).select(*identity) for rows in (self.table.read(), keyed))
-        with scratch_folder(self.spark, "corrected-keys") as folder:
-            keys = stored(affected.distinct(), folder)
-            winners = self._winners(join_null_safe(keyed, keys, SERVICE_TRIP_KEY, "semi"))
-            self.table.revise(f"correction-{uuid.uuid4().hex}", keys, lambda _: winners, self.table.months_of(keys))
+        self.table.rebuild(affected, keyed, resolve=self._winners)
 
     @staticmethod
     def _keyed(raw: Mapping[Feed, DataFrame]) -> DataFrame:

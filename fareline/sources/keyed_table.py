@@ -128,6 +128,17 @@ class KeyedTable:
             outdated = conform(union_all(self._join_replaced(in_reach, [number], "semi")), self.schema)
         self._finish(number, name, self._expand(self._by_month(revised(outdated))))
 
+    def rebuild(self, keys: DataFrame, source: DataFrame, resolve: Rewrite) -> None:
+        """Replace the rows of some keys by ``resolve`` of the ``source`` rows that have them, or by none.
+
+        The stored rows play no part in that, so they are not searched for the keys.
+        """
+        number = max(self._finished_changes(), default=0) + 1
+        self._write("replaced", number, self._by_month(keys.select(*self._identity).distinct()))
+        months = self.months_of(self._replaced_keys([self._folder("replaced", number)]))
+        rivals = union_all(self._join_replaced(source, [number], "semi", months=months))
+        self._finish(number, f"rebuild-{uuid.uuid4().hex}", self._expand(self._by_month(resolve(rivals))))
+
     def compact(self, least_changes: int = 1) -> None:
         """Write the current rows out as one plain Parquet table, if so many changes have piled up on the last one.
 

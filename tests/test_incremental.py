@@ -1,5 +1,6 @@
 """Merging into stored tables: what wins, what is written, and what a stop leaves behind."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -187,6 +188,23 @@ def test_a_corrected_or_emptied_month_gives_the_facts_of_a_full_build(spark, zon
     assert refreshed() == {1: 10, 2: 10}
 
 
+def test_a_large_correction_shuffles_no_other_month_when_applied_or_read(spark, zones, tmp_path, shuffles):
+    def edition(name, issue_no, count, total):
+        times = (datetime.fromisoformat(f"{name}-01") + timedelta(seconds=at**3 % 2_000_003) for at in range(count))
+        return [trip(str(time), total_amount=total, file_month=month(name), issue_no=issue_no) for time in times]
+
+    session = broadcasting_up_to(spark, "3k")
+    zones.coalesce(1).write.parquet(f"{tmp_path}/zones")
+    store = FactStore(f"{tmp_path}/facts", session.read.parquet(f"{tmp_path}/zones"))
+    january = edition("2019-01", 1, 9000, 10.0)
+    late = trip("2019-01-01", total_amount=99.0, file_month=month("2019-02"), issue_no=1)
+    store.refresh({YELLOW: raw(session, YELLOW, *january, late, *edition("2019-02", 1, 2000, 30.0))})
+    shuffles.clear()
+    store.refresh({YELLOW: raw(session, YELLOW, *january, *edition("2019-02", 2, 1900, 20.0))})
+    assert 0 < max(*shuffles, shuffled_rows(store.facts())) < 4000
+    assert rows_of(store.facts().groupBy("total_amount").count()) == [(10, 9000), (20, 1900)]
+
+
 def test_corrections_reach_facts_and_report_also_after_a_stop(spark, awkward_dir, warehouse, tmp_path):
     arguments = spark, awkward_dir, f"{tmp_path}/facts", warehouse
     with failing_once(KeyedTable, "months_of"), pytest.raises(InterruptedError):
