@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -84,3 +85,8 @@ def shuffled_rows(result: DataFrame) -> float:
 def data_files(folder: str | Path) -> dict[Path, int]:
     """The Parquet files under a folder, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def most_partitions_of_a_task(folder: str | Path) -> int:
+    """The most partitions under a folder that one task wrote. A task's files have the same name in each."""
+    return max(Counter(path.name for path in data_files(folder)).values())

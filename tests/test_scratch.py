@@ -1,11 +1,12 @@
 """Where working data goes."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from fareline.sources.scratch import checkpointed, scratch_folder, shared_folder, stored
+from fareline.sources.scratch import checkpointed, scratch_folder, shared_folder, stored, written_unsorted
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
@@ -28,3 +29,19 @@ def test_a_scratch_folder_is_removed_alone(spark):
             stored(spark.range(1), inner)
         assert not Path(inner).exists()
         assert kept.count() == 2
+
+
+def test_a_task_with_all_its_files_open_goes_on_writing_as_it_reads(spark, tmp_path):
+    def passed_on(batches):
+        yield from batches
+        # A partition gets its second file only from rows that came long after the last partition was opened.
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.rglob("*c001*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its rows")
+            time.sleep(0.05)
+
+    rows = spark.range(0, 64_000, numPartitions=1).selectExpr("id", "id % 64 AS part")
+    with written_unsorted(rows.mapInArrow(passed_on, rows.schema)) as unsorted:
+        unsorted.write.option("maxRecordsPerFile", 500).partitionBy("part").parquet(f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 64_000
