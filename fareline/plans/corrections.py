@@ -10,6 +10,7 @@ from fareline.feeds import FILE_MONTH, GREEN, ISSUE_NO, YELLOW
 from fareline.models.serving import quarterly_revenue
 from fareline.plans.incremental import FactStore
 from fareline.sources.monthly_table import MonthlyTable, highest_issues
+from fareline.sources.scratch import write_batches
 from fareline.sources.warehouse import Warehouse
 
 
@@ -31,8 +32,9 @@ def apply_editions(warehouse: Warehouse, store: FactStore, yellow_editions: Data
         warehouse.replace_table("quarterly_revenue_yoy", quarterly_revenue(store.facts()))
 
     for issue_no in sorted({number for _, number in due}):
-        in_due_month = F.col("file_month").isin([month for month, number in due if number == issue_no])
-        source.overwrite(yellow_editions.where((F.col("issue_no") == issue_no) & in_due_month).to(schema))
+        for months in write_batches(month for month, number in due if number == issue_no):
+            in_due_month = F.col("file_month").isin(months)
+            source.overwrite(yellow_editions.where((F.col("issue_no") == issue_no) & in_due_month).to(schema))
         bring_up_to_date()
     if not due:
         bring_up_to_date()

@@ -9,10 +9,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.feeds import YELLOW
+from fareline.feeds import GREEN, YELLOW
+from fareline.functions.times import month_range
 from fareline.models.serving import quarterly_revenue
 from fareline.models.tables import TripTables
 from fareline.operators.ranking import keep_greatest
+from fareline.plans.corrections import apply_editions
 from fareline.plans.incremental import FactStore, upsert_trips
 from fareline.plans.queries import CORRECTED_FACTS_SQL, apply_corrections_to_facts, incremental_fact_refresh
 from fareline.sources.files import Files
@@ -20,7 +22,7 @@ from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.ledger import MonthLedger
 from fareline.sources.scratch import small_frame
 from fareline.statements import filled, statement
-from tests.comparing import assert_matches_sql, data_files, plan_of, rows_of, shuffled_rows
+from tests.comparing import assert_matches_sql, data_files, most_partitions_of_a_task, plan_of, rows_of, shuffled_rows
 from tests.faults import failing_once
 from tests.records import month, raw, trip
 
@@ -227,3 +229,12 @@ def test_a_higher_issue_replaces_a_trip_even_with_less_and_deletes_nothing(spark
     for batch in (first, second, first):
         stored = upsert_trips(str(tmp_path), batch, YELLOW)
     assert rows_of(stored, "day(pickup_datetime)", "issue_no", "total_amount") == [(1, 2, None), (2, 1, 10), (3, 2, 10)]
+
+
+def test_editions_of_many_months_are_applied_by_tasks_that_can_keep_their_files_open(spark, warehouse, zones, tmp_path):
+    months = month_range(month("2015-01"), month("2020-12"))
+    editions = raw(spark, YELLOW, *[trip(str(first), file_month=first, issue_no=1) for first in months])
+    store = FactStore(f"{tmp_path}/facts", zones)
+    apply_editions(warehouse, store, editions.coalesce(1), raw(spark, GREEN))
+    assert rows_of(store.facts(), "date(pickup_datetime)") == [(first,) for first in months]
+    assert most_partitions_of_a_task(f"{store.path}/{YELLOW.table}") <= 64

@@ -16,7 +16,7 @@ from fareline.ingest.monthly import Status, check_files, ingest_months, ingest_n
 from fareline.ingest.source_tables import load_source_tables
 from fareline.sources.ledger import MonthLedger
 from fareline.sources.monthly_table import MonthlyTable
-from tests.comparing import data_files, rows_of
+from tests.comparing import data_files, most_partitions_of_a_task, rows_of
 from tests.faults import failing_once
 from tests.records import csv_line, month, trip
 
@@ -217,3 +217,20 @@ def test_a_reissue_lands_unsorted_and_replaces_only_its_month(spark, inbox, raw_
     editions = raw_table(spark, YELLOW, raw_dir).read().groupBy("file_month", "issue_no").count()
     assert rows_of(editions) == [(JANUARY, 1, 30_000), (FEBRUARY, 2, 25_000)]
     assert january and january.items() <= data_files(raw_dir).items()
+
+
+def test_a_long_history_lands_whole_by_tasks_that_can_keep_their_files_open(spark, inbox, raw_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    names = [f"{year}-{number:02}" for year in range(2015, 2021) for number in range(1, 13)]
+    for name in names:
+        inbox.publish(YELLOW, name, trip(f"{name}-01"))
+    reissued = [names[0], names[63], names[64]]
+    for name in reissued:
+        inbox.publish(YELLOW, name, trip(f"{name}-02"), issue_no=2)
+    landings = ingest_new_editions(session, YELLOW, inbox.path, raw_dir)
+    newest = [(month(name), 2 if name in reissued else 1) for name in names]
+    assert [(each.month, each.issue_no) for each in landings if each.status is not Status.SUPERSEDED] == newest
+    assert rows_of(raw_table(spark, YELLOW, raw_dir).read(), "file_month", "issue_no") == newest
+    assert most_partitions_of_a_task(raw_dir) <= 64
