Spend substring removal's CPU only where a repeat is still possible

Symptom: repeated_substring_removal took 668 CPU seconds per GB, over half of it in the stage that searches the shards.
Evidence: That stage read and sorted its 8.3 million stretches twice, then sorted every suffix in every doubling pass, although in sampled shards 61% of the distinct stretches had their anchor to themselves; both block passes also searched and hashed every stretch in Python.
Fix: Settled work now drops out early. A shard is read once and passes copies on batch by batch, prefix-free parsing gets the stretches that can still hold a repeat, doubling sorts only tied suffixes, and blocks hash stretches once and search only those whose anchor returns.
Effect: at 0.6 GB of input CPU 1062 -> 418 s, shuffle 2.04 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 152 -> 168 MB; at 6 GB of input CPU 20074 -> 4506 s, shuffle 34.45 -> 35.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 102 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 537 -> 232 s, shuffle 0.84 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -53,11 +53,15 @@ def triggers(values: np.ndarray, width: int, spacing: int) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """Runs of consecutive windows: where each run starts, how many windows it has, and the anchor of them all."""
+    """Runs of consecutive windows: where each run starts, how many windows it has, and the anchor of them all.
+
+    Two windows of a run can be equal only if its ``anchor_returns``, that is, comes again after the first window.
+    """
 
     starts: np.ndarray
     windows: np.ndarray
     anchors: np.ndarray
+    anchor_returns: np.ndarray
 
 
 def stretches(values: np.ndarray, bounds: np.ndarray, width: int, anchor_width: int) -> Stretches:
@@ -66,20 +70,26 @@ def stretches(values: np.ndarray, bounds: np.ndarray, width: int, anchor_width:
     A window's anchor is the smallest hash among the shorter windows in it. Equal windows have equal
     anchors and neighbours mostly do, so a run whose anchor occurs nowhere else holds no repeat.
     """
-    changes, lows = [], []
+    changes, lows, ending_in_anchor = [], [], []
     for start, part in _parts(values, width):
-        lowest = _sliding_minimum(rolling_hash(part, anchor_width), width - anchor_width + 1)
+        hashes = rolling_hash(part, anchor_width)
+        lowest = _sliding_minimum(hashes, width - anchor_width + 1)
         changed = run_starts(lowest)
         changes.append(start + changed)
         lows.append(lowest[changed])
+        ending_in_anchor.append(hashes[width - anchor_width :] == lowest)
     distinct = run_starts(np.concatenate(lows))
     changes, lows = np.concatenate(changes)[distinct], np.concatenate(lows)[distinct]
 
-    starts = np.union1d(changes, bounds[:-1][np.diff(bounds) > 0])
+    # A start that is listed twice makes a run without windows, which the splitting drops.
+    starts = np.sort(np.concatenate((changes, bounds[:-1][np.diff(bounds) > 0])))
     row_ends = bounds[np.searchsorted(bounds, starts, "right")]
     windows = np.minimum(np.diff(starts, append=len(values)), row_ends - width + 1 - starts).clip(0)
     starts, windows, _ = split_ranges(starts, windows, _LONGEST_STRETCH)
-    return Stretches(starts, windows, mixed(lows[np.searchsorted(changes, starts, "right") - 1]))
+    anchors = mixed(lows[np.searchsorted(changes, starts, "right") - 1])
+    ending_in_anchor = np.concatenate(ending_in_anchor)
+    ending_in_anchor[starts] = False
+    return Stretches(starts, windows, anchors, np.logical_or.reduceat(ending_in_anchor, starts))
 
 
 def _parts(values: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:

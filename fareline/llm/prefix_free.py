@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from fareline.llm.arrays import as_binaries, bounds_of, laid_out, ranges
+from fareline.llm.arrays import as_binaries, bounds_of, laid_out, ranges, run_starts
 from fareline.llm.hashing import triggers
 
 
@@ -37,16 +37,24 @@ def sorted_suffixes(
 def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
     """The inverse suffix array of strings laid end to end, by at least ``depth`` symbols; equal suffixes rank equal.
 
-    This is prefix doubling, with as many ranks in each sort key as 63 bits hold. Ranks are above 0.
+    This is prefix doubling, with as many ranks in each sort key as 63 bits hold. A rank is the first place, counted
+    from 1, among the suffixes that tie so far. It is final once a suffix stands alone or has been read to its end,
+    so each pass sorts only the others (Larsson and Sadakane, 2007).
     """
-    lengths = np.diff(bounds)
-    remaining = np.repeat(bounds[1:], lengths) - np.arange(len(symbols))
-    ranks, span = symbols.astype(np.int64) + 1, 1
-    while span < min(depth, lengths.max()):
+    tied = np.arange(len(symbols), dtype=np.int32)
+    places, remaining = tied + 1, np.repeat(bounds[1:].astype(np.int32), np.diff(bounds)) - tied
+    ranks, span = symbols.astype(np.int32) + 1, 1
+    while len(tied) and span < depth:
         bits = int(ranks.max()).bit_length()
-        keys = ranks.copy()
+        keys = ranks.take(tied).astype(np.int64)
         for ahead in range(span, span * (63 // bits), span):
             keys <<= bits
-            keys[:-ahead] |= ranks[ahead:] * (remaining[:-ahead] > ahead)
-        ranks, span = np.unique(keys, return_inverse=True)[1] + 1, span * (63 // bits)
-    return ranks
+            keys |= ranks.take(tied + ahead, mode="clip") * (remaining > ahead)
+        span *= 63 // bits
+        order = np.argsort(keys)
+        tied, remaining, firsts = tied[order], remaining[order], run_starts(keys[order])
+        sizes = np.diff(firsts, append=len(tied))
+        ranks[tied] = np.repeat(places[firsts], sizes)
+        still_tied = np.flatnonzero(np.repeat(sizes > 1, sizes) & (remaining >= span))
+        tied, places, remaining = tied[still_tied], places[still_tied], remaining[still_tied]
+    return ranks.astype(np.int64)

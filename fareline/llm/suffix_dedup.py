@@ -5,19 +5,22 @@ each shard needs only the stretches of text around its anchors.
 
 1. Blocks count their anchors. A stretch whose anchor occurs once holds no repeat and stays where it is.
 2. The other stretches go to their shards, equal ones once per block. They make a highly repetitive text.
-3. Each shard sorts its suffixes. Neighbours that agree in ``min_bytes`` bytes form a class; its earliest one stays.
-4. The places of the others go back to the blocks, which cut them out.
+3. Each shard keeps the earliest of equal stretches. One that now has its anchor to itself holds no repeat either.
+4. The shard sorts the suffixes. Neighbours that agree in ``min_bytes`` bytes form a class; its earliest one stays.
+5. The places of the others go back to the blocks, which cut them out.
 
 Hashes only route the text. Every removal rests on a comparison of bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.arrays import laid_out, ranges, run_starts
@@ -28,8 +31,8 @@ from fareline.llm.prefix_free import sorted_suffixes
 from fareline.llm.spans import SPANS_TYPE, Spans
 from fareline.llm.tally import PARCELS, Tally, screening_bits
 
-_STRETCHES = "shard long, stretch binary, doc_id long, block long, start long, windows long"
-_REPEATS = "block long, start long, windows long"
+_STRETCHES = "shard long, stretch binary, doc_id long, start long, windows long"
+_REPEATS = "doc_id long, start long, windows long"
 _SHARDS_PER_BLOCK = 8
 _COMPARED_AT_ONCE = 1 << 15
 # An anchor with about 2**HOT_BITS different stretches or more is too large for one shard.
@@ -50,15 +53,11 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, block_byte
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     blocks = Blocks(docs, block_bytes)
-    in_shard = Window.partitionBy("shard").orderBy("stretch", "doc_id", "start")
-    is_new = ~F.lag("stretch").over(in_shard).eqNullSafe(F.col("stretch"))
-    marked = _recurring_stretches(blocks, min_bytes).withColumn("is_new", is_new)
     schema = arrow_schema(_REPEATS)
-    partly_repeated = (
-        marked.where("is_new")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: table_of(_repeats_in_shard(shard, min_bytes), schema), _REPEATS)
-    )
+
+    def in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _copies_and_repeats(batches, min_bytes):
+            yield from table_of(found, schema).to_batches()
 
     def without_repeats(block: Block, repeats: pa.Table) -> Columns:
         _, bounds = laid_out(block.texts)
@@ -71,8 +70,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, block_byte
             "removed_spans": removed.per_row(),
         }
 
+    repeated = _recurring_stretches(blocks, min_bytes).groupBy("shard").applyInArrow(in_shard, _REPEATS)
     cut = blocks.rewrite(
-        partly_repeated.union(marked.where("NOT is_new").select(*schema.names)),
+        repeated.select(blocks.block_of("doc_id").alias("block"), "start", "windows"),
         without_repeats,
         f"text binary, n_bytes long, n_removed long, removed_spans {SPANS_TYPE}",
     )
@@ -81,27 +81,22 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, block_byte
 
 def _recurring_stretches(blocks: Blocks, width: int) -> DataFrame:
     """The stretches that may hold a repeat. One that its own block has earlier comes without its bytes."""
-    anchor_width = max(1, width // 3)
     shards = blocks.count * _SHARDS_PER_BLOCK
-    anchor_counts = Tally(blocks.count, _count_and_variety, screening_bits(blocks.total_bytes // anchor_width))
+    anchor_counts = Tally(blocks.count, _count_and_variety, screening_bits(blocks.total_bytes // _anchor_width(width)))
 
-    def measured(block: Block) -> tuple[bytes, Stretches, tuple[np.ndarray, ...]]:
-        data, bounds = laid_out(block.texts)
-        text, runs = data.tobytes(), stretches(data, bounds, width, anchor_width)
-        # A periodic text can have one anchor throughout, so a single stretch can repeat itself.
-        counts = 1 + _repeats_itself(text, runs, width)
+    def counted(block: Block) -> Columns:
+        text, runs, counts = _measured(block.texts, width)
         # The rarest pattern of leading zeros among their hashes tells roughly how many stretches differ.
         hashes = fingerprints(_excerpts(text, runs.starts, runs.windows + width - 1))
         variety = 64 - np.log2(hashes | 1).astype(np.int64)
-        return text, runs, (runs.anchors, counts, np.where(variety >= HOT_BITS - 1, 1, 0))
-
-    def counted(block: Block) -> Columns:
-        return anchor_counts.parcels(block.number, *measured(block)[2])
+        return anchor_counts.parcels(block.number, runs.anchors, counts, np.where(variety >= HOT_BITS - 1, 1, 0))
 
     def addressed(block: Block, answers: pa.Table) -> Columns:
-        text, runs, entries = measured(block)
-        counts, varied = anchor_counts.totals(answers, *entries)
-        starts, windows, keys, hot = (column[counts > 1] for column in (*runs, (counts >> HOT_BITS) * varied > 0))
+        text, runs, counts = _measured(block.texts, width)
+        # An anchor without an answer is in no other block, so here its count alone can decide whether it is hot.
+        counts, varied = anchor_counts.totals(answers, runs.anchors, counts, np.ones_like(counts))
+        columns = runs.starts, runs.windows, runs.anchors, (counts >> HOT_BITS) * varied > 0
+        starts, windows, keys, hot = (column[counts > 1] for column in columns)
         excerpts = _first_only(_excerpts(text, starts, windows + width - 1))
         # The windows around a hot anchor travel one by one, each to the shard of its own hash.
         hot &= excerpts.is_valid().to_numpy(zero_copy_only=False)
@@ -115,7 +110,6 @@ def _recurring_stretches(blocks: Blocks, width: int) -> DataFrame:
             "shard": np.where(excerpts.is_valid(), keys, anywhere) % np.uint64(shards),
             "stretch": excerpts,
             "doc_id": block.doc_ids[np.searchsorted(laid_out(block.texts)[1], starts, "right") - 1],
-            "block": np.full(len(starts), block.number),
             "start": starts,
             "windows": np.concatenate((windows[~hot], np.ones_like(single_starts))),
         }
@@ -123,18 +117,32 @@ def _recurring_stretches(blocks: Blocks, width: int) -> DataFrame:
     return blocks.apply_with(anchor_counts.answers(blocks.apply(counted, PARCELS)), addressed, _STRETCHES)
 
 
+def _anchor_width(width: int) -> int:
+    return max(1, width // 3)
+
+
+def _measured(texts: pa.Array, width: int) -> tuple[bytes, Stretches, np.ndarray]:
+    """The texts laid end to end, their stretches, and how often each counts for its anchor."""
+    data, bounds = laid_out(texts)
+    text, runs = data.tobytes(), stretches(data, bounds, width, _anchor_width(width))
+    # A periodic text can have one anchor throughout, so a single stretch can repeat itself.
+    counts, periodic = np.ones_like(runs.starts), runs.anchor_returns
+    counts[periodic] += _repeats_itself(text, runs.starts[periodic], runs.windows[periodic], width)
+    return text, runs, counts
+
+
 def _count_and_variety(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.vstack((np.add.reduceat(values[0], starts), np.maximum.reduceat(values[1], starts)))
 
 
-def _repeats_itself(text: bytes, runs: Stretches, width: int) -> np.ndarray:
+def _repeats_itself(text: bytes, starts: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
     """Whether two windows of a stretch may be equal. The bytes that all its windows share then come again in it."""
-    last_starts = (runs.starts + runs.windows - 1).tolist()
+    last_starts = (starts + windows - 1).tolist()
     found = [
         text.find(text[last : first + width], last + 1, last + width) >= 0
-        for first, last in zip(runs.starts.tolist(), last_starts, strict=True)
+        for first, last in zip(starts.tolist(), last_starts, strict=True)
     ]
-    return np.array(found, np.int64)
+    return np.array(found, bool)
 
 
 def _excerpts(text: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
@@ -144,15 +152,38 @@ def _excerpts(text: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> lis
 def _first_only(excerpts: list[bytes]) -> pa.Array:
     """The excerpts with null for each that came before."""
     listed = pa.array(excerpts, pa.binary())
-    is_first = np.zeros(len(excerpts), bool)
-    is_first[np.unique(listed.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
-    return pc.if_else(is_first, listed, None)
+    return pc.if_else(_is_first(listed), listed, None)
 
 
-def _repeats_in_shard(shard: pa.Table, width: int) -> Columns:
-    """The runs of windows that are not the earliest of their kind, among stretches that all differ."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    text, bounds = laid_out(shard["stretch"].combine_chunks())
+def _is_first(excerpts: pa.Array) -> np.ndarray:
+    """Whether each excerpt has bytes, and none before it has the same."""
+    kinds = excerpts.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    is_first = np.zeros(len(excerpts), bool)
+    is_first[np.unique(kinds, return_index=True)[1]] = True
+    return is_first & excerpts.is_valid().to_numpy(zero_copy_only=False)
+
+
+def _copies_and_repeats(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    """All repeated windows of one shard. Copies leave batch by batch, so only stretches that differ are held."""
+    earliest = None
+    for batch in batches:
+        rows = batch if earliest is None else pa.concat_batches([earliest, batch])
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        is_first = _is_first(rows["stretch"])
+        earliest = rows.filter(is_first)
+        yield rows.drop_columns("stretch").filter(~is_first)
+
+    _, runs, counts = _measured(earliest["stretch"], width)
+    anchors = np.unique(runs.anchors, return_inverse=True)[1]
+    # Where an anchor has only single windows, as a hot one does, all its repeats were copies.
+    may_repeat = ((np.bincount(anchors, counts) > 1) & (np.bincount(anchors, runs.windows > 1) > 0))[anchors]
+    if may_repeat.any():
+        yield _repeats_in_shard(earliest.filter(may_repeat), width)
+
+
+def _repeats_in_shard(shard: pa.RecordBatch, width: int) -> Columns:
+    """The runs of windows that are not the earliest of their kind, among different stretches in the corpus's order."""
+    text, bounds = laid_out(shard["stretch"])
     suffixes = sorted_suffixes(text, ranges(bounds[:-1], shard["windows"].to_numpy()), width)
 
     windows = sliding_window_view(text, width)
@@ -169,7 +200,7 @@ def _repeats_in_shard(shard: pa.Table, width: int) -> Columns:
     firsts = run_starts(rows, places - np.arange(len(places)))
     rows = rows[firsts]
     return {
-        "block": shard["block"].to_numpy()[rows],
+        "doc_id": shard["doc_id"].to_numpy()[rows],
         "start": shard["start"].to_numpy()[rows] + places[firsts] - bounds[rows],
         "windows": np.diff(firsts, append=len(places)),
     }

@@ -1,8 +1,10 @@
 """Removing repeated passages and substrings, against a set of everything seen so far."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +13,9 @@ from fareline.llm import passages, suffix_dedup, tally
 from fareline.llm.arrays import bounds_of, ranges
 from fareline.llm.hashing import stretches
 from fareline.llm.passages import remove_repeated_passages
-from fareline.llm.prefix_free import sorted_suffixes
+from fareline.llm.prefix_free import sorted_suffixes, suffix_ranks
 from fareline.llm.suffix_dedup import remove_repeated_substrings
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, words
 
@@ -92,3 +94,54 @@ def test_every_window_lies_in_one_stretch_and_equal_windows_share_their_anchor(t
     assert list(starts) == [at for start, end in zip(bounds, bounds[1:]) for at in range(start, end - width + 1)]
     windows = [data[at : at + width] for at in starts]
     assert len(set(zip(windows, anchors, strict=True))) == len(set(windows))
+    for start, count, _, anchor_returns in zip(*runs, strict=True):
+        assert anchor_returns or len({data[at : at + width] for at in range(start, start + count)}) == count
+
+
+def test_suffixes_whose_rank_is_final_are_not_sorted_again():
+    text = np.frombuffer(random.Random(3).randbytes(5000) + b"ab" * 100, np.uint8)
+    with patch.object(np, "argsort", wraps=np.argsort) as sorting:
+        suffix_ranks(text, np.array([0, len(text)]), 100)
+    first, *later = (len(call.args[0]) for call in sorting.call_args_list)
+    assert first == len(text) and 0 < max(later) <= 200
+
+
+def test_a_shard_passes_copies_on_at_once_and_sorts_only_stretches_that_may_hold_a_repeat():
+    def batch(texts):
+        rows = []
+        for doc_id, text in texts.items():
+            runs = stretches(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 12, 4)
+            for start, windows in zip(runs.starts.tolist(), runs.windows.tolist(), strict=True):
+                stretch = text[start : start + windows + 11]
+                rows.append({"stretch": stretch, "doc_id": doc_id, "start": start, "windows": windows})
+        return pa.RecordBatch.from_pylist(rows)
+
+    def windows_in(part):
+        doc_ids, starts, windows = (np.array(part[name]) for name in ("doc_id", "start", "windows"))
+        return sorted(zip(np.repeat(doc_ids, windows), ranges(starts, windows), strict=True))
+
+    first = batch({5: b"ABCDEFGHIJKLM", 6: b"ABCDEFGHIJKLM", 4: b"(nopqrstuvwxy)"})
+    second = batch({1: b"ABCDEFGHIJKLM", 2: b"[nopqrstuvwxy]", 3: b"hahahahahahaha"})
+    with patch.object(suffix_dedup, "sorted_suffixes", wraps=sorted_suffixes) as sorting:
+        found = [windows_in(part) for part in suffix_dedup._copies_and_repeats([first, second], 12)]
+    assert found == [[(6, 0), (6, 1)], [(5, 0), (5, 1)], [(3, 2), (4, 1)]]
+    assert b"CDE" not in sorting.call_args.args[0].tobytes()
+
+
+def test_the_stretches_are_grouped_once(spark):
+    tree = plan_of(remove_repeated_substrings(documents(spark, [(1, PASSAGE)]))).partition("\n\n")[0]
+    assert "Window" not in tree and tree.count("FlatMapCoGroupsInArrow") == 2
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (2, ""), (3, "short"), (4, PASSAGE)]])
+def test_a_corpus_without_repeats_keeps_its_texts(spark, rows):
+    assert rows_of(remove_repeated_substrings(documents(spark, rows), block_bytes=50), "doc_id", "text") == rows
+
+
+def test_shards_that_arrive_in_many_batches_lose_the_same_bytes(spark, corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    removed = brute_force.repeated_bytes(corpus, 100)
+    expected = [(doc_id, brute_force.runs_of(flags)) for doc_id, flags in removed.items()]
+    cut = remove_repeated_substrings(documents(session, corpus), block_bytes=30_000)
+    assert rows_of(cut, "doc_id", "removed_spans") == sorted(expected)
