@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fareline.feeds import FILE_MONTH, GREEN, ISSUE_NO, YELLOW
 from fareline.models.serving import quarterly_revenue
-from fareline.plans.incremental import FactStore
+from fareline.plans.incremental import PICKUP_MONTH, FactStore
 from fareline.sources.monthly_table import MonthlyTable, highest_issues
 from fareline.sources.scratch import write_batches
 from fareline.sources.warehouse import Warehouse
@@ -27,14 +27,31 @@ def apply_editions(warehouse: Warehouse, store: FactStore, yellow_editions: Data
     editions = yellow_editions.select("file_month", "issue_no").distinct().collect()
     due = [(month, issue_no) for month, issue_no in editions if issue_no > current.get(month, 0)]
 
-    def bring_up_to_date() -> None:
-        store.refresh({YELLOW: source.read(), GREEN: green})
-        warehouse.replace_table("quarterly_revenue_yoy", quarterly_revenue(store.facts()))
+    def bring_up_to_date(report: DataFrame | None = None) -> DataFrame:
+        """Given the ``report`` that this run stored last, the green trips and all untouched quarters are current."""
+        since = store.table.last_change()
+        sources = {YELLOW: source.read(), GREEN: green} if report is None else {YELLOW: source.read()}
+        store.refresh(sources, known_issues={YELLOW: current})
+        trips = store.dated_facts() if report is None else _changed_trips_and_kept_totals(store, report, since)
+        return warehouse.replace_table("quarterly_revenue_yoy", quarterly_revenue(trips))
 
+    report = None
     for issue_no in sorted({number for _, number in due}):
         for months in write_batches(month for month, number in due if number == issue_no):
             in_due_month = F.col("file_month").isin(months)
             source.overwrite(yellow_editions.where((F.col("issue_no") == issue_no) & in_due_month).to(schema))
-        bring_up_to_date()
+            current.update({month: issue_no for month in months if month is not None})
+        report = bring_up_to_date(report)
     if not due:
         bring_up_to_date()
+
+
+def _changed_trips_and_kept_totals(store: FactStore, report: DataFrame, since: int) -> DataFrame:
+    """The facts of the quarters that changed ``since`` a report was made, and each of its other totals as one trip."""
+    quarters = [F.trunc(month, "quarter") for month in store.table.months_changed_since(since)]
+    changed = F.trunc(PICKUP_MONTH, "quarter").isin(quarters)
+    kept = report.withColumn(PICKUP_MONTH, F.expr("make_date(year, quarter * 3 - 2, 1)")).where(~changed)
+    totals = kept.selectExpr(
+        "service_type", f"cast({PICKUP_MONTH} AS timestamp_ntz) AS pickup_datetime", "revenue AS total_amount"
+    )
+    return store.dated_facts(changed).select(*totals.columns).unionByName(totals)

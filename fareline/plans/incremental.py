@@ -65,22 +65,33 @@ class FactStore:
 
     def facts(self, as_of: int | None = None) -> DataFrame:
         """What a full build from all rows merged so far would give, or from those of the first ``as_of`` changes."""
-        trips = self.table.read(as_of=as_of)
-        return trips.where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(*_BOOKKEEPING)
+        return self.dated_facts(as_of=as_of).drop(PICKUP_MONTH)
+
+    def dated_facts(self, months: Column | None = None, as_of: int | None = None) -> DataFrame:
+        """The facts of all or some ``months`` with their ``pickup_month``, by which a report can skip folders."""
+        trips = self.table.read(months, as_of)
+        return trips.where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(FILE_MONTH.name)
 
     def merge(self, raw: Mapping[Feed, DataFrame]) -> None:
         """Merge published rows: for each key, the row that staging prefers is kept."""
         self.table.upsert(self._keyed(raw), resolve=self._winners)
 
-    def refresh(self, sources: Mapping[Feed, DataFrame], through: date = date.max) -> list[FeedMonth]:
+    def refresh(
+        self,
+        sources: Mapping[Feed, DataFrame],
+        through: date = date.max,
+        known_issues: Mapping[Feed, Mapping[date, int]] | None = None,
+    ) -> list[FeedMonth]:
         """Catch up with the months of whole source tables up to ``through``; record and return those that changed.
 
         A new month is merged. A month is corrected if its ``issue_no`` (1 without that column) is not the
-        recorded one, or if it has no rows any more.
+        recorded one, or if it has no rows any more. A source is searched for its months and their highest
+        issues unless ``known_issues`` lists them.
         """
         ledger = MonthLedger(self.spark, f"{self.path}/merged_months")
         names = {feed.name for feed in sources}
-        issues = {key: _NO_ROWS for key in ledger.finished if key[0] in names} | _current_issues(sources)
+        issues = {key: _NO_ROWS for key in ledger.finished if key[0] in names}
+        issues |= _current_issues(sources, known_issues or {})
         due = {key: issue for key, issue in issues.items() if key[1] <= through and ledger.finished.get(key) != issue}
         corrected, new = due.keys() & ledger.finished.keys(), due.keys() - ledger.finished.keys()
         if corrected:
@@ -147,13 +158,16 @@ def upsert_trips(path: str, raw: DataFrame, feed: Feed) -> DataFrame:
     return table.read().drop(PICKUP_MONTH)
 
 
-def _current_issues(sources: Mapping[Feed, DataFrame]) -> dict[FeedMonth, int]:
+def _current_issues(
+    sources: Mapping[Feed, DataFrame], known: Mapping[Feed, Mapping[date, int]]
+) -> dict[FeedMonth, int]:
     def files_of(feed: Feed, rows: DataFrame) -> DataFrame:
         issue_no = "coalesce(issue_no, 1)" if "issue_no" in rows.columns else "1"
         return rows.selectExpr(f"'{feed.name}' AS feed", "file_month", f"{issue_no} AS issue_no")
 
-    editions = union_all(files_of(feed, rows) for feed, rows in sources.items())
-    highest = editions.groupBy("feed", "file_month").agg(F.max("issue_no")).collect()
+    highest = [(feed.name, month, issue_no) for feed in sources for month, issue_no in known.get(feed, {}).items()]
+    if editions := [files_of(feed, rows) for feed, rows in sources.items() if feed not in known]:
+        highest += union_all(editions).groupBy("feed", "file_month").agg(F.max("issue_no")).collect()
     return {(feed, month): issue_no for feed, month, issue_no in highest}
 
 

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from fareline.sources.scratch import TABLE_OPTIONS, empty_frame, scratch_folder,
 
 _CHANGE_NO = StructField("change_no", IntegerType())
 _COMPACTION = "compaction"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # There are too few months to load the writing tasks evenly, so each is cut into slices first.
 _LEAST_SLICES_PER_MONTH = 4
 # Some 400,000 keys, which take far more room in a broadcast than in Parquet.
@@ -77,6 +79,15 @@ class KeyedTable:
         """Whether any change is finished, even one without rows."""
         return bool(self._finished_changes())
 
+    def last_change(self) -> int:
+        """The number of the last finished change, or 0."""
+        return max(self._finished_changes(), default=0)
+
+    def months_changed_since(self, number: int) -> list[Column]:
+        """The months, other than null, in which later changes added or replaced rows. No row is read."""
+        later = range(number + 1, self.last_change() + 1)
+        return _as_dates(_month_names(self._month_folders("rows", later) + self._month_folders("replaced", later)))
+
     def upsert(self, rows: DataFrame, resolve: Rewrite | None = None, name: str | None = None) -> None:
         """Insert the rows with new keys and let the others replace the stored ones. The rows are computed once.
 
@@ -95,13 +106,16 @@ class KeyedTable:
                 months=months,
             )
 
-    def months_of(self, rows: DataFrame) -> Column:
-        """The condition that holds in the months which some rows have."""
-        # As numbers, since a wrong clock can give a year that Python's dates cannot hold.
-        month = F.unix_date(self.month_column)
-        months = {number for (number,) in rows.select(month).distinct().collect()}
-        listed = month.isin(months - {None})
-        return listed | month.isNull() if None in months else listed
+    def months_of(self, rows: DataFrame | Sequence[str]) -> Column:
+        """The condition that holds in the months which some rows have. Given as month folders, they are not read."""
+        month = F.col(self.month_column)
+        if isinstance(rows, DataFrame):
+            # As text, since a wrong clock can give a year that Python's dates cannot hold.
+            names = {name for (name,) in rows.select(month).distinct().select(month.cast("string")).collect()}
+        else:
+            names = _month_names(rows)
+        listed = month.isin(_as_dates(names))
+        return listed | month.isNull() if None in names else listed
 
     def revise(
         self,
@@ -131,13 +145,13 @@ class KeyedTable:
     def rebuild(self, keys: DataFrame, source: DataFrame, resolve: Rewrite) -> None:
         """Replace the rows of some keys by ``resolve`` of the ``source`` rows that have them, or by none.
 
-        The stored rows play no part in that, so they are not searched for the keys.
+        The stored rows play no part in that, so they are not searched for the keys. The source is read once.
         """
-        number = max(self._finished_changes(), default=0) + 1
+        number = self.last_change() + 1
         self._write("replaced", number, self._by_month(keys.select(*self._identity).distinct()))
-        months = self.months_of(self._replaced_keys([self._folder("replaced", number)]))
-        rivals = union_all(self._join_replaced(source, [number], "semi", months=months))
-        self._finish(number, f"rebuild-{uuid.uuid4().hex}", self._expand(self._by_month(resolve(rivals))))
+        in_reach = source.where(self.months_of(self._month_folders("replaced", [number])))
+        winners = self._resolve_replaced(in_reach, number, resolve)
+        self._finish(number, f"rebuild-{uuid.uuid4().hex}", self._expand(self._by_month(winners)))
 
     def compact(self, least_changes: int = 1) -> None:
         """Write the current rows out as one plain Parquet table, if so many changes have piled up on the last one.
@@ -173,6 +187,9 @@ class KeyedTable:
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/change_no={number}"
 
+    def _month_folders(self, kind: str, numbers: Sequence[int]) -> list[str]:
+        return [entry.path for number in numbers for entry in self._files.matching(f"{self._folder(kind, number)}/*")]
+
     def _scan(self, kind: str, fields: Sequence[StructField], folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*fields, _CHANGE_NO])).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*folders)
@@ -204,9 +221,22 @@ class KeyedTable:
         few, many = self._key_folders(numbers)
         if not many:
             return [joined(rows, few)]
-        has_many = F.coalesce(self.months_of(self._replaced_keys(many)), F.lit(False))
+        has_many = F.coalesce(self.months_of(many), F.lit(False))
         return [joined(rows.where(~has_many), few), joined(rows.where(has_many), many)]
 
+    def _resolve_replaced(self, source: DataFrame, number: int, resolve: Rewrite) -> DataFrame:
+        """``resolve`` of the rows whose keys a change replaced, from a source that is not partitioned by month.
+
+        A join in two parts would read all of such a source twice. Instead the months with few keys are filtered in
+        the scan, and the others only once they are resolved, so that the repeats of a hot key are never shuffled.
+        """
+        few, many = self._key_folders([number])
+        if not (few and many):
+            return resolve(union_all(self._join_replaced(source, [number], "semi")))
+        marked = join_null_safe(source, self._replaced_keys(few), self._identity, "left")
+        rivals = marked.where(F.col("replaced_in").isNotNull() | self.months_of(many)).drop("replaced_in")
+        return join_null_safe(resolve(rivals), self._replaced_keys(few + many), self._identity, "semi")
+
     def _key_folders(self, numbers: Sequence[int]) -> tuple[list[str], list[str]]:
         """The replaced keys of as many months as fit one broadcast, and those of the other months."""
         room = min(broadcast_limit(self._no_rows), _FEW_KEYS_BYTES)
@@ -239,3 +269,12 @@ class KeyedTable:
     def _finished_changes(self) -> dict[int, str]:
         marks = (entry.name.split(".", 1) for entry in self._files.matching(f"{self.path}/_finished/*"))
         return {int(number): name for number, name in marks}
+
+
+def _month_names(folders: Iterable[str]) -> set[str | None]:
+    names = (unquote(folder.rpartition("=")[2]) for folder in folders)
+    return {None if name == _NULL_PARTITION else name for name in names}
+
+
+def _as_dates(names: set[str | None]) -> list[Column]:
+    return [F.lit(name).cast("date") for name in sorted(names - {None})]

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,19 +15,21 @@ from fareline.functions.times import month_range
 from fareline.models.serving import quarterly_revenue
 from fareline.models.tables import TripTables
 from fareline.operators.ranking import keep_greatest
+from fareline.plans import corrections, incremental
 from fareline.plans.corrections import apply_editions
 from fareline.plans.incremental import FactStore, upsert_trips
 from fareline.plans.queries import CORRECTED_FACTS_SQL, apply_corrections_to_facts, incremental_fact_refresh
 from fareline.sources.files import Files
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.ledger import MonthLedger
-from fareline.sources.scratch import small_frame
+from fareline.sources.scratch import small_frame, stored
 from fareline.statements import filled, statement
 from tests.comparing import assert_matches_sql, data_files, most_partitions_of_a_task, plan_of, rows_of, shuffled_rows
 from tests.faults import failing_once
 from tests.records import month, raw, trip
 
 COLUMNS = "id bigint, version int, month date"
+NEWEST = partial(keep_greatest, keys=["id", "month"], preference=["version"])
 
 
 @pytest.fixture
@@ -53,10 +56,13 @@ def broadcasting_up_to(spark, limit):
     return session
 
 
-def upsert(table, versions):
+def versioned(spark, versions):
     rows = [(key, version, None if key is None else month(f"2019-0{key % 3 + 1}")) for key, version in versions]
-    newest = partial(keep_greatest, keys=["id", "month"], preference=["version"])
-    table.upsert(small_frame(table.spark, rows, COLUMNS), resolve=newest)
+    return small_frame(spark, rows, COLUMNS)
+
+
+def upsert(table, versions):
+    table.upsert(versioned(table.spark, versions), resolve=NEWEST)
 
 
 def versions_in(rows):
@@ -151,6 +157,30 @@ def test_months_with_many_and_with_few_replaced_keys_are_read_and_compacted_alik
     assert versions_in(spark.read.parquet(table.plain_folder())) == expected
 
 
+def test_the_months_of_stored_rows_are_told_from_their_folders(table):
+    months = "explode(array(make_date(12000, 5, 1), make_date(-3, 1, 1), make_date(2019, 1, 1), NULL)) AS month"
+    rows = table.spark.range(1).selectExpr("id", "1 AS version", months)
+    table.upsert(rows.where("year(month) IS DISTINCT FROM 2019"))
+    folders = [str(path.parent) for path in data_files(table.path)]
+    assert rows_of(rows.where(table.months_of(folders)), "year(month)") == [(None,), (-3,), (12000,)]
+
+
+def test_a_rebuild_reads_its_source_once_and_shuffles_no_repeats_of_a_hot_key(spark, tmp_path, shuffles):
+    session = broadcasting_up_to(spark, "3k")
+    table = KeyedTable(session, f"{tmp_path}/table", StructType.fromDDL(COLUMNS), ["id"], "month")
+    january = [3 * number**5 for number in range(900)]
+    upsert(table, [(key, 5) for key in [None, 1, 2, 4, 7, *january]])
+    offered = [*[(key, 2) for key in [None, 2, 4, *january]], *[(1, -version) for version in range(5000)]]
+    source = stored(versioned(session, offered), f"{tmp_path}/source")
+    keys = versioned(session, [(key, 0) for key in [None, 1, 1, 7, *january[1:]]])
+    with patch.object(table, "_finish", wraps=table._finish) as finish:
+        table.rebuild(keys, source, NEWEST)
+    assert plan_of(finish.call_args.args[2]).count("ReadSchema: struct<id:bigint,version:int") == 1
+    assert shuffles[-1] < 1000
+    expected = [(None, 2), *sorted([(0, 5), (1, 0), (2, 5), (4, 5), *[(key, 2) for key in january[1:]]])]
+    assert versions_in(table.read()) == expected
+
+
 def test_a_winner_without_zones_removes_its_trip_and_keeps_later_losers_out(spark, zones, tmp_path):
     files = {"2019-01": {}, "2019-02": {"total_amount": 30.0, "dolocationid": 264}, "2019-03": {"total_amount": 20.0}}
     rows = raw(spark, YELLOW, *[trip("2019-01-31", file_month=month(name), **odd) for name, odd in files.items()])
@@ -217,6 +247,41 @@ def test_corrections_reach_facts_and_report_also_after_a_stop(spark, awkward_dir
         assert rows_of(warehouse.read("quarterly_revenue_yoy")) == rows_of(quarterly_revenue(facts))
 
 
+def test_later_issues_search_no_source_for_months_and_sum_only_changed_quarters(spark, warehouse, zones, tmp_path):
+    def edition(name, issue_no, *pickups, total=10.0):
+        dated = {"file_month": name and month(name), "issue_no": issue_no}
+        return [trip(pickup, total_amount=total, **dated) for pickup in pickups]
+
+    editions = [
+        *edition("2019-01", 1, "2019-01-01", "2019-01-02", "2019-01-03", "2019-01-03", None),
+        *edition("2019-04", 1, "2019-04-01", "2019-04-02", total=None),
+        *edition("2020-02", 1, "2020-02-01", "2019-12-31"),
+        *edition("2020-03", 1, "2020-03-01"),
+        *edition("2020-02", 2, "2020-02-01", None, total=5.0),
+        *edition("2020-07", 3, "2020-07-01"),
+        *edition(None, 4, "2020-11-01"),
+    ]
+    green = raw(spark, GREEN, trip("2020-01-01", GREEN, file_month=month("2020-01")))
+    store = FactStore(f"{tmp_path}/facts", zones)
+    with (
+        patch.object(incremental, "_current_issues", wraps=incremental._current_issues) as searching,
+        patch.object(corrections, "quarterly_revenue", wraps=quarterly_revenue) as summing,
+    ):
+        apply_editions(warehouse, store, raw(spark, YELLOW, *editions), green)
+    report = warehouse.read("quarterly_revenue_yoy")
+    assert rows_of(report) == rows_of(quarterly_revenue(store.facts()))
+    assert rows_of(report, "year", "quarter", "service_type", "revenue", "growth") == [
+        (2019, 1, "Yellow", 30, None),
+        (2019, 2, "Yellow", None, None),
+        (2020, 1, "Green", 10, None),
+        (2020, 1, "Yellow", 15, -50),
+        (2020, 3, "Yellow", 10, None),
+    ]
+    assert summing.call_args.args[0].count() == report.count()
+    searched = [feed for (sources, known), _ in searching.call_args_list for feed in sources if feed not in known]
+    assert searched == [GREEN]
+
+
 def test_a_second_refresh_reports_the_same_gains(spark, awkward_dir, tmp_path):
     incremental_fact_refresh(spark, awkward_dir, str(tmp_path))
     again = incremental_fact_refresh(spark, awkward_dir, str(tmp_path))
