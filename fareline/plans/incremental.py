@@ -72,9 +72,12 @@ class FactStore:
         trips = self.table.read(months, as_of)
         return trips.where("pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL").drop(FILE_MONTH.name)
 
-    def merge(self, raw: Mapping[Feed, DataFrame]) -> None:
-        """Merge published rows: for each key, the row that staging prefers is kept."""
-        self.table.upsert(self._keyed(raw), resolve=self._winners)
+    def merge(self, raw: Mapping[Feed, DataFrame], from_files: bool = False) -> None:
+        """Merge published rows: for each key, the row that staging prefers is kept.
+
+        Rows straight ``from_files`` that do not change are merged without a working copy.
+        """
+        self.table.upsert(self._keyed(raw), resolve=self._winners, from_files=from_files)
 
     def refresh(
         self,

@@ -88,20 +88,30 @@ class KeyedTable:
         later = range(number + 1, self.last_change() + 1)
         return _as_dates(_month_names(self._month_folders("rows", later) + self._month_folders("replaced", later)))
 
-    def upsert(self, rows: DataFrame, resolve: Rewrite | None = None, name: str | None = None) -> None:
-        """Insert the rows with new keys and let the others replace the stored ones. The rows are computed once.
+    def upsert(
+        self, rows: DataFrame, resolve: Rewrite | None = None, name: str | None = None, from_files: bool = False
+    ) -> None:
+        """Insert the rows with new keys and let the others replace the stored ones.
 
         With ``resolve``, keys may repeat and new rows need not win: it gets them together with the
         stored rows of their keys, and leaves one row per key. An upsert with a ``name`` is made only once.
+
+        The rows are computed once, into a working copy. Rows straight ``from_files`` that do not change need none:
+        only their keys are copied, and only for the months that the table has, since no others can match.
         """
         with scratch_folder(self.spark, "upsert") as folder:
-            months = None
+            keys, months = rows.select(*self._identity), None
             if self.exists():
-                rows = stored(rows, folder)
-                months = self.months_of(rows)
+                if from_files:
+                    in_table = self.months_of(self._month_folders("rows", self._changes_in_effect()))
+                    keys = stored(keys.where(in_table), folder)
+                else:
+                    rows = stored(rows, folder)
+                    keys = rows.select(*self._identity)
+                months = self.months_of(keys)
             self.revise(
                 name or f"upsert-{uuid.uuid4().hex}",
-                matching=rows.select(*self._identity),
+                matching=keys,
                 revised=lambda rivals: resolve(rivals.unionByName(rows)) if resolve else rows,
                 months=months,
             )
@@ -128,7 +138,7 @@ class KeyedTable:
         """Replace some rows by ``revised`` of them, exactly once for each ``name``.
 
         Those are the rows of the ``months`` that pass the ``candidates`` filter and agree with a row of
-        ``matching`` in its columns. They are found by their keys alone, and only then read in full.
+        ``matching`` in its columns. They are found by their keys alone, and only their months are read in full.
         """
         changes = self._finished_changes()
         if name in changes.values():
@@ -139,7 +149,8 @@ class KeyedTable:
             in_reach = candidates(self.read(months))
             matched = join_null_safe(in_reach, matching.distinct(), matching.columns, "semi")
             self._write("replaced", number, self._by_month(matched.select(*self._identity)))
-            outdated = conform(union_all(self._join_replaced(in_reach, [number], "semi")), self.schema)
+            with_matches = in_reach.where(self.months_of(self._month_folders("replaced", [number])))
+            outdated = conform(union_all(self._join_replaced(with_matches, [number], "semi")), self.schema)
         self._finish(number, name, self._expand(self._by_month(revised(outdated))))
 
     def rebuild(self, keys: DataFrame, source: DataFrame, resolve: Rewrite) -> None:

@@ -22,7 +22,7 @@ def keep_facts_current(
     facts = FactStore(output_dir, zones)
 
     def store(batch: Mapping[Feed, DataFrame], _: int) -> None:
-        facts.merge(batch)
+        facts.merge(batch, from_files=True)
         facts.table.compact(least_changes=pace.compact_every)
 
     follow(spark, "facts", CAB_FEEDS, source_dir, output_dir, pace, store)

@@ -79,6 +79,14 @@ def test_a_merge_writes_only_its_own_keys_and_leaves_earlier_reads_alone(table):
     assert versions_in(before) == [(key, 5) for key in [None, *range(100)]]
 
 
+def test_a_merge_reads_whole_rows_only_from_months_in_which_a_key_matches(table):
+    upsert(table, [(key, 1) for key in [None, *range(90)]])
+    with patch.object(table, "_join_replaced", wraps=table._join_replaced) as joining:
+        upsert(table, [(None, 2), (0, 2), (91, 2), (92, 2)])
+    assert rows_of(joining.call_args.args[0].groupBy("month").count()) == [(None, 1), (month("2019-01"), 30)]
+    assert versions_in(table.read()) == [(None, 2), (0, 2), *[(key, 1) for key in range(1, 90)], (91, 2), (92, 2)]
+
+
 def test_an_unfinished_change_never_shows(table):
     upsert(table, [])
     upsert(table, [(1, 1), (2, 1)])

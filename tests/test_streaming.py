@@ -4,12 +4,15 @@ from datetime import datetime
 from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fareline.feeds import FHV, GREEN, YELLOW
+from fareline.sources import keyed_table
 from fareline.sources.keyed_table import KeyedTable
 from fareline.sources.monthly_table import MonthlyTable
+from fareline.sources.scratch import stored
 from fareline.streaming.arrivals import Pace, on_time, refused_files
 from fareline.streaming.facts import keep_facts_current
 from fareline.streaming.landing import edition_totals, keep_newest_editions, land_arriving_files
@@ -91,6 +94,37 @@ def test_the_preferred_repeat_wins_rather_than_the_first(spark, inbox, zones, ou
     assert rows_of(facts, "service_type", "day(pickup_datetime)", "total_amount") == expected
 
 
+def test_of_a_batch_of_trips_only_the_keys_of_stored_months_are_copied(spark, inbox, zones, output, monkeypatch):
+    copies = []
+
+    def noted(rows, folder):
+        copies.append((rows.columns, rows.count()))
+        return stored(rows, folder)
+
+    monkeypatch.setattr(keyed_table, "stored", noted)
+    inbox.publish(YELLOW, "2019-01", trip("2019-01-01"), trip(None))
+    repeats = [trip(pickup, total_amount=11.0) for pickup in ("2019-01-01", "2019-01-01", None)]
+    unsent = trip("2019-01-01", total_amount=99.0, vendorid=None)
+    inbox.publish(YELLOW, "2019-02", *repeats, unsent, trip("2019-02-01"), trip("2019-02-01"))
+    inbox.publish(YELLOW, "2019-03")
+    facts = keep_facts_current(spark, inbox.path, zones, output, ONE_BY_ONE)
+    assert rows_of(facts, "month(pickup_datetime)", "total_amount") == [(None, 11), (1, 11), (2, 10)]
+    keys = ["pickup_datetime", "vendorid", "service_type", "pickup_month"]
+    assert copies == [(keys, 3), (keys, 0)]
+
+
+def test_a_file_with_sound_keys_and_damaged_amounts_replaces_no_trip(spark, inbox, zones, output):
+    inbox.publish(YELLOW, "2019-01", trip("2019-01-01"))
+    path = inbox.publish(YELLOW, "2019-02", trip("2019-01-01", total_amount=11.0))
+    amounts = pq.read_metadata(path).row_group(0).column(YELLOW.published_schema.names.index("total_amount"))
+    # Deliberately corrupted for the test.
+    with path.open("r+b") as file:
+        file.seek(amounts.dictionary_page_offset)
+        file.write(b"\xff" * amounts.total_compressed_size)
+    assert rows_of(keep_facts_current(spark, inbox.path, zones, output, ONE_BY_ONE), "total_amount") == [(10,)]
+    assert rows_of(refused_files(spark, output), "file_name") == [(path.name,)]
+
+
 def test_a_wrong_clock_is_set_aside_and_makes_no_other_row_late(spark, inbox, output):
     inbox.publish(YELLOW, "2019-02", trip("2019-02-27 08:10"), trip("2058-01-01"), trip(None))
     inbox.publish(YELLOW, "2019-03", trip("2019-04-01 23:59", pulocationid=None, total_amount=None), part="a.parquet")
